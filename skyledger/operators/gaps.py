@@ -1,0 +1,43 @@
+"""Stretches of missing hours."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_HOURS_PER_WORD = 64
+_FULL_WORD = -1
+
+
+def hour_gaps(hours: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, each maximal stretch of absent ``hour_number`` values between two present ones.
+
+    Returns the key, ``first_missing``, ``last_missing`` and ``missing_hours``. Hours are folded
+    into 64-bit words before the shuffle. A key then has at most 138 rows per year of history,
+    whatever its share of the input, and only words with a hole are unpacked again.
+    """
+    bit = f"pmod(hour_number, {_HOURS_PER_WORD})"
+    words = (
+        hours.where(F.col(key).isNotNull() & F.col("hour_number").isNotNull())
+        .groupBy(key, F.expr(f"hour_number - {bit} AS base"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({bit}))) AS word"))
+    )
+    last_bit = _HOURS_PER_WORD - 1
+
+    def set_bits(bits: str) -> str:
+        return f"filter(sequence(0, {last_bit}), i -> getbit({bits}, i) = 1)"
+
+    starts = set_bits("word & ~shiftleft(word, 1)")
+    ends = set_bits("word & ~shiftrightunsigned(word, 1)")
+    stretches = words.selectExpr(
+        key,
+        "base",
+        f"inline(arrays_zip(if(word = {_FULL_WORD}, array(0), {starts}),"
+        f" if(word = {_FULL_WORD}, array({last_bit}), {ends}))) AS (first_bit, last_bit)",
+    ).selectExpr(key, "base + first_bit - 1 AS last_missing", "base + last_bit + 1 AS next_absent")
+    in_order = Window.partitionBy(key).orderBy("last_missing")
+    return (
+        stretches.withColumn("first_missing", F.lag("next_absent").over(in_order))
+        .where("first_missing <= last_missing")
+        .selectExpr(
+            key, "first_missing", "last_missing", "last_missing - first_missing + 1 AS missing_hours"
+        )
+    )
