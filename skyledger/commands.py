@@ -1,0 +1,280 @@
+"""The jobs as commands. A command's keyword arguments are its options; locations are paths or URIs."""
+
+import inspect
+import json
+import os
+from collections.abc import Callable
+from dataclasses import asdict
+from importlib import import_module
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.times import instant, now_micros
+from skyledger.plans.ingestion import job as ingestion
+from skyledger.plans.ingestion.calls import plan_calls, plan_invocations
+from skyledger.plans.ingestion.events import Schedule
+from skyledger.plans.ingestion.settings import ENVIRONMENT, configs_from_environment, require_valid
+from skyledger.plans.reports.daily import REPORT_DAYS
+from skyledger.plans.reports.recent import publish_reports
+from skyledger.plans.transform.corrections import apply_corrections
+from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
+from skyledger.plans.transform.job import Transform, run_transform
+from skyledger.plans.transform.refresh import Refresh
+from skyledger.plans.transform.store import LoadReport, ProcessedStore
+from skyledger.plans.warehouse import compaction, lifecycle, migration
+from skyledger.plans.warehouse.partitions import register_table
+from skyledger.plans.warehouse.summary import DailySummary
+from skyledger.schemas import TABLES
+from skyledger.sources.datasets import read_table
+from skyledger.sources.raw_store import read_puts
+from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.tables import BY_DATE, BY_SLOT
+from skyledger.streaming.monitoring import FetchHealth, Outages, RequestCompletion
+from skyledger.streaming.replay import read_inbox
+from skyledger.streaming.transform import StreamingTransform
+from skyledger.streaming.weather import LatestConditions, TemperatureTrends
+
+Layout = Literal["date", "slot"]
+_LAYOUTS = {"date": BY_DATE, "slot": BY_SLOT}
+
+_AREAS = ("ingestion", "transform", "warehouse", "reports", "audits", "places", "models")
+_QUERY_MODULES = [*(f"skyledger.plans.{area}.queries" for area in _AREAS), "skyledger.streaming.queries"]
+
+# Job -> (how to make it from a session and a location, the tables that it reads as streams).
+_STREAMS = {
+    "transform": (lambda *at: StreamingTransform(ProcessedStore(*at)), ["landing_objects"]),
+    "conditions": (LatestConditions, ["api_responses"]),
+    "trends": (TemperatureTrends, ["observations"]),
+    "health": (FetchHealth, ["api_responses"]),
+    "outages": (Outages, ["api_responses"]),
+    "completion": (RequestCompletion, ["ingest_requests", "api_responses"]),
+}
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query over a data folder, by name."""
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }
+
+
+def _observations(spark: SparkSession, processed: str) -> DataFrame:
+    """For commands that only read the table, to which a missing one is a mistake."""
+    table = ProcessedStore(spark, processed).table
+    if not table.exists():
+        raise ValueError(f"there is no processed table at {table.path}")
+    return table.read()
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show(truncate=60)
+    else:
+        result.write.parquet(output)
+
+
+def _announce(*reports: LoadReport) -> None:
+    for each in reports:
+        print(json.dumps(asdict(each)))
+
+
+def collect(
+    spark: SparkSession,
+    *,
+    event: str = "{}",
+    zone: str = Schedule.zone,
+    lag_hours: int = Schedule.lag_hours,
+    as_files: bool = False,
+) -> None:
+    """Fetch and land one event for the collector that the environment variables describe."""
+    configs = configs_from_environment(spark, os.environ)
+    require_valid(configs)
+    now, schedule = now_micros(), Schedule(zone, lag_hours)
+    request = configs.select(
+        F.lit(now).alias("request_id"),
+        "config_id",
+        instant(now).alias("invoked_at"),
+        F.lit(event).alias("payload"),
+    )
+    calls = plan_calls(plan_invocations(request, configs, schedule))
+    responses = ingestion.fetch(calls, f"{scratch_folder(spark, 'collect')}/responses")
+    raw = os.environ[ENVIRONMENT["raw_bucket"]]
+    outcome = ingestion.run_ingestion(
+        configs, request, responses, raw, schedule, strict=True, as_files=as_files
+    )
+    print(json.dumps(outcome.first().asDict()))
+
+
+def fetch(
+    spark: SparkSession, *, configs: str, requests: str, responses: str, threads: int = 8
+) -> None:
+    """Call the provider for a table of requests, adding to the log of responses."""
+    invocations = plan_invocations(
+        read_table(spark, requests, "ingest_requests"), read_table(spark, configs, "collector_configs")
+    )
+    ingestion.fetch(plan_calls(invocations), responses, threads=threads)
+
+
+def ingest(
+    spark: SparkSession,
+    *,
+    configs: str,
+    requests: str,
+    responses: str,
+    raw: str,
+    output: str | None = None,
+    strict: bool = False,
+    as_files: bool = False,
+) -> None:
+    """Land the logged responses to a table of requests, and report each request's outcome."""
+    outcomes = ingestion.run_ingestion(
+        read_table(spark, configs, "collector_configs"),
+        read_table(spark, requests, "ingest_requests"),
+        read_table(spark, responses, "api_responses"),
+        raw,
+        strict=strict,
+        as_files=as_files,
+    )
+    _deliver(outcomes, output)
+
+
+def transform(
+    spark: SparkSession,
+    *,
+    raw: str,
+    processed: str,
+    max_days: int = DEFAULT_MAX_DAYS,
+    layout: Layout = "date",
+) -> None:
+    """Load the pending documents of the newest dates into the processed table."""
+    _announce(run_transform(spark, raw, processed, max_days, _LAYOUTS[layout]))
+
+
+def catch_up(
+    spark: SparkSession,
+    *,
+    raw: str,
+    processed: str,
+    max_days: int = DEFAULT_MAX_DAYS,
+    layout: Layout = "date",
+) -> None:
+    """Repeat the transform until nothing is pending."""
+    store = ProcessedStore(spark, processed, _LAYOUTS[layout])
+    _announce(*Transform(read_puts(spark, raw), store, max_days).catch_up())
+
+
+def rebuild(spark: SparkSession, *, raw: str, processed: str, layout: Layout = "date") -> None:
+    """Replace every partition that has raw documents by the rows of those documents."""
+    Transform(read_puts(spark, raw), ProcessedStore(spark, processed, _LAYOUTS[layout])).rebuild()
+
+
+def correct(spark: SparkSession, *, raw: str, processed: str, layout: Layout = "date") -> None:
+    """Replace the rows of slots whose document was landed again after processing."""
+    table = ProcessedStore(spark, processed, _LAYOUTS[layout]).table
+    _announce(apply_corrections(read_puts(spark, raw), table))
+
+
+def register(spark: SparkSession, *, processed: str, table: str, layout: Layout = "date") -> None:
+    """Declare the processed table in the catalog, discover its new partitions and verify it."""
+    register_table(spark, table, ProcessedStore(spark, processed).table.path, _LAYOUTS[layout])
+
+
+def report(spark: SparkSession, *, processed: str, output: str, days: int = REPORT_DAYS) -> None:
+    """Publish the reports on each city's latest dates."""
+    publish_reports(_observations(spark, processed), output, days)
+
+
+def refresh(
+    spark: SparkSession,
+    *,
+    responses: str,
+    location: str,
+    run_id: str,
+    max_days: int = DEFAULT_MAX_DAYS,
+    layout: Layout = "date",
+) -> None:
+    """Land, transform and publish in one go. Repeat a run id to resume that run."""
+    job = Refresh(spark, location, max_days, _LAYOUTS[layout])
+    job.run(run_id, read_table(spark, responses, "api_responses"))
+
+
+def summarize(spark: SparkSession, *, processed: str, summary: str) -> None:
+    """Merge the rows processed since the last time into the daily summary."""
+    DailySummary(spark, summary).catch_up(_observations(spark, processed))
+
+
+def compact(spark: SparkSession, *, processed: str, output: str) -> None:
+    """Write a copy of the processed table with one row per slot, in few files."""
+    compaction.compact(_observations(spark, processed), output)
+
+
+def archive(
+    spark: SparkSession, *, processed: str, output: str, days: int = lifecycle.ARCHIVE_AFTER_DAYS
+) -> None:
+    """Write the processed table as an archive tier and a live tier."""
+    lifecycle.split_tiers(_observations(spark, processed), output, days)
+
+
+def expire(
+    spark: SparkSession,
+    *,
+    raw: str,
+    processed: str,
+    output: str,
+    days: int = lifecycle.RAW_RETENTION_DAYS,
+) -> None:
+    """Write the list of expired raw objects and the raw store without them."""
+    lifecycle.expire_raw(read_puts(spark, raw), _observations(spark, processed), output, days)
+
+
+def migrate(spark: SparkSession, *, legacy: str, processed: str, layout: Layout = "date") -> None:
+    """Copy Parquet files of varying column types into a new processed table."""
+    migration.migrate(spark, legacy, ProcessedStore(spark, processed).table.path, _LAYOUTS[layout])
+
+
+def stream(
+    spark: SparkSession,
+    *,
+    job: Literal["transform", "conditions", "trends", "health", "outages", "completion"],
+    inbox: str,
+    location: str,
+    files_per_batch: int = 1_000,
+) -> None:
+    """Run a streaming job on the Parquet files that have arrived in INBOX/TABLE, then stop."""
+    make, tables = _STREAMS[job]
+    streams = (read_inbox(spark, f"{inbox}/{t}", TABLES[t], files_per_batch) for t in tables)
+    make(spark, location).run(*streams)
+
+
+def query(spark: SparkSession, *, name: str, data: str, output: str | None = None) -> None:
+    """Run a named query over a data folder; show its first rows, or write all to a new folder."""
+    known = named_queries()
+    if name not in known:
+        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
+    _deliver(known[name](spark, data), output)
+
+
+COMMANDS = (
+    collect,
+    fetch,
+    ingest,
+    transform,
+    catch_up,
+    rebuild,
+    correct,
+    register,
+    report,
+    refresh,
+    summarize,
+    compact,
+    archive,
+    expire,
+    migrate,
+    stream,
+    query,
+)

@@ -1,4 +1,8 @@
-"""Strict JSON: whole texts only, and no conversion between strings, numbers and booleans."""
+"""Strict JSON: whole texts only, and no conversion between strings, numbers and booleans.
+
+The functions named ``sql_*`` take and return SQL text. They nest once per field of a schema, and
+as text the result reaches Spark in one call instead of hundreds.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +11,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, Struc
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_SPACE = r"[ \t\r\n]*"
 
+_NOT_A_STRING = r"^(?:[\[{]|(?:true|false|-?[\d.]+(?:[eE][-+]?\d+)?)$)"
+
 
 def is_json(text: str) -> Column:
     """Whether the column holds exactly one JSON value; false for null.
@@ -20,29 +26,47 @@ def is_json(text: str) -> Column:
 
 def is_json_object(text: str) -> Column:
     """Whether the column holds exactly one JSON object; false for null."""
-    return F.col(text).rlike(rf"\A{JSON_SPACE}\{{") & is_json(text)
+    return F.col(text).rlike(rf"^{JSON_SPACE}\{{") & is_json(text)
 
 
-def member(value: Column, name: str) -> Column:
+def sql_member(variant: str, name: str) -> str:
     """A member of a variant object. It is null only if absent: a JSON null is still a variant."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+    return f"try_variant_get({variant}, '$.{name}')"
 
 
-def scalar(value: Column, kind: DataType) -> Column:
-    """A variant as a string, double or integer; null unless its JSON type is that kind."""
-    stored = F.schema_of_variant(value)
+def _sql_fits(variant: str, kind: DataType) -> str:
+    """Rules out the JSON types that a cast to ``kind`` would convert; it refuses the rest itself."""
     if isinstance(kind, DoubleType):
-        fits = ~stored.isin("STRING", "BOOLEAN")
-    else:
-        fits = stored == ("STRING" if isinstance(kind, StringType) else "BIGINT")
-    return F.when(fits, value.try_cast(kind.simpleString()))
+        return f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')"
+    wanted = "STRING" if isinstance(kind, StringType) else "BIGINT"
+    return f"schema_of_variant({variant}) = '{wanted}'"
 
 
-def conformed(value: Column, kind: DataType) -> Column:
-    """A variant under a nested schema, with null wherever a part is missing or wrongly typed."""
-    if isinstance(kind, StructType):
-        return F.struct(*(conformed(member(value, f.name), f.dataType).alias(f.name) for f in kind))
+def sql_conformed(variant: str, kind: DataType) -> str:
+    """A variant as ``kind``, with null wherever a part of it is missing or of another JSON type."""
     if isinstance(kind, ArrayType):
-        items = value.try_cast("array<variant>")
-        return F.transform(items, lambda item: conformed(item, kind.elementType))
-    return scalar(value, kind)
+        items = f"try_cast({variant} AS array<variant>)"
+        return f"transform({items}, item -> {sql_conformed('item', kind.elementType)})"
+    if not isinstance(kind, StructType):
+        return f"try_cast(if({_sql_fits(variant, kind)}, {variant}, NULL) AS {kind.simpleString()})"
+    if any(isinstance(field.dataType, (ArrayType, StructType)) for field in kind):
+        parts = (f"{sql_conformed(sql_member(variant, f.name), f.dataType)} {f.name}" for f in kind)
+        return f"struct({', '.join(parts)})"
+    names_by_type: dict[DataType, list[str]] = {}
+    for field in kind:
+        names_by_type.setdefault(field.dataType, []).append(f"'{field.name}'")
+    fits = " OR ".join(
+        f"k IN ({', '.join(names)}) AND {_sql_fits('v', each)}" for each, names in names_by_type.items()
+    )
+    members = f"map_filter(try_cast({variant} AS map<string, variant>), (k, v) -> {fits})"
+    return f"try_cast(to_variant_object({members}) AS {kind.simpleString()})"
+
+
+def sql_may_be_coerced(parsed: str, kind: DataType) -> str:
+    """Whether a string that ``from_json`` gave may have been a number, boolean, array or object."""
+    if isinstance(kind, ArrayType):
+        return f"exists({parsed}, item -> {sql_may_be_coerced('item', kind.elementType)})"
+    if isinstance(kind, StructType):
+        holders = (f for f in kind if isinstance(f.dataType, (ArrayType, StructType, StringType)))
+        return " OR ".join(sql_may_be_coerced(f"{parsed}.{f.name}", f.dataType) for f in holders)
+    return f"{parsed} RLIKE r'{_NOT_A_STRING}'"

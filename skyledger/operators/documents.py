@@ -1,10 +1,10 @@
 """From raw puts to slots, and from a put's text to the columns of the processed table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from skyledger.functions.json_values import JSON_SPACE, STRICT, conformed, is_json_object
+from skyledger.functions.json_values import STRICT, is_json_object, sql_conformed, sql_may_be_coerced
 from skyledger.functions.keys import is_slot_key, slot_of
 from skyledger.operators.ranking import latest
 from skyledger.schemas import DOCUMENT, ENTRY_FIELDS, LOCATION_FIELDS, SLOT, STRING, struct_of
@@ -13,9 +13,6 @@ from skyledger.schemas import DOCUMENT, ENTRY_FIELDS, LOCATION_FIELDS, SLOT, STR
 PUT_ORDER = ("last_modified", "put_id")
 
 _ENVELOPE = struct_of(content=ArrayType(DOCUMENT), whole=BooleanType(), fault=STRING)
-_FIELDS = [*LOCATION_FIELDS.values(), ("date", STRING), *ENTRY_FIELDS.values()]
-_TEXT_FIELDS = "|".join(name for name, kind in _FIELDS if kind == STRING)
-_TEXT_FIELD_WITHOUT_TEXT = rf'"(?:{_TEXT_FIELDS})"{JSON_SPACE}:{JSON_SPACE}[-\d\[{{tf]'
 
 
 def slot_puts(puts: DataFrame) -> DataFrame:
@@ -43,33 +40,34 @@ def with_document(rows: DataFrame) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"content":['), "body", F.lit('],"whole":true}'))
     typed = F.from_json(wrapped, _ENVELOPE, {**STRICT, "columnNameOfCorruptRecord": "fault"})
-    faultless = F.expr("_typed.fault IS NULL AND _typed.whole AND size(_typed.content) = 1")
-    checked = F.transform(F.array(F.try_parse_json("body")), lambda v: conformed(v, DOCUMENT))
-    document = F.when(
-        faultless & ~F.col("body").rlike(_TEXT_FIELD_WITHOUT_TEXT), F.get("_typed.content", 0)
-    ).when(is_json_object("body"), checked[0])
+    content = "get(_typed.content, 0)"
+    trusted = F.expr(
+        "_typed.fault IS NULL AND _typed.whole AND size(_typed.content) = 1"
+        f" AND ({sql_may_be_coerced(content, DOCUMENT)}) IS NOT TRUE"
+    )
+    checked = f"transform(array(try_parse_json(body)), root -> {sql_conformed('root', DOCUMENT)})[0]"
+    document = F.when(trusted, F.expr(content)).when(is_json_object("body"), F.expr(checked))
     # No filter is pushed below a generator, so filters on the document do not parse it again.
     return rows.withColumn("_typed", typed).select(
         *rows.columns, F.explode(F.array(document)).alias("document")
     )
 
 
-def _fields(struct: str, fields: dict) -> list[Column]:
-    return [F.expr(f"{struct}.{field} AS {name}") for name, (field, _) in fields.items()]
+def _fields(struct: str, fields: dict) -> list[str]:
+    return [f"{struct}.{field} AS {name}" for name, (field, _) in fields.items()]
 
 
-def document_columns(
-    day: str = "get(document.forecast.forecastday, 0)", entry: str | None = None
-) -> list[Column]:
-    """The document columns of one hourly entry; by default the first entry of the first day."""
-    return [
-        *_fields("document.location", LOCATION_FIELDS),
-        F.expr(f"{day}.date AS forecast_date"),
-        *_fields(entry or f"get({day}.hour, 0)", ENTRY_FIELDS),
-    ]
+def document_columns(day: str, entry: str) -> list[str]:
+    """SQL for the document columns, given SQL for one day of ``document`` and one entry of it."""
+    location = _fields("document.location", LOCATION_FIELDS)
+    return [*location, f"{day}.date AS forecast_date", *_fields(entry, ENTRY_FIELDS)]
 
 
 def flatten(rows: DataFrame) -> DataFrame:
-    """Add the document columns of each ``body``, and whether it is ``readable`` at all."""
-    readable = F.col("document").isNotNull().alias("readable")
-    return with_document(rows).select(*rows.columns, readable, *document_columns())
+    """Add whether each ``body`` is ``readable``, and the columns of its first day's first entry."""
+    day = "get(document.forecast.forecastday, 0)"
+    return with_document(rows).selectExpr(
+        "* EXCEPT (document)",
+        "document IS NOT NULL AS readable",
+        *document_columns(day, f"get({day}.hour, 0)"),
+    )

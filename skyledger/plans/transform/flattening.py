@@ -38,7 +38,7 @@ def hourly_entries(puts: DataFrame) -> DataFrame:
         documents.with_document(documents.current_documents(puts))
         .selectExpr("*", "posexplode(document.forecast.forecastday) AS (day_number, day)")
         .selectExpr("*", "posexplode(day.hour) AS (entry_number, entry)")
-        .select(
+        .selectExpr(
             "city_id",
             *documents.PUT_ORDER,
             "day_number",

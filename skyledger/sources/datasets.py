@@ -1,10 +1,15 @@
-"""A data folder: one ``NAME.parquet`` file or directory for each of ``schemas.TABLES``."""
+"""The input tables. A missing one is an error, never an empty table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TABLES
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder under the fixed schema of the table ``name``."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its fixed schema. A missing one is an error, never an empty table."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table of a data folder, which holds a ``NAME.parquet`` for each of ``schemas.TABLES``."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)

@@ -14,7 +14,7 @@ from skyledger.functions.keys import RAW_FOLDER, key_date, slot_identity
 from skyledger.functions.times import date_folder
 from skyledger.schemas import LANDING_OBJECTS, STRING, struct_of
 from skyledger.sources import filesystem
-from skyledger.sources.raw_folder import read_raw_folder
+from skyledger.sources.raw_folder import read_raw_folder, write_raw_folder
 from skyledger.sources.tables import Table
 
 STORED = "stored"
@@ -81,3 +81,12 @@ class RawStore:
             self.table.merge(f"upsert-{uuid4().hex}", writes, rule)
         else:
             self.table.replace_partitions(rule(writes))
+
+
+def land(puts: DataFrame, location: str, as_files: bool = False) -> None:
+    """Store fetched documents at a raw location, replacing the earlier ones of their keys."""
+    writes = as_writes(puts, FETCHED)
+    if as_files:
+        write_raw_folder(last_write_per_key(writes), location)
+    else:
+        RawStore(puts.sparkSession, location).upsert(writes)
