@@ -13,6 +13,14 @@ JSON_SPACE = r"[ \t\r\n]*"
 
 _NOT_A_STRING = r"^(?:[\[{]|(?:true|false|-?[\d.]+(?:[eE][-+]?\d+)?)$)"
 
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=[ \t\r\n,\]}])"
+# From where the last match ended: member names and punctuation, then one string or number.
+_NEXT_SCALAR = (
+    rf'\G(?<kept>(?:[^"\d-]++|"{_CHARACTERS}"{JSON_SPACE}:)*+)'
+    rf'(?:(?<quote>"){_CHARACTERS}"|{_NUMBER})'
+)
+
 
 def is_json(text: str) -> Column:
     """Whether the column holds exactly one JSON value; false for null.
@@ -29,6 +37,14 @@ def is_json_object(text: str) -> Column:
     return F.col(text).rlike(rf"^{JSON_SPACE}\{{") & is_json(text)
 
 
+def skeleton(text: str) -> Column:
+    """A JSON text with every string value as ``"0"`` and every number as ``0``.
+
+    Only well-formed values are replaced, so the result is valid JSON exactly if the text is.
+    """
+    return F.regexp_replace(text, _NEXT_SCALAR, "${kept}${quote}0${quote}")
+
+
 def sql_member(variant: str, name: str) -> str:
     """A member of a variant object. It is null only if absent: a JSON null is still a variant."""
     return f"try_variant_get({variant}, '$.{name}')"

@@ -16,9 +16,14 @@ _DATA_FILE = r"\Aprocessed/source_date=([^/]+)/city_id=([^/]+)/hour=([^/]+)/[^/.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def landing_key(date: str = "dt", city: str = "q", hour: str = "hour") -> Column:
-    """Where the document of a provider call is stored: ``historical/dt=DATE/CITY_HH.json``."""
-    return F.format_string(_LANDING_KEY, date, city_id(city), hour)
+def slot_key(date: Column | str, city: Column | str, hour: Column | str) -> Column:
+    """The key of a date, a city id and an hour: ``historical/dt=DATE/CITY_HH.json``."""
+    return F.format_string(_LANDING_KEY, date, city, hour)
+
+
+def landing_key() -> Column:
+    """Where the document is stored that a provider call with ``dt``, ``q`` and ``hour`` fetches."""
+    return slot_key("dt", city_id("q"), "hour")
 
 
 def key_date(key: str = "object_key") -> Column:

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from skyledger.functions.json_values import STRICT, is_json_object, sql_conformed, sql_may_be_coerced
+from skyledger.functions.evaluation import computed_once
+from skyledger.functions.json_values import (
+    STRICT,
+    is_json_object,
+    sql_conformed,
+    sql_may_be_coerced,
+)
 from skyledger.functions.keys import is_slot_key, slot_of
 from skyledger.operators.ranking import latest
 from skyledger.schemas import DOCUMENT, ENTRY_FIELDS, LOCATION_FIELDS, SLOT, STRING, struct_of
@@ -47,9 +53,8 @@ def with_document(rows: DataFrame) -> DataFrame:
     )
     checked = f"transform(array(try_parse_json(body)), root -> {sql_conformed('root', DOCUMENT)})[0]"
     document = F.when(trusted, F.expr(content)).when(is_json_object("body"), F.expr(checked))
-    # No filter is pushed below a generator, so filters on the document do not parse it again.
     return rows.withColumn("_typed", typed).select(
-        *rows.columns, F.explode(F.array(document)).alias("document")
+        *rows.columns, computed_once(document).alias("document")
     )
 
 

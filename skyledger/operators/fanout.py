@@ -1,0 +1,26 @@
+"""A join in which one row may have a great many partners."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PARTNERS_PER_SALT = 32
+
+
+def fan_out(
+    rows: DataFrame, partners: DataFrame, key: str, per_salt: int = PARTNERS_PER_SALT
+) -> DataFrame:
+    """The inner join of large ``rows`` with small ``partners`` on ``key``.
+
+    Adaptive execution splits a hot key by the size of its input, and so misses one whose output is
+    what is large. Here each key gets as many salts as its partners need. A row is shuffled once per
+    salt and only then copied, for about ``per_salt`` partners.
+    """
+    partner = F.struct(*(name for name in partners.columns if name != key))
+    salts = partners.groupBy(key).agg(F.ceil(F.count("*") / per_salt).alias("salts"))
+    chunks = (
+        partners.join(salts, key)
+        .groupBy(key, F.pmod(F.xxhash64(partner), "salts").alias("salt"))
+        .agg(F.collect_list(partner).alias("partners"))
+    )
+    spread = rows.join(chunks, key).repartition(key, "salt")
+    return spread.select(*rows.columns, F.inline("partners"))

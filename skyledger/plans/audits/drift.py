@@ -2,63 +2,52 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import is_json_object
+from skyledger.functions.json_values import is_json_object, skeleton
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-_PARTIAL = "path string, json_type string, occurrences long, documents long, first long, last long"
+_JSON_TYPES = {str: "string", int: "number", bool: "boolean", type(None): "null"}
+_LEAVES = "array<struct<path: string, json_type: string, per_document: bigint>>"
 
 
-def _leaves(document: dict) -> Iterator[tuple[str, str]]:
-    """The path and JSON type of every scalar in a document."""
-    pending = list(document.items())
+def _leaves(shape: str) -> list[tuple[str, str, int]]:
+    """The path and JSON type of the scalars in a skeleton, and how many there are of each."""
+    found = Counter()
+    pending = list(json.loads(shape).items())
     while pending:
         path, value = pending.pop()
-        kind = type(value)
-        if kind is dict:
+        if isinstance(value, dict):
             pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
-        elif kind is list:
+        elif isinstance(value, list):
             pending += [(f"{path}[]", inner) for inner in value]
         else:
-            yield path, _JSON_TYPES[kind]
-
-
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_int=float).decode
-    for batch in batches:
-        times_by_shape: dict[tuple, list[int]] = {}
-        for body, seen in zip(batch["body"].to_pylist(), batch["seen"].to_pylist()):
-            times_by_shape.setdefault(tuple(_leaves(decode(body))), []).append(seen)
-        rows = [
-            (*leaf, count * len(times), len(times), min(times), max(times))
-            for shape, times in times_by_shape.items()
-            for leaf, count in Counter(shape).items()
-        ]
-        if rows:
-            names = [column.split()[0] for column in _PARTIAL.split(",")]
-            yield pa.record_batch([list(column) for column in zip(*rows)], names)
+            found[path, _JSON_TYPES[type(value)]] += 1
+    return [(*leaf, count) for leaf, count in found.items()]
 
 
 def profile_fields(puts: DataFrame) -> DataFrame:
     """Every leaf path and JSON type found in any put, how often, and over what time.
 
-    No built-in function descends to an unknown depth, so tasks walk the documents. Documents come
-    in few shapes, and only one row per shape and leaf leaves a batch.
+    Documents come in few shapes, so the scan tasks count them by shape. No built-in function
+    descends to an unknown depth; Python does that, once for each distinct shape.
     """
+    shapes = puts.groupBy(skeleton("body").alias("shape")).agg(
+        F.count("*").alias("documents"),
+        F.min("last_modified").alias("first_seen"),
+        F.max("last_modified").alias("last_seen"),
+    )
+    # As a filter, this test would be pushed below the grouping and parse every document.
+    readable = F.when(is_json_object("shape"), F.col("shape")).otherwise("{}")
+    leaves = F.udf(_leaves, _LEAVES, useArrow=True)
     return (
-        puts.where(is_json_object("body"))
-        .select("body", F.unix_micros("last_modified").alias("seen"))
-        .mapInArrow(_profile, _PARTIAL)
+        shapes.select("*", F.inline(leaves(readable)))
         .groupBy("path", "json_type")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
+            F.sum(F.col("per_document") * F.col("documents")).alias("occurrences"),
             F.sum("documents").alias("documents"),
-            F.timestamp_micros(F.min("first")).alias("first_seen"),
-            F.timestamp_micros(F.max("last")).alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )

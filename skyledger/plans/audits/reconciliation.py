@@ -4,37 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.documents import current_documents, flatten
-from skyledger.plans.transform.discovery import on_landed_dates
+from skyledger.plans.transform.discovery import on_dates_of
 from skyledger.schemas import DOCUMENT_COLUMNS, SLOT
-
-_STATUS = """
-    CASE WHEN NOT readable THEN 'unreadable'
-         WHEN table_rows = 0 THEN 'pending'
-         WHEN matching_rows = table_rows THEN 'match'
-         WHEN matching_rows > 0 THEN 'mixed'
-         ELSE 'differs' END AS status"""
+from skyledger.sources.scratch import materialize
 
 
 def reconcile(puts: DataFrame, observations: DataFrame) -> DataFrame:
     """For each landed slot, how many table rows it has and how many equal its current document.
 
-    Expected and stored rows are grouped together instead of joined, so that a slot appended any
-    number of times is counted down in the scan tasks.
+    The join is an inner one, and slots without rows are added afterwards: adaptive execution can
+    then split a slot that was appended very often, which on an outer join's right side it cannot.
     """
-    values = [*SLOT, *DOCUMENT_COLUMNS]
-    expected = flatten(current_documents(puts)).select(*values, "put_id", "readable")
-    stored = on_landed_dates(observations, puts).select(values)
-    document = [F.max("put_id").alias("put_id"), F.max("readable").alias("readable")]
+    values = F.struct(*DOCUMENT_COLUMNS)
+    slot = [*SLOT, "put_id", "readable"]
+    expected = flatten(current_documents(puts)).select(*slot, values.alias("expected"))
+    expected = materialize(expected, "expected-rows")
+    matches = F.col("readable") & values.eqNullSafe(F.col("expected"))
+    compared = on_dates_of(observations, expected).join(expected, SLOT)
+    status = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.col("table_rows") == 0, "pending")
+        .when(F.col("matching_rows") == F.col("table_rows"), "match")
+        .when(F.col("matching_rows") > 0, "mixed")
+        .otherwise("differs")
+    )
     return (
-        expected.unionByName(stored, allowMissingColumns=True)
-        .groupBy(values)
-        .agg(*document, F.expr("count_if(put_id IS NULL) AS copies"))
-        .groupBy(SLOT)
-        .agg(
-            *document,
-            F.sum("copies").alias("table_rows"),
-            F.expr("sum(if(readable, copies, 0)) AS matching_rows"),
-        )
-        .where("put_id IS NOT NULL")
-        .selectExpr(*SLOT, "put_id", "table_rows", "matching_rows", _STATUS)
+        compared.select(*slot, matches.alias("matches"))
+        .unionByName(expected.select(slot), allowMissingColumns=True)
+        .groupBy(slot)
+        .agg(F.count("matches").alias("table_rows"), F.count_if("matches").alias("matching_rows"))
+        .withColumn("status", status)
+        .drop("readable")
     )

@@ -16,6 +16,8 @@ FEATURES = {
 
 _STARTS = 8
 _MAX_ITERATIONS = 300
+# Centres that move by fewer standard deviations than this change hardly any city's cluster.
+_SETTLED = 1e-3
 # A start is good enough if it uses every cluster and leaves at most this share of the variance.
 _GOOD_SHARE = 0.55
 # Means of equal values differ by floating-point noise; a smaller deviation is none.
@@ -44,9 +46,9 @@ def cluster_climates(observations: DataFrame, k: int = 5) -> DataFrame:
 
     attempts = []
     for seed in range(_STARTS):
-        # A tolerance of 0 runs until no city changes its cluster.
-        means = KMeans(k=k, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-        model = means.fit(points)
+        # Each further start looks harder for distinct centres, in case most cities are alike.
+        means = KMeans(k=k, seed=seed, initSteps=2 + seed, tol=_SETTLED, maxIter=_MAX_ITERATIONS)
+        model = means.setPredictionCol("cluster").fit(points)
         unused = k - sum(size > 0 for size in model.summary.clusterSizes)
         share = model.summary.trainingCost / (cities * len(varying))
         attempts.append((unused, share, seed, model))

@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.limits import LIMITS, UNIT_TOLERANCE, is_plausible, plausible, unit_gap
@@ -22,69 +22,79 @@ from skyledger.sources.tables import write_table
 
 FAULT_SCORE = 8.0
 
+_REGIMES = 4
+# A city's level is its mean at the same hour of day within a period of this length.
 _LEVEL_SECONDS = 32 * DAY
 # The provider's resolution of each feature; no variance is taken to be finer.
-_RESOLUTION = {"temperature_f": 0.05, "precipitation_mm": 0.05, "uv_index": 0.1, "wind_speed_kph": 0.1}
-_DEFAULT_RESOLUTION = 0.5
+_RESOLUTION = dict.fromkeys(MEASURES, 0.5) | {
+    "temperature_f": 0.05,
+    "wind_speed_kph": 0.1,
+    "precipitation_mm": 0.05,
+    "uv_index": 0.1,
+}
 _PAIRS = list(combinations_with_replacement(range(len(MEASURES)), 2))
 
 
 def _signed_root(measure: str) -> Column:
     """Tames the long tail of an amount, and moves a negative one far from all others."""
-    return F.expr(f"if({measure} < 0, -10, 1) * sqrt(abs({measure}))")
+    return F.when(F.col(measure) < 0, -10).otherwise(1) * F.sqrt(F.abs(measure))
+
+
+def _departure(measure: str) -> Column:
+    epoch = F.col("timestamp_epoch")
+    period, hour_of_day = F.floor(epoch / _LEVEL_SECONDS), F.floor(epoch / HOUR) % 24
+    level = F.avg(plausible(measure)).over(Window.partitionBy("city_id", period, hour_of_day))
+    # Where nothing plausible sets a level, the middle of the limits does.
+    return F.col(measure) - F.coalesce(level, F.lit(sum(LIMITS[measure]) / 2))
 
 
 def fault_features(observations: DataFrame) -> DataFrame:
     """Each reading's ``regime``, its measures as model features, and whether it is ``credible``."""
-    series = readings(observations, optional=MEASURES)
-    period = f"city_id, floor(timestamp_epoch / {_LEVEL_SECONDS})"
-    same_time = f"{period}, pmod(floor(timestamp_epoch / {HOUR}), 24)"
     features = {
-        "temperature_c": F.expr(f"temperature_c - avg(good_c) OVER (PARTITION BY {same_time})"),
+        "temperature_c": _departure("temperature_c"),
         "temperature_f": unit_gap(),
-        "pressure_mb": F.expr(f"pressure_mb - avg(good_mb) OVER (PARTITION BY {same_time})"),
+        "pressure_mb": _departure("pressure_mb"),
         **{m: _signed_root(m) for m in ("wind_speed_kph", "precipitation_mm", "uv_index")},
     }
     checks = [*map(is_plausible, LIMITS), F.abs(unit_gap()) <= UNIT_TOLERANCE]
-    regime = "if(precipitation_mm > 0, 2, 0) + if(uv_index > 0, 1, 0) AS regime"
-    return series.withColumns(
-        {"good_c": plausible("temperature_c"), "good_mb": plausible("pressure_mb")}
-    ).select(
+    return readings(observations, optional=MEASURES).select(
         *READING,
-        F.expr(regime),
+        F.expr("if(precipitation_mm > 0, 2, 0) + if(uv_index > 0, 1, 0)").alias("regime"),
         F.least(*checks).alias("credible"),
         *(features.get(m, F.col(m)).cast("double").alias(m) for m in MEASURES),
     )
 
 
 def train_fault_model(features: DataFrame, folder: str) -> DataFrame:
-    """Fit each regime on its complete, credible readings, and write the four-row ``fault_model``."""
-    covariances = (f"covar_pop({MEASURES[i]}, {MEASURES[j]})" for i, j in _PAIRS)
+    """Write the ``fault_model``: per regime, the moments of its complete, credible readings."""
+    products = (F.sum(F.col(MEASURES[i]) * F.col(MEASURES[j])) for i, j in _PAIRS)
     model = (
         features.where("credible")
         .dropna()
         .groupBy("regime")
         .agg(
             F.count("*").alias("readings"),
-            F.array(*map(F.avg, MEASURES)).alias("means"),
-            F.expr(f"array({', '.join(covariances)}) AS covariances"),
+            F.array(*map(F.sum, MEASURES)).alias("sums"),
+            F.array(*products).alias("products"),
         )
     )
     return write_table(model, folder, "fault_model")
 
 
-def _gaussian(means: list[float], covariances: list[float]) -> tuple[np.ndarray, np.ndarray]:
-    matrix = np.zeros((len(MEASURES), len(MEASURES)))
+def _gaussian(moments: Row) -> tuple[np.ndarray, np.ndarray]:
+    products = np.zeros((len(MEASURES), len(MEASURES)))
     rows, columns = zip(*_PAIRS)
-    matrix[rows, columns] = matrix[columns, rows] = covariances
-    floor = [_RESOLUTION.get(measure, _DEFAULT_RESOLUTION) ** 2 for measure in MEASURES]
-    return np.array(means), matrix + np.diag(floor)
+    products[rows, columns] = products[columns, rows] = moments.products
+    mean = np.array(moments.sums) / moments.readings
+    floor = np.diag([_RESOLUTION[measure] ** 2 for measure in MEASURES])
+    return mean, products / moments.readings - np.outer(mean, mean) + floor
 
 
 def _score(gaussians: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = np.column_stack([batch[m].to_numpy(zero_copy_only=False) for m in MEASURES])
         present, regime = ~np.isnan(values), batch["regime"].to_numpy()
+        # Readings of one regime that have the same measures share one inverted matrix.
         kind = present @ (1 << np.arange(len(MEASURES))) * len(gaussians) + regime
         score, suspect = np.zeros(len(values)), np.zeros(len(values), int)
         empty = ~present.any(axis=1)
@@ -97,10 +107,11 @@ def _score(gaussians: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             score[members] = np.sqrt(np.maximum((pulls * offsets).sum(axis=1), 0))
             # How far each measure is from what the reading's other measures predict for it.
             suspect[members] = known[np.argmax(pulls**2 / np.diag(precision), axis=1)]
+        names = pa.array(MEASURES).take(pa.array(suspect, mask=empty))
         yield (
             batch.select(READING)
             .append_column("fault_score", pa.array(score, mask=empty))
-            .append_column("suspect_measure", pa.array(MEASURES).take(pa.array(suspect, mask=empty)))
+            .append_column("suspect_measure", names)
         )
 
 
@@ -113,8 +124,8 @@ def score_faults(features: DataFrame, model: DataFrame, limit: float = FAULT_SCO
     fitted = sorted(model.collect(), key=lambda row: row.readings)
     if not fitted:
         raise ValueError("the fault model was trained on no complete, credible reading")
-    by_regime = {row.regime: _gaussian(row.means, row.covariances) for row in fitted}
-    gaussians = [by_regime.get(regime, by_regime[fitted[-1].regime]) for regime in range(4)]
+    by_regime = {row.regime: row for row in fitted}
+    gaussians = [_gaussian(by_regime.get(regime, fitted[-1])) for regime in range(_REGIMES)]
     scores = features.mapInArrow(
         partial(_score, gaussians),
         "city_id string, timestamp_epoch bigint, fault_score double, suspect_measure string",

@@ -1,181 +1,206 @@
 """A complete hourly series per city, with estimates wherever a measure is missing or impossible.
 
-An estimate is the sum of three parts, all learned per city and measure:
+An estimate is the sum of three parts, learned for each city, measure and block of time:
 
-* the city's normal for that hour of day in that period;
-* a share of how far the nearest cities are from their own normals in that very hour, which is what
+* the city's normal for that hour of day;
+* what the nearest cities' departures from their own normals in that very hour predict, which
   carries the estimate through a long outage;
-* what those two leave unexplained at the city's readings before and after the hole, fading as an
-  autoregressive process does, which is what makes short holes accurate.
+* what those two leave unexplained at the readings before and after the hole, fading as an
+  autoregressive process does, which makes short holes accurate.
+
+Spark finds the neighbours, packs each block's readings into one row and routes it to the cities
+that need it. A model sees one block of one city and its neighbours, so its size is fixed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.limits import LIMITS, clamped, fahrenheit, plausible
 from skyledger.functions.times import DAY, HOUR
-from skyledger.operators.series import BLOCK_SECONDS
-from skyledger.plans.places.directory import neighbouring_cities
+from skyledger.operators.fanout import fan_out
+from skyledger.operators.ranking import latest
+from skyledger.operators.series import BLOCK_SECONDS, READING, block_of
+from skyledger.plans.places.directory import neighboring_cities
+from skyledger.schemas import BIGINT, DOUBLE, STRING, struct_of
 from skyledger.sources.scratch import materialize
 
 IMPUTED = list(LIMITS)
 
+_BLOCK = ["city_id", "block"]
 _BLOCK_HOURS = BLOCK_SECONDS // HOUR
-_CITY_HOUR = ["city_id", "hour_number"]
-_NORMAL_OF = ["city_id", "block", "hour_of_day"]
-# Later instants than the year 2100 are faults, and would stretch a city's series without end.
+# Instants after the year 2100 are faults, and would stretch a city's series without end.
 _LAST_EPOCH = 130 * 365 * DAY
-# A period's normal starts from the city's overall one, weighted like this many readings.
-_PRIOR_READINGS = 1.0
-# A neighbour's weight halves at this distance.
-_HALF_WEIGHT_M = 50_000.0
-_MAX_PERSISTENCE = 0.999
-
-
-def _each(template: str) -> list[Column]:
-    """A SQL expression for every measure, which ``{m}`` stands for."""
-    return [F.expr(template.format(m=measure)) for measure in IMPUTED]
+# Until shared hours say otherwise, a neighbour at this distance is taken to explain half.
+_HALF_CLOSENESS_M = 200_000.0
+# That guess weighs as much as this many shared hours.
+_PRIOR_HOURS = 12
+_MAX_CORRELATION = 0.999
+# Bit i of ``estimated`` says that the i-th of ``IMPUTED`` is an estimate.
+_FILLED = struct_of(
+    city_id=STRING, timestamp_epoch=BIGINT, estimated=BIGINT, **dict.fromkeys(IMPUTED, DOUBLE)
+)
 
 
-def _calendar() -> dict[str, Column]:
-    return {
-        "block": F.expr(f"hour_number DIV {_BLOCK_HOURS}"),
-        "hour_of_day": F.expr("hour_number % 24"),
-    }
-
-
-def _observed(observations: DataFrame) -> DataFrame:
-    """One row per city and hour with each measure's last processed plausible value."""
-    return (
-        observations.where(f"city_id IS NOT NULL AND timestamp_epoch BETWEEN 1 AND {_LAST_EPOCH}")
-        .withColumns({measure: plausible(measure) for measure in IMPUTED})
-        .groupBy("city_id", F.expr(f"timestamp_epoch DIV {HOUR} AS hour_number"))
-        .agg(
-            F.min("timestamp_epoch").alias("timestamp_epoch"),
-            *_each("max(if({m} IS NULL, NULL, struct(processing_time, {m}))).{m} AS {m}"),
-        )
-        .withColumns(_calendar())
-    )
-
+def impute_series(observations: DataFrame, neighbors: int = 5) -> DataFrame:
+    """Every hour from each city's first reading to its last, with all measures as doubles.
 
-def _normals(observed: DataFrame) -> DataFrame:
-    """Per city, block and hour of day, whole blocks without data included; and the city's span."""
-    spans = observed.groupBy("city_id").agg(
-        F.min("hour_number").alias("first_hour"),
-        F.max("hour_number").alias("last_hour"),
-        F.expr(f"max(timestamp_epoch) % {HOUR} AS second_of_hour"),
-    )
-    cells = spans.selectExpr(
-        "*", f"explode(sequence(first_hour DIV {_BLOCK_HOURS}, last_hour DIV {_BLOCK_HOURS})) block"
-    ).selectExpr("*", "explode(sequence(0L, 23L)) AS hour_of_day")
-    seen = observed.groupBy(_NORMAL_OF).agg(*_each("sum({m}) sum_{m}"), *_each("count({m}) n_{m}"))
-    overall = ", ".join(
-        f"try_divide(sum(sum_{{m}}) OVER (PARTITION BY {by}), sum(n_{{m}}) OVER (PARTITION BY {by}))"
-        for by in ("city_id, hour_of_day", "city_id")
-    )
-    normal = (
-        f"(coalesce(sum_{{m}}, 0) + {_PRIOR_READINGS} * coalesce({overall}))"
-        f" / (coalesce(n_{{m}}, 0) + {_PRIOR_READINGS}) AS normal_{{m}}"
+    Plausible values stay as they are; ``imputed`` names the estimated ones. A measure of which a
+    city has no plausible value at all stays null.
+    """
+    packed = materialize(_packed_blocks(observations), "blocks")
+    own = packed.withColumn("closeness", F.lit(None).cast("double"))
+    borrowed = _borrowed_blocks(packed, neighboring_cities(observations, neighbors))
+    filled = (
+        _blocks_to_fill(packed)
+        .groupBy(_BLOCK)
+        .cogroup(own.unionByName(borrowed).groupBy(_BLOCK))
+        .applyInArrow(_fill_block, _FILLED)
     )
-    return cells.join(seen, _NORMAL_OF, "left").select(*cells.columns, *_each(normal))
-
-
-def _anomalies(observed: DataFrame) -> DataFrame:
-    """Every hour of every city's span, with its normals and how far the readings are from them."""
-    first = f"block * {_BLOCK_HOURS} + hour_of_day"
-    hours = f"explode(sequence({first}, {first} + {_BLOCK_HOURS - 1}, 24)) AS hour_number"
-    return (
-        _normals(observed)
-        .selectExpr("*", hours)
-        .where("hour_number BETWEEN first_hour AND last_hour")
-        .join(observed.drop("block", "hour_of_day"), _CITY_HOUR, "left")
-        .select(
-            *_CITY_HOUR,
-            "block",
-            F.expr(f"coalesce(timestamp_epoch, hour_number * {HOUR} + second_of_hour) timestamp_epoch"),
-            *IMPUTED,
-            *_each("normal_{m}"),
-            *_each("{m} - normal_{m} AS own_{m}"),
-        )
+    names = [F.when(F.getbit("estimated", F.lit(i)) == 1, name) for i, name in enumerate(IMPUTED)]
+    return filled.withColumns({m: clamped(F.col(m), *LIMITS[m]) for m in IMPUTED}).select(
+        *READING,
+        *IMPUTED,
+        fahrenheit().alias("temperature_f"),
+        F.array_compact(F.array(*names)).alias("imputed"),
     )
 
 
-def _with_surroundings(anomalies: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Add the weighted mean anomaly of the neighbours that have a reading in the same hour."""
-    weights = neighbors.selectExpr(
-        "city_id", "neighbor_id", f"1 / (1 + pow(distance_m / {_HALF_WEIGHT_M}D, 2)) AS weight"
+def _packed_blocks(observations: DataFrame) -> DataFrame:
+    """One row per city and block, whose ``readings`` hold the last processed row of each hour."""
+    timed = (
+        observations.where(F.col("city_id").isNotNull())
+        .where(F.col("timestamp_epoch").between(1, _LAST_EPOCH))
+        .withColumns({"hour_number": _hour_number(), **{m: plausible(m) for m in IMPUTED}})
     )
-    nearby = (
-        anomalies.select(F.col("city_id").alias("neighbor_id"), "hour_number", *_each("own_{m}"))
-        .join(weights, "neighbor_id")
-        .groupBy(_CITY_HOUR)
-        .agg(*_each("sum(weight * own_{m}) / sum(if(own_{m} IS NULL, NULL, weight)) AS near_{m}"))
+    values = ["timestamp_epoch", *IMPUTED]
+    return (
+        latest(timed, ["city_id", "hour_number"], "processing_time", *values)
+        .groupBy("city_id", block_of().alias("block"))
+        .agg(F.collect_list(F.struct(*values)).alias("readings"))
     )
-    return anomalies.join(nearby, _CITY_HOUR, "left").fillna(0.0, [f"near_{m}" for m in IMPUTED])
 
 
-def _over_block(function: str) -> str:
-    return f"{function} OVER (PARTITION BY city_id, block ORDER BY hour_number)"
+def _hour_number() -> Column:
+    return F.floor(F.col("timestamp_epoch") / HOUR)
 
 
-def _with_regional_part(rows: DataFrame) -> DataFrame:
-    """Add ``base``: normal plus the neighbours' share, by a regression of own on nearby anomaly."""
-    slope = "try_divide(sum(own_{m} * near_{m}), sum(if(own_{m} IS NULL, 0, near_{m} * near_{m})))"
-    shares = rows.groupBy("city_id").agg(*_each(f"least(greatest({slope}, 0), 1.25D) share_{{m}}"))
-    return rows.join(shares, "city_id").select(
-        *_CITY_HOUR,
-        "block",
-        "timestamp_epoch",
-        *IMPUTED,
-        *_each("normal_{m} + share_{m} * near_{m} AS base_{m}"),
-    )
+def _borrowed_blocks(packed: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """For each city, the blocks of its neighbours and their ``closeness`` from 0 to 1."""
+    closeness = 1 / (1 + F.pow(F.col("distance_m") / _HALF_CLOSENESS_M, 2))
+    borrowers = neighbors.select("neighbor_id", "city_id", closeness.alias("closeness"))
+    lent = packed.withColumnRenamed("city_id", "neighbor_id")
+    return fan_out(lent, materialize(borrowers, "neighbors"), "neighbor_id").drop("neighbor_id")
 
 
-def _with_local_part(rows: DataFrame) -> DataFrame:
-    """Add ``local``: the expected remainder, given those at the block's readings on either side."""
-    whole_block = "OVER (PARTITION BY city_id, block)"
-    persistence = f"try_divide(avg(echo_{{m}}) {whole_block}, avg(pow(rest_{{m}}, 2)) {whole_block})"
-    known_hour = "if({m} IS NULL, NULL, hour_number)"
+def _blocks_to_fill(packed: DataFrame) -> DataFrame:
+    """Every block of a city's span, empty ones too, with the span and the city's ``usual_day``."""
     return (
-        rows.select("*", *_each("{m} - base_{m} AS rest_{m}"))
-        .select(
-            "*",
-            *_each(f"rest_{{m}} * {_over_block('lag(rest_{m})')} AS echo_{{m}}"),
-            *_each(f"{_over_block('lag(rest_{m}, 1, 0) IGNORE NULLS')} AS before_{{m}}"),
-            *_each(f"{_over_block('lead(rest_{m}, 1, 0) IGNORE NULLS')} AS after_{{m}}"),
-            *_each(f"hour_number - {_over_block(f'lag({known_hour}) IGNORE NULLS')} AS since_{{m}}"),
-            *_each(f"{_over_block(f'lead({known_hour}) IGNORE NULLS')} - hour_number AS until_{{m}}"),
-        )
-        .select("*", *_each(f"least(greatest({persistence}, 0), {_MAX_PERSISTENCE}D) AS rho_{{m}}"))
-        .select(
-            "*",
-            *_each("coalesce(pow(rho_{m}, since_{m}), 0) AS a_{m}"),
-            *_each("coalesce(pow(rho_{m}, until_{m}), 0) AS b_{m}"),
+        packed.select("city_id", F.inline("readings"))
+        .groupBy("city_id", (_hour_number() % 24 * HOUR).alias("time_of_day"))
+        .agg(
+            F.min("timestamp_epoch").alias("first"),
+            F.max("timestamp_epoch").alias("last"),
+            *(F.avg(m).alias(m) for m in IMPUTED),
         )
-        .select(
-            *rows.columns,
-            *_each(
-                "(a_{m} * (1 - b_{m} * b_{m}) * before_{m} + b_{m} * (1 - a_{m} * a_{m}) * after_{m})"
-                " / (1 - pow(a_{m} * b_{m}, 2)) AS local_{m}"
-            ),
+        .groupBy("city_id")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.collect_list(F.struct("time_of_day", *IMPUTED)).alias("usual_day"),
         )
+        .withColumn("block", F.explode(F.sequence(block_of("first"), block_of("last"))))
+        .toDF("city_id", "first", "last", "usual_day", "block")
     )
 
 
-def impute_series(observations: DataFrame, neighbors: int = 5) -> DataFrame:
-    """Every hour from each city's first reading to its last, with all measures as doubles.
-
-    Plausible values stay as they are; ``imputed`` names the estimated ones. A measure of which a
-    city has no plausible value at all stays null.
-    """
-    observed = materialize(_observed(observations), "hourly")
-    anomalies = materialize(_anomalies(observed), "anomalies")
-    surrounded = _with_surroundings(anomalies, neighbouring_cities(observations, neighbors))
-    parts = _with_local_part(_with_regional_part(materialize(surrounded, "surroundings")))
-    filled = [
-        F.coalesce(m, clamped(F.expr(f"base_{m} + local_{m}"), *LIMITS[m])).alias(m) for m in IMPUTED
-    ]
-    estimated = F.array(*_each("if({m} IS NULL AND base_{m} IS NOT NULL, '{m}', NULL)"))
-    return parts.select(
-        "city_id", "timestamp_epoch", *filled, F.array_compact(estimated).alias("imputed")
-    ).select("city_id", "timestamp_epoch", *IMPUTED, fahrenheit().alias("temperature_f"), "imputed")
+def _fill_block(target: pa.Table, sources: pa.Table) -> pa.Table:
+    """The hours of one city in one block. Arrays have a row per hour and a column per measure."""
+    (city,) = target.drop_columns("usual_day").to_pylist()
+    hour_numbers = city["block"] * _BLOCK_HOURS + np.arange(_BLOCK_HOURS)
+    epochs = hour_numbers * HOUR + city["last"] % HOUR
+    own = np.full((_BLOCK_HOURS, len(IMPUTED)), np.nan)
+    neighbors = []
+    for closeness, readings in zip(sources["closeness"].to_pylist(), sources["readings"]):
+        seconds, values = _unpack(readings.values, _BLOCK_HOURS)
+        if closeness is None:
+            own = values
+            epochs[seconds // HOUR % _BLOCK_HOURS] = seconds
+        else:
+            neighbors.append((closeness, values - _normals(values, 0.0, usual_weight=0)))
+
+    _, usual = _unpack(target["usual_day"][0].values, 24)
+    usual = np.where(np.isnan(usual), _mean(usual, np.nan), usual)
+    estimate = _normals(own, usual, usual_weight=1)
+    estimate += _regional_part(own - estimate, neighbors)
+    estimate += _local_part(own - estimate)
+
+    estimated = np.isnan(own) & ~np.isnan(estimate)
+    filled = np.where(estimated, estimate, own)
+    columns = {
+        "city_id": pa.repeat(city["city_id"], _BLOCK_HOURS),
+        "timestamp_epoch": epochs,
+        "estimated": estimated @ (1 << np.arange(len(IMPUTED))),
+        **{name: pa.array(filled[:, i], from_pandas=True) for i, name in enumerate(IMPUTED)},
+    }
+    in_span = (hour_numbers >= city["first"] // HOUR) & (hour_numbers <= city["last"] // HOUR)
+    return pa.table(columns).filter(in_span)
+
+
+def _unpack(readings: pa.StructArray, hours: int) -> tuple[np.ndarray, np.ndarray]:
+    """The seconds of packed readings, and their measures on a grid of hours, NaN where missing."""
+    seconds, *measures = (field.to_numpy(zero_copy_only=False) for field in readings.flatten())
+    grid = np.full((hours, len(measures)), np.nan)
+    grid[seconds // HOUR % hours] = np.column_stack(measures)
+    return seconds, grid
+
+
+def _ratio(above: np.ndarray, below: np.ndarray, undefined: float = 0.0) -> np.ndarray:
+    return np.divide(above, below, out=np.full(above.shape, undefined), where=below > 1e-12)
+
+
+def _mean(values: np.ndarray, undefined: float = 0.0) -> np.ndarray:
+    return _ratio(np.nansum(values, axis=0), np.sum(~np.isnan(values), axis=0), undefined)
+
+
+def _normals(values: np.ndarray, usual: np.ndarray | float, usual_weight: int) -> np.ndarray:
+    """The block's mean at each hour of day, with the ``usual`` day counted in as so many more."""
+    days = values.reshape(-1, 24, len(IMPUTED))
+    total = np.nansum(days, axis=0) + usual_weight * usual
+    return np.tile(_ratio(total, np.sum(~np.isnan(days), axis=0) + usual_weight), (len(days), 1))
+
+
+def _regional_part(own: np.ndarray, neighbors: list[tuple[float, np.ndarray]]) -> np.ndarray:
+    """A city's departures as its neighbours' predict them, the better predictors weighing more."""
+    predicted, weights = np.zeros_like(own), np.zeros_like(own)
+    for closeness, theirs in neighbors:
+        unshared = np.isnan(own + theirs)
+        x, y = np.where(unshared, np.nan, theirs), np.where(unshared, np.nan, own)
+        mean_x, mean_y = _mean(x), _mean(y)
+        covariance = _mean(x * y) - mean_x * mean_y
+        slope = _ratio(covariance, _mean(x * x) - mean_x**2)
+        explained = slope * _ratio(covariance, _mean(y * y) - mean_y**2)
+
+        doubt = _PRIOR_HOURS / (_PRIOR_HOURS + np.sum(~unshared, axis=0))
+        slope += doubt * (closeness - slope)
+        explained += doubt * (closeness - explained)
+        weight = ~np.isnan(theirs) * (explained / (1 - _MAX_CORRELATION * explained))
+        predicted += weight * np.nan_to_num(mean_y + slope * (theirs - mean_x))
+        weights += weight
+    return _ratio(predicted, weights)
+
+
+def _local_part(rest: np.ndarray) -> np.ndarray:
+    """The expected remainder in each hole, given those at the readings on either side of it."""
+    known = ~np.isnan(rest)
+    persistence = _ratio(_mean(rest[1:] * rest[:-1]), _mean(rest**2)).clip(0, _MAX_CORRELATION)
+    hour = np.arange(len(rest))[:, None]
+    previous = np.maximum.accumulate(np.where(known, hour, -1))
+    following = np.minimum.accumulate(np.where(known, hour, len(rest))[::-1])[::-1]
+
+    padded = np.vstack([rest, np.zeros(len(IMPUTED))])
+    before, after = (np.take_along_axis(padded, side, axis=0) for side in (previous, following))
+    a = (previous >= 0) * persistence ** (hour - previous)
+    b = (following < len(rest)) * persistence ** (following - hour)
+    return _ratio(a * (1 - b * b) * before + b * (1 - a * a) * after, 1 - (a * b) ** 2)

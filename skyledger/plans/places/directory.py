@@ -80,6 +80,6 @@ def current_positions(observations: DataFrame) -> DataFrame:
     return newest.select("city_id", "latitude", "longitude")
 
 
-def neighbouring_cities(observations: DataFrame, k: int = 5) -> DataFrame:
+def neighboring_cities(observations: DataFrame, k: int = 5) -> DataFrame:
     """Each city's ``k`` nearest others, however far away they are."""
     return nearest_neighbors(current_positions(observations), "city_id", k)

@@ -21,7 +21,7 @@ def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each city's five nearest others, which can stand in when its own data is missing."""
-    return directory.neighbouring_cities(load(spark, data_dir, "observations"))
+    return directory.neighboring_cities(load(spark, data_dir, "observations"))
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,63 @@
 """Reports on each city's latest dates. Repeated rows and implausible values all count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.reports.daily import CITY_DATE, REPORT_DAYS, TOTALLED, daily_totals, latest_dates, mean
+from skyledger.plans.reports.daily import CITY_DATE, REPORT_DAYS, daily_totals, latest_dates, mean
 from skyledger.sources.scratch import broadcast_if_small, materialized
 from skyledger.sources.tables import write_table
 
 
 def recent_rows(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
     """The rows of each city name's latest dates, unchanged, with ``day_num`` 1 for the latest."""
-    dates = latest_dates(observations.select(CITY_DATE).distinct(), days)
-    kept = broadcast_if_small(dates.toDF("kept_name", "kept_date", "day_num"))
-    matched = observations.join(kept, F.expr("city_name <=> kept_name AND source_date = kept_date"))
-    return matched.drop("kept_name", "kept_date")
+    return _rows_on(observations, latest_dates(observations.select(CITY_DATE).distinct(), days))
+
+
+def temperature_report(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
+    """Daytime mean, minimum and maximum temperature on each city's latest dates."""
+    return _temperatures(latest_dates(daily_totals(observations), days))
+
+
+def hourly_report(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
+    """Mean temperature and humidity by hour of day over each city's latest dates."""
+    return _by_hour(recent_rows(observations, days))
+
+
+def precipitation_report(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
+    """Total precipitation against mean visibility on each city's latest dates."""
+    return _precipitation(latest_dates(daily_totals(observations), days))
+
+
+def publish_reports(observations: DataFrame, folder: str, days: int = REPORT_DAYS) -> None:
+    """Write the three standing reports and a daily overview into ``folder``, in two scans."""
+    with materialized(latest_dates(daily_totals(observations), days), "totals") as totals:
+        write_table(_temperatures(totals), folder, "temperature_trends")
+        write_table(_by_hour(_rows_on(observations, totals)), folder, "peak_hour")
+        write_table(_precipitation(totals), folder, "precip_visibility")
+        write_table(_overview(totals), folder, "daily_overview")
+
+
+def window_comparison(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
+    """Each city's latest dates against as many dates before them."""
+    recent = F.col("day_num") <= days
+
+    def mean_of(total: str, window: Column) -> Column:
+        parts = (F.sum(F.when(window, F.col(f"{total}_{part}"))) for part in ("sum", "count"))
+        return F.try_divide(*parts)
+
+    return (
+        latest_dates(daily_totals(observations), 2 * days)
+        .groupBy("city_name")
+        .agg(
+            F.count_if(recent).cast("int").alias("recent_dates"),
+            F.count_if(~recent).cast("int").alias("prior_dates"),
+            mean_of("temp", recent).alias("recent_temp"),
+            mean_of("temp", ~recent).alias("prior_temp"),
+            (mean_of("temp", recent) - mean_of("temp", ~recent)).alias("temp_change"),
+            mean_of("precipitation", recent).alias("recent_precipitation"),
+            mean_of("precipitation", ~recent).alias("prior_precipitation"),
+        )
+    )
 
 
 def daytime_temperatures(totals: DataFrame) -> DataFrame:
@@ -28,13 +72,15 @@ def daytime_temperatures(totals: DataFrame) -> DataFrame:
     )
 
 
-def temperature_report(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
-    """Daytime mean, minimum and maximum temperature on each city's latest dates."""
-    return (
-        daytime_temperatures(latest_dates(daily_totals(observations), days))
-        .drop("readings_count")
-        .orderBy(F.desc("source_date"), F.asc_nulls_last("city_name"))
-    )
+def _rows_on(observations: DataFrame, dates: DataFrame) -> DataFrame:
+    kept = dates.select(*CITY_DATE, "day_num").toDF("kept_name", "kept_date", "day_num")
+    same_day = F.expr("city_name <=> kept_name AND source_date = kept_date")
+    return observations.join(broadcast_if_small(kept), same_day).drop("kept_name", "kept_date")
+
+
+def _temperatures(totals: DataFrame) -> DataFrame:
+    report = daytime_temperatures(totals).drop("readings_count")
+    return report.orderBy(F.desc("source_date"), F.asc_nulls_last("city_name"))
 
 
 def _by_hour(rows: DataFrame) -> DataFrame:
@@ -49,14 +95,16 @@ def _by_hour(rows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_report(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
-    """Mean temperature and humidity by hour of day over each city's latest dates."""
-    return _by_hour(recent_rows(observations, days))
+def _precipitation(totals: DataFrame) -> DataFrame:
+    return (
+        _overview(totals)
+        .select("source_date", "city_name", "total_daily_precipitation", "avg_daily_visibility")
+        .orderBy(F.asc_nulls_last("city_name"), "source_date")
+    )
 
 
-def daily_overview(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
-    """Daytime temperature, precipitation and visibility side by side, on the latest dates."""
-    return latest_dates(daily_totals(observations), days).select(
+def _overview(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "source_date",
         "city_name",
         "readings_count",
@@ -66,47 +114,3 @@ def daily_overview(observations: DataFrame, days: int = REPORT_DAYS) -> DataFram
         F.col("precipitation_sum").alias("total_daily_precipitation"),
         mean("visibility").alias("avg_daily_visibility"),
     )
-
-
-def precipitation_report(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
-    """Total precipitation against mean visibility on each city's latest dates."""
-    return (
-        daily_overview(observations, days)
-        .select("source_date", "city_name", "total_daily_precipitation", "avg_daily_visibility")
-        .orderBy(F.asc_nulls_last("city_name"), "source_date")
-    )
-
-
-def window_comparison(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
-    """Each city's latest dates against as many dates before them."""
-    windows = {"recent": f"FILTER (WHERE day_num <= {days})", "prior": f"FILTER (WHERE day_num > {days})"}
-    figures = [f"int(count(*) {only}) AS {name}_dates" for name, only in windows.items()] + [
-        f"try_divide(sum({total}_sum) {only}, sum({total}_count) {only}) AS {name}_{total}"
-        for total in ("temp", "precipitation")
-        for name, only in windows.items()
-    ]
-    return (
-        latest_dates(daily_totals(observations), 2 * days)
-        .groupBy("city_name")
-        .agg(*map(F.expr, figures))
-        .selectExpr(
-            "city_name",
-            "recent_dates",
-            "prior_dates",
-            "recent_temp",
-            "prior_temp",
-            "recent_temp - prior_temp AS temp_change",
-            "recent_precipitation",
-            "prior_precipitation",
-        )
-    )
-
-
-def publish_reports(observations: DataFrame, folder: str, days: int = REPORT_DAYS) -> None:
-    """Write the standing reports into ``folder``, all from one extract of the latest dates."""
-    extract = recent_rows(observations.select(*TOTALLED, "hour", "humidity"), days).drop("day_num")
-    with materialized(extract, "recent") as rows:
-        write_table(temperature_report(rows, days), folder, "temperature_trends")
-        write_table(_by_hour(rows), folder, "peak_hour")
-        write_table(precipitation_report(rows, days), folder, "precip_visibility")
-        write_table(daily_overview(rows, days), folder, "daily_overview")

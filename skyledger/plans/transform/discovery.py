@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import keys
+from skyledger.functions.evaluation import computed_once
 from skyledger.functions.text import percent_decoded, whole_number
 from skyledger.functions.times import calendar_date
 from skyledger.operators.documents import PUT_ORDER, current_documents, slot_puts
@@ -21,7 +22,7 @@ def inventory(puts: DataFrame) -> DataFrame:
     """One row per raw key: its writes, its latest put, and its slot or why it has none."""
     slot = {name: F.when(F.col("status") == "ok", part) for name, part in keys.slot_of().items()}
     return (
-        puts.withColumn("size_bytes", F.explode(F.array(F.octet_length("body").cast("bigint"))))
+        puts.withColumn("size_bytes", computed_once(F.octet_length("body").cast("bigint")))
         .groupBy("object_key")
         .agg(F.count("*").alias("puts"), F.max(F.struct(*PUT_ORDER, "size_bytes")).alias("last"))
         .select("object_key", "puts", "last.put_id", "last.last_modified", "last.size_bytes")
@@ -30,6 +31,21 @@ def inventory(puts: DataFrame) -> DataFrame:
     )
 
 
+def parse_keys(puts: DataFrame) -> DataFrame:
+    """Each distinct slot key taken apart, and whether it is the ``standard_key`` of its slot.
+
+    A key that is not, such as one without zeros, makes a second copy of its city's hour.
+    """
+    parsed = slot_puts(puts.select("object_key").distinct())
+    padded_date = calendar_date("source_date").cast("string")
+    return parsed.select(
+        "object_key",
+        F.substring_index("object_key", "/", -1).alias("file_name"),
+        *SLOT,
+        keys.slot_key(padded_date, "city_id", "hour").alias("standard_key"),
+    ).withColumn("is_standard", F.col("object_key") == F.col("standard_key"))
+
+
 def listed_slots(listing: DataFrame) -> DataFrame:
     """The slots that have data files in a listing of the processed folder.
 
@@ -59,28 +75,28 @@ def unlisted_slots(puts: DataFrame, listing: DataFrame) -> DataFrame:
     return pending.select(*SLOT, "object_key", "put_id", "last_modified")
 
 
-def on_landed_dates(observations: DataFrame, puts: DataFrame) -> DataFrame:
-    """The observations of the dates that have raw documents.
+def on_dates_of(observations: DataFrame, slots: DataFrame) -> DataFrame:
+    """The observations of the dates on which there are landed ``slots``.
 
-    The raw store holds weeks and the table years, so this spares most of the table a shuffle. Only
-    real dates are broadcast, which the calendar bounds.
+    The raw store holds weeks and the table years, so this spares most of the table a shuffle.
+    Landed slots have real dates, so the calendar bounds what is broadcast.
     """
-    dates = slot_puts(puts).select("source_date").distinct()
+    dates = slots.select("source_date").distinct()
     return observations.join(F.broadcast(dates), "source_date", "left_semi")
 
 
-def processed_slots(observations: DataFrame, puts: DataFrame) -> DataFrame:
-    """The distinct slots of the table, as far as they could match any of the puts."""
-    return on_landed_dates(observations, puts).select(SLOT).distinct()
+def not_in_table(slots: DataFrame, observations: DataFrame) -> DataFrame:
+    """The rows whose slot has no observation. Repeated appends collapse before the shuffle."""
+    return slots.join(observations.select(SLOT).distinct(), SLOT, "left_anti")
 
 
 def backlog_by_date(
     puts: DataFrame, observations: DataFrame, max_days: int = DEFAULT_MAX_DAYS
 ) -> DataFrame:
     """The newest ``max_days`` calendar dates that have pending slots, and how many each has."""
-    landed = slot_puts(puts).select(SLOT).distinct()
+    landed = slot_puts(puts).select(SLOT)
     newest = (
-        landed.join(processed_slots(observations, puts), SLOT, "left_anti")
+        not_in_table(landed.distinct(), on_dates_of(observations, landed))
         .groupBy(calendar_date("source_date").alias("calendar_date"))
         .agg(F.count("*").alias("pending_slots"), F.count_distinct("city_id").alias("cities"))
         .orderBy(F.desc("calendar_date"))

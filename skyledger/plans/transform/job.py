@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import calendar_date, instant, now_micros
-from skyledger.operators.documents import current_documents
+from skyledger.operators.documents import current_documents, slot_puts
 from skyledger.plans.transform import discovery
 from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
 from skyledger.plans.transform.flattening import flatten_slots
 from skyledger.plans.transform.store import LoadReport, ProcessedStore, prepare
-from skyledger.schemas import SLOT
 from skyledger.sources.journal import Journal
 from skyledger.sources.raw_store import read_puts
 from skyledger.sources.scratch import materialized
@@ -39,8 +38,7 @@ class Transform:
 
     def next_dates(self) -> list[str]:
         """The dates that the next run takes. Finding them reads keys only, no document."""
-        pending = self._pending(self.puts, self.store.observations())
-        runs = discovery.newest_first(discovery.date_spellings(pending), self.max_days)
+        runs = discovery.newest_first(discovery.date_spellings(self._backlog()), self.max_days)
         return runs[0] if runs else []
 
     def load_dates(self, dates: Sequence[str]) -> LoadReport:
@@ -62,8 +60,7 @@ class Transform:
         before it writes, so a resumed run is the same run.
         """
         self.store.table.recover()
-        pending = self._pending(self.puts, self.store.observations())
-        with materialized(prepare(pending), "backlog", "source_date") as backlog:
+        with materialized(prepare(self._backlog()), "backlog", "source_date") as backlog:
             remaining = set(discovery.date_spellings(backlog))
             reports = []
             for step in self.runs.open_steps():
@@ -79,16 +76,19 @@ class Transform:
     def catch_up_summary(self) -> DataFrame:
         """What each catch-up run wrote and quarantined per calendar date, counted in the store."""
         runs = [self.runs.facts(step) for step in self.runs.done_steps()]
-        numbers = ", ".join(f"{run['run_time']:d}, {run['number']:d}" for run in runs)
-        run_number = f"cast(map({numbers}) AS map<bigint, int>)[unix_micros(processing_time)]"
-        run = [calendar_date("source_date").alias("calendar_date"), F.expr(f"{run_number} run_number")]
+        numbers = F.create_map(*(F.lit(run[fact]) for run in runs for fact in ("run_time", "number")))
+        run_number = numbers.cast("map<bigint, int>")[F.unix_micros("processing_time")]
+        run = [calendar_date("source_date").alias("calendar_date"), run_number.alias("run_number")]
+        written = self.store.table.read().select(*run, F.lit(True).alias("readable"))
+        quarantined = self.store.quarantine.read().select(*run, F.lit(False).alias("readable"))
         return (
-            self.store.table.read()
-            .select(*run, F.lit(True).alias("readable"))
-            .union(self.store.quarantine.read().select(*run, F.lit(False)))
+            written.union(quarantined)
             .where("run_number IS NOT NULL")
             .groupBy("calendar_date", "run_number")
-            .agg(F.expr("count_if(readable) written"), F.expr("count_if(NOT readable) quarantined"))
+            .agg(
+                F.count_if("readable").alias("written"),
+                F.count_if(~F.col("readable")).alias("quarantined"),
+            )
         )
 
     def rebuild(self) -> None:
@@ -100,9 +100,13 @@ class Transform:
         rows = flatten_slots(self.puts).withColumn("processing_time", instant(now_micros()))
         self.store.table.replace_partitions(rows)
 
+    def _backlog(self) -> DataFrame:
+        on_landed_dates = discovery.on_dates_of(self.store.observations(), slot_puts(self.puts))
+        return self._pending(self.puts, on_landed_dates)
+
     def _pending(self, puts: DataFrame, observations: DataFrame) -> DataFrame:
-        done = discovery.processed_slots(observations, puts)
-        return self.store.without_quarantined(current_documents(puts).join(done, SLOT, "left_anti"))
+        unprocessed = discovery.not_in_table(current_documents(puts), observations)
+        return self.store.without_quarantined(unprocessed)
 
     def _complete(self, step: str, backlog: DataFrame) -> LoadReport:
         run = self.runs.facts(step)

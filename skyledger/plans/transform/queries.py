@@ -27,6 +27,11 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.inventory(load(spark, data_dir, "landing_objects"))
 
 
+def path_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every slot key apart, and show those that are not spelled the standard way."""
+    return discovery.parse_keys(load(spark, data_dir, "landing_objects"))
+
+
 def landing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the document that each slot holds now, under whichever spelling of its key."""
     current = current_documents(load(spark, data_dir, "landing_objects"))

@@ -1,10 +1,12 @@
-"""Small files and repeated appends: measuring them, and rewriting the table without them."""
+"""The space that the table takes: measuring it, and rewriting the table without its waste."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import folders_of, is_data_file
+from skyledger.operators.documents import current_documents, flatten
 from skyledger.schemas import DOCUMENT_COLUMNS, OBSERVATIONS, SLOT
+from skyledger.sources.raw_folder import list_files
 from skyledger.sources.tables import BY_DATE, write_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -30,6 +32,27 @@ def file_sizes(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> Dat
     )
 
 
+def parquet_savings(puts: DataFrame, folder: str) -> DataFrame:
+    """Write the readable current documents as a ``trial`` table; compare each date's two sizes.
+
+    A date with few documents can have a negative ``saving``: a Parquet footer takes kilobytes.
+    """
+    rows = flatten(current_documents(puts)).where("readable")
+    sized = rows.select(*DOCUMENT_COLUMNS, *SLOT, F.octet_length("body").alias("json_bytes"))
+    as_json = (
+        write_table(sized, folder, "trial", BY_DATE, SLOT)
+        .groupBy("source_date")
+        .agg(F.count("*").alias("documents"), F.sum("json_bytes").alias("json_bytes"))
+    )
+    as_parquet = (
+        list_files(puts.sparkSession, f"{folder}/trial")
+        .groupBy(F.regexp_extract("object_key", "source_date=([^/]+)/", 1).alias("source_date"))
+        .agg(F.sum("size_bytes").alias("parquet_bytes"))
+    )
+    saving = 1 - F.col("parquet_bytes") / F.col("json_bytes")
+    return as_json.join(as_parquet, "source_date").withColumn("saving", saving)
+
+
 def one_row_per_slot(observations: DataFrame) -> DataFrame:
     """Each slot's last processed row, the greatest on a tie, with how many ``copies`` it had."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.keys import key_date
 from skyledger.functions.times import DAY_MICROS, date_folder, instant
+from skyledger.operators.documents import slot_puts
 from skyledger.plans.transform import discovery
 from skyledger.schemas import SLOT
 from skyledger.sources.tables import write_table
@@ -30,7 +31,8 @@ def expire_raw(
     """
     now = _latest_micros(puts, "last_modified")
     too_old = F.col("last_modified") < instant(now - days * DAY_MICROS)
-    processed = discovery.processed_slots(observations, puts.where(too_old))
+    on_old_dates = discovery.on_dates_of(observations, slot_puts(puts.where(too_old)))
+    processed = on_old_dates.select(SLOT).distinct()
     aged = (
         discovery.inventory(puts)
         .where(too_old)

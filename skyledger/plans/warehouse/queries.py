@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.ingestion.settings import city_entries
-from skyledger.plans.warehouse import compaction, lifecycle, partitions, statistics
+from skyledger.plans.warehouse import compaction, lifecycle, migration, partitions, statistics
 from skyledger.plans.warehouse.summary import DailySummary
 from skyledger.sources.datasets import load
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.tables import processed_table
 
 _SUMMARY_LOADS = 3
 
@@ -18,6 +19,19 @@ def partition_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.slot_census(visible)
 
 
+def partitioned_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the observations into the partitioned table, and total each date as read back."""
+    table = processed_table(spark, f"{scratch_folder(spark, 'import')}/processed")
+    table.append(load(spark, data_dir, "observations"))
+    return migration.control_totals(table.read())
+
+
+def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per date, how much smaller the raw documents become as Snappy Parquet."""
+    puts = load(spark, data_dir, "landing_objects")
+    return compaction.parquet_savings(puts, scratch_folder(spark, "savings"))
+
+
 def small_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each date's small files, to plan compaction."""
     return compaction.file_sizes(load(spark, data_dir, "processed_files"))

@@ -59,6 +59,9 @@ MEASURES = [name for name in ENTRY_FIELDS if name not in ("timestamp_epoch", "ob
 # One city at one local hour: the unit that is fetched, landed and processed.
 SLOT = ["source_date", "city_id", "hour"]
 
+# What a response has in common with the provider call that it answers.
+CALL = ["request_id", "q", "dt", "hour"]
+
 _DAY = struct_of(date=STRING, hour=ArrayType(struct_of(**dict(ENTRY_FIELDS.values()))))
 
 DOCUMENT = struct_of(

@@ -53,6 +53,10 @@ class ExternalTable:
         if problems:
             raise TableMismatch(f"{self.name} differs from its folder: {'; '.join(problems)}")
 
+    def analyze(self) -> None:
+        """Store the table's size and column statistics in the catalog, for the optimizer."""
+        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+
     def read(self) -> DataFrame:
         """The rows of the registered partitions."""
         return self.spark.table(self.name)

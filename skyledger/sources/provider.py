@@ -1,5 +1,6 @@
 """Calls to the weather provider, made from the executors."""
 
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.times import now_micros
-from skyledger.schemas import API_RESPONSES, STRING, struct_of
+from skyledger.schemas import API_RESPONSES, CALL, STRING, struct_of
 
 TIMEOUT_SECONDS = 30.0
+DEFAULT_THREADS = 8
 
 # A response as it is logged: ``error`` names the exception of a call that got no answer.
 LOGGED_RESPONSE = struct_of(*API_RESPONSES, error=STRING)
@@ -40,7 +42,10 @@ def http_get(call: Mapping[str, Any], timeout: float) -> tuple[int, str]:
         return answer.status, answer.read().decode(errors="replace")
 
 
-def _attempt(transport: Transport, timeout: float, call: Mapping[str, Any]) -> dict[str, Any]:
+def _attempt(
+    transport: Transport, timeout: float, min_seconds: float, call: Mapping[str, Any]
+) -> dict[str, Any]:
+    """One call as a response, whatever comes of it; its thread then rests up to ``min_seconds``."""
     started = time.monotonic()
     try:
         status, body = transport(call, timeout)
@@ -48,8 +53,10 @@ def _attempt(transport: Transport, timeout: float, call: Mapping[str, Any]) -> d
     except (OSError, HTTPException, ValueError) as failure:
         # Only the type is kept: messages can quote the URL, and with it the key.
         outcome = {"error": type(failure).__name__}
-    elapsed_ms = int((time.monotonic() - started) * 1_000)
-    return {**call, **outcome, "elapsed_ms": elapsed_ms, "received_at": now_micros()}
+    elapsed, received_at = time.monotonic() - started, now_micros()
+    if elapsed < min_seconds:
+        time.sleep(min_seconds - elapsed)
+    return {**call, **outcome, "elapsed_ms": int(elapsed * 1_000), "received_at": received_at}
 
 
 def call_provider(
@@ -57,24 +64,27 @@ def call_provider(
     transport: Transport = http_get,
     timeout: float = TIMEOUT_SECONDS,
     tasks: int | None = None,
-    threads: int = 8,
+    threads: int = DEFAULT_THREADS,
+    calls_per_second: float = math.inf,
 ) -> DataFrame:
     """One response per planned call, failed or not, with at most ``tasks * threads`` in flight.
 
-    Every evaluation makes the calls again, so write the result before using it.
+    ``calls_per_second`` holds for the whole cluster: each thread keeps to its share of it. Every
+    evaluation makes the calls again, so write the result before using it.
     """
-    identity = ["request_id", "q", "dt", "hour"]
+    if calls_per_second <= 0:
+        raise ValueError(f"calls_per_second must be above 0, not {calls_per_second}")
+    tasks = tasks or calls.sparkSession.sparkContext.defaultParallelism
     schema = to_arrow_schema(LOGGED_RESPONSE)
-    attempt = partial(_attempt, transport, timeout)
+    attempt = partial(_attempt, transport, timeout, tasks * threads / calls_per_second)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(pool.map(attempt, batch.to_pylist())), schema)
 
-    tasks = tasks or calls.sparkSession.sparkContext.defaultParallelism
     return (
-        calls.repartition(tasks, *identity)
+        calls.repartition(tasks, *CALL)
         .mapInArrow(fetch, LOGGED_RESPONSE)
-        .withColumn("response_id", F.xxhash64(*identity, "received_at"))
+        .withColumn("response_id", F.xxhash64(*CALL, "received_at"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import now_micros
 from skyledger.operators.documents import PUT_ORDER, slot_puts
 from skyledger.operators.ranking import earliest
-from skyledger.plans.transform.discovery import date_spellings
+from skyledger.plans.transform.discovery import date_spellings, not_in_table
 from skyledger.plans.transform.store import ProcessedStore, prepare
 from skyledger.schemas import SLOT
 from skyledger.sources.scratch import materialized
@@ -31,9 +31,9 @@ class StreamingTransform:
         self.store.table.recover()
         with materialized(prepare(slot_puts(puts)), "puts") as prepared:
             same_dates = F.col("source_date").isin(date_spellings(prepared))
-            written = self.store.observations().where(same_dates).select(SLOT).distinct()
+            written = self.store.observations().where(same_dates)
             first = earliest(prepared.where("readable"), SLOT, *PUT_ORDER)
             unreadable = self.store.without_quarantined(prepared.where("NOT readable"))
-            due = first.join(written, SLOT, "left_anti").unionByName(unreadable)
+            due = not_in_table(first, written).unionByName(unreadable)
             with materialized(due, "due") as rows:
                 self.store.load(rows, now_micros())
