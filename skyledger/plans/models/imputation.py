@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.limits import LIMITS, clamped, fahrenheit, plausible
 from skyledger.functions.times import DAY, HOUR
@@ -117,6 +118,8 @@ def _blocks_to_fill(packed: DataFrame) -> DataFrame:
 
 def _fill_block(target: pa.Table, sources: pa.Table) -> pa.Table:
     """The hours of one city in one block. Arrays have a row per hour and a column per measure."""
+    if not len(target):
+        return to_arrow_schema(_FILLED).empty_table()
     (city,) = target.drop_columns("usual_day").to_pylist()
     hour_numbers = city["block"] * _BLOCK_HOURS + np.arange(_BLOCK_HOURS)
     epochs = hour_numbers * HOUR + city["last"] % HOUR

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant, now_micros
-from skyledger.operators.documents import current_documents, flatten
+from skyledger.operators.documents import current_documents, flatten, slot_puts
 from skyledger.plans.transform import discovery
 from skyledger.plans.transform.store import LoadReport
 from skyledger.schemas import DOCUMENT_COLUMNS, SLOT
@@ -15,7 +15,7 @@ from skyledger.sources.tables import Table
 def corrected_rows(puts: DataFrame, observations: DataFrame) -> DataFrame:
     """The new row of each slot whose current document is readable and newer than all its rows."""
     processed = (
-        discovery.on_landed_dates(observations, puts)
+        discovery.on_dates_of(observations, slot_puts(puts))
         .groupBy(SLOT)
         .agg(F.max("processing_time").alias("processed_at"))
     )
