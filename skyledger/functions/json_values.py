@@ -22,19 +22,33 @@ _NEXT_SCALAR = (
 )
 
 
-def is_json(text: str) -> Column:
-    """Whether the column holds exactly one JSON value; false for null.
+def _is_one_value(text: str, kind: str, marker: str) -> Column:
+    """Whether ``text`` is one JSON value that can be read as ``kind``, as ``marker`` can.
 
     Spark's parsers stop after the first value and ignore the rest. So the text is read as the
-    first element of an array, and is whole only if the element put after it comes second.
+    first element of an array, and is whole only if the marker put after it comes second.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"\\u0003"]')), "array<string>", STRICT)
-    return F.get(pair, 1).eqNullSafe("\u0003")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{kind}>", STRICT)
+    alone = F.from_json(F.lit(f"[{marker}]"), f"array<{kind}>")
+    return F.slice(pair, 2, 2).eqNullSafe(alone)
+
+
+def _opens_object(text: str) -> Column:
+    return F.col(text).rlike(rf"\A{JSON_SPACE}\{{")
 
 
 def is_json_object(text: str) -> Column:
-    """Whether the column holds exactly one JSON object; false for null."""
-    return F.col(text).rlike(rf"^{JSON_SPACE}\{{") & is_json(text)
+    """Whether the column holds exactly one JSON object; false for null.
+
+    The parser checks and skips members that a struct lacks, without building their values.
+    """
+    return _opens_object(text) & _is_one_value(text, "struct<_end: boolean>", '{"_end":true}')
+
+
+def is_json(text: str) -> Column:
+    """Whether the column holds exactly one JSON value; false for null."""
+    other_value = ~_opens_object(text) & _is_one_value(text, "string", '"_end"')
+    return is_json_object(text) | other_value
 
 
 def skeleton(text: str) -> Column:

@@ -1,21 +1,33 @@
-"""The layout of object keys in the raw store and in the processed folder."""
+"""The layout of object keys in the raw store and in the processed folder.
+
+One pattern match decides whether a key has a layout. Its parts are then cut out at the separators,
+which costs a fraction of matching again for each.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import city_id
-from skyledger.functions.times import DATE_PATTERN, calendar_date
+from skyledger.functions.times import DATE_PATTERN
+from skyledger.schemas import SLOT
 
 # The key formats that collectors and earlier loads have written.
 RAW_FOLDER = "historical"
 RAW_PREFIX = f"{RAW_FOLDER}/dt="
 _LANDING_KEY = RAW_PREFIX + "%s/%s_%02d.json"
-_IN_DATE_FOLDER = rf"\A{RAW_PREFIX}([^/]*)/[^/]*\z"
+_IN_ANY_FOLDER = rf"\A{RAW_PREFIX}[^/]*/[^/]*\z"
+_IN_DATE_FOLDER = rf"\A{RAW_PREFIX}{DATE_PATTERN}/[^/]*\z"
 _SLOT_KEY = rf"\A{RAW_PREFIX}({DATE_PATTERN})/([^/]+)_0*(1?\d|2[0-3])\.json\z"
-_DATA_FILE = r"\Aprocessed/source_date=([^/]+)/city_id=([^/]+)/hour=([^/]+)/[^/._][^/]*\.parquet\z"
+_DATA_FILE = r"\Aprocessed/source_date=[^/]+/city_id=[^/]+/hour=[^/]+/[^/._][^/]*\.parquet\z"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _folder_value(key: str, depth: int, name: str) -> Column:
+    """The text after ``name=`` in the key's folder at ``depth``, counted from 1."""
+    folder = f"substring_index(substring_index({key}, '/', {depth}), '/', -1)"
+    return F.expr(f"substring({folder}, length('{name}=') + 1)")
+
+
 def slot_key(date: Column | str, city: Column | str, hour: Column | str) -> Column:
     """The key of a date, a city id and an hour: ``historical/dt=DATE/CITY_HH.json``."""
     return F.format_string(_LANDING_KEY, date, city, hour)
@@ -28,20 +40,21 @@ def landing_key() -> Column:
 
 def key_date(key: str = "object_key") -> Column:
     """The calendar date of the folder that a raw key lies in, or null."""
-    return calendar_date(F.regexp_extract(key, _IN_DATE_FOLDER, 1))
+    return F.when(F.col(key).rlike(_IN_DATE_FOLDER), _folder_value(key, 2, "dt").try_cast("date"))
 
 
 def is_slot_key(key: str = "object_key") -> Column:
     """Whether a raw key names a real date, a non-empty city and an hour from 0 to 23."""
-    return F.regexp_extract(key, _SLOT_KEY, 1).try_cast("date").isNotNull()
+    return F.col(key).rlike(_SLOT_KEY) & _folder_value(key, 2, "dt").try_cast("date").isNotNull()
 
 
 def slot_of(key: str = "object_key") -> dict[str, Column]:
     """The slot columns of a key that passes ``is_slot_key``. Date and city stay verbatim."""
+    name, ending = f"substring_index({key}, '/', -1)", f"substring_index({key}, '_', -1)"
     return {
-        "source_date": F.regexp_extract(key, _SLOT_KEY, 1),
-        "city_id": F.regexp_extract(key, _SLOT_KEY, 2),
-        "hour": F.regexp_extract(key, _SLOT_KEY, 3).try_cast("int"),
+        "source_date": _folder_value(key, 2, "dt"),
+        "city_id": F.expr(f"left({name}, length({name}) - length({ending}) - 1)"),
+        "hour": F.expr(f"try_cast(substring_index({ending}, '.', 1) AS int)"),
     }
 
 
@@ -54,7 +67,7 @@ def key_status(key: str = "object_key") -> Column:
     """``ok`` for a slot key, otherwise the first reason for which the transform skips it."""
     return (
         F.when(is_slot_key(key), "ok")
-        .when(~F.col(key).rlike(_IN_DATE_FOLDER), "outside")
+        .when(~F.col(key).rlike(_IN_ANY_FOLDER), "outside")
         .when(key_date(key).isNull(), "bad_date")
         .when(~F.col(key).endswith(".json"), "not_json")
         .otherwise("bad_name")
@@ -68,8 +81,4 @@ def is_data_file(key: str = "object_key") -> Column:
 
 def folders_of(key: str = "object_key") -> dict[str, Column]:
     """The three folder values of a data file as they are written, escapes included."""
-    return {
-        "source_date": F.regexp_extract(key, _DATA_FILE, 1),
-        "city_id": F.regexp_extract(key, _DATA_FILE, 2),
-        "hour": F.regexp_extract(key, _DATA_FILE, 3),
-    }
+    return {name: _folder_value(key, depth, name) for depth, name in enumerate(SLOT, start=2)}

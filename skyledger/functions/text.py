@@ -13,7 +13,7 @@ def trimmed(text: Column | str) -> Column:
 
 def whole_number(text: Column | str) -> Column:
     """The value of ``text`` if it is ASCII digits that fit an int, otherwise null."""
-    return F.regexp_extract(text, r"\A\d+\z", 0).try_cast("int")
+    return F.regexp_substr(text, F.lit(r"\A\d+\z")).try_cast("int")
 
 
 def city_names(setting: Column | str) -> Column:
@@ -30,4 +30,5 @@ def city_id(name: Column | str) -> Column:
 def percent_decoded(text: Column | str) -> Column:
     """``text`` with each ``%XX`` decoded once. Plus signs and stray percent signs stay."""
     escaped = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    decoded = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(F.contains(text, F.lit("%")), decoded), text)

@@ -31,9 +31,8 @@ def wall_time(text: Column | str) -> Column:
 
 def local_time(instant: Column | str, zone: Column | str) -> Column:
     """What the clocks of ``zone`` (a column, or the name of one zone) show at ``instant``."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = epoch + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    on_the_clock = F.unix_seconds(F.from_utc_timestamp(instant, F.lit(zone)))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + on_the_clock * F.expr("INTERVAL 1 SECOND")
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -46,20 +45,13 @@ def date_folder(date: Column) -> Column:
     return F.coalesce(date.cast("string"), F.lit("undated"))
 
 
-def slot_hour_number() -> Column:
-    """A row's slot as wall-clock hours since 1970, 24 to a date; null for an impossible slot."""
-    hour = F.col("hour")
-    days = F.unix_date(calendar_date("source_date")).cast("bigint")
-    return F.when(hour.between(0, 23), days * 24 + hour)
-
-
 def date_of(hour_number: Column) -> Column:
-    """The date of a ``slot_hour_number``."""
+    """The date of an hour that is counted from 1970, 24 to a date."""
     return F.date_from_unix_date(F.floor(hour_number / 24).cast("int"))
 
 
 def hour_of(hour_number: Column) -> Column:
-    """The hour of day of a ``slot_hour_number``."""
+    """The hour of day of an hour that is counted from 1970."""
     return F.pmod(hour_number, F.lit(24)).cast("int")
 
 

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import date_of, hour_of, slot_hour_number
+from skyledger.functions.times import date_of, hour_of
 from skyledger.operators.documents import slot_puts
-from skyledger.operators.gaps import hour_gaps
+from skyledger.operators.hours import city_days, hour_gaps
 from skyledger.plans.ingestion.settings import city_entries
 
 
 def temperature_gaps(observations: DataFrame) -> DataFrame:
     """Each stretch of wall-clock hours, between two covered ones, without a temperature."""
-    covered = observations.where("temperature_c IS NOT NULL")
+    covered = city_days(observations.where("temperature_c IS NOT NULL"))
     first, last = F.col("first_missing"), F.col("last_missing")
-    return hour_gaps(covered.withColumn("hour_number", slot_hour_number()), "city_id").select(
+    return hour_gaps(covered, "city_id").select(
         "city_id",
         date_of(first).alias("start_date"),
         hour_of(first).alias("start_hour"),
@@ -23,16 +23,21 @@ def temperature_gaps(observations: DataFrame) -> DataFrame:
     )
 
 
+def _last_hour_per_day(slots: DataFrame, name: str) -> DataFrame:
+    highest_bit = "length(bin(hours)) - 1"
+    return city_days(slots).selectExpr("city_id", f"unix_date(date) * 24L + {highest_bit} {name}")
+
+
 def _as_wall_time(hour_number: Column) -> Column:
     hour = F.format_string(" %02d:00", hour_of(hour_number))
     return F.concat(date_of(hour_number).cast("string"), hour)
 
 
 def freshness(configs: DataFrame, puts: DataFrame, observations: DataFrame) -> DataFrame:
-    """Per city of any of the three sources: its collectors, its newest slots, and their distance."""
+    """Per city of any of the three sources: its collectors, its newest slots and their distance."""
     configured = city_entries(configs).select("city_id", "config_id").distinct()
-    landed = slot_puts(puts).select("city_id", slot_hour_number().alias("landed"))
-    processed = observations.select("city_id", slot_hour_number().alias("processed"))
+    landed = _last_hour_per_day(slot_puts(puts), "landed")
+    processed = _last_hour_per_day(observations, "processed")
     return (
         configured.unionByName(landed, allowMissingColumns=True)
         .unionByName(processed, allowMissingColumns=True)
@@ -42,7 +47,6 @@ def freshness(configs: DataFrame, puts: DataFrame, observations: DataFrame) -> D
             F.max("landed").alias("landed"),
             F.max("processed").alias("processed"),
         )
-        .where("city_id IS NOT NULL AND (collectors > 0 OR coalesce(landed, processed) IS NOT NULL)")
         .select(
             "city_id",
             "collectors",

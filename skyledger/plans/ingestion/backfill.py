@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, date_of, hour_of, instant, now_micros, slot_hour_number
+from skyledger.functions.times import HOUR, date_of, hour_of, instant, now_micros
 from skyledger.operators.documents import slot_puts
-from skyledger.operators.gaps import hour_gaps
+from skyledger.operators.hours import city_days, hour_gaps, hour_sets
 from skyledger.plans.ingestion.events import is_scheduled
 from skyledger.plans.ingestion.settings import DEFAULT_MAX_JOBS
 from skyledger.schemas import SLOT
@@ -13,9 +13,11 @@ from skyledger.schemas import SLOT
 
 def missed_runs(requests: DataFrame) -> DataFrame:
     """Each stretch of UTC hours, between two scheduled runs, in which a collector had none."""
-    hour_number = F.floor(F.unix_seconds("invoked_at") / HOUR).alias("hour_number")
-    invoked = requests.where(is_scheduled()).select("config_id", hour_number)
-    return hour_gaps(invoked, "config_id").select(
+    hour_number = F.floor(F.unix_seconds("invoked_at") / HOUR)
+    invoked = requests.where(is_scheduled()).withColumns(
+        {"date": date_of(hour_number), "hour": hour_of(hour_number)}
+    )
+    return hour_gaps(hour_sets(invoked, "config_id", "date"), "config_id").select(
         "config_id",
         F.timestamp_seconds(F.col("first_missing") * HOUR).alias("gap_start"),
         F.col("missing_hours").alias("missed_hours"),
@@ -30,7 +32,7 @@ def plan_backfill(
     Gaps are numbered and cut at batch borders as ranges; hours are spelled out only within a batch.
     """
     known = observations.select(SLOT).union(slot_puts(puts).select(SLOT))
-    gaps = hour_gaps(known.withColumn("hour_number", slot_hour_number()), "city_id")
+    gaps = hour_gaps(city_days(known), "city_id")
     oldest_first = Window.partitionBy("city_id").orderBy("last_missing")
     pieces = (
         gaps.withColumn("stop", F.sum("missing_hours").over(oldest_first))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import computed_once
 from skyledger.functions.times import calendar_date
 from skyledger.operators.ranking import top
 
@@ -19,7 +20,9 @@ QUANTILE_ACCURACY = 2_000
 
 
 def _with_month(observations: DataFrame) -> DataFrame:
-    return observations.withColumn("month", F.trunc(calendar_date("source_date"), "month"))
+    """The rows that have a real date, with the first day of its ``month``."""
+    month = computed_once(F.trunc(calendar_date("source_date"), "month"))
+    return observations.withColumn("month", month).where("month IS NOT NULL")
 
 
 def _month_text() -> Column:
@@ -60,7 +63,6 @@ def monthly_rollup(observations: DataFrame) -> DataFrame:
             F.sum("precipitation_mm").alias("rain_sum"),
             F.count("precipitation_mm").alias("rain_count"),
         )
-        .where("month IS NOT NULL")
         .withColumn("month", _month_text())
     )
     levels = [["month", *place[:depth]] for depth in range(len(place) + 1)]
@@ -125,7 +127,7 @@ def temperature_quantiles(observations: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("temperature_c", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     return (
         _with_month(observations)
-        .where("month IS NOT NULL AND temperature_c IS NOT NULL")
+        .where("temperature_c IS NOT NULL")
         .groupBy("country", "month")
         .agg(F.count("*").alias("readings"), quantiles.alias("q"))
         .withColumn("month", _month_text())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import computed_once
 from skyledger.functions.times import DAY, HOUR, calendar_date
 from skyledger.operators.runs import runs
 from skyledger.operators.series import in_block, look_back, readings, value_before
@@ -62,9 +63,10 @@ def spells_of_warmth(observations: DataFrame, min_days: int = 3, percentile: int
     """
     highs = (
         observations.where("city_id IS NOT NULL AND temperature_c IS NOT NULL")
-        .groupBy("city_id", calendar_date("source_date").alias("date"))
-        .agg(F.max("temperature_c").alias("high"))
+        .withColumn("date", computed_once(calendar_date("source_date")))
         .where("date IS NOT NULL")
+        .groupBy("city_id", "date")
+        .agg(F.max("temperature_c").alias("high"))
     )
     city = Window.partitionBy("city_id")
     wanted_rank = F.ceil(F.count("*").over(city) * percentile / 100)

@@ -2,10 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import keys
@@ -13,6 +11,7 @@ from skyledger.functions.evaluation import computed_once
 from skyledger.functions.text import percent_decoded, whole_number
 from skyledger.functions.times import calendar_date
 from skyledger.operators.documents import PUT_ORDER, current_documents, slot_puts
+from skyledger.operators.hours import CITY_DAY, hour_sets
 from skyledger.schemas import SLOT
 
 DEFAULT_MAX_DAYS = 7
@@ -90,15 +89,32 @@ def not_in_table(slots: DataFrame, observations: DataFrame) -> DataFrame:
     return slots.join(observations.select(SLOT).distinct(), SLOT, "left_anti")
 
 
+def pending_hours(landed: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per date and city with pending slots, the ``hour_sets`` of those that are not processed.
+
+    Sets of hours are subtracted, so the table is shuffled at a row per city and date, not per slot.
+    """
+    processed = hour_sets(observations, *CITY_DAY).withColumnRenamed("hours", "processed")
+    return (
+        hour_sets(landed, *CITY_DAY)
+        .join(processed, CITY_DAY, "left")
+        .selectExpr(*CITY_DAY, "hours & ~coalesce(processed, 0) AS hours")
+        .where("hours != 0")
+    )
+
+
 def backlog_by_date(
     puts: DataFrame, observations: DataFrame, max_days: int = DEFAULT_MAX_DAYS
 ) -> DataFrame:
     """The newest ``max_days`` calendar dates that have pending slots, and how many each has."""
-    landed = slot_puts(puts).select(SLOT)
+    landed = slot_puts(puts)
     newest = (
-        not_in_table(landed.distinct(), on_dates_of(observations, landed))
+        pending_hours(landed, on_dates_of(observations, landed))
         .groupBy(calendar_date("source_date").alias("calendar_date"))
-        .agg(F.count("*").alias("pending_slots"), F.count_distinct("city_id").alias("cities"))
+        .agg(
+            F.sum(F.bit_count("hours")).alias("pending_slots"),
+            F.count_distinct("city_id").alias("cities"),
+        )
         .orderBy(F.desc("calendar_date"))
         .limit(max_days)
     )
@@ -133,5 +149,12 @@ def newest_first(spellings: Iterable[str], max_days: int) -> list[list[str]]:
 
 def puts_of_dates(puts: DataFrame, spellings: Iterable[str]) -> DataFrame:
     """The puts in the folders of these dates. A key prefix lets the scan skip all the others."""
-    in_folders = (F.col("object_key").startswith(f"{keys.RAW_PREFIX}{s}/") for s in spellings)
-    return puts.where(reduce(or_, in_folders, F.lit(False)))
+    return puts.where(_starts_with_any([f"{keys.RAW_PREFIX}{each}/" for each in spellings]))
+
+
+def _starts_with_any(prefixes: list[str]) -> Column:
+    """Halving keeps the condition shallow, even for a backlog of years."""
+    if len(prefixes) <= 1:
+        return F.col("object_key").startswith(prefixes[0]) if prefixes else F.lit(False)
+    half = len(prefixes) // 2
+    return _starts_with_any(prefixes[:half]) | _starts_with_any(prefixes[half:])

@@ -36,9 +36,15 @@ class Transform:
         """Load the newest ``max_days`` dates that have pending documents."""
         return self.load_dates(self.next_dates())
 
+    def pending_dates(self) -> list[str]:
+        """All dates with pending documents. Finding them reads keys only, no document."""
+        landed = self.store.without_quarantined(current_documents(self.puts))
+        processed = discovery.on_dates_of(self.store.observations(), slot_puts(self.puts))
+        return discovery.date_spellings(discovery.pending_hours(landed, processed))
+
     def next_dates(self) -> list[str]:
-        """The dates that the next run takes. Finding them reads keys only, no document."""
-        runs = discovery.newest_first(discovery.date_spellings(self._backlog()), self.max_days)
+        """The dates that the next run takes."""
+        runs = discovery.newest_first(self.pending_dates(), self.max_days)
         return runs[0] if runs else []
 
     def load_dates(self, dates: Sequence[str]) -> LoadReport:
@@ -46,11 +52,7 @@ class Transform:
         if not dates:
             return LoadReport(now_micros())
         self.store.table.recover()
-        pending = self._pending(
-            discovery.puts_of_dates(self.puts, dates),
-            self.store.observations().where(F.col("source_date").isin(*dates)),
-        )
-        with materialized(prepare(pending), "pending") as prepared:
+        with materialized(prepare(self._pending_on(dates)), "pending") as prepared:
             return self.store.load(prepared, now_micros())
 
     def catch_up(self) -> list[LoadReport]:
@@ -60,16 +62,17 @@ class Transform:
         before it writes, so a resumed run is the same run.
         """
         self.store.table.recover()
-        with materialized(prepare(self._backlog()), "backlog", "source_date") as backlog:
-            remaining = set(discovery.date_spellings(backlog))
+        dates = self.pending_dates()
+        with materialized(prepare(self._pending_on(dates)), "backlog", "source_date") as backlog:
+            remaining = set(dates)
             reports = []
             for step in self.runs.open_steps():
                 remaining -= set(self.runs.facts(step)["dates"])
                 reports.append(self._complete(step, backlog))
             first = len(self.runs.done_steps()) + 1
-            for number, dates in enumerate(discovery.newest_first(remaining, self.max_days), first):
+            for number, due in enumerate(discovery.newest_first(remaining, self.max_days), first):
                 step = f"run-{number:06d}"
-                self.runs.begin(step, number=number, dates=dates, run_time=now_micros())
+                self.runs.begin(step, number=number, dates=due, run_time=now_micros())
                 reports.append(self._complete(step, backlog))
             return reports
 
@@ -100,13 +103,10 @@ class Transform:
         rows = flatten_slots(self.puts).withColumn("processing_time", instant(now_micros()))
         self.store.table.replace_partitions(rows)
 
-    def _backlog(self) -> DataFrame:
-        on_landed_dates = discovery.on_dates_of(self.store.observations(), slot_puts(self.puts))
-        return self._pending(self.puts, on_landed_dates)
-
-    def _pending(self, puts: DataFrame, observations: DataFrame) -> DataFrame:
-        unprocessed = discovery.not_in_table(current_documents(puts), observations)
-        return self.store.without_quarantined(unprocessed)
+    def _pending_on(self, dates: Sequence[str]) -> DataFrame:
+        landed = current_documents(discovery.puts_of_dates(self.puts, dates))
+        processed = self.store.observations().where(F.col("source_date").isin(list(dates)))
+        return self.store.without_quarantined(discovery.not_in_table(landed, processed))
 
     def _complete(self, step: str, backlog: DataFrame) -> LoadReport:
         run = self.runs.facts(step)

@@ -21,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
