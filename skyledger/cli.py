@@ -9,18 +9,23 @@ from typing import Literal, get_args, get_origin
 
 import skyledger
 from skyledger.commands import COMMANDS
+from skyledger.commands.common import OPTIONS
 from skyledger.session import build_session
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    if parameter.annotation is bool:
-        return {"action": "store_true"}
-    option = {"type": int if parameter.annotation is int else str}
-    if get_origin(parameter.annotation) is Literal:
-        option["choices"] = get_args(parameter.annotation)
+    kind, option = parameter.annotation, {"help": OPTIONS[parameter.name]}
+    if kind is bool:
+        return {**option, "action": "store_true"}
+    if kind in (int, float):
+        option["type"] = kind
+    if get_origin(kind) is Literal:
+        option["choices"] = get_args(kind)
     if parameter.default is parameter.empty:
         return {**option, "required": True}
-    return {**option, "default": parameter.default, "help": "default: %(default)s"}
+    if parameter.default is not None:
+        option["help"] += " (default: %(default)s)"
+    return {**option, "default": parameter.default}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -65,7 +65,7 @@ def sql_member(variant: str, name: str) -> str:
 
 
 def _sql_fits(variant: str, kind: DataType) -> str:
-    """Rules out the JSON types that a cast to ``kind`` would convert; it refuses the rest itself."""
+    """Rules out the JSON types that a cast to ``kind`` would convert instead of refusing."""
     if isinstance(kind, DoubleType):
         return f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')"
     wanted = "STRING" if isinstance(kind, StringType) else "BIGINT"
@@ -86,7 +86,8 @@ def sql_conformed(variant: str, kind: DataType) -> str:
     for field in kind:
         names_by_type.setdefault(field.dataType, []).append(f"'{field.name}'")
     fits = " OR ".join(
-        f"k IN ({', '.join(names)}) AND {_sql_fits('v', each)}" for each, names in names_by_type.items()
+        f"k IN ({', '.join(names)}) AND {_sql_fits('v', each)}"
+        for each, names in names_by_type.items()
     )
     members = f"map_filter(try_cast({variant} AS map<string, variant>), (k, v) -> {fits})"
     return f"try_cast(to_variant_object({members}) AS {kind.simpleString()})"

@@ -51,7 +51,8 @@ def with_document(rows: DataFrame) -> DataFrame:
         "_typed.fault IS NULL AND _typed.whole AND size(_typed.content) = 1"
         f" AND ({sql_may_be_coerced(content, DOCUMENT)}) IS NOT TRUE"
     )
-    checked = f"transform(array(try_parse_json(body)), root -> {sql_conformed('root', DOCUMENT)})[0]"
+    conformed = sql_conformed("root", DOCUMENT)
+    checked = f"transform(array(try_parse_json(body)), root -> {conformed})[0]"
     document = F.when(trusted, F.expr(content)).when(is_json_object("body"), F.expr(checked))
     return rows.withColumn("_typed", typed).select(
         *rows.columns, computed_once(document).alias("document")

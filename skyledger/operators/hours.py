@@ -42,7 +42,9 @@ def hour_gaps(days: DataFrame, key: str) -> DataFrame:
     starts = hours_in("hours & ~shiftleft(hours, 1)", of_whole_day=0)
     ends = hours_in("hours & ~shiftright(hours, 1)", of_whole_day=23)
     stretches = days.selectExpr(
-        key, "unix_date(date) * 24L AS midnight", f"inline(arrays_zip({starts}, {ends})) (start, end)"
+        key,
+        "unix_date(date) * 24L AS midnight",
+        f"inline(arrays_zip({starts}, {ends})) AS (start, end)",
     ).selectExpr(key, "midnight + start - 1 AS last_missing", "midnight + end + 1 AS next_hour")
     earlier = (
         Window.partitionBy(key).orderBy("last_missing").rowsBetween(Window.unboundedPreceding, -1)

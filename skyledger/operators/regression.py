@@ -15,8 +15,10 @@ _PERFECT = 1e-14
 def _determinant(matrix: list[list[str]]) -> str:
     if len(matrix) == 1:
         return matrix[0][0]
-    minors = ([row[:i] + row[i + 1 :] for row in matrix[1:]] for i in range(len(matrix)))
-    terms = (f"{'-' if i % 2 else '+'} {matrix[0][i]} * {_determinant(m)}" for i, m in enumerate(minors))
+    terms = []
+    for i, cell in enumerate(matrix[0]):
+        minor = [row[:i] + row[i + 1 :] for row in matrix[1:]]
+        terms.append(f"{'-' if i % 2 else '+'} {cell} * {_determinant(minor)}")
     return f"({' '.join(terms)})"
 
 
@@ -66,9 +68,10 @@ def least_squares(
     variance = F.col(f"cov{size}_{size}")
     left_over = variance - sum(F.col(c) * F.col(f"cov{i}_{size}") for i, c in enumerate(features))
     level = sum(F.col(name) * F.col(f"mean{i}") for i, name in enumerate(features))
+    rmse = F.when(left_over <= _PERFECT * variance, 0.0).otherwise(F.sqrt(left_over))
     return (
         groups.withColumns(coefficients)
         .withColumn("intercept", F.col(f"mean{size}") - level)
-        .withColumn("rmse", F.when(left_over <= _PERFECT * variance, 0.0).otherwise(F.sqrt(left_over)))
+        .withColumn("rmse", rmse)
         .drop(*moments)
     )

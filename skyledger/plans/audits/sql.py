@@ -11,7 +11,6 @@ from skyledger.plans.sql import (
     SLOT_TIME,
     WALL_TIME,
     readings,
-    real_date,
 )
 
 QUALITY_RULES = """
@@ -20,7 +19,8 @@ FROM (SELECT source_date,
              city_id IS NULL OR hour IS NULL OR hour < 0 OR hour > 23 AS no_slot,
              timestamp_epoch IS NULL AS no_reading,
              temperature_c < -90 OR temperature_c > 60 AS temperature_range,
-             humidity < 0 OR humidity > 100 OR cloud_cover < 0 OR cloud_cover > 100 AS percent_range,
+             humidity < 0 OR humidity > 100
+                 OR cloud_cover < 0 OR cloud_cover > 100 AS percent_range,
              pressure_mb < 850 OR pressure_mb > 1100 AS pressure_range,
              wind_speed_kph < 0 OR precipitation_mm < 0 OR visibility_km < 0 OR uv_index < 0
                  AS negative_amount,
@@ -45,7 +45,8 @@ GROUP BY city_id
 RECONCILIATION = f"""
 WITH expected AS (
     SELECT {SLOT}, put_id, readable, row({DOCUMENT_NAMES}) AS wanted
-    FROM (SELECT {SLOT}, put_id, {IS_OBJECT} AS readable, {DOCUMENT_VALUES} FROM {CURRENT_DOCUMENTS})
+    FROM (SELECT {SLOT}, put_id, {IS_OBJECT} AS readable, {DOCUMENT_VALUES}
+          FROM {CURRENT_DOCUMENTS})
 ), stored AS (
     SELECT {SLOT}, processing_time, row({DOCUMENT_NAMES}) AS found FROM observations
 )

@@ -18,7 +18,7 @@ def frozen_stretches(observations: DataFrame, min_readings: int = 6) -> DataFram
     stretches = runs(
         readings(observations, "temperature_c"), state, HOUR, keep=F.col("readings") >= min_readings
     )
-    return stretches.select("city_id", "start_epoch", "end_epoch", "readings", "state.temperature_c")
+    return stretches.select("*", "state.temperature_c").drop("state")
 
 
 def departures_from_history(
@@ -69,7 +69,8 @@ def departures_from_area(
     areas = (
         placed.groupBy(*square, "temperature_c")
         .count()
-        .withColumns({"up_to": F.sum("count").over(ascending), "peers": F.sum("count").over(every_row)})
+        .withColumn("up_to", F.sum("count").over(ascending))
+        .withColumn("peers", F.sum("count").over(every_row))
         .groupBy(*square, "peers")
         .agg(
             F.expr(f"({lower_middle} + {upper_middle}) / 2 AS area_median"),

@@ -34,10 +34,11 @@ def plan_backfill(
     known = observations.select(SLOT).union(slot_puts(puts).select(SLOT))
     gaps = hour_gaps(city_days(known), "city_id")
     oldest_first = Window.partitionBy("city_id").orderBy("last_missing")
+    batches = f"sequence(start DIV {batch_size}, (stop - 1) DIV {batch_size})"
     pieces = (
         gaps.withColumn("stop", F.sum("missing_hours").over(oldest_first))
         .withColumn("start", F.col("stop") - F.col("missing_hours"))
-        .selectExpr("*", f"explode(sequence(start DIV {batch_size}, (stop - 1) DIV {batch_size})) n")
+        .selectExpr("*", f"explode({batches}) AS n")
         .selectExpr(
             "city_id",
             "int(n + 1) AS batch",
@@ -74,7 +75,7 @@ def backfill_requests(plan: DataFrame) -> DataFrame:
 
 
 def backfill_collectors(
-    plan: DataFrame, api_key: str, raw_bucket: str, base_url: str | None = None
+    plan: DataFrame, api_key: str | None, raw_bucket: str, base_url: str | None = None
 ) -> DataFrame:
     """Settings for ``backfill_requests``: one collector per city, so no other city is fetched."""
     return plan.groupBy(F.xxhash64("city_id").alias("config_id")).agg(

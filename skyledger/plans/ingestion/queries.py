@@ -49,9 +49,8 @@ def landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = as_writes(responses.as_puts(load(spark, data_dir, "api_responses")), FETCHED)
     store = RawStore(spark, f"{scratch_folder(spark, 'landing')}/raw")
     store.upsert(stored.union(fetched))
-    return store.read().selectExpr(
-        "object_key", "origin", "put_id AS write_id", "last_modified AS written_at", "body", "is_new"
-    )
+    merged = store.read().withColumnsRenamed({"put_id": "write_id", "last_modified": "written_at"})
+    return merged.select("object_key", "origin", "write_id", "written_at", "body", "is_new")
 
 
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ _SETTINGS = f"""(
           FROM collector_configs))"""
 
 CONFIG_VALIDATION = f"""
-SELECT config_id, len(errors) = 0 AS valid, errors, base_url, len(names)::INT AS city_count, max_jobs
+SELECT config_id, len(errors) = 0 AS valid, errors, base_url,
+       len(names)::INT AS city_count, max_jobs
 FROM {_SETTINGS}
 """
 
@@ -162,7 +163,8 @@ WITH known AS (
 SELECT city_id, batch, count(*)::INT AS job_count,
        '{{"jobs":[' || string_agg(strftime(moment, '{{"date":"%Y-%m-%d","hour":%-H}}'), ','
                                   ORDER BY moment) || ']}}' AS payload
-FROM (SELECT *, ((row_number() OVER (PARTITION BY city_id ORDER BY moment) + 23) // 24)::INT AS batch
+FROM (SELECT *,
+             ((row_number() OVER (PARTITION BY city_id ORDER BY moment) + 23) // 24)::INT AS batch
       FROM missing)
 GROUP BY city_id, batch
 """

@@ -108,7 +108,7 @@ def train_rain(examples: DataFrame, cutoff_epoch: int, model_path: str) -> None:
 
 
 def predict_rain(examples: DataFrame, model_path: str) -> DataFrame:
-    """Whether it rained at each example, and the chance that the saved model gave an hour before."""
+    """Whether it rained at each example, and the saved model's chance of that an hour before."""
     scored = LogisticRegressionModel.load(model_path).transform(_vectorized(examples))
     chance = vector_to_array("probability")[1].alias("probability")
     return scored.select(*READING, F.expr("label = 1 AS rained"), chance)

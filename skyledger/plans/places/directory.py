@@ -62,9 +62,8 @@ def _links(sightings: DataFrame, columns: list[str]) -> DataFrame:
 def alias_groups(observations: DataFrame) -> DataFrame:
     """Group the ids that chains of shared positions or shared names join into one place."""
     columns = [name for pair in IDENTIFYING for name in pair]
-    sightings = materialize(
-        observations.where("city_id IS NOT NULL").select("city_id", *columns).distinct(), "sightings"
-    )
+    seen = observations.where("city_id IS NOT NULL").select("city_id", *columns)
+    sightings = materialize(seen.distinct(), "sightings")
     links = reduce(DataFrame.union, (_links(sightings, pair) for pair in IDENTIFYING))
     members = with_component(sightings.select("city_id").distinct(), "city_id", links)
     groups = members.groupBy("component").agg(
@@ -76,8 +75,9 @@ def alias_groups(observations: DataFrame) -> DataFrame:
 def current_positions(observations: DataFrame) -> DataFrame:
     """Where each city id was at its newest reading that has a position."""
     placed = observations.where(F.col("city_id").isNotNull() & has_position())
-    newest = latest(placed, ["city_id"], "timestamp_epoch", "processing_time", "latitude", "longitude")
-    return newest.select("city_id", "latitude", "longitude")
+    position = ["latitude", "longitude"]
+    newest = latest(placed, ["city_id"], "timestamp_epoch", "processing_time", *position)
+    return newest.select("city_id", *position)
 
 
 def neighboring_cities(observations: DataFrame, k: int = 5) -> DataFrame:

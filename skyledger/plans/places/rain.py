@@ -17,7 +17,8 @@ _FORWARD = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
 
 def _cell_name(hours: int = 0, north: int = 0, east: int = 0) -> Column:
     """The name of a row's cell, or of the cell so many steps away; the map wraps around."""
-    return F.expr(f"concat_ws('/', hour_number + {hours}, north + {north}, pmod(east + {east}, 360))")
+    parts = f"hour_number + {hours}, north + {north}, pmod(east + {east}, 360)"
+    return F.expr(f"concat_ws('/', {parts})")
 
 
 def track_systems(observations: DataFrame, min_mm: float = 1.0) -> DataFrame:

@@ -38,7 +38,8 @@ WITH RECURSIVE seen AS (
     SELECT city_id, city_id AS one FROM seen
     UNION SELECT city_id, other FROM reached JOIN links USING (one)
 )
-SELECT city_id, min(one) AS group_id, count(DISTINCT one) AS group_size FROM reached GROUP BY city_id
+SELECT city_id, min(one) AS group_id, count(DISTINCT one) AS group_size
+FROM reached GROUP BY city_id
 """
 
 NEAREST_CITIES = f"""

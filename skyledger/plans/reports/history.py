@@ -31,12 +31,12 @@ def _month_text() -> Column:
 
 def peak_hours(observations: DataFrame) -> DataFrame:
     """How often each hour was the first to reach a city's daily high, and how high that was."""
-    # Two plain maxima stay in generated code; one maximum of a pair would sort the whole table.
+    # Plain maxima are hashed; the maximum of a pair of value and hour would sort the whole table.
+    highs = [F.expr(f"max(if(hour = {n}, temperature_c, NULL))") for n in range(24)]
     peaks = (
         observations.where("temperature_c IS NOT NULL AND hour BETWEEN 0 AND 23")
         .groupBy("city_name", "source_date")
-        .agg(*(F.expr(f"max(if(hour = {hour}, temperature_c, NULL)) AS at_{hour}") for hour in range(24)))
-        .select("city_name", F.array(*(f"at_{hour}" for hour in range(24))).alias("highs"))
+        .agg(F.array(*highs).alias("highs"))
         .selectExpr("city_name", "highs", "array_max(highs) AS peak")
     )
     all_days = F.sum("peak_days").over(Window.partitionBy("city_name"))
@@ -83,7 +83,7 @@ def monthly_rollup(observations: DataFrame) -> DataFrame:
 
 
 def extreme_cities(observations: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` cities of every date in each of the ``EXTREMES``; ties go to the lesser id."""
+    """Each date's first ``n`` cities in each of the ``EXTREMES``; ties go to the lesser id."""
     values = [
         (F.max if greatest else F.min)(measure).alias(category)
         for category, (measure, greatest) in EXTREMES.items()
@@ -103,7 +103,7 @@ def extreme_cities(observations: DataFrame, n: int = 10) -> DataFrame:
 
 
 def rain_effect_on_visibility(observations: DataFrame) -> DataFrame:
-    """Each city's visibility in wet and in dry hours, and its correlation with the amount of rain."""
+    """Each city's visibility in wet and in dry hours, and its correlation with the rainfall."""
     rain, sight = "precipitation_mm", "visibility_km"
     # Tested on the values: a constant's variance can come out as floating-point noise, not as 0.
     both_vary = (F.min(rain) < F.max(rain)) & (F.min(sight) < F.max(sight))

@@ -10,7 +10,7 @@ from skyledger.operators.series import in_block, look_back, readings, value_befo
 
 
 def trailing_day(observations: DataFrame) -> DataFrame:
-    """Every reading with the figures of the 24 hours up to it and its change since the day before."""
+    """Every reading with the figures of the 24 hours up to it, and its change over that time."""
     day = in_block().rangeBetween(1 - DAY, 0)
     return look_back(
         readings(observations, "temperature_c"),

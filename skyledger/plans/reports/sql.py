@@ -44,7 +44,8 @@ GROUP BY city_name, hour
 """
 
 _MONTHLY = f"""(
-    SELECT * FROM (SELECT *, strftime({real_date("source_date")}, '%Y-%m') AS month FROM observations)
+    SELECT * FROM (SELECT *, strftime({real_date("source_date")}, '%Y-%m') AS month
+                   FROM observations)
     WHERE month IS NOT NULL)"""
 
 _FIGURES = """count(*) AS readings_count, count(DISTINCT city_id) AS cities,
@@ -77,7 +78,8 @@ WITH contenders AS (
 )
 SELECT source_date, category,
        row_number() OVER (PARTITION BY source_date, category
-                          ORDER BY if(category = 'coldest', value, -value), city_id)::INT AS position,
+                          ORDER BY if(category = 'coldest', value, -value), city_id
+                         )::INT AS position,
        city_id, value
 FROM contenders WHERE city_id IS NOT NULL AND value IS NOT NULL QUALIFY position <= 10
 """

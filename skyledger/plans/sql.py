@@ -35,7 +35,8 @@ def first_by(keys: str, order: str) -> str:
 
 def readings(*columns: str) -> str:
     """One observation per city and instant, among those that have all ``columns``."""
-    present = " AND ".join(f"{name} IS NOT NULL" for name in ("city_id", "timestamp_epoch", *columns))
+    needed = ("city_id", "timestamp_epoch", *columns)
+    present = " AND ".join(f"{name} IS NOT NULL" for name in needed)
     order = ", ".join(f"{name} DESC" for name in ("processing_time", *columns))
     return f"""(
         SELECT city_id, timestamp_epoch, {", ".join(columns)} FROM observations WHERE {present}
@@ -122,7 +123,7 @@ WALL_TIME = r"""(CASE
 
 IS_DAYTIME = f"hour({WALL_TIME}) BETWEEN 6 AND 20"
 
-SLOT_TIME = f"(CASE WHEN hour BETWEEN 0 AND 23 THEN {real_date('source_date')} + to_hours(hour) END)"
+SLOT_TIME = f"if(hour BETWEEN 0 AND 23, {real_date('source_date')} + to_hours(hour), NULL)"
 
 DAY_NUM = "dense_rank() OVER (PARTITION BY city_name ORDER BY source_date DESC)"
 

@@ -37,7 +37,8 @@ def apply_corrections(puts: DataFrame, table: Table) -> LoadReport:
             partition = list(table.partition_by)
             others = stored.where(F.col("source_date").isin(*per_date))
             if partition != ["source_date"]:
-                others = others.join(corrections.select(partition).distinct(), partition, "left_semi")
+                touched = corrections.select(partition).distinct()
+                others = others.join(touched, partition, "left_semi")
             stamped = corrections.withColumn("processing_time", instant(run_time))
             rows = others.join(corrections, SLOT, "left_anti").unionByName(stamped)
             table.commit(f"corrections-{run_time}", rows)

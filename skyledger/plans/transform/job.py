@@ -79,8 +79,8 @@ class Transform:
     def catch_up_summary(self) -> DataFrame:
         """What each catch-up run wrote and quarantined per calendar date, counted in the store."""
         runs = [self.runs.facts(step) for step in self.runs.done_steps()]
-        numbers = F.create_map(*(F.lit(run[fact]) for run in runs for fact in ("run_time", "number")))
-        run_number = numbers.cast("map<bigint, int>")[F.unix_micros("processing_time")]
+        pairs = (F.lit(run[fact]) for run in runs for fact in ("run_time", "number"))
+        run_number = F.create_map(*pairs).cast("map<bigint, int>")[F.unix_micros("processing_time")]
         run = [calendar_date("source_date").alias("calendar_date"), run_number.alias("run_number")]
         written = self.store.table.read().select(*run, F.lit(True).alias("readable"))
         quarantined = self.store.quarantine.read().select(*run, F.lit(False).alias("readable"))

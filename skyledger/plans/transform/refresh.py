@@ -1,6 +1,7 @@
 """All stages in one go: land the fetched documents, transform, publish the reports."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from skyledger.plans.ingestion.responses import as_puts
 from skyledger.plans.reports import recent
 from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
 from skyledger.plans.transform.job import Transform
-from skyledger.plans.transform.store import ProcessedStore
+from skyledger.plans.transform.store import LoadReport, ProcessedStore
 from skyledger.schemas import LANDING_OBJECTS
 from skyledger.sources.journal import Journal
 from skyledger.sources.raw_store import FETCHED, STORED, RawStore, as_writes, last_fetch_per_slot
@@ -32,26 +33,20 @@ class Refresh:
         self.raw = RawStore(spark, f"{location}/raw")
         self.store = ProcessedStore(spark, location, layout, history)
 
-    def run(self, run_id: str, responses: DataFrame, imported: DataFrame | None = None) -> None:
-        """Do the stages that the run ``run_id`` has not finished yet.
+    def run(
+        self, run_id: str, responses: DataFrame, imported: DataFrame | None = None
+    ) -> LoadReport:
+        """Do the stages that the run ``run_id`` has not finished yet; return what it loaded.
 
         ``imported`` are puts of another raw store to take over; a fetched document replaces them.
         """
         journal = Journal(self.spark, f"{self.location}/refreshes/{run_id}")
-        # What each stage settles before it writes, and the writing. A resumed transform keeps its
-        # dates; choosing again would add further ones in place of those it had finished.
-        stages = {
-            "land": (dict, lambda: self._land(responses, imported)),
-            "transform": (self._choose_dates, self._load_dates),
-            "publish": (dict, self._publish),
-        }
-        for name, (settle, perform) in stages.items():
-            if journal.is_done(name):
-                continue
-            if name not in journal.open_steps():
-                journal.begin(name, **settle())
-            perform(**journal.facts(name))
-            journal.finish(name)
+        journal.once("land", lambda: self._land(responses, imported))
+        # A resumed run keeps its dates; choosing again would add others in place of finished ones.
+        dates = journal.once("choose_dates", lambda: self._transform().next_dates())
+        loaded = journal.once("transform", lambda: asdict(self._transform().load_dates(dates)))
+        journal.once("publish", self._publish)
+        return LoadReport(**loaded)
 
     def report(self, name: str) -> DataFrame:
         """One of the reports that ``publish_reports`` wrote."""
@@ -66,11 +61,5 @@ class Refresh:
     def _transform(self) -> Transform:
         return Transform(self.raw.read().select(LANDING_OBJECTS.names), self.store, self.max_days)
 
-    def _choose_dates(self) -> dict[str, list[str]]:
-        return {"dates": self._transform().next_dates()}
-
-    def _load_dates(self, dates: list[str]) -> None:
-        self._transform().load_dates(dates)
-
     def _publish(self) -> None:
         recent.publish_reports(self.store.observations(), f"{self.location}/reports")

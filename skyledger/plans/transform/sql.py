@@ -16,6 +16,7 @@ from skyledger.plans.sql import (
     KEYED_PUTS,
     MEASURE_NAMES,
     SLOT,
+    SLOT_PUTS,
     digits,
     entry_values,
     first_by,
@@ -30,11 +31,20 @@ SELECT object_key, count(*) OVER (PARTITION BY object_key) AS puts, put_id, last
 FROM {KEYED_PUTS} {first_by("object_key", "last_modified DESC, put_id DESC")}
 """
 
+PARSED_KEYS = f"""
+SELECT DISTINCT object_key, split_part(object_key, '/', 3) AS file_name, {SLOT},
+       printf('historical/dt=%s/%s_%02d.json', {real_date("source_date")}::VARCHAR, city_id, hour)
+           AS standard_key,
+       object_key = standard_key AS is_standard
+FROM {SLOT_PUTS}
+"""
+
 LANDING_LATEST = f"SELECT {SLOT}, object_key, put_id, last_modified, body FROM {CURRENT_DOCUMENTS}"
 
 PROCESSED_PARTITIONS = f"""
 SELECT url_decode(d) AS source_date, url_decode(c) AS city_id, {digits("h")} AS hour,
-       count(*) AS files, sum(size_bytes)::BIGINT AS total_bytes, max(last_modified) AS last_modified
+       count(*) AS files, sum(size_bytes)::BIGINT AS total_bytes,
+       max(last_modified) AS last_modified
 FROM (SELECT *, string_split(object_key, '/') AS piece,
              piece[2][13:] AS d, piece[3][9:] AS c, piece[4][6:] AS h
       FROM processed_files)
@@ -139,6 +149,7 @@ SELECT source_date, city_name, count(*) AS readings_count,
        avg(temperature_c) FILTER ({IS_DAYTIME}) AS avg_daily_temp,
        min(temperature_c) FILTER ({IS_DAYTIME}) AS min_daily_temp,
        max(temperature_c) FILTER ({IS_DAYTIME}) AS max_daily_temp,
-       sum(precipitation_mm) AS total_daily_precipitation, avg(visibility_km) AS avg_daily_visibility
+       sum(precipitation_mm) AS total_daily_precipitation,
+       avg(visibility_km) AS avg_daily_visibility
 FROM (SELECT * FROM refreshed QUALIFY {DAY_NUM} <= 7) GROUP BY source_date, city_name
 """

@@ -74,7 +74,8 @@ class ProcessedStore:
         being done. So a run that stops midway leaves just the rest pending.
         """
         stamped = prepared.withColumn("processing_time", instant(run_time))
-        written, failed = prepared.selectExpr("count_if(readable)", "count_if(NOT readable)").first()
+        counts = prepared.selectExpr("count_if(readable)", "count_if(NOT readable)")
+        written, failed = counts.first()
         if written:
             self.table.append(stamped.where("readable"))
         if failed:

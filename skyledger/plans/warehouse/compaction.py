@@ -67,11 +67,11 @@ def one_row_per_slot(observations: DataFrame) -> DataFrame:
 
 
 def compact(observations: DataFrame, folder: str) -> DataFrame:
-    """Write ``compacted``, and the rows without a slot to ``set_aside``; return the former.
+    """Write a new ``processed`` table, and the rows without a slot to ``set_aside``.
 
-    The old table is only read, so it stays whole wherever this stops.
+    Returns the new table. The old one is only read, so it stays whole wherever this stops.
     """
     has_slot = F.col("city_id").isNotNull() & F.col("hour").isNotNull()
     write_table(observations.where(~has_slot).hint("rebalance"), folder, "set_aside")
     kept = one_row_per_slot(observations.where(has_slot))
-    return write_table(kept, folder, "compacted", BY_DATE, SLOT)
+    return write_table(kept, folder, "processed", BY_DATE, SLOT)

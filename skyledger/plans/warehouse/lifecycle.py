@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import key_date
 from skyledger.functions.times import DAY_MICROS, date_folder, instant
 from skyledger.operators.documents import slot_puts
+from skyledger.operators.hours import CITY_DAY, hour_sets
 from skyledger.plans.transform import discovery
 from skyledger.schemas import SLOT
 from skyledger.sources.tables import write_table
@@ -32,26 +33,24 @@ def expire_raw(
     now = _latest_micros(puts, "last_modified")
     too_old = F.col("last_modified") < instant(now - days * DAY_MICROS)
     on_old_dates = discovery.on_dates_of(observations, slot_puts(puts.where(too_old)))
-    processed = on_old_dates.select(SLOT).distinct()
     aged = (
         discovery.inventory(puts)
         .where(too_old)
         # Stray keys all have the same null slot; their own text spreads them over the join.
         .withColumn("city_id", F.coalesce("city_id", "object_key"))
-        .join(processed.withColumn("processed", F.lit(True)), SLOT, "left")
+        .join(hour_sets(on_old_dates, *CITY_DAY), CITY_DAY, "left")
         .selectExpr(
             "object_key",
             "last_modified",
             "size_bytes",
             f"int(({now} - unix_micros(last_modified)) DIV {DAY_MICROS}) AS age_days",
-            "status = 'ok' AND processed IS NULL AS unprocessed",
+            "status = 'ok' AND getbit(coalesce(hours, 0), hour) = 0 AS unprocessed",
         )
     )
     expired = write_table(aged, folder, "expired")
     remaining = puts.join(expired, "object_key", "left_anti")
-    write_table(
-        remaining.withColumn("dt", date_folder(key_date())), folder, "remaining", ["dt"], ["object_key"]
-    )
+    by_date = remaining.withColumn("dt", date_folder(key_date()))
+    write_table(by_date, folder, "remaining", ["dt"], ["object_key"])
     return expired
 
 

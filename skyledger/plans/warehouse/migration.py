@@ -35,7 +35,7 @@ def _read_footers(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     def describe(key: str) -> dict:
         footer = pq.read_metadata(f"{root}/{key}", filesystem=system)
         stored = {f.name: from_arrow_type(f.type) for f in footer.schema.to_arrow_schema()}
-        types = (f"{name} {stored.get(name, kind).simpleString()}" for name, kind in declared.items())
+        types = (f"{name} {(declared | stored)[name].simpleString()}" for name in declared)
         return {"object_key": key, "types": ", ".join(types), "row_count": footer.num_rows}
 
     for batch in batches:

@@ -46,7 +46,8 @@ def within_domain(
     date = F.col("source_date")
     today = utc_date(instant(now_micros())).cast("string")
     padded = (F.length(date) == len("yyyy-MM-dd")) & calendar_date(date).isNotNull()
-    rows = observations.where(date.between(first_date, today) & F.col("hour").between(0, 23) & padded)
+    in_range = date.between(first_date, today) & F.col("hour").between(0, 23)
+    rows = observations.where(in_range & padded)
     if isinstance(cities, DataFrame):
         if not cities.isEmpty():
             ids = broadcast_if_small(cities.select("city_id").distinct())

@@ -15,6 +15,13 @@ WHERE city_id IN (SELECT city_id FROM {CITY_ENTRIES}) AND hour BETWEEN 0 AND 23
 GROUP BY ALL
 """
 
+CONTROL_TOTALS = """
+SELECT source_date, count(*) AS row_count, count(temperature_c) AS temperature_count,
+       sum(temperature_c) AS temperature_sum, sum(humidity)::BIGINT AS humidity_sum,
+       sum(cloud_cover)::BIGINT AS cloud_cover_sum
+FROM observations GROUP BY source_date
+"""
+
 SMALL_FILE_AUDIT = r"""
 SELECT split_part(folder, '/', 2)[13:] AS source_date, count(*) AS files,
        sum(size_bytes)::BIGINT AS total_bytes, count(DISTINCT folder) AS folders,
@@ -89,7 +96,8 @@ GROUP BY processing_date
 
 EXACT_COVERAGE = f"""
 WITH slotted AS (
-    SELECT {_PROCESSING_DATE}, {SLOT} FROM observations WHERE city_id IS NOT NULL AND hour IS NOT NULL
+    SELECT {_PROCESSING_DATE}, {SLOT} FROM observations
+    WHERE city_id IS NOT NULL AND hour IS NOT NULL
 )
 SELECT up_to.processing_date, count(*) AS rows_so_far, count(DISTINCT city_id) AS cities_so_far,
        count(DISTINCT ({SLOT})) AS slots_so_far

@@ -25,7 +25,8 @@ def _profile_of_type(table: DataFrame, kind: DataType) -> DataFrame:
         table.unpivot([], names, "column_name", "value")
         .groupBy("column_name", "value")
         .count()
-        .selectExpr("column_name", "count", "value IS NULL absent", f"{number} number", f"{length} length")
+        .selectExpr("*", "value IS NULL AS absent", f"{number} AS number", f"{length} AS length")
+        .drop("value")
     )
 
 

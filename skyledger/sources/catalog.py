@@ -10,7 +10,7 @@ from skyledger.functions.text import percent_decoded
 from skyledger.schemas import OBSERVATIONS
 from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import list_files
-from skyledger.sources.tables import BY_DATE
+from skyledger.sources.tables import BY_DATE, restore_empty_date
 
 _PROBLEMS_SHOWN = 10
 
@@ -44,8 +44,8 @@ class ExternalTable:
         )
 
     def discover(self) -> None:
-        """Register the partitions that were written straight to the folder."""
-        self.spark.catalog.recoverPartitions(self.name)
+        """Register the partitions written straight to the folder; forget those that are gone."""
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     def verify(self) -> None:
         """Raise ``TableMismatch`` unless columns and partitions are those of the folder."""
@@ -59,7 +59,7 @@ class ExternalTable:
 
     def read(self) -> DataFrame:
         """The rows of the registered partitions."""
-        return self.spark.table(self.name)
+        return restore_empty_date(self.spark.table(self.name))
 
     def _column_problems(self) -> list[str]:
         fixed = {field.name: field.dataType.simpleString() for field in OBSERVATIONS}
@@ -77,8 +77,14 @@ class ExternalTable:
 
     def _partition_problems(self) -> list[str]:
         folder = F.regexp_extract("object_key", r"(?s)\A(.*)/", 1)
-        stored = list_files(self.spark, self.location).select(folder.alias("partition")).distinct()
-        registered = self.spark.sql(f"SHOW PARTITIONS {self.name}")
-        decoded = percent_decoded("partition")
-        unknown = stored.select(decoded).subtract(registered.select(decoded))
-        return [f"{row[0]} is not registered" for row in unknown.take(_PROBLEMS_SHOWN)]
+        stored = list_files(self.spark, self.location).select(folder, F.lit("folder"))
+        registered = self.spark.sql(f"SHOW PARTITIONS {self.name}").select("*", F.lit("catalog"))
+        one_sided = (
+            stored.union(registered)
+            .toDF("partition", "place")
+            .groupBy(percent_decoded("partition"))
+            .agg(F.collect_set("place").alias("places"))
+            .where("size(places) = 1")
+            .take(_PROBLEMS_SHOWN)
+        )
+        return [f"{partition} is only in the {place}" for partition, (place,) in one_sided]

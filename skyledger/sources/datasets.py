@@ -7,7 +7,7 @@ from skyledger.schemas import TABLES
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet file or folder under the fixed schema of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path).selectExpr(*TABLES[name].names)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

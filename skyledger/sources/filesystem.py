@@ -65,15 +65,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def new_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder of a name that nothing has used before."""
-    path = f"{parent}/{label}-{uuid4().hex}"
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {path}")
     return path
 
 
+def new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder of a name that nothing has used before."""
+    return make_folder(spark, f"{parent}/{label}-{uuid4().hex}")
+
+
 def application_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new folder that is removed when the application ends."""
     path = new_folder(spark, parent, label)

@@ -1,6 +1,7 @@
 """Progress markers, by which a restarted job knows what it began and what it finished."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -36,7 +37,14 @@ class Journal:
         """Record that a begun step is complete."""
         filesystem.move(self.spark, f"{self.path}/open/{step}", f"{self.path}/done/{step}")
 
+    def once(self, step: str, action: Callable[[], Any]) -> Any:
+        """Do a repeatable ``action`` unless it was finished before; return its recorded result."""
+        if not self.is_done(step):
+            record = json.dumps({"result": action()})
+            filesystem.create_text(self.spark, f"{self.path}/done/{step}", record)
+        return self.facts(step)["result"]
+
     def facts(self, step: str) -> dict[str, Any]:
-        """What was recorded when the step began."""
+        """What was recorded about the step."""
         state = "done" if self.is_done(step) else "open"
         return json.loads(filesystem.read_text(self.spark, f"{self.path}/{state}/{step}"))

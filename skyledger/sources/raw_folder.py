@@ -21,21 +21,34 @@ _UNREADABLE_NAME = r"/([._][^/]*|[^/]*:[^/]*)\z"
 # Spark budgets megabytes for opening a file, which would mean a task per few documents.
 _TASKS_PER_CORE = 4
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The visible, non-empty files under ``root/folder``, keyed by their path below ``root``.
 
-    The key comes from file metadata, so a filter on it drops files before they are opened.
-    """
-    files = spark.read.load(f"{root}/{folder}", "binaryFile", recursiveFileLookup=True)
-    depth = urlsplit(filesystem.qualified_uri(spark, root)).path.count("/")
+def _keyed(files: DataFrame, root: str) -> DataFrame:
+    """Key files by their path below ``root``; a filter on the key drops them unopened."""
+    depth = urlsplit(filesystem.qualified_uri(files.sparkSession, root)).path.count("/")
     up_to_root = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
+    below_root = F.regexp_replace("_metadata.file_path", up_to_root, "")
     return files.select(
-        percent_decoded(F.regexp_replace("_metadata.file_path", up_to_root, "")).alias("object_key"),
+        percent_decoded(below_root).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
         "content",
-    ).coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    ).coalesce(_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
+
+
+def _as_puts(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("object_key", "size_bytes").alias("put_id"),
+        "object_key",
+        "last_modified",
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
+def _files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files under ``root/folder``, but for hidden and empty ones, which Spark passes over."""
+    return _keyed(spark.read.load(f"{root}/{folder}", "binaryFile", recursiveFileLookup=True), root)
 
 
 def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
@@ -45,12 +58,14 @@ def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
 
 def read_raw_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files of a raw folder as puts. Each is one whole text, on one line or many."""
-    return _files(spark, root, RAW_FOLDER).select(
-        F.xxhash64("object_key", "size_bytes").alias("put_id"),
-        "object_key",
-        "last_modified",
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    return _as_puts(_files(spark, root, RAW_FOLDER))
+
+
+def stream_raw_folder(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """The files that arrive in a raw folder, as a stream of puts. Each key is read only once."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _as_puts(_keyed(reader.load(f"{root}/{RAW_FOLDER}"), root))
 
 
 def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

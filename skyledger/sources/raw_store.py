@@ -14,6 +14,7 @@ from skyledger.functions.keys import RAW_FOLDER, key_date, slot_identity
 from skyledger.functions.times import date_folder
 from skyledger.schemas import LANDING_OBJECTS, STRING, struct_of
 from skyledger.sources import filesystem
+from skyledger.sources.datasets import read_table
 from skyledger.sources.raw_folder import read_raw_folder, write_raw_folder
 from skyledger.sources.tables import Table
 
@@ -23,11 +24,16 @@ FETCHED = "fetched"
 _SCHEMA = struct_of(*LANDING_OBJECTS, origin=STRING, is_new=BooleanType(), dt=STRING)
 
 
+def holds_files(spark: SparkSession, location: str) -> bool:
+    """Whether a raw location is a folder of JSON files rather than a table."""
+    return filesystem.exists(spark, f"{location}/{RAW_FOLDER}")
+
+
 def read_puts(spark: SparkSession, location: str) -> DataFrame:
     """The puts at a raw location, be it a folder of JSON files or a Parquet table."""
-    if filesystem.exists(spark, f"{location}/{RAW_FOLDER}"):
+    if holds_files(spark, location):
         return read_raw_folder(spark, location)
-    return spark.read.schema(LANDING_OBJECTS).parquet(location).select(*LANDING_OBJECTS.names)
+    return read_table(spark, location, "landing_objects")
 
 
 def as_writes(puts: DataFrame, origin: str) -> DataFrame:
@@ -84,9 +90,13 @@ class RawStore:
 
 
 def land(puts: DataFrame, location: str, as_files: bool = False) -> None:
-    """Store fetched documents at a raw location, replacing the earlier ones of their keys."""
+    """Store fetched documents at a raw location, replacing the earlier ones of their keys.
+
+    A new location becomes a table, or with ``as_files`` a folder of JSON files, and stays so.
+    """
     writes = as_writes(puts, FETCHED)
-    if as_files:
+    spark = puts.sparkSession
+    if holds_files(spark, location) or (as_files and not filesystem.child_names(spark, location)):
         write_raw_folder(last_write_per_key(writes), location)
     else:
-        RawStore(puts.sparkSession, location).upsert(writes)
+        RawStore(spark, location).upsert(writes)

@@ -7,7 +7,7 @@ import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,12 +45,13 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         if "source_date" in self.partition_by:
-            # Folder names do not tell empty text from null, and this column is never null.
-            rows = rows.withColumn("source_date", F.coalesce("source_date", F.lit("")))
+            rows = restore_empty_date(rows)
         for step in self.journal.open_steps():
             staged = self._staged(self.journal.facts(step)["folder"])
-            replaced = staged.select(*self.partition_by).distinct()
-            rows = rows.join(replaced, list(self.partition_by), "left_anti").unionByName(staged)
+            partition = F.struct(*self.partition_by)
+            replaced = staged.select(partition.alias("replaced")).distinct()
+            others = rows.join(replaced, partition == F.col("replaced"), "left_anti")
+            rows = others.unionByName(staged)
         return rows.selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -87,21 +88,27 @@ class Table:
             self._publish(step, self.journal.facts(step)["folder"])
 
     def merge(
-        self, step: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        step: str,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        reach: Callable[[list], Column] | None = None,
     ) -> None:
         """Upsert ``changes`` exactly once per ``step``, rewriting only the partitions they touch.
 
         ``combine`` reduces the stored rows of those partitions, together with the changes, to the
         new rows. The table needs one partition column of few values, such as dates or buckets.
+        Where changes bear on further partitions, ``reach`` selects all of them from those touched.
         """
         (partition,) = self.partition_by
+        reach = reach or F.col(partition).isin
         self.recover()
         changes.persist()
         try:
             # A replayed micro-batch is still computed in full: that is what commits its state.
             touched = [row[0] for row in changes.select(partition).distinct().collect()]
             if touched and not self.journal.is_done(step):
-                stored = self.read().where(F.col(partition).isin(touched))
+                stored = self.read().where(reach(touched))
                 self.commit(step, combine(stored.unionByName(changes)))
         finally:
             changes.unpersist()
@@ -114,7 +121,13 @@ class Table:
         self.journal.finish(step)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _clustered_writer(rows.selectExpr(*self.schema.names), self.partition_by, self.sort_by)
+        declared = rows.selectExpr(*self.schema.names)
+        return _clustered_writer(declared, self.partition_by, self.sort_by)
+
+
+def restore_empty_date(rows: DataFrame) -> DataFrame:
+    """Folder names do not tell empty text from null, and ``source_date`` is never null."""
+    return rows.withColumn("source_date", F.coalesce("source_date", F.lit("")))
 
 
 def _clustered_writer(
@@ -132,6 +145,16 @@ def processed_table(spark: SparkSession, path: str, layout: Sequence[str] = BY_D
     return Table(spark, path, OBSERVATIONS, layout, SLOT)
 
 
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output. A rerun may write over it, but never over what was there first."""
+    path, marker = f"{folder}/{name}", f"{folder}/_outputs/{name}"
+    if not filesystem.exists(spark, marker):
+        if filesystem.exists(spark, path):
+            raise ValueError(f"{path} exists and is not an earlier output; choose another folder")
+        filesystem.make_folder(spark, marker)
+    return path
+
+
 def write_table(
     rows: DataFrame,
     folder: str,
@@ -140,7 +163,7 @@ def write_table(
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write the whole of a job's output ``name`` inside the job's folder, and read it back."""
-    path = f"{folder}/{name}"
+    path = _claim(rows.sparkSession, folder, name)
     writer = _clustered_writer(rows, partition_by, sort_by)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").save(path)
     return Table(rows.sparkSession, path, rows.schema, partition_by).read()
@@ -148,7 +171,7 @@ def write_table(
 
 def write_split(rows: DataFrame, folder: str, name: str, by: str) -> DataFrame:
     """Write one output per value of ``by``, in one pass and without a shuffle; read all back."""
-    path = f"{folder}/{name}"
+    path = _claim(rows.sparkSession, folder, name)
     writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")
     writer.parquet(path, partitionBy=by, compression="snappy")
     return Table(rows.sparkSession, path, rows.schema, [by]).read()

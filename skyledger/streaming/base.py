@@ -1,5 +1,6 @@
 """What the streaming jobs share: running to completion, exactly-once upserts, deduplication."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,9 @@ def run_available(
 def once_each(stream: DataFrame, identity: str, time: str, lateness: str | None) -> DataFrame:
     """Drop repeated deliveries, also across batches.
 
-    Without ``lateness`` no row is ever too late and the ids are kept for good. With one, such as
-    ``"2 days"``, later rows are dropped and the state stays bounded.
+    Without ``lateness`` no row is ever too late and the ids are kept for good, which is why
+    ``session.DEFAULTS`` keeps state on disk. With one, such as ``"2 days"``, later rows are dropped
+    and the state stays bounded.
     """
     if lateness is not None:
         stream = stream.withWatermark(time, lateness)
@@ -38,7 +40,7 @@ def bucket(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(_BUCKETS)).alias("bucket")
 
 
-class UpsertJob:
+class UpsertJob(ABC):
     """A stream whose batches are merged into a table, each exactly once.
 
     A subclass gives the table's ``schema``, whose last column is its partition, and ``combine``.
@@ -54,13 +56,17 @@ class UpsertJob:
         """A batch as rows of the table."""
         return batch
 
+    @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows and changes to the rows that replace them."""
-        raise NotImplementedError
+
+    def reach(self, touched: list) -> Column:
+        """The stored partitions that changes in the ``touched`` ones can bear on."""
+        return F.col(self.schema.names[-1]).isin(touched)
 
     def consume(self, stream: DataFrame, output_mode: str = "append") -> None:
         """Merge the available batches of ``stream`` into the table."""
         run_available(stream, self.checkpoint, self._merge, output_mode)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(f"batch-{batch_id}", self.changes(batch), self.combine)
+        self.table.merge(f"batch-{batch_id}", self.changes(batch), self.combine, self.reach)

@@ -11,7 +11,7 @@ from skyledger.functions.times import date_folder, utc_date
 from skyledger.operators.ranking import latest
 from skyledger.plans.ingestion.responses import is_answered, is_good
 from skyledger.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, struct_of
-from skyledger.streaming.base import UpsertJob, bucket, once_each
+from skyledger.streaming.base import UpsertJob, once_each
 
 INCIDENT_GAP_MINUTES = 90
 INVOCATION_LIMIT_SECONDS = 120
@@ -68,6 +68,7 @@ class Outages(UpsertJob):
 
     Failures within one slice of time as long as the gap surely belong together, so they are counted
     per slice first. A city's window then sees a few rows per day, however many of its calls fail.
+    Incidents are stored by the day they end, so a batch leaves those that ended before it alone.
     """
 
     schema = struct_of(
@@ -76,7 +77,7 @@ class Outages(UpsertJob):
         ended_at=TIMESTAMP,
         failures=BIGINT,
         timeouts=BIGINT,
-        bucket=INT,
+        day=STRING,
     )
 
     def run(self, responses: DataFrame, lateness: str | None = None) -> None:
@@ -88,7 +89,7 @@ class Outages(UpsertJob):
 
     def read(self) -> DataFrame:
         """One row per incident, the open ones too."""
-        return self.table.read().drop("bucket")
+        return self.table.read().where("failures > 0").drop("day")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return (
@@ -99,24 +100,32 @@ class Outages(UpsertJob):
                 F.count("*").alias("failures"),
                 F.expr("count_if(http_status IS NULL) AS timeouts"),
             )
-            .select(*self.schema.names[:-1], bucket("city_id"))
+            .select(*self.schema.names[:-1], _day("ended_at"))
         )
 
+    def reach(self, touched: list) -> Column:
+        return F.col("day") >= date_folder(F.date_sub(F.lit(min(touched)), 1))
+
     def combine(self, rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("city_id").orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("started_at") - F.unix_micros(reached)
-        return (
-            rows.withColumn("opens", pause > INCIDENT_GAP_MINUTES * 60_000_000)
+        incidents = (
+            rows.where("failures > 0")
+            .withColumn("opens", pause > INCIDENT_GAP_MINUTES * 60_000_000)
             .withColumn("incident", F.count_if("opens").over(in_order))
-            .groupBy("city_id", "bucket", "incident")
+            .groupBy("city_id", "incident")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 F.sum("failures").alias("failures"),
                 F.sum("timeouts").alias("timeouts"),
             )
+            .withColumn("day", _day("ended_at"))
         )
+        # A day whose incidents all grew into the next gets a blank row, so that it is replaced too.
+        emptied = rows.select("day").subtract(incidents.select("day"))
+        return incidents.unionByName(emptied, allowMissingColumns=True)
 
 
 class RequestCompletion(UpsertJob):

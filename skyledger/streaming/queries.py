@@ -38,7 +38,8 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daytime temperature report current as processed rows arrive."""
     job = TemperatureTrends(spark, scratch_folder(spark, "trends"))
-    replay(job.run, Playback(load(spark, data_dir, "observations").select(TOTALLED), "processing_time"))
+    observations = load(spark, data_dir, "observations").select(TOTALLED)
+    replay(job.run, Playback(observations, "processing_time"))
     return job.read()
 
 

@@ -8,7 +8,7 @@ from skyledger.operators.ranking import latest
 from skyledger.plans.ingestion.responses import is_answered
 from skyledger.plans.reports.daily import daily_totals, latest_dates, mean, merge_totals
 from skyledger.plans.reports.recent import daytime_temperatures
-from skyledger.schemas import BIGINT, DOUBLE, ENTRY_FIELDS, INT, OBSERVATIONS, STRING, TIMESTAMP, struct_of
+from skyledger.schemas import BIGINT, DOUBLE, ENTRY_FIELDS, INT, STRING, TIMESTAMP, struct_of
 from skyledger.streaming.base import UpsertJob, bucket
 
 
@@ -18,7 +18,8 @@ class LatestConditions(UpsertJob):
     schema = struct_of(
         city_id=STRING,
         response_id=BIGINT,
-        **{name: OBSERVATIONS[name].dataType for name in ["city_name", *ENTRY_FIELDS]},
+        city_name=STRING,
+        **{name: kind for name, (_, kind) in ENTRY_FIELDS.items()},
         received_at=TIMESTAMP,
         bucket=INT,
     )
@@ -71,7 +72,8 @@ class TemperatureTrends(UpsertJob):
         return self._as_table_rows(daily_totals(batch))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return self._as_table_rows(latest_dates(merge_totals(rows.drop("avg_daily_temp", "bucket"))))
+        totals = merge_totals(rows.drop("avg_daily_temp", "bucket"))
+        return self._as_table_rows(latest_dates(totals))
 
     def _as_table_rows(self, totals: DataFrame) -> DataFrame:
         derived = {"avg_daily_temp": mean("daily_temp"), "bucket": bucket("city_name")}

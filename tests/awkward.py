@@ -24,8 +24,25 @@ PLACES = {
     "pole": ("Pole", "", 90.0, 0.0, "UTC"),
 }
 
-ODD_DATES = ["2024-5-1", "2024-02-30", "2024", "", "2024-05-01 x", "2023-12-31", "0000-01-01", "a/b=c"]
-ODD_TIMES = [None, "", "n/a", "2024-05-01 24:00", "2024-05-01 6:00", "2024-03-10 02:30", "2024-05-01"]
+ODD_DATES = [
+    "2024-5-1",
+    "2024-02-30",
+    "2024",
+    "",
+    "2024-05-01 x",
+    "2023-12-31",
+    "0000-01-01",
+    "a/b=c",
+]
+ODD_TIMES = [
+    None,
+    "",
+    "n/a",
+    "2024-05-01 24:00",
+    "2024-05-01 6:00",
+    "2024-03-10 02:30",
+    "2024-05-01",
+]
 
 
 def _days(*days) -> str:
@@ -101,7 +118,7 @@ PAYLOADS = [
     json.dumps({"jobs": [{"date": "2024-05-01", "hour": hour % 12} for hour in range(30)]}),
     *(
         json.dumps({"date": "2024-05-01", "hour": hour})
-        for hour in [10, "10", " 10\t", 0, 23, 24, -1, 10.0, 10.7, True, None, "", "+5", 2**40]
+        for hour in [10, "10", "\u00a010\t", 0, 23, 24, -1, 10.0, 10.7, True, None, "", "+5", 2**40]
     ),
 ]
 
@@ -131,12 +148,13 @@ def _observations(rng: random.Random) -> list[dict]:
         return observation(city, hours) | values | fields
 
     rows = [reading(city, h) for city in PLACES for h in range(-240, 48) if rng.random() < 0.9]
-    rows += [reading("alby", day * 24, temperature_c=40.0 + day // 6 % 2) for day in range(-130, -11, 1)]
+    rows += [reading("alby", d * 24, temperature_c=40.0 + d // 6 % 2) for d in range(-130, -11)]
     # A frozen, wet stretch that crosses the border between two blocks of time.
     rows += [reading("007", h, temperature_c=5.0, precipitation_mm=2.0) for h in range(-110, -80)]
     rows += [reading("007", h / 2) for h in range(100, 120)]
     for original in rng.sample(rows, 500):
-        spoiled = rng.choice([name for name in original if name not in ("source_date", "processing_time")])
+        nullable = [name for name in original if name not in ("source_date", "processing_time")]
+        spoiled = rng.choice(nullable)
         changes = [
             {},
             {spoiled: None},
@@ -158,7 +176,7 @@ def _observations(rng: random.Random) -> list[dict]:
 def _puts(rng: random.Random) -> list[dict]:
     rows = [put(key(city=f"body{n}"), body) for n, body in enumerate(BODIES)]
     rows += [put(stray, last_modified=at(days=rng.choice([0, -40]))) for stray in STRAY_KEYS]
-    dates = [f"2024-{day}" for day in ["04-19", "04-28", "5-1", *(f"05-{n:02d}" for n in range(1, 13))]]
+    dates = ["2024-04-19", "2024-04-28", "2024-5-1", *(f"2024-05-{n:02d}" for n in range(1, 13))]
     for _ in range(400):
         slot = key(rng.choice(list(PLACES)), rng.choice(dates), rng.choice(["5", "05", "23"]))
         body = rng.choice([*BODIES, *[document(rng.randint(0, 30))] * 30])
@@ -168,7 +186,8 @@ def _puts(rng: random.Random) -> list[dict]:
 
 
 def _files() -> list[dict]:
-    names = ["part-0.parquet", "part-1.parquet", ".part-0.parquet", "_x.parquet", "x.crc", "a/b.parquet"]
+    strays = [".part-0.parquet", "_x.parquet", "x.crc", "a/b.parquet"]
+    names = ["part-0.parquet", "part-1.parquet", *strays]
     cities = ["alby", "%61lby", "val_d%27or", "x+y%2520z", "", "__HIVE_DEFAULT_PARTITION__"]
     keys = [
         f"processed/source_date={date}/city_id={city}/hour={hour}/{name}"
@@ -185,9 +204,10 @@ def _files() -> list[dict]:
 
 
 def _configs() -> list[dict]:
+    untidy = " Alby,,ALBY\u00a0,\tSão Brás\n, two  spaces ,007,Alby"
     return [
-        config(1, " Alby,,ALBY ,\tSão Brás\n, two  spaces ,007,Alby", base_url="/http://x.example//"),
-        config(2, "Val d'Or, Edge　", max_backfill_events=" 2 ", base_url=""),
+        config(1, untidy, base_url="/http://x.example//"),
+        config(2, "Val d'Or, Edge\u3000", max_backfill_events=" 2\u00a0", base_url=""),
         config(3, max_backfill_events="0", api_key=" "),
         config(4, " , ", api_key="", raw_bucket=None, max_backfill_events="2.5"),
         config(5, None, max_backfill_events=""),
@@ -213,7 +233,9 @@ def _responses(rng: random.Random) -> list[dict]:
             request_id=rng.randrange(2 * len(PAYLOADS)),
             dt=rng.choice(["2024-05-01", "2024-05-01", "2024-05-11", "someday"]),
             hour=rng.choice([5, 10, 10, 7]),
-            received_at=at(minutes=rng.choice([0, 2, 92, 272, 2880]), microseconds=rng.randint(-1, 1)),
+            received_at=at(
+                minutes=rng.choice([0, 2, 92, 272, 2880]), microseconds=rng.randint(-1, 1)
+            ),
             http_status=rng.choice([200, 200, 200, 399, 400, 503, None]),
             elapsed_ms=rng.randrange(30_000),
             body=rng.choice([None, *BODIES]),

@@ -74,7 +74,13 @@ def config(config_id=1, cities="Alby", **fields) -> dict:
 
 
 def request(request_id=1, payload='{"date": "2024-05-01", "hour": 10}', **fields) -> dict:
-    return {"request_id": request_id, "config_id": 1, "invoked_at": START, "payload": payload, **fields}
+    return {
+        "request_id": request_id,
+        "config_id": 1,
+        "invoked_at": START,
+        "payload": payload,
+        **fields,
+    }
 
 
 def response(q="Alby", **fields) -> dict:
@@ -107,6 +113,13 @@ def drop_file(folder: str, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(name, rows), f"{folder}/{next(_ids):06d}.parquet")
 
 
+def drop_document(root: str, object_key: str, body: str) -> None:
+    """Store a text as the file at its key."""
+    file = Path(root, object_key)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(body, encoding="utf-8")
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files that a reader of the folder would see."""
     files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

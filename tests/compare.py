@@ -31,13 +31,20 @@ def _sort_key(value: Any) -> tuple:
 
 
 def records(table: pa.Table | DataFrame, ordered: bool = False) -> list[tuple]:
-    """The rows as tuples, sorted unless their order matters. Doubles sort last: they are inexact."""
+    """The rows as tuples, sorted unless their order matters. Inexact columns sort last."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     rows = list(zip(*(column.to_pylist() for column in table.columns)))
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    inexact = [pa.types.is_floating(kind) for kind in table.schema.types]
+    order = sorted(range(table.num_columns), key=inexact.__getitem__)
     return rows if ordered else sorted(rows, key=lambda row: [_sort_key(row[i]) for i in order])
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted rows of some columns, or the sorted values of a single one."""
+    found = records(rows.selectExpr(*columns))
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
 def _close(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-9)

@@ -45,6 +45,7 @@ UNORDERED = {
     ingestion.missed_schedule_runs: ingestion_sql.MISSED_SCHEDULE_RUNS,
     ingestion.backfill_plan: ingestion_sql.BACKFILL_PLAN,
     transform.landing_inventory: transform_sql.LANDING_INVENTORY,
+    transform.path_parse: transform_sql.PARSED_KEYS,
     transform.landing_latest: transform_sql.LANDING_LATEST,
     transform.processed_partitions: transform_sql.PROCESSED_PARTITIONS,
     transform.pending_slots: transform_sql.PENDING_SLOTS,
@@ -56,6 +57,7 @@ UNORDERED = {
     transform.reprocess_corrected: transform_sql.CORRECTED_TABLE,
     transform.end_to_end_refresh: transform_sql.REFRESHED_OVERVIEW,
     warehouse.partition_domain: warehouse_sql.PARTITION_DOMAIN,
+    warehouse.partitioned_roundtrip: warehouse_sql.CONTROL_TOTALS,
     warehouse.small_file_audit: warehouse_sql.SMALL_FILE_AUDIT,
     warehouse.dedupe_compaction: warehouse_sql.COMPACTED_TABLE,
     warehouse.daily_summary_merge: warehouse_sql.DAILY_SUMMARY,
