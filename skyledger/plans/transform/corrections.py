@@ -35,7 +35,7 @@ def apply_corrections(puts: DataFrame, table: Table) -> LoadReport:
         per_date = dict(corrections.groupBy("source_date").count().collect())
         if per_date:
             partition = list(table.partition_by)
-            others = stored.where(F.col("source_date").isin(*per_date))
+            others = discovery.on_dates(stored, per_date)
             if partition != ["source_date"]:
                 touched = corrections.select(partition).distinct()
                 others = others.join(touched, partition, "left_semi")

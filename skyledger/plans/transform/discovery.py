@@ -74,14 +74,20 @@ def unlisted_slots(puts: DataFrame, listing: DataFrame) -> DataFrame:
     return pending.select(*SLOT, "object_key", "put_id", "last_modified")
 
 
-def on_dates_of(observations: DataFrame, slots: DataFrame) -> DataFrame:
-    """The observations of the dates on which there are landed ``slots``.
+def date_spellings(slots: DataFrame) -> list[str]:
+    """The distinct ``source_date`` values of landed slots: at most four for a calendar date."""
+    return [row.source_date for row in slots.select("source_date").distinct().collect()]
+
+
+def on_dates(rows: DataFrame, spellings: Iterable[str]) -> DataFrame:
+    """The rows of these dates. As literals they prune partitions and row groups before any scan."""
+    listed = ", ".join(f"'{spelling}'" for spelling in spellings)
+    return rows.where(f"source_date IN ({listed})" if listed else "false")
 
-    The raw store holds weeks and the table years, so this spares most of the table a shuffle.
-    Landed slots have real dates, so the calendar bounds what is broadcast.
-    """
-    dates = slots.select("source_date").distinct()
-    return observations.join(F.broadcast(dates), "source_date", "left_semi")
+
+def on_dates_of(observations: DataFrame, slots: DataFrame) -> DataFrame:
+    """The observations of the dates that have landed ``slots``: weeks, of a table of years."""
+    return on_dates(observations, date_spellings(slots))
 
 
 def not_in_table(slots: DataFrame, observations: DataFrame) -> DataFrame:
@@ -130,11 +136,6 @@ def backlog_by_date(
     )
 
 
-def date_spellings(slots: DataFrame) -> list[str]:
-    """The distinct ``source_date`` values of valid slots: at most four for a calendar date."""
-    return [row.source_date for row in slots.select("source_date").distinct().collect()]
-
-
 def newest_first(spellings: Iterable[str], max_days: int) -> list[list[str]]:
     """Group date spellings into runs of ``max_days`` calendar dates, the newest run first."""
     by_day: dict[date, list[str]] = {}

@@ -38,14 +38,17 @@ class Transform:
 
     def pending_dates(self) -> list[str]:
         """All dates with pending documents. Finding them reads keys only, no document."""
-        landed = self.store.without_quarantined(current_documents(self.puts))
-        processed = discovery.on_dates_of(self.store.observations(), slot_puts(self.puts))
-        return discovery.date_spellings(discovery.pending_hours(landed, processed))
+        return self._pending_among(discovery.date_spellings(slot_puts(self.puts)))
 
     def next_dates(self) -> list[str]:
-        """The dates that the next run takes."""
-        runs = discovery.newest_first(self.pending_dates(), self.max_days)
-        return runs[0] if runs else []
+        """The dates that the next run takes. Older ones are searched only if there is room."""
+        landed = discovery.date_spellings(slot_puts(self.puts))
+        newest = self._first_run(landed)
+        pending = self._pending_among(newest)
+        older = sorted(set(landed) - set(newest))
+        if set(self._first_run(pending + older)) != set(pending):
+            pending += self._pending_among(older)
+        return self._first_run(pending)
 
     def load_dates(self, dates: Sequence[str]) -> LoadReport:
         """Load what is pending on these dates, reading only their part of either store."""
@@ -103,15 +106,24 @@ class Transform:
         rows = flatten_slots(self.puts).withColumn("processing_time", instant(now_micros()))
         self.store.table.replace_partitions(rows)
 
-    def _pending_on(self, dates: Sequence[str]) -> DataFrame:
+    def _first_run(self, dates: Sequence[str]) -> list[str]:
+        return next(iter(discovery.newest_first(dates, self.max_days)), [])
+
+    def _both_stores_on(self, dates: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The current documents of these dates that are not in quarantine, and the table's rows."""
         landed = current_documents(discovery.puts_of_dates(self.puts, dates))
-        processed = self.store.observations().where(F.col("source_date").isin(list(dates)))
-        return self.store.without_quarantined(discovery.not_in_table(landed, processed))
+        processed = discovery.on_dates(self.store.observations(), dates)
+        return self.store.without_quarantined(landed), processed
+
+    def _pending_among(self, dates: Sequence[str]) -> list[str]:
+        return discovery.date_spellings(discovery.pending_hours(*self._both_stores_on(dates)))
+
+    def _pending_on(self, dates: Sequence[str]) -> DataFrame:
+        return discovery.not_in_table(*self._both_stores_on(dates))
 
     def _complete(self, step: str, backlog: DataFrame) -> LoadReport:
         run = self.runs.facts(step)
-        due = backlog.where(F.col("source_date").isin(run["dates"]))
-        report = self.store.load(due, run["run_time"])
+        report = self.store.load(discovery.on_dates(backlog, run["dates"]), run["run_time"])
         self.runs.finish(step)
         return report
 

@@ -14,7 +14,6 @@ from skyledger.sources.tables import BY_DATE, Table, processed_table
 
 log = logging.getLogger(__name__)
 
-_VERSION = ["object_key", *PUT_ORDER]
 _QUARANTINE = struct_of(
     *LANDING_OBJECTS, processing_time=TIMESTAMP, source_date=STRING, city_id=STRING, hour=INT
 )
@@ -65,7 +64,8 @@ class ProcessedStore:
 
     def without_quarantined(self, puts: DataFrame) -> DataFrame:
         """Drop the puts already found unreadable. A new put of the same key is tried again."""
-        return puts.join(self.quarantine.read().select(_VERSION), _VERSION, "left_anti")
+        version = ["object_key", *PUT_ORDER]
+        return puts.join(self.quarantine.read().select(version), version, "left_anti")
 
     def load(self, prepared: DataFrame, run_time: int) -> LoadReport:
         """Append materialized ``prepare`` rows: the readable to the table, others to quarantine.

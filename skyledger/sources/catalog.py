@@ -59,13 +59,13 @@ class ExternalTable:
 
     def read(self) -> DataFrame:
         """The rows of the registered partitions."""
-        return restore_empty_date(self.spark.table(self.name))
+        return restore_empty_date(self.spark.table(self.name)).selectExpr(*OBSERVATIONS.names)
 
     def _column_problems(self) -> list[str]:
         fixed = {field.name: field.dataType.simpleString() for field in OBSERVATIONS}
         files = self.spark.read.parquet(self.location, mergeSchema=True, recursiveFileLookup=True)
         found = {
-            "catalog": dict(self.read().dtypes),
+            "catalog": dict(self.spark.table(self.name).dtypes),
             "files": {**{name: fixed[name] for name in self.layout}, **dict(files.dtypes)},
         }
         return [

@@ -1,12 +1,11 @@
 """The transform as a stream of puts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.times import now_micros
 from skyledger.operators.documents import PUT_ORDER, slot_puts
 from skyledger.operators.ranking import earliest
-from skyledger.plans.transform.discovery import date_spellings, not_in_table
+from skyledger.plans.transform.discovery import not_in_table, on_dates_of
 from skyledger.plans.transform.store import ProcessedStore, prepare
 from skyledger.schemas import SLOT
 from skyledger.sources.scratch import materialized
@@ -30,8 +29,7 @@ class StreamingTransform:
     def _load(self, puts: DataFrame, _batch_id: int) -> None:
         self.store.table.recover()
         with materialized(prepare(slot_puts(puts)), "puts") as prepared:
-            same_dates = F.col("source_date").isin(date_spellings(prepared))
-            written = self.store.observations().where(same_dates)
+            written = on_dates_of(self.store.observations(), prepared)
             first = earliest(prepared.where("readable"), SLOT, *PUT_ORDER)
             unreadable = self.store.without_quarantined(prepared.where("NOT readable"))
             due = not_in_table(first, written).unionByName(unreadable)
