@@ -13,12 +13,14 @@ JSON_SPACE = r"[ \t\r\n]*"
 
 _NOT_A_STRING = r"^(?:[\[{]|(?:true|false|-?[\d.]+(?:[eE][-+]?\d+)?)$)"
 
-_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_CHARACTERS = f"{_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=[ \t\r\n,\]}])"
-# From where the last match ended: member names and punctuation, then one string or number.
+# From where the last match ended: names and punctuation ($1), then a string (quote $2) or number.
 _NEXT_SCALAR = (
-    rf'\G(?<kept>(?:[^"\d-]++|"{_CHARACTERS}"{JSON_SPACE}:)*+)'
-    rf'(?:(?<quote>"){_CHARACTERS}"|{_NUMBER})'
+    rf'\G((?:[^"\d-]++|"{_CHARACTERS}"{JSON_SPACE}:)*+)'
+    rf'(?:("){_CHARACTERS}"|{_NUMBER})'
 )
 
 
@@ -56,7 +58,7 @@ def skeleton(text: str) -> Column:
 
     Only well-formed values are replaced, so the result is valid JSON exactly if the text is.
     """
-    return F.regexp_replace(text, _NEXT_SCALAR, "${kept}${quote}0${quote}")
+    return F.regexp_replace(text, _NEXT_SCALAR, r"$1$2\0$2")
 
 
 def sql_member(variant: str, name: str) -> str:

@@ -67,7 +67,7 @@ def fault_features(observations: DataFrame) -> DataFrame:
 
 def train_fault_model(features: DataFrame, folder: str) -> DataFrame:
     """Write the ``fault_model``: per regime, the moments of its complete, credible readings."""
-    products = (F.sum(F.col(MEASURES[i]) * F.col(MEASURES[j])) for i, j in _PAIRS)
+    products = (F.expr(f"sum({MEASURES[i]} * {MEASURES[j]})") for i, j in _PAIRS)
     model = (
         features.where("credible")
         .dropna()

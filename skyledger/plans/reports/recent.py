@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import look_up
 from skyledger.plans.reports.daily import CITY_DATE, REPORT_DAYS, daily_totals, latest_dates, mean
-from skyledger.sources.scratch import broadcast_if_small, materialized
+from skyledger.sources.scratch import materialized
 from skyledger.sources.tables import write_table
 
 
@@ -73,9 +74,7 @@ def daytime_temperatures(totals: DataFrame) -> DataFrame:
 
 
 def _rows_on(observations: DataFrame, dates: DataFrame) -> DataFrame:
-    kept = dates.select(*CITY_DATE, "day_num").toDF("kept_name", "kept_date", "day_num")
-    same_day = F.expr("city_name <=> kept_name AND source_date = kept_date")
-    return observations.join(broadcast_if_small(kept), same_day).drop("kept_name", "kept_date")
+    return look_up(observations, dates.select(*CITY_DATE, "day_num"), CITY_DATE)
 
 
 def _temperatures(totals: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import keys
@@ -150,12 +150,5 @@ def newest_first(spellings: Iterable[str], max_days: int) -> list[list[str]]:
 
 def puts_of_dates(puts: DataFrame, spellings: Iterable[str]) -> DataFrame:
     """The puts in the folders of these dates. A key prefix lets the scan skip all the others."""
-    return puts.where(_starts_with_any([f"{keys.RAW_PREFIX}{each}/" for each in spellings]))
-
-
-def _starts_with_any(prefixes: list[str]) -> Column:
-    """Halving keeps the condition shallow, even for a backlog of years."""
-    if len(prefixes) <= 1:
-        return F.col("object_key").startswith(prefixes[0]) if prefixes else F.lit(False)
-    half = len(prefixes) // 2
-    return _starts_with_any(prefixes[:half]) | _starts_with_any(prefixes[half:])
+    in_folders = (f"startswith(object_key, '{keys.RAW_PREFIX}{each}/')" for each in spellings)
+    return puts.where(" OR ".join(in_folders) or "false")

@@ -14,10 +14,9 @@ from skyledger.operators.documents import current_documents, slot_puts
 from skyledger.plans.transform import discovery
 from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
 from skyledger.plans.transform.flattening import flatten_slots
-from skyledger.plans.transform.store import LoadReport, ProcessedStore, prepare
+from skyledger.plans.transform.store import LoadReport, Parsed, ProcessedStore, parsed
 from skyledger.sources.journal import Journal
 from skyledger.sources.raw_store import read_puts
-from skyledger.sources.scratch import materialized
 from skyledger.sources.tables import BY_DATE
 
 
@@ -36,18 +35,17 @@ class Transform:
         """Load the newest ``max_days`` dates that have pending documents."""
         return self.load_dates(self.next_dates())
 
-    def pending_dates(self) -> list[str]:
-        """All dates with pending documents. Finding them reads keys only, no document."""
-        return self._pending_among(discovery.date_spellings(slot_puts(self.puts)))
-
     def next_dates(self) -> list[str]:
-        """The dates that the next run takes. Older ones are searched only if there is room."""
+        """The dates that the next run takes. Finding them reads keys only, no document.
+
+        Older dates are searched only if some of the newest have nothing pending.
+        """
         landed = discovery.date_spellings(slot_puts(self.puts))
         newest = self._first_run(landed)
-        pending = self._pending_among(newest)
-        older = sorted(set(landed) - set(newest))
-        if set(self._first_run(pending + older)) != set(pending):
-            pending += self._pending_among(older)
+        pending = self._pending_dates(discovery.puts_of_dates(self.puts, newest), newest)
+        older = [date for date in landed if date not in newest]
+        if older and len(pending) < len(newest):
+            pending += self._pending_dates(self.puts, older)
         return self._first_run(pending)
 
     def load_dates(self, dates: Sequence[str]) -> LoadReport:
@@ -55,8 +53,9 @@ class Transform:
         if not dates:
             return LoadReport(now_micros())
         self.store.table.recover()
-        with materialized(prepare(self._pending_on(dates)), "pending") as prepared:
-            return self.store.load(prepared, now_micros())
+        puts = discovery.puts_of_dates(self.puts, dates)
+        with parsed(self._pending_documents(puts, dates)) as pending:
+            return self.store.load(pending, now_micros())
 
     def catch_up(self) -> list[LoadReport]:
         """Do daily runs until nothing is pending, first finishing one that was stopped.
@@ -65,17 +64,16 @@ class Transform:
         before it writes, so a resumed run is the same run.
         """
         self.store.table.recover()
-        dates = self.pending_dates()
-        with materialized(prepare(self._pending_on(dates)), "backlog", "source_date") as backlog:
-            remaining = set(dates)
-            reports = []
+        landed = discovery.date_spellings(slot_puts(self.puts))
+        with parsed(self._pending_documents(self.puts, landed)) as backlog:
+            remaining, reports = backlog.dates, []
             for step in self.runs.open_steps():
                 remaining -= set(self.runs.facts(step)["dates"])
                 reports.append(self._complete(step, backlog))
             first = len(self.runs.done_steps()) + 1
-            for number, due in enumerate(discovery.newest_first(remaining, self.max_days), first):
+            for number, dates in enumerate(discovery.newest_first(remaining, self.max_days), first):
                 step = f"run-{number:06d}"
-                self.runs.begin(step, number=number, dates=due, run_time=now_micros())
+                self.runs.begin(step, number=number, dates=dates, run_time=now_micros())
                 reports.append(self._complete(step, backlog))
             return reports
 
@@ -109,21 +107,21 @@ class Transform:
     def _first_run(self, dates: Sequence[str]) -> list[str]:
         return next(iter(discovery.newest_first(dates, self.max_days)), [])
 
-    def _both_stores_on(self, dates: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The current documents of these dates that are not in quarantine, and the table's rows."""
-        landed = current_documents(discovery.puts_of_dates(self.puts, dates))
-        processed = discovery.on_dates(self.store.observations(), dates)
-        return self.store.without_quarantined(landed), processed
+    def _candidates(self, puts: DataFrame) -> DataFrame:
+        return self.store.without_quarantined(current_documents(puts))
 
-    def _pending_among(self, dates: Sequence[str]) -> list[str]:
-        return discovery.date_spellings(discovery.pending_hours(*self._both_stores_on(dates)))
+    def _pending_dates(self, puts: DataFrame, among: Sequence[str]) -> list[str]:
+        landed = discovery.on_dates(self._candidates(puts), among)
+        pending = discovery.pending_hours(landed, self.store.observations_on(among))
+        return discovery.date_spellings(pending)
 
-    def _pending_on(self, dates: Sequence[str]) -> DataFrame:
-        return discovery.not_in_table(*self._both_stores_on(dates))
+    def _pending_documents(self, puts: DataFrame, their_dates: Sequence[str]) -> DataFrame:
+        processed = self.store.observations_on(their_dates)
+        return discovery.not_in_table(self._candidates(puts), processed)
 
-    def _complete(self, step: str, backlog: DataFrame) -> LoadReport:
+    def _complete(self, step: str, backlog: Parsed) -> LoadReport:
         run = self.runs.facts(step)
-        report = self.store.load(discovery.on_dates(backlog, run["dates"]), run["run_time"])
+        report = self.store.load(backlog.on(run["dates"]), run["run_time"])
         self.runs.finish(step)
         return report
 

@@ -1,15 +1,18 @@
 """A processed location: the table of observations and the quarantine of unreadable documents."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
 from skyledger.operators.documents import PUT_ORDER, flatten
+from skyledger.plans.transform.discovery import on_dates
 from skyledger.schemas import INT, LANDING_OBJECTS, STRING, TIMESTAMP, struct_of
+from skyledger.sources.scratch import materialized
 from skyledger.sources.tables import BY_DATE, Table, processed_table
 
 log = logging.getLogger(__name__)
@@ -28,9 +31,35 @@ class LoadReport:
     failed: int = 0
 
 
-def prepare(documents: DataFrame) -> DataFrame:
-    """Flatten documents for ``ProcessedStore.load``. Only the unreadable keep their text."""
-    return flatten(documents).withColumn("body", F.when(~F.col("readable"), F.col("body")))
+@dataclass(frozen=True)
+class Parsed:
+    """Flattened documents, and how many of them each date has that are ``readable`` or not."""
+
+    rows: DataFrame
+    tally: list[Row]
+
+    @property
+    def dates(self) -> set[str]:
+        """The ``source_date`` values of the documents."""
+        return {row.source_date for row in self.tally}
+
+    def count(self, readable: bool) -> int:
+        """The number of readable, or of unreadable, documents."""
+        return sum(row.documents for row in self.tally if row.readable == readable)
+
+    def on(self, dates: Collection[str]) -> "Parsed":
+        """The documents of some dates."""
+        tally = [row for row in self.tally if row.source_date in dates]
+        return Parsed(on_dates(self.rows, dates), tally)
+
+
+@contextmanager
+def parsed(documents: DataFrame) -> Iterator[Parsed]:
+    """Parse slot puts once for all uses within a block. Only the unreadable keep their text."""
+    flat = flatten(documents).withColumn("body", F.expr("if(readable, NULL, body)"))
+    with materialized(flat, "documents") as rows:
+        tally = rows.groupBy("source_date", "readable").agg(F.count("*").alias("documents"))
+        yield Parsed(rows, tally.collect())
 
 
 class ProcessedStore:
@@ -58,6 +87,11 @@ class ProcessedStore:
         rows = self.table.read()
         return rows if self.history is None else rows.unionByName(self.history)
 
+    def observations_on(self, dates: Collection[str]) -> DataFrame:
+        """The processed rows of some landed dates. The folders of others are not even listed."""
+        rows = self.table.read(only=dates)
+        return rows if self.history is None else rows.unionByName(on_dates(self.history, dates))
+
     def written_by(self, report: LoadReport) -> DataFrame:
         """The rows that a run wrote, read back from the table."""
         return self.table.read().where(F.col("processing_time") == instant(report.run_time))
@@ -67,15 +101,14 @@ class ProcessedStore:
         version = ["object_key", *PUT_ORDER]
         return puts.join(self.quarantine.read().select(version), version, "left_anti")
 
-    def load(self, prepared: DataFrame, run_time: int) -> LoadReport:
-        """Append materialized ``prepare`` rows: the readable to the table, others to quarantine.
+    def load(self, documents: Parsed, run_time: int) -> LoadReport:
+        """Append the readable documents to the table and the others to the quarantine.
 
         Each document ends up as one row in one of the two, and that row is the only record of its
         being done. So a run that stops midway leaves just the rest pending.
         """
-        stamped = prepared.withColumn("processing_time", instant(run_time))
-        counts = prepared.selectExpr("count_if(readable)", "count_if(NOT readable)")
-        written, failed = counts.first()
+        stamped = documents.rows.withColumn("processing_time", instant(run_time))
+        written, failed = documents.count(readable=True), documents.count(readable=False)
         if written:
             self.table.append(stamped.where("readable"))
         if failed:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import calendar_date, instant, now_micros, utc_date
+from skyledger.operators.joins import look_up
 from skyledger.schemas import SLOT
 from skyledger.sources.catalog import ExternalTable
-from skyledger.sources.scratch import broadcast_if_small
 from skyledger.sources.tables import BY_DATE
 
 FIRST_DATE = "2024-01-01"
@@ -49,9 +49,9 @@ def within_domain(
     in_range = date.between(first_date, today) & F.col("hour").between(0, 23)
     rows = observations.where(in_range & padded)
     if isinstance(cities, DataFrame):
-        if not cities.isEmpty():
-            ids = broadcast_if_small(cities.select("city_id").distinct())
-            return rows.join(ids, "city_id", "left_semi").select(rows.columns)
+        ids = cities.select("city_id").dropna()
+        if not ids.isEmpty():
+            return look_up(rows, ids.distinct(), ["city_id"])
     elif cities:
         return rows.where(F.col("city_id").isin(*cities))
     raise ValueError("a read through the partition domain must name at least one city")

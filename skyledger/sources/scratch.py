@@ -4,13 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources import filesystem
-from skyledger.sources.tables import write_table
-
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
 _roots: dict[str, str] = {}
 
@@ -38,28 +34,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.new_folder(spark, _scratch_root(spark), label)
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike a checkpoint, the written table has a known size and columns that can be pruned.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, label), "rows")
+    return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that long-running jobs pile nothing up."""
     spark = rows.sparkSession
     with filesystem.work_folder(spark, _scratch_root(spark), label) as folder:
-        yield write_table(rows, folder, "rows", partition_by)
-
-
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute and measure a join side: broadcast within the limit, shuffled beyond it.
-
-    Adaptive execution would find the same out only after shuffling the large side.
-    """
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
-    measured = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")), "join-side")
-    return measured.hint("broadcast" if (size.get["bytes"] or 0) <= limit_bytes else "merge")
+        yield _written(rows, folder)

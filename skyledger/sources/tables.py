@@ -4,10 +4,10 @@ A table has one writer at a time. Any Parquet reader can read it.
 """
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,15 +39,20 @@ class Table:
         """Whether anything was ever written."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first write. A commit that stopped midway reads as finished."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if "source_date" in self.partition_by:
-            rows = restore_empty_date(rows)
+    def partitions(self) -> list[str]:
+        """The values of the first partition column, as their folders spell them."""
+        return [name.partition("=")[2] for name in filesystem.child_names(self.spark, self.path)]
+
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """All rows; none before the first write. A commit that stopped midway reads as finished.
+
+        ``only`` names some ``partitions``, such as dates; the files of others are then not listed.
+        """
+        rows = self._stored(only)
         for step in self.journal.open_steps():
             staged = self._staged(self.journal.facts(step)["folder"])
+            if only is not None:
+                staged = staged.where(F.col(self.partition_by[0]).isin(list(only)))
             partition = F.struct(*self.partition_by)
             replaced = staged.select(partition.alias("replaced")).distinct()
             others = rows.join(replaced, partition == F.col("replaced"), "left_anti")
@@ -92,27 +97,37 @@ class Table:
         step: str,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        reach: Callable[[list], Column] | None = None,
+        reach: Callable[[list[str]], list[str]] = list,
     ) -> None:
         """Upsert ``changes`` exactly once per ``step``, rewriting only the partitions they touch.
 
         ``combine`` reduces the stored rows of those partitions, together with the changes, to the
         new rows. The table needs one partition column of few values, such as dates or buckets.
-        Where changes bear on further partitions, ``reach`` selects all of them from those touched.
+        Where changes bear on further partitions, ``reach`` names all of them from those touched.
         """
         (partition,) = self.partition_by
-        reach = reach or F.col(partition).isin
         self.recover()
         changes.persist()
         try:
             # A replayed micro-batch is still computed in full: that is what commits its state.
-            touched = [row[0] for row in changes.select(partition).distinct().collect()]
+            touched = [str(row[0]) for row in changes.select(partition).distinct().collect()]
             if touched and not self.journal.is_done(step):
-                stored = self.read().where(reach(touched))
+                stored = self.read(only=reach(touched))
                 self.commit(step, combine(stored.unionByName(changes)))
         finally:
             changes.unpersist()
 
+    def _stored(self, only: Collection[str] | None) -> DataFrame:
+        if only is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            present = sorted(set(only).intersection(self.partitions()))
+            folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in present]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return restore_empty_date(rows) if "source_date" in self.partition_by else rows
+
     def _staged(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{folder}/rows")
 

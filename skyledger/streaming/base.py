@@ -60,9 +60,9 @@ class UpsertJob(ABC):
     def combine(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows and changes to the rows that replace them."""
 
-    def reach(self, touched: list) -> Column:
+    def reach(self, touched: list[str]) -> list[str]:
         """The stored partitions that changes in the ``touched`` ones can bear on."""
-        return F.col(self.schema.names[-1]).isin(touched)
+        return touched
 
     def consume(self, stream: DataFrame, output_mode: str = "append") -> None:
         """Merge the available batches of ``stream`` into the table."""

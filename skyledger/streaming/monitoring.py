@@ -3,6 +3,8 @@
 Rows may come twice and in any order. By default none is too late; see ``once_each``.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,8 +105,9 @@ class Outages(UpsertJob):
             .select(*self.schema.names[:-1], _day("ended_at"))
         )
 
-    def reach(self, touched: list) -> Column:
-        return F.col("day") >= date_folder(F.date_sub(F.lit(min(touched)), 1))
+    def reach(self, touched: list[str]) -> list[str]:
+        day_before = str(date.fromisoformat(min(touched)) - timedelta(days=1))
+        return [day for day in self.table.partitions() if day >= day_before]
 
     def combine(self, rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("city_id").orderBy("started_at", "ended_at")

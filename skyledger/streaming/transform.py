@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.times import now_micros
+from skyledger.functions.times import instant, now_micros
 from skyledger.operators.documents import PUT_ORDER, slot_puts
 from skyledger.operators.ranking import earliest
-from skyledger.plans.transform.discovery import not_in_table, on_dates_of
-from skyledger.plans.transform.store import ProcessedStore, prepare
+from skyledger.plans.transform.discovery import not_in_table
+from skyledger.plans.transform.store import ProcessedStore, parsed
 from skyledger.schemas import SLOT
-from skyledger.sources.scratch import materialized
 from skyledger.streaming.base import run_available
 
 
@@ -27,11 +26,12 @@ class StreamingTransform:
         run_available(puts, f"{self.store.location}/checkpoint", self._load)
 
     def _load(self, puts: DataFrame, _batch_id: int) -> None:
-        self.store.table.recover()
-        with materialized(prepare(slot_puts(puts)), "puts") as prepared:
-            written = on_dates_of(self.store.observations(), prepared)
-            first = earliest(prepared.where("readable"), SLOT, *PUT_ORDER)
-            unreadable = self.store.without_quarantined(prepared.where("NOT readable"))
-            due = not_in_table(first, written).unionByName(unreadable)
-            with materialized(due, "due") as rows:
-                self.store.load(rows, now_micros())
+        store = self.store
+        store.table.recover()
+        with parsed(slot_puts(puts)) as batch:
+            rows = batch.rows.withColumn("processing_time", instant(now_micros()))
+            if batch.count(readable=True):
+                first = earliest(rows.where("readable"), SLOT, *PUT_ORDER)
+                store.table.append(not_in_table(first, store.observations_on(batch.dates)))
+            if batch.count(readable=False):
+                store.quarantine.append(store.without_quarantined(rows.where("NOT readable")))

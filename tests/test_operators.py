@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import groupby, pairwise
 
@@ -14,8 +14,8 @@ from skyledger.functions.geo import EARTH_RADIUS_M
 from skyledger.functions.times import DAY
 from skyledger.operators.components import connected_components
 from skyledger.operators.documents import current_documents, flatten
-from skyledger.operators.fanout import fan_out
 from skyledger.operators.hours import hour_gaps, hour_sets
+from skyledger.operators.joins import fan_out, look_up
 from skyledger.operators.neighbors import nearest_neighbors
 from skyledger.operators.regression import least_squares
 from skyledger.operators.runs import runs
@@ -143,6 +143,16 @@ def test_gaps_between_overlapping_sets_of_hours(spark):
     assert values(gaps, "first_missing", "last_missing", "missing_hours") == expected
 
 
+@pytest.mark.parametrize("limit_bytes", [0, 1_000_000])
+def test_look_up_gives_the_same_rows_at_any_size(spark, limit_bytes):
+    rows = [(name, day) for name in ("a", "", None) for day in (*range(300), None)] * 2
+    wanted = [(*keys, n) for n, keys in enumerate(rows[: len(rows) // 2 : 2])]
+    found = look_up(
+        frame(spark, "id day", rows), frame(spark, "id day n", wanted), ["id", "day"], limit_bytes
+    )
+    assert Counter(records(found)) == Counter(wanted * 2)
+
+
 def test_fan_out_equals_a_join(spark):
     rows = frame(spark, "id x", [("hub", 1), ("hub", 2), ("lone", 3), ("unwanted", 4)])
     partners = frame(spark, "id y", [*(("hub", n // 2) for n in range(50)), ("lone", 0), ("no", 0)])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from skyledger.operators.documents import current_documents
+from skyledger.operators.joins import look_up
 from skyledger.plans.audits import queries as audits
 from skyledger.plans.ingestion import queries as ingestion
 from skyledger.plans.places import queries as places
@@ -15,7 +16,6 @@ from skyledger.plans.transform import queries as transform
 from skyledger.plans.warehouse.partitions import within_domain
 from skyledger.sources.datasets import load
 from skyledger.sources.raw_folder import read_raw_folder
-from skyledger.sources.scratch import broadcast_if_small
 from skyledger.sources.tables import BY_SLOT, processed_table
 from tests.builders import document, drop_document, key, observation, put, table
 
@@ -82,8 +82,7 @@ def test_the_partition_domain_prunes_all_three_levels(spark, folder, plan):
 
 @pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_only_a_side_that_was_measured_small_is_broadcast(spark, plan, limit, join):
-    side = broadcast_if_small(spark.range(100), limit_bytes=limit)
-    assert join in plan(spark.range(1_000).join(side, "id"))
+    assert f"{join} Inner" in plan(look_up(spark.range(1_000), spark.range(100), ["id"], limit))
 
 
 @pytest.mark.parametrize(

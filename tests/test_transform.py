@@ -71,7 +71,7 @@ def test_a_bad_document_is_tried_again_only_once_it_changes(store):
     assert values(store.quarantine.read(), "object_key", "last_modified", "body") == [
         (key(), at(hours=1), BROKEN)
     ]
-    assert transform_of(store, puts).pending_dates() == []
+    assert transform_of(store, puts).next_dates() == []
     assert counts(transform_of(store, [*puts, put(last_modified=at(hours=2))]).run()) == (1, 0)
 
 
