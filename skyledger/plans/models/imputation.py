@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.limits import LIMITS, clamped, fahrenheit, plausible
 from skyledger.functions.times import DAY, HOUR
-from skyledger.operators.fanout import fan_out
+from skyledger.operators.joins import fan_out
 from skyledger.operators.ranking import latest
 from skyledger.operators.series import BLOCK_SECONDS, READING, block_of
 from skyledger.plans.places.directory import neighboring_cities
