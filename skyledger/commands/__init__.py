@@ -14,13 +14,19 @@ COMMANDS = (
     transform.refresh,
     upkeep.register,
     upkeep.summarize,
+    upkeep.screen,
+    upkeep.screen_raw,
     upkeep.compact,
     upkeep.archive,
     upkeep.expire,
     upkeep.migrate,
     upkeep.pack,
-    streams.watch,
-    streams.stream,
+    streams.stream_transform,
+    streams.stream_trends,
+    streams.stream_conditions,
+    streams.stream_health,
+    streams.stream_outages,
+    streams.stream_completion,
     reading.report,
     reading.sql,
     reading.query,

@@ -19,16 +19,13 @@ OPTIONS = {
     "as_files": "land one JSON file per document instead of a table",
     "calls_per_second": "limit for the whole cluster",
     "configs": "Parquet table of collector settings",
-    "data": "folder with a NAME.parquet for each input table",
+    "data": "folder with a NAME.parquet per table, or with the stores 'raw' and 'processed'",
     "days": "length of the period, in days",
     "event": "JSON event: {}, one date and hour, or a list of jobs",
-    "files_per_batch": "most files in one micro-batch",
     "history": "Parquet table of further rows that count as processed, such as an archive",
-    "inbox": "folder in which the files of each table arrive, under the table's name",
-    "job": "the streaming job",
     "lag_hours": "hours by which a scheduled event looks back",
     "lateness": "drop rows later than this, such as '2 days', to bound the state",
-    "layout": "a folder per date, or per date, city and hour",
+    "layout": "of a new table: a folder per date, or per date, city and hour",
     "legacy": "folder of Parquet files with inferred column types",
     "location": "folder that holds all of the job's tables and its progress",
     "max_days": "dates with pending documents that one run takes",
@@ -48,17 +45,14 @@ OPTIONS = {
 }
 
 
-def open_store(
-    spark: SparkSession, processed: str, layout: Layout = "date", history: str | None = None
-) -> ProcessedStore:
-    """The store at a processed location, which need not exist yet."""
-    earlier = None if history is None else read_table(spark, history, "observations")
-    return ProcessedStore(spark, processed, LAYOUTS[layout], earlier)
+def read_history(spark: SparkSession, history: str | None) -> DataFrame | None:
+    """The rows that the option ``history`` names, if it is given."""
+    return None if history is None else read_table(spark, history, "observations")
 
 
 def read_observations(spark: SparkSession, processed: str, history: str | None = None) -> DataFrame:
     """For commands that only read the table, to which a missing one is a mistake."""
-    store = open_store(spark, processed, history=history)
+    store = ProcessedStore(spark, processed, history=read_history(spark, history))
     if history is None and not store.table.exists():
         raise ValueError(f"there is no processed table at {store.table.path}")
     return store.observations()

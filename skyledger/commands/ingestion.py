@@ -101,8 +101,8 @@ def backfill(
     """Fetch and land the hours missing from each city's history, with the environment's API key."""
     holes = plan_backfill(read_observations(spark, processed), read_puts(spark, raw))
     requests = materialize(backfill_requests(holes), "backfill")
-    api_key, base_url = (os.environ.get(ENVIRONMENT[name]) for name in ("api_key", "base_url"))
-    configs = backfill_collectors(requests, api_key, raw, base_url)
+    account = configs_from_environment(spark, {**os.environ, ENVIRONMENT["raw_bucket"]: raw})
+    configs = backfill_collectors(requests, account)
     require_valid(configs)
     calls = plan_calls(plan_invocations(requests, configs))
     logged = job.fetch(calls, responses, threads=threads, calls_per_second=calls_per_second)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.commands.common import deliver, read_observations
+from skyledger.commands.upkeep import register
 from skyledger.plans.audits import queries as audits
 from skyledger.plans.ingestion import queries as ingestion
 from skyledger.plans.models import queries as models
@@ -47,11 +48,13 @@ def sql(
     *,
     processed: str,
     statement: str,
+    table: str | None = None,
     output: str | None = None,
-    history: str | None = None,
 ) -> None:
-    """Run a statement over the processed table, without a catalog."""
-    read_observations(spark, processed, history).createOrReplaceTempView("processed")
+    """Run a statement over the processed table, first registering it if given a name for that."""
+    read_observations(spark, processed).createOrReplaceTempView("processed")
+    if table is not None:
+        register(spark, processed=processed, table=table)
     deliver(spark.sql(statement), output)
 
 

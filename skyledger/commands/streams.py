@@ -1,60 +1,64 @@
 """Commands that run a streaming job on what has arrived since its last run, and stop."""
 
-from typing import Literal
-
 from pyspark.sql import SparkSession
 
-from skyledger.commands.common import Layout, open_store
-from skyledger.schemas import TABLES
+from skyledger.commands.common import LAYOUTS, Layout
+from skyledger.plans.transform.store import ProcessedStore
+from skyledger.sources.datasets import FILES_PER_BATCH, stream_table
 from skyledger.sources.raw_folder import stream_raw_folder
 from skyledger.sources.raw_store import holds_files
 from skyledger.streaming.monitoring import FetchHealth, Outages, RequestCompletion
-from skyledger.streaming.replay import read_inbox
 from skyledger.streaming.transform import StreamingTransform
 from skyledger.streaming.weather import LatestConditions, TemperatureTrends
 
-FILES_PER_BATCH = 100_000
-
-# Job -> (its class, the tables that it reads as streams).
-_JOBS = {
-    "conditions": (LatestConditions, ["api_responses"]),
-    "trends": (TemperatureTrends, ["observations"]),
-    "health": (FetchHealth, ["api_responses"]),
-    "outages": (Outages, ["api_responses"]),
-    "completion": (RequestCompletion, ["ingest_requests", "api_responses"]),
-}
-_WITHOUT_STATE = ("conditions", "trends")
 
-
-def watch(
-    spark: SparkSession,
-    *,
-    raw: str,
-    processed: str,
-    layout: Layout = "date",
-    files_per_batch: int = FILES_PER_BATCH,
+def stream_transform(
+    spark: SparkSession, *, raw: str, processed: str, layout: Layout = "date"
 ) -> None:
     """Transform the JSON files, or the Parquet files of puts, that are new in a raw folder."""
     if holds_files(spark, raw):
-        puts = stream_raw_folder(spark, raw, files_per_batch)
+        puts = stream_raw_folder(spark, raw, FILES_PER_BATCH)
     else:
-        puts = read_inbox(spark, raw, TABLES["landing_objects"], files_per_batch)
-    StreamingTransform(open_store(spark, processed, layout)).run(puts)
+        puts = stream_table(spark, raw, "landing_objects")
+    StreamingTransform(ProcessedStore(spark, processed, LAYOUTS[layout])).run(puts)
+
+
+def stream_trends(spark: SparkSession, *, processed: str, location: str) -> None:
+    """Update the temperature report from a processed table that is only ever appended to."""
+    table = ProcessedStore(spark, processed).table
+    TemperatureTrends(spark, location).run(stream_table(spark, table.path, "observations"))
+
+
+def stream_conditions(spark: SparkSession, *, responses: str, location: str) -> None:
+    """Update each city's current weather from the new responses."""
+    LatestConditions(spark, location).run(stream_table(spark, responses, "api_responses"))
+
+
+def stream_health(
+    spark: SparkSession, *, responses: str, location: str, lateness: str | None = None
+) -> None:
+    """Update the provider's failure rate and speed from the new responses."""
+    FetchHealth(spark, location).run(stream_table(spark, responses, "api_responses"), lateness)
+
+
+def stream_outages(
+    spark: SparkSession, *, responses: str, location: str, lateness: str | None = None
+) -> None:
+    """Update each city's incidents from the new responses."""
+    Outages(spark, location).run(stream_table(spark, responses, "api_responses"), lateness)
 
 
-def stream(
+def stream_completion(
     spark: SparkSession,
     *,
-    job: Literal["conditions", "trends", "health", "outages", "completion"],
-    inbox: str,
+    requests: str,
+    responses: str,
     location: str,
     lateness: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Bring one of the live tables up to date with the Parquet files that are new in an inbox."""
-    if lateness is not None and job in _WITHOUT_STATE:
-        raise ValueError(f"the job {job} keeps no state that a lateness could bound")
-    kind, tables = _JOBS[job]
-    streams = (read_inbox(spark, f"{inbox}/{t}", TABLES[t], files_per_batch) for t in tables)
-    options = {} if lateness is None else {"lateness": lateness}
-    kind(spark, location).run(*streams, **options)
+    """Update what each invocation achieved from the new requests and responses."""
+    RequestCompletion(spark, location).run(
+        stream_table(spark, requests, "ingest_requests"),
+        stream_table(spark, responses, "api_responses"),
+        lateness,
+    )

@@ -2,11 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-from skyledger.commands.common import LAYOUTS, Layout, announce, open_store
+from skyledger.commands.common import LAYOUTS, Layout, announce, read_history
 from skyledger.plans.transform.corrections import apply_corrections
 from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
-from skyledger.plans.transform.job import Transform
+from skyledger.plans.transform.job import Transform, run_transform
 from skyledger.plans.transform.refresh import Refresh
+from skyledger.plans.transform.store import ProcessedStore
 from skyledger.sources.datasets import read_table
 from skyledger.sources.raw_store import read_puts
 
@@ -21,8 +22,8 @@ def transform(
     history: str | None = None,
 ) -> None:
     """Load the pending documents of the newest dates into the processed table."""
-    store = open_store(spark, processed, layout, history)
-    announce(Transform(read_puts(spark, raw), store, max_days).run())
+    earlier = read_history(spark, history)
+    announce(run_transform(spark, raw, processed, max_days, LAYOUTS[layout], earlier))
 
 
 def catch_up(
@@ -35,18 +36,18 @@ def catch_up(
     history: str | None = None,
 ) -> None:
     """Repeat the transform until nothing is pending."""
-    store = open_store(spark, processed, layout, history)
+    store = ProcessedStore(spark, processed, LAYOUTS[layout], read_history(spark, history))
     announce(*Transform(read_puts(spark, raw), store, max_days).catch_up())
 
 
 def rebuild(spark: SparkSession, *, raw: str, processed: str, layout: Layout = "date") -> None:
     """Replace every partition that has raw documents by the rows of those documents."""
-    Transform(read_puts(spark, raw), open_store(spark, processed, layout)).rebuild()
+    Transform(read_puts(spark, raw), ProcessedStore(spark, processed, LAYOUTS[layout])).rebuild()
 
 
-def correct(spark: SparkSession, *, raw: str, processed: str, layout: Layout = "date") -> None:
+def correct(spark: SparkSession, *, raw: str, processed: str) -> None:
     """Replace the rows of slots whose document was landed again after processing."""
-    announce(apply_corrections(read_puts(spark, raw), open_store(spark, processed, layout).table))
+    announce(apply_corrections(read_puts(spark, raw), ProcessedStore(spark, processed).table))
 
 
 def refresh(

@@ -2,24 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-from skyledger.commands.common import LAYOUTS, Layout, open_store, read_observations
+from skyledger.commands.common import LAYOUTS, Layout, read_observations
+from skyledger.plans.audits import rules
+from skyledger.plans.transform.flattening import screen_objects
+from skyledger.plans.transform.store import ProcessedStore
 from skyledger.plans.warehouse import compaction, lifecycle, migration
 from skyledger.plans.warehouse.partitions import register_table
 from skyledger.plans.warehouse.summary import DailySummary
 from skyledger.sources.raw_store import STORED, RawStore, as_writes, read_puts
 
 
-def register(
-    spark: SparkSession,
-    *,
-    processed: str,
-    table: str,
-    layout: Layout = "date",
-    analyze: bool = False,
-) -> None:
+def register(spark: SparkSession, *, processed: str, table: str, analyze: bool = False) -> None:
     """Declare the processed table in the catalog, discover its new partitions and verify it."""
-    folder = open_store(spark, processed).table.path
-    registered = register_table(spark, table, folder, LAYOUTS[layout])
+    registered = register_table(spark, table, ProcessedStore(spark, processed).table.path)
     if analyze:
         registered.analyze()
 
@@ -29,6 +24,17 @@ def summarize(spark: SparkSession, *, processed: str, summary: str) -> None:
     DailySummary(spark, summary).catch_up(read_observations(spark, processed))
 
 
+def screen(spark: SparkSession, *, processed: str, output: str) -> None:
+    """Write the rows that keep the physical limits apart from those that break them."""
+    screened = rules.screen_rows(read_observations(spark, processed), output)
+    rules.count_violations(screened).groupBy("rule").sum("violations").show()
+
+
+def screen_raw(spark: SparkSession, *, raw: str, output: str) -> None:
+    """Write the usable raw objects apart from those with a bad key or body."""
+    screen_objects(read_puts(spark, raw), output)
+
+
 def compact(spark: SparkSession, *, processed: str, output: str) -> None:
     """Write a new processed location with one row per slot, in few files."""
     compaction.compact(read_observations(spark, processed), output)
@@ -55,7 +61,7 @@ def expire(
 
 def migrate(spark: SparkSession, *, legacy: str, processed: str, layout: Layout = "date") -> None:
     """Copy Parquet files of varying column types into a new processed table."""
-    migration.migrate(spark, legacy, open_store(spark, processed).table.path, LAYOUTS[layout])
+    migration.migrate(spark, legacy, ProcessedStore(spark, processed).table.path, LAYOUTS[layout])
 
 
 def pack(spark: SparkSession, *, raw: str, output: str) -> None:

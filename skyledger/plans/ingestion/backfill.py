@@ -8,7 +8,7 @@ from skyledger.operators.documents import slot_puts
 from skyledger.operators.hours import city_days, hour_gaps, hour_sets
 from skyledger.plans.ingestion.events import is_scheduled
 from skyledger.plans.ingestion.settings import DEFAULT_MAX_JOBS
-from skyledger.schemas import SLOT
+from skyledger.schemas import COLLECTOR_CONFIGS, SLOT
 
 
 def missed_runs(requests: DataFrame) -> DataFrame:
@@ -74,14 +74,14 @@ def backfill_requests(plan: DataFrame) -> DataFrame:
     )
 
 
-def backfill_collectors(
-    plan: DataFrame, api_key: str | None, raw_bucket: str, base_url: str | None = None
-) -> DataFrame:
-    """Settings for ``backfill_requests``: one collector per city, so no other city is fetched."""
-    return plan.groupBy(F.xxhash64("city_id").alias("config_id")).agg(
-        F.lit(api_key).cast("string").alias("api_key"),
-        F.lit(base_url).cast("string").alias("base_url"),
-        F.lit(raw_bucket).cast("string").alias("raw_bucket"),
+def backfill_collectors(plan: DataFrame, account: DataFrame) -> DataFrame:
+    """Settings for ``backfill_requests``: one collector per city, so no other city is fetched.
+
+    ``account`` holds the one collector whose key, provider and raw store they all use.
+    """
+    shared = {name: account.select(name).scalar() for name in ("api_key", "base_url", "raw_bucket")}
+    collectors = plan.groupBy(F.xxhash64("city_id").alias("config_id")).agg(
         F.translate(F.min("city_id"), "_", " ").alias("cities"),
         F.max("job_count").cast("string").alias("max_backfill_events"),
     )
+    return collectors.withColumns(shared).select(COLLECTOR_CONFIGS.names)

@@ -1,5 +1,6 @@
 """What has landed, what is processed, and the difference between the two."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -14,6 +15,8 @@ from skyledger.operators.documents import PUT_ORDER, current_documents, slot_put
 from skyledger.operators.hours import CITY_DAY, hour_sets
 from skyledger.schemas import SLOT
 
+log = logging.getLogger(__name__)
+
 DEFAULT_MAX_DAYS = 7
 
 
@@ -79,6 +82,15 @@ def date_spellings(slots: DataFrame) -> list[str]:
     return [row.source_date for row in slots.select("source_date").distinct().collect()]
 
 
+def landed_dates(puts: DataFrame) -> list[str]:
+    """The ``date_spellings`` of a raw store, with a warning if it has keys that name no slot."""
+    spelling = F.when(keys.is_slot_key(), keys.slot_of()["source_date"])
+    per_date = dict(puts.groupBy(spelling).count().collect())
+    if strays := per_date.pop(None, 0):
+        log.warning("skipping %d puts whose keys name no slot; see landing_inventory", strays)
+    return list(per_date)
+
+
 def on_dates(rows: DataFrame, spellings: Iterable[str]) -> DataFrame:
     """The rows of these dates. As literals they prune partitions and row groups before any scan."""
     listed = ", ".join(f"'{spelling}'" for spelling in spellings)

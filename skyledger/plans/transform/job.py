@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import calendar_date, instant, now_micros
-from skyledger.operators.documents import current_documents, slot_puts
+from skyledger.operators.documents import current_documents
 from skyledger.plans.transform import discovery
 from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
 from skyledger.plans.transform.flattening import flatten_slots
@@ -40,7 +40,7 @@ class Transform:
 
         Older dates are searched only if some of the newest have nothing pending.
         """
-        landed = discovery.date_spellings(slot_puts(self.puts))
+        landed = discovery.landed_dates(self.puts)
         newest = self._first_run(landed)
         pending = self._pending_dates(discovery.puts_of_dates(self.puts, newest), newest)
         older = [date for date in landed if date not in newest]
@@ -64,7 +64,7 @@ class Transform:
         before it writes, so a resumed run is the same run.
         """
         self.store.table.recover()
-        landed = discovery.date_spellings(slot_puts(self.puts))
+        landed = discovery.landed_dates(self.puts)
         with parsed(self._pending_documents(self.puts, landed)) as backlog:
             remaining, reports = backlog.dates, []
             for step in self.runs.open_steps():
@@ -132,7 +132,8 @@ def run_transform(
     processed_location: str,
     max_days: int = DEFAULT_MAX_DAYS,
     layout: Sequence[str] = BY_DATE,
+    history: DataFrame | None = None,
 ) -> LoadReport:
     """One daily run from a raw table or a folder of JSON files into a processed location."""
-    store = ProcessedStore(spark, processed_location, layout)
+    store = ProcessedStore(spark, processed_location, layout, history)
     return Transform(read_puts(spark, raw_location), store, max_days).run()

@@ -101,6 +101,10 @@ class ProcessedStore:
         version = ["object_key", *PUT_ORDER]
         return puts.join(self.quarantine.read().select(version), version, "left_anti")
 
+    def set_aside(self, unreadable: DataFrame) -> None:
+        """Add documents to the quarantine, in few files however thinly they are spread."""
+        self.quarantine.append(unreadable.hint("rebalance"))
+
     def load(self, documents: Parsed, run_time: int) -> LoadReport:
         """Append the readable documents to the table and the others to the quarantine.
 
@@ -112,6 +116,7 @@ class ProcessedStore:
         if written:
             self.table.append(stamped.where("readable"))
         if failed:
-            self.quarantine.append(stamped.where("NOT readable"))
-        log.info("wrote %d rows and quarantined %d documents", written, failed)
+            self.set_aside(stamped.where("NOT readable"))
+        dates = ", ".join(sorted(documents.dates))
+        log.info("wrote %d rows and quarantined %d documents of %s", written, failed, dates)
         return LoadReport(run_time, written, failed)

@@ -42,7 +42,7 @@ class DailySummary:
         """Merge the rows processed since the last catch-up, oldest first, in so many loads.
 
         A load's id is its greatest ``processing_time``, which is also where a restart goes on. So
-        run this between transform runs, not during one.
+        run this between transform runs, not during one, and start anew after rows were replaced.
         """
         self.table.recover()
         done = [step for step in self.table.journal.done_steps() if step.startswith(_THROUGH)]

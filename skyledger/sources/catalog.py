@@ -10,7 +10,7 @@ from skyledger.functions.text import percent_decoded
 from skyledger.schemas import OBSERVATIONS
 from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import list_files
-from skyledger.sources.tables import BY_DATE, restore_empty_date
+from skyledger.sources.tables import BY_DATE, processed_table, restore_empty_date
 
 _PROBLEMS_SHOWN = 10
 
@@ -28,7 +28,7 @@ class ExternalTable:
         self.spark = spark
         self.name = ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
         self.location = location.rstrip("/")
-        self.layout = layout
+        self.layout = processed_table(spark, location, layout).partition_by
 
     def declare(self) -> None:
         """Create the database and the table, unless they exist."""
@@ -63,11 +63,11 @@ class ExternalTable:
 
     def _column_problems(self) -> list[str]:
         fixed = {field.name: field.dataType.simpleString() for field in OBSERVATIONS}
-        files = self.spark.read.parquet(self.location, mergeSchema=True, recursiveFileLookup=True)
-        found = {
-            "catalog": dict(self.spark.table(self.name).dtypes),
-            "files": {**{name: fixed[name] for name in self.layout}, **dict(files.dtypes)},
-        }
+        found = {"catalog": dict(self.spark.table(self.name).dtypes)}
+        if filesystem.any_child(self.spark, self.location):
+            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            in_folder_names = {name: fixed[name] for name in self.layout}
+            found["files"] = in_folder_names | dict(reader.parquet(self.location).dtypes)
         return [
             f"{name} is {types.get(name, 'missing')} in the {place}"
             for place, types in found.items()

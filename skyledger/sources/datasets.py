@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TABLES
+from skyledger.sources import filesystem
+from skyledger.sources.raw_folder import list_files
+from skyledger.sources.raw_store import read_puts
+from skyledger.sources.tables import processed_table
+
+FILES_PER_BATCH = 100_000
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -10,6 +16,29 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path).selectExpr(*TABLES[name].names)
 
 
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The files that are added to a Parquet folder, as a stream of the table ``name``."""
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(path).selectExpr(*TABLES[name].names)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, which holds a ``NAME.parquet`` for each of ``schemas.TABLES``."""
-    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+    """One of ``schemas.TABLES`` from a data folder.
+
+    That is its ``NAME.parquet``, or else the ``raw`` or ``processed`` store that jobs keep there.
+    """
+    path, raw, processed = (f"{data_dir}/{n}" for n in (f"{name}.parquet", "raw", "processed"))
+    if not filesystem.exists(spark, path):
+        if name == "landing_objects" and filesystem.exists(spark, raw):
+            return read_puts(spark, raw)
+        if name == "observations" and filesystem.exists(spark, processed):
+            return processed_table(spark, processed).read()
+        if name == "processed_files" and filesystem.exists(spark, processed):
+            return _slot_listing(spark, data_dir)
+    return read_table(spark, path, name)
+
+
+def _slot_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    if "city_id" not in processed_table(spark, f"{data_dir}/processed").partition_by:
+        raise ValueError("a listing tells the processed slots only if each slot has its own folder")
+    return list_files(spark, data_dir, "processed")

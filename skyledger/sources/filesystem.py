@@ -25,13 +25,21 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString().rstrip("/")
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = _resolve(spark, folder)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        if not (name := status.getPath().getName()).startswith((".", "_")):
+            yield name
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted visible names directly inside a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(_visible_names(spark, folder))
+
+
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """One of the ``child_names``, if there are any."""
+    return next(_visible_names(spark, folder), None)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

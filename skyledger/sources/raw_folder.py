@@ -88,6 +88,7 @@ def write_raw_folder(documents: DataFrame, root: str) -> int:
     not read back are left out with a warning.
     """
     spark = documents.sparkSession
+    filesystem.make_folder(spark, f"{root}/{RAW_FOLDER}")
     storable = is_slot_key() & ~F.col("object_key").rlike(_UNREADABLE_NAME)
     stored, left_out = (
         documents.select("object_key", "body", storable.alias("storable"))

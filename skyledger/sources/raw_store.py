@@ -14,7 +14,6 @@ from skyledger.functions.keys import RAW_FOLDER, key_date, slot_identity
 from skyledger.functions.times import date_folder
 from skyledger.schemas import LANDING_OBJECTS, STRING, struct_of
 from skyledger.sources import filesystem
-from skyledger.sources.datasets import read_table
 from skyledger.sources.raw_folder import read_raw_folder, write_raw_folder
 from skyledger.sources.tables import Table
 
@@ -33,7 +32,7 @@ def read_puts(spark: SparkSession, location: str) -> DataFrame:
     """The puts at a raw location, be it a folder of JSON files or a Parquet table."""
     if holds_files(spark, location):
         return read_raw_folder(spark, location)
-    return read_table(spark, location, "landing_objects")
+    return spark.read.schema(LANDING_OBJECTS).parquet(location).select(LANDING_OBJECTS.names)
 
 
 def as_writes(puts: DataFrame, origin: str) -> DataFrame:
@@ -96,7 +95,7 @@ def land(puts: DataFrame, location: str, as_files: bool = False) -> None:
     """
     writes = as_writes(puts, FETCHED)
     spark = puts.sparkSession
-    if holds_files(spark, location) or (as_files and not filesystem.child_names(spark, location)):
+    if holds_files(spark, location) or (as_files and not filesystem.any_child(spark, location)):
         write_raw_folder(last_write_per_key(writes), location)
     else:
         RawStore(spark, location).upsert(writes)

@@ -156,7 +156,13 @@ def _clustered_writer(
 
 
 def processed_table(spark: SparkSession, path: str, layout: Sequence[str] = BY_DATE) -> Table:
-    """The table of observations. Files are sorted by city, so a city filter skips row groups."""
+    """The table of observations. Files are sorted by city, so a city filter skips row groups.
+
+    ``layout`` is that of a new table. An existing one keeps its own, as a mixture cannot be read.
+    """
+    date_folder = filesystem.any_child(spark, path)
+    if date_folder and (inside := filesystem.any_child(spark, f"{path}/{date_folder}")):
+        layout = BY_SLOT if inside.startswith("city_id=") else BY_DATE
     return Table(spark, path, OBSERVATIONS, layout, SLOT)
 
 

@@ -1,11 +1,10 @@
-"""Folders as streams, and stored tables played back through them to bring a new job up to date."""
+"""Stored tables played back in time order, to bring a new streaming job up to date."""
 
 from collections.abc import Callable
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.operators.slicing import time_cuts
 from skyledger.sources import filesystem
@@ -14,16 +13,6 @@ from skyledger.sources.scratch import scratch_folder
 DEFAULT_BATCHES = 3
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, as a stream of a fixed schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 class Playback:
     """A table cut into batches by a timestamp column, ready to arrive on ``stream`` one by one."""
 
@@ -37,7 +26,8 @@ class Playback:
             self._held, partitionBy="batch"
         )
         self.batches = filesystem.child_names(self._spark, self._held)
-        self.stream = read_inbox(self._spark, self._inbox, rows.schema)
+        reader = self._spark.readStream.schema(rows.schema)
+        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
 
     def deliver(self, batch: str) -> None:
         """Let one of ``batches`` arrive."""

@@ -34,4 +34,4 @@ class StreamingTransform:
                 first = earliest(rows.where("readable"), SLOT, *PUT_ORDER)
                 store.table.append(not_in_table(first, store.observations_on(batch.dates)))
             if batch.count(readable=False):
-                store.quarantine.append(store.without_quarantined(rows.where("NOT readable")))
+                store.set_aside(store.without_quarantined(rows.where("NOT readable")))

@@ -55,8 +55,13 @@ def test_one_collector_with_a_folder_of_files(spark, folder, run, monkeypatch):
     run("report", processed=folder, output=f"{folder}/reports")
     assert values(spark.read.parquet(f"{folder}/reports/peak_hour"), "readings_count") == [2]
     assert "new_town" in run("sql", processed=folder, statement="SELECT city_id FROM processed")
+    drop_document(f"{folder}/raw", key("late"), document())
+    run("query", name="pending_slots", data=folder, output=f"{folder}/pending")
+    assert values(spark.read.parquet(f"{folder}/pending"), "city_id") == ["late"]
 
-    run("register", processed=folder, table="collected", layout="slot", analyze=True)
+    listed = run("sql", processed=folder, table="collected", statement="SHOW PARTITIONS collected")
+    assert "city_id=new_town/hour=10" in listed
+    run("register", processed=folder, table="collected", analyze=True)
     statistics = dict(spark.sql("DESCRIBE EXTENDED collected temperature_c").collect())
     spark.sql("DROP TABLE collected")
     assert statistics["max"] == "20.0"
@@ -71,6 +76,8 @@ def test_a_fleet_with_tables_and_a_backfill(spark, folder, run):
     run("fetch", **tables, calls_per_second=1_000.5)
     run("ingest", **tables, raw=stores["raw"], strict=True)
     run("catch-up", **stores)
+    run("query", name="coverage_gaps", data=folder, output=f"{folder}/gaps")
+    assert values(spark.read.parquet(f"{folder}/gaps"), "missing_hours") == [2]
     run("backfill", **stores, responses=tables["responses"])
     refreshed = run("refresh", responses=tables["responses"], location=folder, run_id="first")
     assert json.loads(refreshed)["written"] == 2
@@ -87,6 +94,10 @@ def test_upkeep_of_a_table_that_was_taken_over(spark, folder, run):
     assert json.loads(run("correct", **stores))["written"] == 1
     run("summarize", processed=stores["processed"], summary=f"{folder}/summary")
     assert values(spark.read.parquet(f"{folder}/summary"), "readings_count", "max_temp") == [(1, 5)]
+    assert "no_slot" in run("screen", processed=stores["processed"], output=folder)
+    run("screen-raw", raw=stores["raw"], output=folder)
+    for kept in ("rows/verdict=passed", "objects/verdict=accepted"):
+        assert spark.read.parquet(f"{folder}/{kept}").count() == 1
     run("archive", processed=stores["processed"], output=folder)
     run("expire", **stores, output=folder)
     assert values(read_puts(spark, f"{folder}/remaining"), "object_key") == [key()]
@@ -105,18 +116,32 @@ def test_upkeep_of_a_table_that_was_taken_over(spark, folder, run):
     ],
     ids=["json", "parquet"],
 )
-def test_watching_a_raw_folder(spark, folder, run, drop):
+def test_streams_from_a_raw_folder_to_the_report(spark, folder, run, drop):
     cities = ["são brás", "x+y%20z"]
     for city in cities:
         drop(f"{folder}/raw", city)
-        run("watch", raw=f"{folder}/raw", processed=folder)
+        run("stream-transform", raw=f"{folder}/raw", processed=folder)
     assert values(spark.read.parquet(f"{folder}/processed"), "city_id") == cities
+    run("stream-trends", processed=folder, location=f"{folder}/trends")
+    trends = spark.read.parquet(f"{folder}/trends/table")
+    assert values(trends, "source_date", "daytime_count") == [("2024-05-01", 2)]
 
 
-def test_a_live_table(spark, folder, run):
-    drop_file(f"{folder}/api_responses", "api_responses", [response(http_status=500)])
-    run("stream", job="outages", inbox=folder, location=f"{folder}/job", lateness="2 days")
-    assert values(spark.read.parquet(f"{folder}/job/table"), "city_id", "failures") == [("alby", 1)]
+@pytest.mark.parametrize(
+    ("job_name", "column", "expected"),
+    [
+        ("conditions", "temperature_c", {20.0}),
+        ("health", "failure_rate", {0.5}),
+        ("outages", "failures", {1}),
+        ("completion", "answered", {1}),
+    ],
+)
+def test_a_live_table(spark, folder, run, job_name, column, expected):
+    drop_file(f"{folder}/requests", "ingest_requests", [request()])
+    drop_file(f"{folder}/responses", "api_responses", [response(), response(http_status=500)])
+    further = {"requests": f"{folder}/requests"} if job_name == "completion" else {}
+    run(f"stream-{job_name}", responses=f"{folder}/responses", location=folder, **further)
+    assert set(values(spark.read.parquet(f"{folder}/table"), column)) == expected
 
 
 def test_a_named_query(small_dir, run):
@@ -129,7 +154,6 @@ def test_a_named_query(small_dir, run):
         ("query --name nothing --data {0}", "choose from approx_busiest_cities"),
         ("report --processed {0} --output {0}", "there is no processed table"),
         ("transform --raw {0} --processed {0} --max-days 0", "max_days must be at least 1"),
-        ("stream --job trends --inbox {0} --location {0} --lateness 1d", "keeps no state"),
     ],
 )
 def test_refused_input_gives_a_message(spark, folder, capsys, words, message):

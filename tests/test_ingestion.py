@@ -31,6 +31,12 @@ def test_all_faults_of_the_environment_are_named_together(spark):
         settings.require_valid(settings.configs_from_environment(spark, environ))
 
 
+def test_the_key_is_not_printed_in_a_plan(spark, capsys):
+    configs = settings.configs_from_environment(spark, {"WEATHER_API_KEY": "made-up-key"})
+    plan_calls(plan_invocations(table(spark, "ingest_requests", []), configs)).explain("extended")
+    assert "made-up-key" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("schedule", "expected"),
     [
@@ -106,7 +112,7 @@ def test_a_backfill_asks_for_exactly_the_missing_hours(spark):
     processed = table(spark, "observations", [observation("new_town", h) for h in (0, 60)])
     landed = table(spark, "landing_objects", [put(key("new_town", "2024-5-1", "7"))])
     plan = backfill.plan_backfill(processed, landed)
-    collectors = backfill.backfill_collectors(plan, "made-up-key", "raw")
+    collectors = backfill.backfill_collectors(plan, table(spark, "collector_configs", [config()]))
     calls = plan_calls(plan_invocations(backfill.backfill_requests(plan), collectors))
     missing = (at(hours=h) for h in range(1, 60) if h != 7)
     assert values(calls, "object_key") == [key("new_town", f"{m:%F}", f"{m:%H}") for m in missing]

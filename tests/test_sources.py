@@ -28,6 +28,13 @@ def test_partition_values_come_back_verbatim(spark, folder, layout):
     assert_same(stored.read(), written)
 
 
+@pytest.mark.parametrize("layouts", [(BY_DATE, BY_SLOT), (BY_SLOT, BY_DATE)])
+def test_a_table_keeps_its_first_layout(spark, folder, layouts):
+    for layout in layouts:
+        processed_table(spark, folder, layout).append(table(spark, "observations", [observation()]))
+    assert [name.count("=") for name in data_files(folder)] == [len(layouts[0])] * 2
+
+
 def test_a_date_is_one_sorted_snappy_file(spark, folder):
     rows = [observation(f"c{n % 7}", n % 48) for n in range(200)]
     processed_table(spark, folder).append(table(spark, "observations", rows).repartition(5))
@@ -126,6 +133,11 @@ def test_files_come_back_under_their_keys(spark, folder):
     assert not Path(folder, "outside.json").exists()
 
 
+def test_a_folder_without_documents_reads_as_empty(spark, folder):
+    assert write_raw_folder(table(spark, "landing_objects", []), folder) == 0
+    assert read_raw_folder(spark, folder).isEmpty()
+
+
 @pytest.mark.parametrize("as_files", [False, True])
 def test_landing_replaces_a_key_and_keeps_the_form_of_the_store(spark, folder, as_files):
     first = [put(key("a"), "1"), put(key("b"), "2")]

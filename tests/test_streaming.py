@@ -6,11 +6,10 @@ The broken documents are made up for the tests.
 import pytest
 
 from skyledger.plans.transform.store import ProcessedStore
-from skyledger.schemas import TABLES
+from skyledger.sources.datasets import stream_table
 from skyledger.sources.journal import Journal
 from skyledger.sources.tables import Table
 from skyledger.streaming.monitoring import FetchHealth, Outages, RequestCompletion
-from skyledger.streaming.replay import read_inbox
 from skyledger.streaming.transform import StreamingTransform
 from skyledger.streaming.weather import LatestConditions, TemperatureTrends
 from tests.builders import (
@@ -34,7 +33,7 @@ def arrive(spark, folder):
 
     def deliver(name: str, *rows: dict):
         drop_file(f"{folder}/inbox/{name}", name, list(rows))
-        return read_inbox(spark, f"{folder}/inbox/{name}", TABLES[name])
+        return stream_table(spark, f"{folder}/inbox/{name}", name)
 
     return deliver
 

@@ -47,6 +47,9 @@ class TestRegistration:
         partitions.register_table(spark, name, stored.path, layout).discover()
         assert_same(registered.read(), table(spark, "observations", first + added))
 
+    def test_a_table_can_be_declared_before_its_first_load(self, spark, folder, name):
+        assert partitions.register_table(spark, name, folder).read().isEmpty()
+
     def test_verification_finds_lost_partitions_and_foreign_types(self, spark, tmp_path, name):
         stored = processed_table(spark, f"{tmp_path}/t")
         stored.append(table(spark, "observations", [observation(), observation(hours=34)]))
