@@ -17,6 +17,7 @@ LAYOUTS = {"date": BY_DATE, "slot": BY_SLOT}
 OPTIONS = {
     "analyze": "also store column statistics in the catalog",
     "as_files": "land one JSON file per document instead of a table",
+    "buckets": "of a new table; a batch rewrites only the buckets of its cities",
     "calls_per_second": "limit for the whole cluster",
     "configs": "Parquet table of collector settings",
     "data": "folder with a NAME.parquet per table, or with the stores 'raw' and 'processed'",

@@ -7,6 +7,7 @@ from skyledger.plans.transform.store import ProcessedStore
 from skyledger.sources.datasets import FILES_PER_BATCH, stream_table
 from skyledger.sources.raw_folder import stream_raw_folder
 from skyledger.sources.raw_store import holds_files
+from skyledger.streaming.base import DEFAULT_BUCKETS
 from skyledger.streaming.monitoring import FetchHealth, Outages, RequestCompletion
 from skyledger.streaming.transform import StreamingTransform
 from skyledger.streaming.weather import LatestConditions, TemperatureTrends
@@ -23,15 +24,19 @@ def stream_transform(
     StreamingTransform(ProcessedStore(spark, processed, LAYOUTS[layout])).run(puts)
 
 
-def stream_trends(spark: SparkSession, *, processed: str, location: str) -> None:
+def stream_trends(
+    spark: SparkSession, *, processed: str, location: str, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Update the temperature report from a processed table that is only ever appended to."""
-    table = ProcessedStore(spark, processed).table
-    TemperatureTrends(spark, location).run(stream_table(spark, table.path, "observations"))
+    rows = stream_table(spark, ProcessedStore(spark, processed).table.path, "observations")
+    TemperatureTrends(spark, location, buckets).run(rows)
 
 
-def stream_conditions(spark: SparkSession, *, responses: str, location: str) -> None:
+def stream_conditions(
+    spark: SparkSession, *, responses: str, location: str, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Update each city's current weather from the new responses."""
-    LatestConditions(spark, location).run(stream_table(spark, responses, "api_responses"))
+    LatestConditions(spark, location, buckets).run(stream_table(spark, responses, "api_responses"))
 
 
 def stream_health(

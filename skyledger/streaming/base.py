@@ -1,15 +1,19 @@
 """What the streaming jobs share: running to completion, exactly-once upserts, deduplication."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.sources.journal import Journal
 from skyledger.sources.tables import Table
 
-_BUCKETS = 8
+DEFAULT_BUCKETS = 8
 
 
 def run_available(
@@ -23,6 +27,11 @@ def run_available(
     writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
 
 
+def _thin_copies(identity: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch[identity], return_index=True)[1])
+
+
 def once_each(stream: DataFrame, identity: str, time: str, lateness: str | None) -> DataFrame:
     """Drop repeated deliveries, also across batches.
 
@@ -30,16 +39,13 @@ def once_each(stream: DataFrame, identity: str, time: str, lateness: str | None)
     ``session.DEFAULTS`` keeps state on disk. With one, such as ``"2 days"``, later rows are dropped
     and the state stays bounded.
     """
+    # A stream's deduplication has no map-side step, and would send all copies to a single task.
+    stream = stream.mapInArrow(partial(_thin_copies, identity), stream.schema)
     if lateness is not None:
         stream = stream.withWatermark(time, lateness)
     return stream.dropDuplicates([identity, time])
 
 
-def bucket(key: str) -> Column:
-    """The partition of a table that is keyed by city rather than by time."""
-    return F.pmod(F.hash(key), F.lit(_BUCKETS)).alias("bucket")
-
-
 class UpsertJob(ABC):
     """A stream whose batches are merged into a table, each exactly once.
 
@@ -70,3 +76,21 @@ class UpsertJob(ABC):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(f"batch-{batch_id}", self.changes(batch), self.combine, self.reach)
+
+
+class BucketedJob(UpsertJob):
+    """An ``UpsertJob`` with a few rows per city, partitioned by a hash of the city.
+
+    A batch rewrites the buckets of its cities, so a large fleet with small batches wants many. An
+    existing table keeps the number that it began with.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
+        if buckets < 1:
+            raise ValueError(f"buckets must be at least 1, not {buckets}")
+        super().__init__(spark, location)
+        self.buckets = Journal(spark, f"{location}/settings").once("buckets", lambda: buckets)
+
+    def bucket(self, key: str) -> Column:
+        """The partition of a row."""
+        return F.pmod(F.hash(key), F.lit(self.buckets)).alias("bucket")

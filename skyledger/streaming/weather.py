@@ -9,10 +9,10 @@ from skyledger.plans.ingestion.responses import is_answered
 from skyledger.plans.reports.daily import daily_totals, latest_dates, mean, merge_totals
 from skyledger.plans.reports.recent import daytime_temperatures
 from skyledger.schemas import BIGINT, DOUBLE, ENTRY_FIELDS, INT, STRING, TIMESTAMP, struct_of
-from skyledger.streaming.base import UpsertJob, bucket
+from skyledger.streaming.base import BucketedJob
 
 
-class LatestConditions(UpsertJob):
+class LatestConditions(BucketedJob):
     """Each city's newest reading, straight from the responses; a backfill never displaces it."""
 
     schema = struct_of(
@@ -35,13 +35,13 @@ class LatestConditions(UpsertJob):
     def changes(self, batch: DataFrame) -> DataFrame:
         calls = batch.select(city_id("q").alias("city_id"), "response_id", "received_at", "body")
         timed = flatten(calls).where("timestamp_epoch IS NOT NULL")
-        return self.combine(timed).select(*self.schema.names[:-1], bucket("city_id"))
+        return self.combine(timed).select(*self.schema.names[:-1], self.bucket("city_id"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return latest(rows, ["city_id"], "timestamp_epoch", "received_at", "response_id")
 
 
-class TemperatureTrends(UpsertJob):
+class TemperatureTrends(BucketedJob):
     """The daytime temperature report, kept as totals of each city's latest dates.
 
     A city's latest dates only ever move forward, so a date that has dropped out is never needed
@@ -76,5 +76,5 @@ class TemperatureTrends(UpsertJob):
         return self._as_table_rows(latest_dates(totals))
 
     def _as_table_rows(self, totals: DataFrame) -> DataFrame:
-        derived = {"avg_daily_temp": mean("daily_temp"), "bucket": bucket("city_name")}
+        derived = {"avg_daily_temp": mean("daily_temp"), "bucket": self.bucket("city_name")}
         return totals.withColumns(derived).select(self.schema.names)

@@ -9,6 +9,7 @@ from skyledger.plans.transform.store import ProcessedStore
 from skyledger.sources.datasets import stream_table
 from skyledger.sources.journal import Journal
 from skyledger.sources.tables import Table
+from skyledger.streaming.base import once_each
 from skyledger.streaming.monitoring import FetchHealth, Outages, RequestCompletion
 from skyledger.streaming.transform import StreamingTransform
 from skyledger.streaming.weather import LatestConditions, TemperatureTrends
@@ -59,7 +60,8 @@ def test_a_backfill_never_displaces_newer_weather(spark, folder, arrive):
         job.run(arrive("api_responses", response(body=document(1.0, time_epoch=200))))
     backfill = response("ALBY", body=document(2.0, time_epoch=100), received_at=at(days=1))
     refused = response(body=document(3.0, time_epoch=300), http_status=400)
-    job.run(arrive("api_responses", backfill, refused, response("New Town")))
+    restarted = LatestConditions(spark, folder, buckets=1_001)
+    restarted.run(arrive("api_responses", backfill, refused, response("New Town")))
     assert values(job.read(), "city_id", "temperature_c") == [("alby", 1.0), ("new_town", 20.0)]
 
 
@@ -82,6 +84,15 @@ def test_a_response_counts_once_in_each_of_its_four_windows(spark, folder, arriv
     assert values(job.read(), "window_start", "calls", "timeouts") == expected
 
 
+def test_copies_are_thinned_before_they_reach_the_state(spark, folder, arrive):
+    responses = arrive("api_responses", *[response()] * 1_000, response())
+    writer = once_each(responses, "response_id", "received_at", None).writeStream
+    query = writer.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{folder}/c")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_lateness_drops_what_comes_after_it(spark, folder, arrive):
     job = FetchHealth(spark, folder)
     job.run(arrive("api_responses", response()), "1 day")
