@@ -1,7 +1,8 @@
 """Marker files and folder names, on whichever file system the session can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow.fs
@@ -25,6 +26,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString().rstrip("/")
 
 
+def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
+    """Whether one of the files lies somewhere under the folder."""
+    root = urlsplit(f"{qualified_uri(spark, folder)}/")
+    files = map(urlsplit, uris)
+    return any(file.netloc == root.netloc and file.path.startswith(root.path) for file in files)
+
+
 def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = _resolve(spark, folder)
     for status in system.listStatus(location) if system.exists(location) else ():

@@ -34,12 +34,19 @@ def http_get(call: Mapping[str, Any], timeout: float) -> tuple[int, str]:
     if urlsplit(call["url"]).scheme not in ("http", "https"):
         raise ValueError("the provider's address must be an http or https URL")
     query = urlencode({name: call[name] for name in ("q", "dt", "hour", "aqi", "key")})
+    deadline = time.monotonic() + timeout
     try:
         answer = request.urlopen(f"{call['url']}?{query}", timeout=timeout)
     except HTTPError as refusal:
         answer = refusal
     with answer:
-        return answer.status, answer.read().decode(errors="replace")
+        body = bytearray()
+        # The socket's timeout starts anew with every packet, so a trickle would never reach it.
+        while chunk := answer.read1():
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no whole answer within {timeout} seconds")
+            body += chunk
+        return answer.status, body.decode(errors="replace")
 
 
 def _attempt(

@@ -41,7 +41,10 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The values of the first partition column, as their folders spell them."""
-        return [name.partition("=")[2] for name in filesystem.child_names(self.spark, self.path)]
+        prefix, names = f"{self.partition_by[0]}=", filesystem.child_names(self.spark, self.path)
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]}")
+        return [name.removeprefix(prefix) for name in names]
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """All rows; none before the first write. A commit that stopped midway reads as finished.
@@ -166,13 +169,15 @@ def processed_table(spark: SparkSession, path: str, layout: Sequence[str] = BY_D
     return Table(spark, path, OBSERVATIONS, layout, SLOT)
 
 
-def _claim(spark: SparkSession, folder: str, name: str) -> str:
-    """The path of an output. A rerun may write over it, but never over what was there first."""
-    path, marker = f"{folder}/{name}", f"{folder}/_outputs/{name}"
-    if not filesystem.exists(spark, marker):
-        if filesystem.exists(spark, path):
-            raise ValueError(f"{path} exists and is not an earlier output; choose another folder")
+def _claim(rows: DataFrame, folder: str, name: str) -> str:
+    """The path of an output. Only its earlier self may be there, and not as the rows' source."""
+    spark, path, marker = rows.sparkSession, f"{folder}/{name}", f"{folder}/_outputs/{name}"
+    if not filesystem.exists(spark, path):
         filesystem.make_folder(spark, marker)
+    elif not filesystem.exists(spark, marker):
+        raise ValueError(f"{path} exists and is not an earlier output; choose another folder")
+    elif filesystem.holds_any(spark, path, rows.inputFiles()):
+        raise ValueError(f"{path} is an input of this job; choose another folder")
     return path
 
 
@@ -184,7 +189,7 @@ def write_table(
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write the whole of a job's output ``name`` inside the job's folder, and read it back."""
-    path = _claim(rows.sparkSession, folder, name)
+    path = _claim(rows, folder, name)
     writer = _clustered_writer(rows, partition_by, sort_by)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").save(path)
     return Table(rows.sparkSession, path, rows.schema, partition_by).read()
@@ -192,7 +197,7 @@ def write_table(
 
 def write_split(rows: DataFrame, folder: str, name: str, by: str) -> DataFrame:
     """Write one output per value of ``by``, in one pass and without a shuffle; read all back."""
-    path = _claim(rows.sparkSession, folder, name)
+    path = _claim(rows, folder, name)
     writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")
     writer.parquet(path, partitionBy=by, compression="snappy")
     return Table(rows.sparkSession, path, rows.schema, [by]).read()

@@ -2,6 +2,8 @@
 
 import io
 import time
+from itertools import count
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
@@ -176,6 +178,17 @@ class TestHttpGet:
         monkeypatch.setattr(provider.request, "urlopen", urlopen)
         assert self.get() == (429, "slow down")
 
+    def test_an_answer_that_trickles_in_times_out(self, monkeypatch):
+        class Trickle(io.BytesIO):
+            def read1(self):
+                return self.read(1)
+
+        answer = addinfourl(Trickle(b'{"slow": true}'), {}, "", 200)
+        monkeypatch.setattr(provider.request, "urlopen", lambda url, timeout: answer)
+        monkeypatch.setattr(provider, "time", SimpleNamespace(monotonic=count(step=10).__next__))
+        with pytest.raises(TimeoutError):
+            self.get()
+
     def test_a_setting_cannot_point_at_a_local_file(self):
         with pytest.raises(ValueError, match="http"):
             self.get("file:///made/up")

@@ -103,6 +103,19 @@ def test_an_output_replaces_its_earlier_self_but_nothing_else(spark, folder):
     assert len(data_files(f"{folder}/theirs")) == 1
 
 
+def test_an_output_never_replaces_its_own_input(spark, folder):
+    written = write_table(spark.range(2), f"{folder}/é 50%", "ours")
+    with pytest.raises(ValueError, match="is an input of this job"):
+        write_table(written.where("id > 0"), f"{folder}/é 50%", "ours")
+    assert written.count() == 2
+
+
+def test_nothing_lands_in_a_table_of_another_layout(spark, folder):
+    drop_file(folder, "landing_objects", [put()])
+    with pytest.raises(ValueError, match="not partitioned by dt"):
+        land(table(spark, "landing_objects", [put()]), folder)
+
+
 def test_a_missing_input_is_an_error(spark, folder):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load(spark, folder, "processed_files")
