@@ -1,6 +1,7 @@
 """The properties of plans on which running at volume depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.operators.documents import current_documents
 from skyledger.operators.joins import look_up
 from skyledger.plans.audits import queries as audits
+from skyledger.plans.audits.reconciliation import reconcile
 from skyledger.plans.ingestion import queries as ingestion
 from skyledger.plans.places import queries as places
 from skyledger.plans.reports import queries as reports
@@ -17,7 +19,7 @@ from skyledger.plans.warehouse.partitions import within_domain
 from skyledger.sources.datasets import load
 from skyledger.sources.raw_folder import read_raw_folder
 from skyledger.sources.tables import BY_SLOT, processed_table
-from tests.builders import document, drop_document, key, observation, put, table
+from tests.builders import data_files, document, drop_document, key, observation, put, table
 
 
 @pytest.fixture
@@ -30,6 +32,27 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def tiny_tasks(spark):
+    """Sizes at which a few thousand rows count as a hot partition."""
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    yield
+    for name in sizes:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def hot_slot(spark) -> DataFrame:
+    rows = [observation(temperature_c=n / 7) for n in range(4_000)]
+    return table(spark, "observations", [*rows, observation(hours=34)]).repartition(4)
+
+
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
@@ -49,6 +72,18 @@ def test_copies_of_a_slot_collapse_before_the_shuffle(spark, small_dir, plan):
     assert "WindowGroupLimit" in plan(current, "simple").split("Exchange")[-1]
 
 
+def test_a_hot_date_is_written_by_several_tasks(spark, folder, tiny_tasks, hot_slot):
+    processed_table(spark, folder).append(hot_slot)
+    files = Counter(name.partition("/")[0] for name in data_files(folder))
+    assert files["source_date=2024-05-01"] > files["source_date=2024-05-02"] == 1
+
+
+def test_reconciliation_splits_a_hot_slot(spark, plan, tiny_tasks, hot_slot):
+    compared = reconcile(table(spark, "landing_objects", [put()]), hot_slot)
+    assert [row.table_rows for row in compared.collect()] == [4_000]
+    assert "skew=true" in plan(compared)
+
+
 def test_discovery_reads_keys_only(spark, small_dir, plan):
     read = columns_read(plan(transform.pending_by_date(spark, small_dir)))
     assert read == {"object_key", "source_date", "city_id", "hour"}

@@ -1,6 +1,7 @@
 """Tables that survive a stop, the shared scratch folder, and both forms of the raw store."""
 
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,8 +124,8 @@ def test_a_missing_input_is_an_error(spark, folder):
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3), "test").inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert files and all(f"{shared}/" in file for file in files)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(f"{urlsplit(shared).path.rstrip('/')}/" in file for file in files)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
