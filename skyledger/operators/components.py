@@ -19,7 +19,7 @@ from skyledger.sources.scratch import materialize
 EDGES_PER_CHUNK = 1_000_000
 
 
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
@@ -37,7 +37,7 @@ def _chunk_leaders(edges: pa.Table) -> pa.RecordBatch:
     rank[codes] = np.concatenate([edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()])
     by_rank = np.argsort(rank)
     number = np.argsort(by_rank)
-    leader = by_rank[_roots(len(rank), *np.split(number[codes], 2))[number]]
+    leader = by_rank[local_roots(len(rank), *np.split(number[codes], 2))[number]]
     return pa.record_batch(
         {"node": ends.dictionary, "leader": ends.dictionary.take(leader), "rank": rank[leader]}
     )

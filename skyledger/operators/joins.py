@@ -14,6 +14,14 @@ PARTNERS_PER_SALT = 32
 _SIEVE_WORDS = 2**22
 
 
+def _measured(side: DataFrame, limit_bytes: int) -> tuple[DataFrame, bool]:
+    """The side, computed once, and whether it is small enough to broadcast."""
+    size = Observation()
+    row_bytes = F.octet_length(F.to_json(F.struct(*side.columns)))
+    side = materialize(side.observe(size, F.sum(row_bytes).alias("bytes")), "join-side")
+    return side, (size.get["bytes"] or 0) <= limit_bytes
+
+
 def look_up(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
@@ -23,10 +31,7 @@ def look_up(
     execution would find the same out only after shuffling all rows. Beyond the limit a sieve of
     fixed size keeps most rows that have no partner out of the shuffle.
     """
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct(*side.columns)))
-    side = materialize(side.observe(size, F.sum(row_bytes).alias("bytes")), "join-side")
-    small = (size.get["bytes"] or 0) <= limit_bytes
+    side, small = _measured(side, limit_bytes)
     candidates = rows if small else _sieve(rows, side, keys)
     renamed = {key: f"side_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
@@ -34,6 +39,15 @@ def look_up(
     return candidates.join(partners, same_keys).drop(*renamed.values())
 
 
+def without(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The ``rows`` whose ``keys`` are not in ``side``, which is measured as in ``look_up``."""
+    side, small = _measured(side.select(*keys), limit_bytes)
+    same_keys = [rows[key].eqNullSafe(side[key]) for key in keys]
+    return rows.join(side.hint("broadcast" if small else "merge"), same_keys, "left_anti")
+
+
 def _sieve(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys are in ``side``, and the few others whose keys hash to the same bit."""
     hashed = f"xxhash64({', '.join(keys)})"

@@ -26,6 +26,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString().rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, not encoded, as Spark's readers and catalog take it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
     """Whether one of the files lies somewhere under the folder."""
     root = urlsplit(f"{qualified_uri(spark, folder)}/")

@@ -6,8 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import configured
 from skyledger.sources import filesystem
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _roots: dict[str, str] = {}
 
 
@@ -35,7 +38,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    # Nothing reads these shuffle files again; Spark would keep them until it collects garbage.
+    with configured(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
