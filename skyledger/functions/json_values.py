@@ -4,6 +4,8 @@ The functions named ``sql_*`` take and return SQL text. They nest once per field
 as text the result reaches Spark in one call instead of hundreds.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
@@ -11,6 +13,9 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, Struc
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_SPACE = r"[ \t\r\n]*"
 
+# Put after a text to see where its JSON ends. Being random, it cannot be forged by the text.
+END_MARKER = f"end_{secrets.token_hex(8)}"
+
 _NOT_A_STRING = r"^(?:[\[{]|(?:true|false|-?[\d.]+(?:[eE][-+]?\d+)?)$)"
 
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
@@ -44,12 +49,13 @@ def is_json_object(text: str) -> Column:
 
     The parser checks and skips members that a struct lacks, without building their values.
     """
-    return _opens_object(text) & _is_one_value(text, "struct<_end: boolean>", '{"_end":true}')
+    kind, marker = f"struct<{END_MARKER}: boolean>", f'{{"{END_MARKER}":true}}'
+    return _opens_object(text) & _is_one_value(text, kind, marker)
 
 
 def is_json(text: str) -> Column:
     """Whether the column holds exactly one JSON value; false for null."""
-    other_value = ~_opens_object(text) & _is_one_value(text, "string", '"_end"')
+    other_value = ~_opens_object(text) & _is_one_value(text, "string", f'"{END_MARKER}"')
     return is_json_object(text) | other_value
 
 
@@ -66,6 +72,35 @@ def sql_member(variant: str, name: str) -> str:
     return f"try_variant_get({variant}, '$.{name}')"
 
 
+def _with_variant_leaves(kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        return f"array<{_with_variant_leaves(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        return f"struct<{', '.join(f'{f.name}: {_with_variant_leaves(f.dataType)}' for f in kind)}>"
+    return "variant"
+
+
+def _sql_reassembled(parsed: str, kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        items = f"transform({parsed}, item -> {_sql_reassembled('item', kind.elementType)})"
+        return f"to_variant_object({items})"
+    if isinstance(kind, StructType):
+        pairs = (f"'{f.name}', {_sql_reassembled(f'{parsed}.{f.name}', f.dataType)}" for f in kind)
+        return f"to_variant_object(map_filter(map({', '.join(pairs)}), (k, v) -> v IS NOT NULL))"
+    return parsed
+
+
+def sql_variant(text: str, kind: StructType) -> str:
+    """A JSON text as a variant in which, of the members that ``kind`` names, the last one wins.
+
+    The variant parser refuses a text that repeats a member anywhere. Only then are the wanted
+    members read one by one and put together again.
+    """
+    members = f"from_json({text}, '{_with_variant_leaves(kind)}')"
+    reassembled = f"transform(array({members}), whole -> {_sql_reassembled('whole', kind)})[0]"
+    return f"coalesce(try_parse_json({text}), {reassembled})"
+
+
 def _sql_fits(variant: str, kind: DataType) -> str:
     """Rules out the JSON types that a cast to ``kind`` would convert instead of refusing."""
     if isinstance(kind, DoubleType):
@@ -101,5 +136,6 @@ def sql_may_be_coerced(parsed: str, kind: DataType) -> str:
         return f"exists({parsed}, item -> {sql_may_be_coerced('item', kind.elementType)})"
     if isinstance(kind, StructType):
         holders = (f for f in kind if isinstance(f.dataType, (ArrayType, StructType, StringType)))
-        return " OR ".join(sql_may_be_coerced(f"{parsed}.{f.name}", f.dataType) for f in holders)
+        tests = (sql_may_be_coerced(f"{parsed}.{f.name}", f.dataType) for f in holders)
+        return " OR ".join(tests) or "false"
     return f"{parsed} RLIKE r'{_NOT_A_STRING}'"

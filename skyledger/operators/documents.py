@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from skyledger.functions.evaluation import computed_once
 from skyledger.functions.json_values import (
+    END_MARKER,
     STRICT,
     is_json_object,
     sql_conformed,
     sql_may_be_coerced,
+    sql_variant,
 )
 from skyledger.functions.keys import is_slot_key, slot_of
 from skyledger.operators.ranking import latest
@@ -18,8 +20,6 @@ from skyledger.schemas import DOCUMENT, ENTRY_FIELDS, LOCATION_FIELDS, SLOT, STR
 # Of two puts, the one that is greater in these columns is the later.
 PUT_ORDER = ("last_modified", "put_id")
 
-_ENVELOPE = struct_of(content=ArrayType(DOCUMENT), whole=BooleanType(), fault=STRING)
-
 
 def slot_puts(puts: DataFrame) -> DataFrame:
     """The puts whose key names a slot, with that slot's columns."""
@@ -36,23 +36,24 @@ def current_documents(puts: DataFrame) -> DataFrame:
     return latest(slot_puts(puts), SLOT, *PUT_ORDER)
 
 
-def with_document(rows: DataFrame) -> DataFrame:
-    """Add ``document``: ``body`` under the fixed schema, null unless it is a JSON object.
+def with_document(rows: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
+    """Add ``document``: ``body`` under a fixed schema, null unless it is a JSON object.
 
     A missing or wrongly typed field is null and harms no other. Nearly all bodies are well typed
     and cost one pass of ``from_json``; it reads them inside an envelope, which shows whether text
     follows the object. Those that it faults, or where it would turn a number into text, are read
     again as variants and checked field by field.
     """
-    wrapped = F.concat(F.lit('{"content":['), "body", F.lit('],"whole":true}'))
-    typed = F.from_json(wrapped, _ENVELOPE, {**STRICT, "columnNameOfCorruptRecord": "fault"})
+    wrapped = F.concat(F.lit('{"content":['), "body", F.lit(f'],"{END_MARKER}":true}}'))
+    envelope = struct_of(content=ArrayType(schema), fault=STRING, **{END_MARKER: BooleanType()})
+    typed = F.from_json(wrapped, envelope, {**STRICT, "columnNameOfCorruptRecord": "fault"})
     content = "get(_typed.content, 0)"
     trusted = F.expr(
-        "_typed.fault IS NULL AND _typed.whole AND size(_typed.content) = 1"
-        f" AND ({sql_may_be_coerced(content, DOCUMENT)}) IS NOT TRUE"
+        f"_typed.fault IS NULL AND _typed.{END_MARKER} AND size(_typed.content) = 1"
+        f" AND ({sql_may_be_coerced(content, schema)}) IS NOT TRUE"
     )
-    conformed = sql_conformed("root", DOCUMENT)
-    checked = f"transform(array(try_parse_json(body)), root -> {conformed})[0]"
+    conformed = sql_conformed("root", schema)
+    checked = f"transform(array({sql_variant('body', schema)}), root -> {conformed})[0]"
     document = F.when(trusted, F.expr(content)).when(is_json_object("body"), F.expr(checked))
     return rows.withColumn("_typed", typed).select(
         *rows.columns, computed_once(document).alias("document")

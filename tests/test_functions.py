@@ -143,3 +143,27 @@ def test_every_way_of_reading_a_body_agrees_on_what_is_an_object(spark, bodies):
 def test_skeleton_keeps_names_and_types(spark):
     body = r'{"a1": "x\": 2", "b" : [1.5e3, true, null, "7"]}'
     assert_maps(spark, skeleton("x"), {body: '{"a1": "0", "b" : [0, true, null, "0"]}'})
+
+
+def test_the_last_of_a_repeated_member_wins(spark):
+    hours = '[{"temp_c": 1, "temp_c": 2, "humidity": 7.0, "cloud": 3, "time": null}]'
+    bodies = [
+        '{"location": {"name": "001", "country": "C", "lat": 1.5}, "x": 1, "x": 2}',
+        '{"location": {"name": "A"}, "location": {"name": 5, "name": "B", "country": 5}}',
+        '{"location": 5, "forecast": {"forecastday": [{"hour": %s}]}}' % hours,
+    ]
+    rows = flatten(spark.createDataFrame(pa.table({"body": bodies})))
+    names = ["city_name", "country", "latitude", "temperature_c", "humidity", "cloud_cover"]
+    assert [tuple(row) for row in rows.where("readable").select(names).collect()] == [
+        ("001", "C", 1.5, None, None, None),
+        ("B", None, None, None, None, None),
+        (None, None, None, 2.0, None, 3),
+    ]
+
+
+def test_a_text_cannot_forge_its_own_end(spark):
+    # These are made up to look like the markers that are put after a text.
+    forged = ['{"location":{"name":"X"}},{"_end":true}] junk', '{"a":1}],"whole":true} junk']
+    rows = flatten(spark.createDataFrame(pa.table({"body": [*forged, '1,"_end"] junk']})))
+    verdicts = rows.select("readable", is_json_object("body"), is_json("body")).collect()
+    assert {verdict for row in verdicts for verdict in row} == {False}
