@@ -14,6 +14,15 @@ PARTNERS_PER_SALT = 32
 _SIEVE_WORDS = 2**22
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that is to be joined back to its rows, in a form that lets a hot key be split.
+
+    Adaptive execution splits a join only if both sides are plain shuffles. A stored table gives
+    one; an aggregate would sit on the join's own shuffle.
+    """
+    return materialize(aggregate, "aggregate")
+
+
 def _measured(side: DataFrame, limit_bytes: int) -> tuple[DataFrame, bool]:
     """The side, computed once, and whether it is small enough to broadcast."""
     size = Observation()
@@ -71,9 +80,9 @@ def fan_out(
     partner = F.struct(*(name for name in partners.columns if name != key))
     salts = partners.groupBy(key).agg(F.ceil(F.count("*") / per_salt).alias("salts"))
     chunks = (
-        partners.join(salts, key)
+        partners.join(splittable(salts), key)
         .groupBy(key, F.pmod(F.xxhash64(partner), "salts").alias("salt"))
         .agg(F.collect_list(partner).alias("partners"))
     )
-    spread = rows.join(chunks, key).repartition(key, "salt")
+    spread = rows.join(splittable(chunks), key).repartition(key, "salt")
     return spread.select(*rows.columns, F.inline("partners"))

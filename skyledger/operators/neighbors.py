@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_M, great_circle_m, unit_vector
+from skyledger.operators.joins import splittable
 from skyledger.operators.ranking import top
 from skyledger.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def _reach(index: DataFrame, wanted: int) -> DataFrame:
     far_corner = _length([F.expr(f"greatest({a} - low_{a}, high_{a} - {a})") for a in _AXES])
     bound = F.when(F.col("places") >= wanted, far_corner).otherwise(_DIAMETER)
     return (
-        index.join(cubes, _CUBE)
+        index.join(splittable(cubes), _CUBE)
         .groupBy("site", *_AXES)
         .agg((F.min(bound) + _TIE_MARGIN).alias("reach"))
     )

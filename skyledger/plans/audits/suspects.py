@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, HOUR
+from skyledger.operators.joins import splittable
 from skyledger.operators.runs import runs
 from skyledger.operators.series import READING, readings
 
@@ -80,7 +81,7 @@ def departures_from_area(
     )
     deviation = F.round(F.col("temperature_c") - F.col("area_median"), 2).alias("deviation")
     return (
-        placed.join(areas, list(square))
+        placed.join(splittable(areas), list(square))
         .select(*READING, "temperature_c", "peers", "area_median", deviation)
         .where(F.abs("deviation") > limit)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import has_position
 from skyledger.operators.components import with_component
+from skyledger.operators.joins import splittable
 from skyledger.operators.neighbors import nearest_neighbors
 from skyledger.operators.ranking import latest
 from skyledger.operators.runs import runs
@@ -55,7 +56,7 @@ def city_versions(observations: DataFrame) -> DataFrame:
 def _links(sightings: DataFrame, columns: list[str]) -> DataFrame:
     """Link each id to the least one with the same values: a star connects what all pairs would."""
     known = sightings.select("city_id", *columns).dropna()
-    hubs = known.groupBy(columns).agg(F.min("city_id").alias("dst"))
+    hubs = splittable(known.groupBy(columns).agg(F.min("city_id").alias("dst")))
     return known.join(hubs, columns).selectExpr("city_id AS src", "dst")
 
 
@@ -65,11 +66,12 @@ def alias_groups(observations: DataFrame) -> DataFrame:
     seen = observations.where("city_id IS NOT NULL").select("city_id", *columns)
     sightings = materialize(seen.distinct(), "sightings")
     links = reduce(DataFrame.union, (_links(sightings, pair) for pair in IDENTIFYING))
-    members = with_component(sightings.select("city_id").distinct(), "city_id", links)
+    ids = sightings.select("city_id").distinct()
+    members = materialize(with_component(ids, "city_id", links), "members")
     groups = members.groupBy("component").agg(
         F.min("city_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").drop("component")
+    return members.join(splittable(groups), "component").drop("component")
 
 
 def current_positions(observations: DataFrame) -> DataFrame:
