@@ -109,7 +109,7 @@ def _score(gaussians: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             suspect[members] = known[np.argmax(pulls**2 / np.diag(precision), axis=1)]
         names = pa.array(MEASURES).take(pa.array(suspect, mask=empty))
         yield (
-            batch.select(READING)
+            batch.select([*READING, "credible"])
             .append_column("fault_score", pa.array(score, mask=empty))
             .append_column("suspect_measure", names)
         )
@@ -118,8 +118,8 @@ def _score(gaussians: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def score_faults(features: DataFrame, model: DataFrame, limit: float = FAULT_SCORE) -> DataFrame:
     """Every reading's ``fault_score``, the measure that fits least, and whether it is a fault.
 
-    A reading without any measure has no score and counts as a fault. A regime that training never
-    saw is judged by the most common one.
+    A reading without any measure has no score. It counts as a fault, and so does one that is not
+    ``credible``, whatever its score. A regime that training never saw is judged by the most common.
     """
     fitted = sorted(model.collect(), key=lambda row: row.readings)
     if not fitted:
@@ -128,6 +128,8 @@ def score_faults(features: DataFrame, model: DataFrame, limit: float = FAULT_SCO
     gaussians = [_gaussian(by_regime.get(regime, fitted[-1])) for regime in range(_REGIMES)]
     scores = features.mapInArrow(
         partial(_score, gaussians),
-        "city_id string, timestamp_epoch bigint, fault_score double, suspect_measure string",
+        "city_id string, timestamp_epoch bigint, credible boolean, "
+        "fault_score double, suspect_measure string",
     )
-    return scores.withColumn("likely_fault", F.coalesce(F.col("fault_score") > limit, F.lit(True)))
+    faulty = F.col("credible").eqNullSafe(False) | (F.col("fault_score") > limit)
+    return scores.withColumn("likely_fault", F.coalesce(faulty, F.lit(True))).drop("credible")

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType
 
-from skyledger.functions.limits import LIMITS, clamped, fahrenheit, plausible
-from skyledger.functions.times import DAY, HOUR
+from skyledger.functions.limits import LIMITS, UNIT_TOLERANCE, clamped, fahrenheit, plausible
+from skyledger.functions.times import DAY, HOUR, calendar_date
 from skyledger.operators.joins import fan_out
 from skyledger.operators.ranking import latest
 from skyledger.operators.series import BLOCK_SECONDS, READING, block_of
@@ -31,8 +32,6 @@ IMPUTED = list(LIMITS)
 
 _BLOCK = ["city_id", "block"]
 _BLOCK_HOURS = BLOCK_SECONDS // HOUR
-# Instants after the year 2100 are faults, and would stretch a city's series without end.
-_LAST_EPOCH = 130 * 365 * DAY
 # Until shared hours say otherwise, a neighbour at this distance is taken to explain half.
 _HALF_CLOSENESS_M = 200_000.0
 # That guess weighs as much as this many shared hours.
@@ -40,15 +39,23 @@ _PRIOR_HOURS = 12
 _MAX_CORRELATION = 0.999
 # Bit i of ``estimated`` says that the i-th of ``IMPUTED`` is an estimate.
 _FILLED = struct_of(
-    city_id=STRING, timestamp_epoch=BIGINT, estimated=BIGINT, **dict.fromkeys(IMPUTED, DOUBLE)
+    city_id=STRING,
+    timestamp_epoch=BIGINT,
+    estimated=BIGINT,
+    misdated=BooleanType(),
+    **dict.fromkeys(["observed_f", *IMPUTED], DOUBLE),
 )
 
 
 def impute_series(observations: DataFrame, neighbors: int = 5) -> DataFrame:
     """Every hour from each city's first reading to its last, with all measures as doubles.
 
-    Plausible values stay as they are; ``imputed`` names the estimated ones. A measure of which a
-    city has no plausible value at all stays null.
+    Plausible values stay as they are; ``imputed`` names the estimated ones. A measure that a city
+    never reports comes from its neighbours, and stays null only if they lack it too.
+    ``temperature_f`` is the observed one if that fits ``temperature_c``, and else converted.
+
+    A reading whose instant is not within a day of its ``source_date`` is returned as ``misdated``.
+    It does not count as first or last, so a stray instant adds no hours.
     """
     packed = materialize(_packed_blocks(observations), "blocks")
     own = packed.withColumn("closeness", F.lit(None).cast("double"))
@@ -60,26 +67,27 @@ def impute_series(observations: DataFrame, neighbors: int = 5) -> DataFrame:
         .applyInArrow(_fill_block, _FILLED)
     )
     names = [F.when(F.getbit("estimated", F.lit(i)) == 1, name) for i, name in enumerate(IMPUTED)]
+    fits = F.abs(F.col("observed_f") - fahrenheit()) <= UNIT_TOLERANCE
     return filled.withColumns({m: clamped(F.col(m), *LIMITS[m]) for m in IMPUTED}).select(
         *READING,
         *IMPUTED,
-        fahrenheit().alias("temperature_f"),
-        F.array_compact(F.array(*names)).alias("imputed"),
+        F.when(fits, F.col("observed_f")).otherwise(fahrenheit()).alias("temperature_f"),
+        F.array_compact(F.array(*names, F.when(~fits, "temperature_f"))).alias("imputed"),
+        "misdated",
     )
 
 
 def _packed_blocks(observations: DataFrame) -> DataFrame:
     """One row per city and block, whose ``readings`` hold the last processed row of each hour."""
-    timed = (
-        observations.where(F.col("city_id").isNotNull())
-        .where(F.col("timestamp_epoch").between(1, _LAST_EPOCH))
-        .withColumns({"hour_number": _hour_number(), **{m: plausible(m) for m in IMPUTED}})
-    )
-    values = ["timestamp_epoch", *IMPUTED]
+    days_off = F.floor(F.col("timestamp_epoch") / DAY) - F.unix_date(calendar_date("source_date"))
+    derived = {"hour_number": _hour_number(), "on_date": days_off.between(-1, 1).eqNullSafe(True)}
+    measures = {m: plausible(m) for m in IMPUTED}
+    timed = observations.dropna(subset=READING).withColumns(derived | measures)
+    values = ["timestamp_epoch", *IMPUTED, "temperature_f"]
     return (
-        latest(timed, ["city_id", "hour_number"], "processing_time", *values)
+        latest(timed, ["city_id", "hour_number"], "on_date", "processing_time", *values)
         .groupBy("city_id", block_of().alias("block"))
-        .agg(F.collect_list(F.struct(*values)).alias("readings"))
+        .agg(F.collect_list(F.struct(*values, "on_date")).alias("readings"))
     )
 
 
@@ -96,13 +104,16 @@ def _borrowed_blocks(packed: DataFrame, neighbors: DataFrame) -> DataFrame:
 
 
 def _blocks_to_fill(packed: DataFrame) -> DataFrame:
-    """Every block of a city's span, empty ones too, with the span and the city's ``usual_day``."""
+    """Every block that a city spans or has a reading in, with that span and its ``usual_day``."""
+    dated = F.when(F.col("on_date"), F.col("timestamp_epoch"))
+    spanned = F.coalesce(F.sequence(block_of("first"), block_of("last")), F.array())
     return (
-        packed.select("city_id", F.inline("readings"))
-        .groupBy("city_id", (_hour_number() % 24 * HOUR).alias("time_of_day"))
+        packed.select("city_id", "block", F.inline("readings"))
+        .groupBy("city_id", (F.pmod(_hour_number(), F.lit(24)) * HOUR).alias("time_of_day"))
         .agg(
-            F.min("timestamp_epoch").alias("first"),
-            F.max("timestamp_epoch").alias("last"),
+            F.min(dated).alias("first"),
+            F.max(dated).alias("last"),
+            F.collect_set("block").alias("blocks"),
             *(F.avg(m).alias(m) for m in IMPUTED),
         )
         .groupBy("city_id")
@@ -110,8 +121,9 @@ def _blocks_to_fill(packed: DataFrame) -> DataFrame:
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.collect_list(F.struct("time_of_day", *IMPUTED)).alias("usual_day"),
+            F.flatten(F.collect_list("blocks")).alias("block"),
         )
-        .withColumn("block", F.explode(F.sequence(block_of("first"), block_of("last"))))
+        .withColumn("block", F.explode(F.array_union(spanned, "block")))
         .toDF("city_id", "first", "last", "usual_day", "block")
     )
 
@@ -121,39 +133,61 @@ def _fill_block(target: pa.Table, sources: pa.Table) -> pa.Table:
     if not len(target):
         return to_arrow_schema(_FILLED).empty_table()
     (city,) = target.drop_columns("usual_day").to_pylist()
-    hour_numbers = city["block"] * _BLOCK_HOURS + np.arange(_BLOCK_HOURS)
-    epochs = hour_numbers * HOUR + city["last"] % HOUR
-    own = np.full((_BLOCK_HOURS, len(IMPUTED)), np.nan)
-    neighbors = []
-    for closeness, readings in zip(sources["closeness"].to_pylist(), sources["readings"]):
-        seconds, values = _unpack(readings.values, _BLOCK_HOURS)
-        if closeness is None:
-            own = values
-            epochs[seconds // HOUR % _BLOCK_HOURS] = seconds
-        else:
-            neighbors.append((closeness, values - _normals(values, 0.0, usual_weight=0)))
-
-    _, usual = _unpack(target["usual_day"][0].values, 24)
-    usual = np.where(np.isnan(usual), _mean(usual, np.nan), usual)
-    estimate = _normals(own, usual, usual_weight=1)
-    estimate += _regional_part(own - estimate, neighbors)
-    estimate += _local_part(own - estimate)
-
+    is_own = sources["closeness"].is_null()
+    readings = sources["readings"].filter(is_own).combine_chunks().flatten()
+    borrowed = zip(sources["closeness"].to_pylist(), sources["readings"])
+    neighbors = [(near, _unpack(rows.values, _BLOCK_HOURS)[1]) for near, rows in borrowed if near]
+    seconds, own = _unpack(readings, _BLOCK_HOURS)
+    estimate = _estimate(own, _unpack(target["usual_day"][0].values, 24)[1], neighbors)
     estimated = np.isnan(own) & ~np.isnan(estimate)
     filled = np.where(estimated, estimate, own)
+
+    hour_numbers = city["block"] * _BLOCK_HOURS + np.arange(_BLOCK_HOURS)
+    first, last = (HOUR, 0) if city["first"] is None else (city["first"], city["last"])
+    wanted = (hour_numbers >= first // HOUR) & (hour_numbers <= last // HOUR)
+    epochs = hour_numbers * HOUR + last % HOUR
+    misdated, observed_f = np.zeros(_BLOCK_HOURS, bool), np.full(_BLOCK_HOURS, np.nan)
+    read = seconds // HOUR % _BLOCK_HOURS
+    wanted[read], epochs[read] = True, seconds
+    misdated[read] = ~np.asarray(readings.field("on_date"))
+    observed_f[read] = np.asarray(readings.field("temperature_f"))
     columns = {
         "city_id": pa.repeat(city["city_id"], _BLOCK_HOURS),
         "timestamp_epoch": epochs,
         "estimated": estimated @ (1 << np.arange(len(IMPUTED))),
+        "misdated": misdated,
+        "observed_f": pa.array(observed_f, from_pandas=True),
         **{name: pa.array(filled[:, i], from_pandas=True) for i, name in enumerate(IMPUTED)},
     }
-    in_span = (hour_numbers >= city["first"] // HOUR) & (hour_numbers <= city["last"] // HOUR)
-    return pa.table(columns).filter(in_span)
+    return pa.table(columns).filter(wanted)
+
+
+def _estimate(
+    own: np.ndarray, usual: np.ndarray, neighbors: list[tuple[float, np.ndarray]]
+) -> np.ndarray:
+    """The three parts summed, for every hour and measure of a block."""
+    usual = np.where(np.isnan(usual), _mean(usual, np.nan), usual)
+    usual = np.where(np.isnan(usual), _usual_day_nearby(neighbors), usual)
+    departures = [(near, grid - _normals(grid, 0.0, usual_weight=0)) for near, grid in neighbors]
+    estimate = _normals(own, usual, usual_weight=1)
+    estimate += _regional_part(own - estimate, departures)
+    return estimate + _local_part(own - estimate)
+
+
+def _usual_day_nearby(neighbors: list[tuple[float, np.ndarray]]) -> np.ndarray:
+    """The neighbours' normals for each hour of day, the closer weighing more; else NaN."""
+    total, weights = np.zeros((2, 24, len(IMPUTED)))
+    for closeness, values in neighbors:
+        day = _mean(values.reshape(-1, 24, len(IMPUTED)), np.nan)
+        day = np.where(np.isnan(day), _mean(day, np.nan), day)
+        total += closeness * np.nan_to_num(day)
+        weights += closeness * ~np.isnan(day)
+    return _ratio(total, weights, np.nan)
 
 
 def _unpack(readings: pa.StructArray, hours: int) -> tuple[np.ndarray, np.ndarray]:
     """The seconds of packed readings, and their measures on a grid of hours, NaN where missing."""
-    seconds, *measures = (field.to_numpy(zero_copy_only=False) for field in readings.flatten())
+    seconds, *measures = (np.asarray(readings.field(field)) for field in [0, *IMPUTED])
     grid = np.full((hours, len(measures)), np.nan)
     grid[seconds // HOUR % hours] = np.column_stack(measures)
     return seconds, grid

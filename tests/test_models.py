@@ -160,6 +160,36 @@ def test_imputation_keeps_readings_and_stays_within_each_span(spark):
     assert list(series.temperature_c.iloc[[0, -1]]) == [10.0, 14.0]
 
 
+def test_every_reading_is_returned_and_a_stray_instant_adds_no_hours(spark):
+    strays = {"zero": 0, "before": -7_200, "far": 5 * 10**9, "extreme": 2**63 - 1, "alby": 3_600}
+    rows = [observation(city, timestamp_epoch=epoch) for city, epoch in strays.items()]
+    rows += [observation(hours=hours) for hours in (0, 2)]
+    rows += [observation("old", -24 * 365 * 60 + hours) for hours in (0, 2)]
+    filled = imputation.impute_series(table(spark, "observations", rows))
+    assert values(filled.where("misdated"), *READING) == sorted(strays.items())
+    assert values(filled.where("NOT misdated"), "city_id") == ["alby"] * 3 + ["old"] * 3
+    assert set(values(filled, "temperature_c")) == {20.0}
+
+
+def test_neighbours_fill_a_measure_that_a_city_never_reports(spark):
+    here = {"latitude": 1.0, "longitude": 1.0}
+    rows = [observation("damp", hours, humidity=80, **here) for hours in (0, 1)]
+    rows += [observation("mute", h, temperature_f=f, **here) for h, f in enumerate((68.1, 99.0))]
+    filled = imputation.impute_series(table(spark, "observations", rows)).where("city_id = 'mute'")
+    assert values(filled, "imputed", "humidity", "temperature_f") == [
+        (["humidity"], 80.0, 68.1),
+        (["humidity", "temperature_f"], 80.0, 68.0),
+    ]
+
+
+def test_every_impossible_reading_is_a_likely_fault(spark, sample_dir):
+    kept = readings(load(spark, sample_dir, "observations"), optional=MEASURES)
+    impossible = kept.where(~F.least(*map(is_plausible, LIMITS)))
+    scores = queries.learned_fault_scores(spark, sample_dir)
+    flags = values(scores.join(impossible, READING), "likely_fault")
+    assert len(flags) > 20 and all(flags)
+
+
 def test_planted_faults_stand_out_and_are_named(spark, sample_dir, folder):
     # Each made-up fault leaves its measure within the physical limits.
     faulty = {
