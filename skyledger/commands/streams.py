@@ -4,8 +4,8 @@ from pyspark.sql import SparkSession
 
 from skyledger.commands.common import LAYOUTS, Layout
 from skyledger.plans.transform.store import ProcessedStore
-from skyledger.sources.datasets import FILES_PER_BATCH, stream_table
-from skyledger.sources.raw_folder import stream_raw_folder
+from skyledger.sources.datasets import stream_table
+from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.raw_store import holds_files
 from skyledger.streaming.base import DEFAULT_BUCKETS
 from skyledger.streaming.monitoring import FetchHealth, Outages, RequestCompletion
@@ -18,7 +18,7 @@ def stream_transform(
 ) -> None:
     """Transform the JSON files, or the Parquet files of puts, that are new in a raw folder."""
     if holds_files(spark, raw):
-        puts = stream_raw_folder(spark, raw, FILES_PER_BATCH)
+        puts = RawFolder(spark, raw).stream(f"{processed}/raw_manifest")
     else:
         puts = stream_table(spark, raw, "landing_objects")
     StreamingTransform(ProcessedStore(spark, processed, LAYOUTS[layout])).run(puts)
@@ -53,17 +53,9 @@ def stream_outages(
     Outages(spark, location).run(stream_table(spark, responses, "api_responses"), lateness)
 
 
-def stream_completion(
-    spark: SparkSession,
-    *,
-    requests: str,
-    responses: str,
-    location: str,
-    lateness: str | None = None,
-) -> None:
+def stream_completion(spark: SparkSession, *, requests: str, responses: str, location: str) -> None:
     """Update what each invocation achieved from the new requests and responses."""
     RequestCompletion(spark, location).run(
         stream_table(spark, requests, "ingest_requests"),
         stream_table(spark, responses, "api_responses"),
-        lateness,
     )

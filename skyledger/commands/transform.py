@@ -9,7 +9,7 @@ from skyledger.plans.transform.job import Transform, run_transform
 from skyledger.plans.transform.refresh import Refresh
 from skyledger.plans.transform.store import ProcessedStore
 from skyledger.sources.datasets import read_table
-from skyledger.sources.raw_store import read_puts
+from skyledger.sources.raw_store import open_raw
 
 
 def transform(
@@ -37,17 +37,18 @@ def catch_up(
 ) -> None:
     """Repeat the transform until nothing is pending."""
     store = ProcessedStore(spark, processed, LAYOUTS[layout], read_history(spark, history))
-    announce(*Transform(read_puts(spark, raw), store, max_days).catch_up())
+    announce(*Transform(open_raw(spark, raw), store, max_days).catch_up())
 
 
 def rebuild(spark: SparkSession, *, raw: str, processed: str, layout: Layout = "date") -> None:
-    """Replace every partition that has raw documents by the rows of those documents."""
-    Transform(read_puts(spark, raw), ProcessedStore(spark, processed, LAYOUTS[layout])).rebuild()
+    """Redo every slot that has a raw document; the rows of other slots stay."""
+    Transform(open_raw(spark, raw), ProcessedStore(spark, processed, LAYOUTS[layout])).rebuild()
 
 
 def correct(spark: SparkSession, *, raw: str, processed: str) -> None:
     """Replace the rows of slots whose document was landed again after processing."""
-    announce(apply_corrections(read_puts(spark, raw), ProcessedStore(spark, processed).table))
+    table = ProcessedStore(spark, processed).table
+    announce(apply_corrections(open_raw(spark, raw).puts(), table))
 
 
 def refresh(

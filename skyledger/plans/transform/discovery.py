@@ -1,8 +1,8 @@
 """What has landed, what is processed, and the difference between the two."""
 
-import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from skyledger.functions.times import calendar_date
 from skyledger.operators.documents import PUT_ORDER, current_documents, slot_puts
 from skyledger.operators.hours import CITY_DAY, hour_sets
 from skyledger.schemas import SLOT
-
-log = logging.getLogger(__name__)
+from skyledger.sources.raw_folder import RawFolder
+from skyledger.sources.raw_source import RawSource, day_of
+from skyledger.sources.scratch import materialize
 
 DEFAULT_MAX_DAYS = 7
 
@@ -82,15 +83,6 @@ def date_spellings(slots: DataFrame) -> list[str]:
     return [row.source_date for row in slots.select("source_date").distinct().collect()]
 
 
-def landed_dates(puts: DataFrame) -> list[str]:
-    """The ``date_spellings`` of a raw store, with a warning if it has keys that name no slot."""
-    spelling = F.when(keys.is_slot_key(), keys.slot_of()["source_date"])
-    per_date = dict(puts.groupBy(spelling).count().collect())
-    if strays := per_date.pop(None, 0):
-        log.warning("skipping %d puts whose keys name no slot; see landing_inventory", strays)
-    return list(per_date)
-
-
 def on_dates(rows: DataFrame, spellings: Iterable[str]) -> DataFrame:
     """The rows of these dates. As literals they prune partitions and row groups before any scan."""
     listed = ", ".join(f"'{spelling}'" for spelling in spellings)
@@ -152,7 +144,7 @@ def newest_first(spellings: Iterable[str], max_days: int) -> list[list[str]]:
     """Group date spellings into runs of ``max_days`` calendar dates, the newest run first."""
     by_day: dict[date, list[str]] = {}
     for spelling in sorted(spellings):
-        by_day.setdefault(date(*map(int, spelling.split("-"))), []).append(spelling)
+        by_day.setdefault(day_of(spelling), []).append(spelling)
     days = sorted(by_day, reverse=True)
     return [
         [spelling for day in days[start : start + max_days] for spelling in by_day[day]]
@@ -160,7 +152,41 @@ def newest_first(spellings: Iterable[str], max_days: int) -> list[list[str]]:
     ]
 
 
-def puts_of_dates(puts: DataFrame, spellings: Iterable[str]) -> DataFrame:
-    """The puts in the folders of these dates. A key prefix lets the scan skip all the others."""
-    in_folders = (f"startswith(object_key, '{keys.RAW_PREFIX}{each}/')" for each in spellings)
-    return puts.where(" OR ".join(in_folders) or "false")
+def newest_with_work(
+    raw: RawSource, max_days: int, with_work: Callable[[list[str]], list[str]]
+) -> list[str]:
+    """The spellings of the newest ``max_days`` calendar dates that ``with_work`` picks out.
+
+    Dates are searched newest first, as many at a time as are still wanted, so none is searched
+    that is older than the last one taken. Where searching is cheap, the second step takes the rest.
+    """
+    days, found, step = newest_first(raw.dates(), 1), [], max_days
+    while days and step > 0:
+        found += with_work([spelling for day in days[:step] for spelling in day])
+        days, step = days[step:], max_days - len(newest_first(found, 1))
+        if step > 0 and raw.cheap_to_search:
+            step = len(days)
+    return next(iter(newest_first(found, max_days)), [])
+
+
+def pending_files(
+    folder: RawFolder, listing: DataFrame, max_days: int = DEFAULT_MAX_DAYS
+) -> DataFrame:
+    """The files whose slot has no data file in ``listing``, of the newest ``max_days`` such dates.
+
+    They are puts, as ``Transform`` takes them, with their slot, ``size_bytes`` and ``date_rank``,
+    1 for the newest date. The folders of older dates are not opened.
+    """
+    done, searches = materialize(listed_slots(listing).select(SLOT), "listed-slots"), []
+
+    def with_work(dates: list[str]) -> list[str]:
+        files = slot_puts(folder.puts_on(dates).drop("body"))
+        pending = files.join(on_dates(done, dates), SLOT, "left_anti")
+        searches.append(materialize(pending, "pending"))
+        return date_spellings(searches[-1])
+
+    dates = newest_with_work(folder, max_days, with_work) or with_work([])
+    days = F.lit([str(day_of(day[0])) for day in newest_first(dates, 1)]).cast("array<date>")
+    rank = F.array_position(days, calendar_date("source_date")).cast("int")
+    ranked = reduce(DataFrame.union, searches).withColumn("date_rank", rank)
+    return folder.with_bodies(ranked, dates)

@@ -5,77 +5,73 @@ would append each slot a second time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import calendar_date, instant, now_micros
-from skyledger.operators.documents import current_documents
+from skyledger.operators.documents import current_documents, slot_puts
 from skyledger.plans.transform import discovery
 from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
 from skyledger.plans.transform.flattening import flatten_slots
-from skyledger.plans.transform.store import LoadReport, Parsed, ProcessedStore, parsed
+from skyledger.plans.transform.store import LoadReport, ProcessedStore, parsed
+from skyledger.schemas import LANDING_OBJECTS, SLOT
 from skyledger.sources.journal import Journal
-from skyledger.sources.raw_store import read_puts
+from skyledger.sources.raw_source import VERSION, LoosePuts, RawSource
+from skyledger.sources.raw_store import open_raw
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import BY_DATE
 
 
 class Transform:
-    """Loads the pending documents of a raw store into a processed store, newest dates first."""
+    """Loads the pending documents of a raw store into a processed store, newest dates first.
 
-    def __init__(self, puts: DataFrame, store: ProcessedStore, max_days: int = DEFAULT_MAX_DAYS):
+    What is pending is told from keys alone, and only those documents are then read.
+    """
+
+    def __init__(
+        self, raw: RawSource | DataFrame, store: ProcessedStore, max_days: int = DEFAULT_MAX_DAYS
+    ):
         if max_days < 1:
             raise ValueError(f"max_days must be at least 1, not {max_days}")
-        self.puts = puts
+        is_table = isinstance(raw, DataFrame)
+        self.raw = LoosePuts(raw.select(LANDING_OBJECTS.names)) if is_table else raw
         self.store = store
         self.max_days = max_days
         self.runs = Journal(store.spark, f"{store.location}/runs")
 
     def run(self) -> LoadReport:
         """Load the newest ``max_days`` dates that have pending documents."""
-        return self.load_dates(self.next_dates())
+        return self._load(*self._discover(), now_micros())
 
     def next_dates(self) -> list[str]:
-        """The dates that the next run takes. Finding them reads keys only, no document.
-
-        Older dates are searched only if some of the newest have nothing pending.
-        """
-        landed = discovery.landed_dates(self.puts)
-        newest = self._first_run(landed)
-        pending = self._pending_dates(discovery.puts_of_dates(self.puts, newest), newest)
-        older = [date for date in landed if date not in newest]
-        if older and len(pending) < len(newest):
-            pending += self._pending_dates(self.puts, older)
-        return self._first_run(pending)
+        """The dates that the next run takes."""
+        return self._discover()[0]
 
     def load_dates(self, dates: Sequence[str]) -> LoadReport:
         """Load what is pending on these dates, reading only their part of either store."""
-        if not dates:
-            return LoadReport(now_micros())
         self.store.table.recover()
-        puts = discovery.puts_of_dates(self.puts, dates)
-        with parsed(self._pending_documents(puts, dates)) as pending:
-            return self.store.load(pending, now_micros())
+        return self._load(dates, [self._pending(dates)], now_micros())
 
     def catch_up(self) -> list[LoadReport]:
         """Do daily runs until nothing is pending, first finishing one that was stopped.
 
-        The backlog is found and parsed once for all runs. A run's dates and time are recorded
-        before it writes, so a resumed run is the same run.
+        The backlog's keys are found once, and each run reads its own documents. A run's dates and
+        time are recorded before it writes, so a resumed run is the same run.
         """
         self.store.table.recover()
-        landed = discovery.landed_dates(self.puts)
-        with parsed(self._pending_documents(self.puts, landed)) as backlog:
-            remaining, reports = backlog.dates, []
-            for step in self.runs.open_steps():
-                remaining -= set(self.runs.facts(step)["dates"])
-                reports.append(self._complete(step, backlog))
-            first = len(self.runs.done_steps()) + 1
-            for number, dates in enumerate(discovery.newest_first(remaining, self.max_days), first):
-                step = f"run-{number:06d}"
-                self.runs.begin(step, number=number, dates=dates, run_time=now_micros())
-                reports.append(self._complete(step, backlog))
-            return reports
+        backlog = materialize(self._pending(self.raw.dates()).sort("source_date"), "backlog")
+        remaining, reports = set(discovery.date_spellings(backlog)), []
+        for step in self.runs.open_steps():
+            remaining -= set(self.runs.facts(step)["dates"])
+            reports.append(self._complete(step, backlog))
+        first = len(self.runs.done_steps()) + 1
+        for number, dates in enumerate(discovery.newest_first(remaining, self.max_days), first):
+            step = f"run-{number:06d}"
+            self.runs.begin(step, number=number, dates=dates, run_time=now_micros())
+            reports.append(self._complete(step, backlog))
+        return reports
 
     def catch_up_summary(self) -> DataFrame:
         """What each catch-up run wrote and quarantined per calendar date, counted in the store."""
@@ -96,32 +92,50 @@ class Transform:
         )
 
     def rebuild(self) -> None:
-        """Replace every partition that has a readable document by the rows of its documents.
+        """Give every landed slot the row of its current document, or none if that is unreadable.
 
-        Other partitions stay. Rows of a replaced partition whose document has expired do not.
+        Slots without a raw document keep their rows, in either layout. A stop loses nothing.
         """
+        table, puts, run_time = self.store.table, self.raw.puts(), now_micros()
+        rows = flatten_slots(puts).withColumn("processing_time", instant(run_time))
+        if not table.exists():
+            table.replace_partitions(rows)
+            return
+        table.recover()
+        landed = materialize(slot_puts(puts).select(SLOT).distinct(), "landed-slots")
+        stored = table.read(only=discovery.date_spellings(landed))
+        partition = list(table.partition_by)
+        touched = stored.join(landed, SLOT, "left_semi") if partition == SLOT else stored
+        kept = touched.join(landed, SLOT, "left_anti")
+        table.commit(f"rebuild-{run_time}", kept.unionByName(rows), instead_of=touched)
+
+    def _pending(self, dates: Sequence[str]) -> DataFrame:
+        """The slot and version, but not the body, of the documents pending on these dates."""
+        current = current_documents(self.raw.puts_on(dates).select(VERSION))
+        untried = self.store.without_quarantined(current)
+        return discovery.not_in_table(untried, self.store.observations_on(dates))
+
+    def _discover(self) -> tuple[list[str], list[DataFrame]]:
+        """The dates of the next run, and what the searches for them found pending."""
         self.store.table.recover()
-        rows = flatten_slots(self.puts).withColumn("processing_time", instant(now_micros()))
-        self.store.table.replace_partitions(rows)
-
-    def _first_run(self, dates: Sequence[str]) -> list[str]:
-        return next(iter(discovery.newest_first(dates, self.max_days)), [])
+        searches = []
 
-    def _candidates(self, puts: DataFrame) -> DataFrame:
-        return self.store.without_quarantined(current_documents(puts))
+        def with_work(dates: list[str]) -> list[str]:
+            searches.append(materialize(self._pending(dates), "pending"))
+            return discovery.date_spellings(searches[-1])
 
-    def _pending_dates(self, puts: DataFrame, among: Sequence[str]) -> list[str]:
-        landed = discovery.on_dates(self._candidates(puts), among)
-        pending = discovery.pending_hours(landed, self.store.observations_on(among))
-        return discovery.date_spellings(pending)
+        return discovery.newest_with_work(self.raw, self.max_days, with_work), searches
 
-    def _pending_documents(self, puts: DataFrame, their_dates: Sequence[str]) -> DataFrame:
-        processed = self.store.observations_on(their_dates)
-        return discovery.not_in_table(self._candidates(puts), processed)
+    def _load(self, dates: Sequence[str], pending: list[DataFrame], run_time: int) -> LoadReport:
+        if not dates:
+            return LoadReport(run_time)
+        chosen = discovery.on_dates(reduce(DataFrame.union, pending), dates)
+        with parsed(self.raw.with_bodies(chosen, dates)) as documents:
+            return self.store.load(documents, run_time)
 
-    def _complete(self, step: str, backlog: Parsed) -> LoadReport:
+    def _complete(self, step: str, backlog: DataFrame) -> LoadReport:
         run = self.runs.facts(step)
-        report = self.store.load(backlog.on(run["dates"]), run["run_time"])
+        report = self._load(run["dates"], [backlog], run["run_time"])
         self.runs.finish(step)
         return report
 
@@ -136,4 +150,4 @@ def run_transform(
 ) -> LoadReport:
     """One daily run from a raw table or a folder of JSON files into a processed location."""
     store = ProcessedStore(spark, processed_location, layout, history)
-    return Transform(read_puts(spark, raw_location), store, max_days).run()
+    return Transform(open_raw(spark, raw_location), store, max_days).run()

@@ -10,7 +10,6 @@ from skyledger.plans.reports import recent
 from skyledger.plans.transform.discovery import DEFAULT_MAX_DAYS
 from skyledger.plans.transform.job import Transform
 from skyledger.plans.transform.store import LoadReport, ProcessedStore
-from skyledger.schemas import LANDING_OBJECTS
 from skyledger.sources.journal import Journal
 from skyledger.sources.raw_store import FETCHED, STORED, RawStore, as_writes, last_fetch_per_slot
 from skyledger.sources.tables import BY_DATE
@@ -59,7 +58,7 @@ class Refresh:
         self.raw.upsert(writes, last_fetch_per_slot)
 
     def _transform(self) -> Transform:
-        return Transform(self.raw.read().select(LANDING_OBJECTS.names), self.store, self.max_days)
+        return Transform(self.raw, self.store, self.max_days)
 
     def _publish(self) -> None:
         recent.publish_reports(self.store.observations(), f"{self.location}/reports")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
-from skyledger.operators.documents import PUT_ORDER, flatten
+from skyledger.operators.documents import flatten
 from skyledger.plans.transform.discovery import on_dates
 from skyledger.schemas import INT, LANDING_OBJECTS, STRING, TIMESTAMP, struct_of
+from skyledger.sources.raw_source import VERSION
 from skyledger.sources.scratch import materialized
 from skyledger.sources.tables import BY_DATE, Table, processed_table
 
@@ -47,11 +48,6 @@ class Parsed:
         """The number of readable, or of unreadable, documents."""
         return sum(row.documents for row in self.tally if row.readable == readable)
 
-    def on(self, dates: Collection[str]) -> "Parsed":
-        """The documents of some dates."""
-        tally = [row for row in self.tally if row.source_date in dates]
-        return Parsed(on_dates(self.rows, dates), tally)
-
 
 @contextmanager
 def parsed(documents: DataFrame) -> Iterator[Parsed]:
@@ -98,8 +94,7 @@ class ProcessedStore:
 
     def without_quarantined(self, puts: DataFrame) -> DataFrame:
         """Drop the puts already found unreadable. A new put of the same key is tried again."""
-        version = ["object_key", *PUT_ORDER]
-        return puts.join(self.quarantine.read().select(version), version, "left_anti")
+        return puts.join(self.quarantine.read().select(VERSION), VERSION, "left_anti")
 
     def set_aside(self, unreadable: DataFrame) -> None:
         """Add documents to the quarantine, in few files however thinly they are spread."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import folders_of, is_data_file
 from skyledger.operators.documents import current_documents, flatten
 from skyledger.schemas import DOCUMENT_COLUMNS, OBSERVATIONS, SLOT
-from skyledger.sources.raw_folder import list_files
+from skyledger.sources.listing import list_files
 from skyledger.sources.tables import BY_DATE, write_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024

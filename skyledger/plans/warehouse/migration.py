@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField
 
 from skyledger.schemas import OBSERVATIONS
 from skyledger.sources import filesystem
-from skyledger.sources.raw_folder import list_files
+from skyledger.sources.listing import list_files
 from skyledger.sources.scratch import materialized
 from skyledger.sources.tables import BY_DATE, processed_table
 

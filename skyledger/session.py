@@ -21,11 +21,6 @@ DEFAULTS = {
     # Micro-batches and catch-up runs repeat their plans; these two let them reuse compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams that never drop a late row remember every id, which is more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import percent_decoded
 from skyledger.schemas import OBSERVATIONS
 from skyledger.sources import filesystem
-from skyledger.sources.raw_folder import list_files
+from skyledger.sources.listing import list_files
 from skyledger.sources.tables import BY_DATE, processed_table, restore_empty_date
 
 _PROBLEMS_SHOWN = 10
@@ -67,7 +67,9 @@ class ExternalTable:
         if filesystem.any_child(self.spark, self.location):
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
             in_folder_names = {name: fixed[name] for name in self.layout}
-            found["files"] = in_folder_names | dict(reader.parquet(self.location).dtypes)
+            # Files may have further columns, such as the ``copies`` that compaction counts.
+            declared = (each for each in reader.parquet(self.location).dtypes if each[0] in fixed)
+            found["files"] = in_folder_names | dict(declared)
         return [
             f"{name} is {types.get(name, 'missing')} in the {place}"
             for place, types in found.items()

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TABLES
 from skyledger.sources import filesystem
-from skyledger.sources.raw_folder import list_files
+from skyledger.sources.listing import list_files
 from skyledger.sources.raw_store import read_puts
-from skyledger.sources.tables import processed_table
-
-FILES_PER_BATCH = 100_000
+from skyledger.sources.tables import processed_table, stream_parquet
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -18,8 +16,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The files that are added to a Parquet folder, as a stream of the table ``name``."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return reader.parquet(path).selectExpr(*TABLES[name].names)
+    return stream_parquet(spark, path, TABLES[name])
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Marker files and folder names, on whichever file system the session can reach."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -56,6 +56,13 @@ def any_child(spark: SparkSession, folder: str) -> str | None:
     return next(_visible_names(spark, folder), None)
 
 
+def partition_folder(spark: SparkSession, values: Mapping[str, object]) -> str:
+    """The relative path at which Spark stores the partition with these column values."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    texts = {name: None if value is None else str(value) for name, value in values.items()}
+    return "/".join(naming.getPartitionPathString(name, text) for name, text in texts.items())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must not exist yet."""
     system, origin = _resolve(spark, source)

@@ -1,102 +1,186 @@
-"""The raw store as a folder of JSON files, one per key, and listings of any folder."""
+"""The raw store as a folder of JSON files, one per key.
 
+Spark's own readers list a whole tree in one process, and pass over or fail on empty files and on
+names with a colon or a leading dot or underscore. A city can be called any of that. So tasks list,
+read and write the files themselves, and only the date folders that are asked for.
+"""
+
+import hashlib
+import json
 import logging
-from collections.abc import Iterator
+import math
+import re
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.keys import RAW_FOLDER, is_slot_key
-from skyledger.functions.text import percent_decoded
+from skyledger.schemas import LANDING_OBJECTS, PROCESSED_FILES
 from skyledger.sources import filesystem
+from skyledger.sources.raw_source import RawSource, real_dates
+from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import Table, stream_parquet
 
 log = logging.getLogger(__name__)
 
-# Hadoop paths cannot hold a colon, and Spark takes a leading dot or underscore as hidden.
-_UNREADABLE_NAME = r"/([._][^/]*|[^/]*:[^/]*)\z"
-
-# Spark budgets megabytes for opening a file, which would mean a task per few documents.
-_TASKS_PER_CORE = 4
+FILES_PER_TASK = 5_000
+_READS_IN_FLIGHT = 8
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A key that cannot be a path, such as one with a slash in its city, is stored in this folder beside
+# the files of its date: under its hash, and with the key itself as the first line.
+_ESCAPED = ".escaped"
+_KEY_PARTS = re.compile(rf"{RAW_FOLDER}/(dt=[^/]*)/(.*)", re.DOTALL)
+_MAX_NAME_BYTES = 255
 
 
-def _keyed(files: DataFrame, root: str) -> DataFrame:
-    """Key files by their path below ``root``; a filter on the key drops them unopened."""
-    depth = urlsplit(filesystem.qualified_uri(files.sparkSession, root)).path.count("/")
-    up_to_root = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
-    below_root = F.regexp_replace("_metadata.file_path", up_to_root, "")
-    return files.select(
-        percent_decoded(below_root).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-        "content",
-    ).coalesce(_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
+def _is_file_name(name: str) -> bool:
+    reserved = name in ("", ".", "..", _ESCAPED) or "/" in name or "\0" in name
+    return not reserved and len(name.encode()) <= _MAX_NAME_BYTES
 
 
-def _as_puts(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.xxhash64("object_key", "size_bytes").alias("put_id"),
-        "object_key",
-        "last_modified",
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+def _path_of(key: str) -> str:
+    """Where a key is stored below the root: at the key itself wherever that can be."""
+    parts = _KEY_PARTS.fullmatch(key)
+    has_folder = parts and _is_file_name(parts[1])
+    if has_folder and _is_file_name(parts[2]):
+        return key
+    folder = parts[1] if has_folder else "dt="
+    return f"{RAW_FOLDER}/{folder}/{_ESCAPED}/{hashlib.sha256(key.encode()).hexdigest()}"
 
 
-def _files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The files under ``root/folder``, but for hidden and empty ones, which Spark passes over."""
-    return _keyed(spark.read.load(f"{root}/{folder}", "binaryFile", recursiveFileLookup=True), root)
+def _content(system: FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as file:
+        return file.read()
 
 
-def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Key, size and time of the files under ``root/folder``, without opening any."""
-    return _files(spark, root, folder).drop("content")
+def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = filesystem.task_filesystem(uri)
 
+    def key_of(path: str) -> str:
+        if path.split("/")[-2] == _ESCAPED:
+            return json.loads(_content(system, path).partition(b"\n")[0])
+        return path[len(root) + 1 :]
 
-def read_raw_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files of a raw folder as puts. Each is one whole text, on one line or many."""
-    return _as_puts(_files(spark, root, RAW_FOLDER))
+    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+        inside = FileSelector(f"{root}/{RAW_FOLDER}/{folder}", allow_not_found=True, recursive=True)
+        files = [entry for entry in system.get_file_info(inside) if entry.is_file]
+        columns = [
+            [key_of(file.path) for file in files],
+            [file.size for file in files],
+            [file.mtime_ns // 1_000_000 * 1_000 for file in files],
+        ]
+        yield pa.record_batch(columns, to_arrow_schema(PROCESSED_FILES))
 
 
-def stream_raw_folder(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive in a raw folder, as a stream of puts. Each key is read only once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_puts(_keyed(reader.load(f"{root}/{RAW_FOLDER}"), root))
+def _read(system: FileSystem, root: str, key: str) -> str:
+    path = _path_of(key)
+    try:
+        content = _content(system, f"{root}/{path}")
+    except FileNotFoundError:
+        return ""
+    return (content if path == key else content.partition(b"\n")[2]).decode(errors="replace")
 
 
-def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = filesystem.task_filesystem(uri)
     for batch in batches:
-        files = batch.filter(batch["storable"]).to_pydict()
-        for folder in {key.rpartition("/")[0] for key in files["object_key"]}:
+        keys = batch["object_key"].to_pylist()
+        paths = list(map(_path_of, keys))
+        for folder in {path.rpartition("/")[0] for path in paths}:
             system.create_dir(f"{root}/{folder}")
-        for key, body in zip(files["object_key"], files["body"]):
-            with system.open_output_stream(f"{root}/{key}") as file:
-                file.write(body.encode())
-        yield batch.select(["storable"])
-
-
-def write_raw_folder(documents: DataFrame, root: str) -> int:
-    """Store documents, one per key, as files at their keys; return how many were stored.
-
-    Spark's writers cannot choose file names, so tasks put the files themselves; a retried task
-    puts the same bytes again. Stray keys, which could point anywhere, and names that Spark could
-    not read back are left out with a warning.
-    """
-    spark = documents.sparkSession
-    filesystem.make_folder(spark, f"{root}/{RAW_FOLDER}")
-    storable = is_slot_key() & ~F.col("object_key").rlike(_UNREADABLE_NAME)
-    stored, left_out = (
-        documents.select("object_key", "body", storable.alias("storable"))
-        .repartition(spark.sparkContext.defaultParallelism, F.xxhash64("object_key"))
-        .mapInArrow(partial(_put_files, filesystem.qualified_uri(spark, root)), "storable boolean")
-        .selectExpr("count_if(storable)", "count_if(NOT storable)")
-        .first()
-    )
-    if left_out:
-        log.warning("%d documents have keys that cannot be files under %s", left_out, root)
-    return stored
+        for key, path, body in zip(keys, paths, batch["body"].to_pylist()):
+            with system.open_output_stream(f"{root}/{path}", compression=None) as file:
+                file.write((body if path == key else f"{json.dumps(key)}\n{body}").encode())
+        yield batch.select(["object_key"])
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """The rows, computed once, in as many tasks as opening a file for each calls for."""
+    size = Observation()
+    stored = materialize(files.observe(size, F.count("*").alias("files")), "raw-files")
+    return stored.repartition(max(math.ceil(size.get["files"] / FILES_PER_TASK), 1), "object_key")
+
+
+@dataclass(frozen=True)
+class RawFolder(RawSource):
+    """The files under ``root/historical``. Each is one whole text, on one line or many."""
+
+    spark: SparkSession
+    root: str
+
+    cheap_to_search = False
+
+    def dates(self) -> list[str]:
+        return real_dates(self._folders(), self.root)
+
+    def puts(self) -> DataFrame:
+        return self._as_puts(_dealt_out(self._listing(self._folders())))
+
+    def puts_on(self, dates: Collection[str]) -> DataFrame:
+        strays, stray = Observation(), F.when(~is_slot_key(), F.col("object_key"))
+        listing = self._listing([f"dt={date}" for date in dates])
+        figures = F.count(stray).alias("files"), F.min(stray).alias("first")
+        files = materialize(listing.observe(strays, *figures), "raw-listing")
+        if strays.get["files"]:
+            log.warning("skipping %(files)d files that name no slot, such as %(first)s", strays.get)
+        return self._as_puts(files)
+
+    def with_bodies(self, chosen: DataFrame, dates: Collection[str]) -> DataFrame:
+        return self._with_body(_dealt_out(chosen))
+
+    def write(self, documents: DataFrame) -> int:
+        """Store documents, one per key, whatever the key; return how many.
+
+        Spark's writers cannot choose file names, so tasks put the files themselves; a retried task
+        puts the same bytes again. No key can lead out of the folder.
+        """
+        filesystem.make_folder(self.spark, f"{self.root}/{RAW_FOLDER}")
+        files = _dealt_out(documents.select("object_key", "body"))
+        return files.mapInArrow(partial(_write, self._uri), "object_key string").count()
+
+    def stream(self, manifest: str) -> DataFrame:
+        """The files that are there now as a stream of puts, each version once, however old it is.
+
+        The stream is that of the table at ``manifest``, to which this adds the files that it lacks.
+        """
+        seen = Table(self.spark, filesystem.make_folder(self.spark, manifest), PROCESSED_FILES)
+        arrivals = _dealt_out(self._listing(self._folders()).subtract(seen.read()))
+        if not arrivals.isEmpty():
+            seen.append(arrivals)
+        return self._as_puts(stream_parquet(self.spark, manifest, PROCESSED_FILES))
+
+    @property
+    def _uri(self) -> str:
+        return filesystem.qualified_uri(self.spark, self.root)
+
+    def _folders(self) -> list[str]:
+        system, root = filesystem.task_filesystem(self._uri)
+        entries = system.get_file_info(FileSelector(f"{root}/{RAW_FOLDER}"))
+        return sorted(entry.base_name for entry in entries if entry.type == FileType.Directory)
+
+    def _listing(self, folders: list[str]) -> DataFrame:
+        names = self.spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+        return names.mapInArrow(partial(_list, self._uri), PROCESSED_FILES)
+
+    def _as_puts(self, files: DataFrame) -> DataFrame:
+        numbered = files.withColumn("put_id", F.xxhash64("object_key", "size_bytes"))
+        return self._with_body(numbered).select(*LANDING_OBJECTS.names, "size_bytes")
+
+    def _with_body(self, files: DataFrame) -> DataFrame:
+        """A file is opened only if its body is used. One that has gone meanwhile reads as empty."""
+        uri = self._uri
+
+        @F.arrow_udf("string")
+        def body(keys: pa.Array) -> pa.Array:
+            read = partial(_read, *filesystem.task_filesystem(uri))
+            with ThreadPoolExecutor(_READS_IN_FLIGHT) as pool:
+                return pa.array(pool.map(read, keys.to_pylist()), pa.string())
+
+        return files.withColumn("body", body("object_key"))

@@ -1,9 +1,11 @@
-"""The raw store as a table: one row per key, by date, where the last write wins.
+"""The raw store as a table by date, where the last write of a key wins.
 
-At volume this replaces the folder of one small file per document, and it can hold any key.
+At volume this replaces the folder of one small file per document. Landing only adds files. A
+document that a later one replaces stays on disk, hidden from readers, until so many of its date's
+are replaced that rewriting the date pays.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +14,18 @@ from pyspark.sql.types import BooleanType
 
 from skyledger.functions.keys import RAW_FOLDER, key_date, slot_identity
 from skyledger.functions.times import date_folder
+from skyledger.operators.documents import current_objects
+from skyledger.operators.joins import look_up
 from skyledger.schemas import LANDING_OBJECTS, STRING, struct_of
 from skyledger.sources import filesystem
-from skyledger.sources.raw_folder import read_raw_folder, write_raw_folder
+from skyledger.sources.raw_folder import RawFolder
+from skyledger.sources.raw_source import VERSION, LoosePuts, RawSource, day_of, in_date_folders
+from skyledger.sources.scratch import materialize, materialized
 from skyledger.sources.tables import Table
 
+# A date is rewritten once this share of its stored documents is replaced.
+MAX_REPLACED_SHARE = 0.25
+
 STORED = "stored"
 FETCHED = "fetched"
 
@@ -28,11 +37,21 @@ def holds_files(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(spark, f"{location}/{RAW_FOLDER}")
 
 
-def read_puts(spark: SparkSession, location: str) -> DataFrame:
-    """The puts at a raw location, be it a folder of JSON files or a Parquet table."""
+def open_raw(spark: SparkSession, location: str) -> RawSource:
+    """A raw location, be it a folder of JSON files, a table by date or any other table of puts."""
     if holds_files(spark, location):
-        return read_raw_folder(spark, location)
-    return spark.read.schema(LANDING_OBJECTS).parquet(location).select(LANDING_OBJECTS.names)
+        return RawFolder(spark, location)
+    store = RawStore(spark, location)
+    first = filesystem.any_child(spark, location) or ""
+    if first.startswith("dt=") or store.table.journal.open_steps():
+        return store
+    return LoosePuts(spark.read.schema(LANDING_OBJECTS).parquet(location))
+
+
+def read_puts(spark: SparkSession, location: str) -> DataFrame:
+    """The puts at a raw location. A store that the jobs keep gives one per key."""
+    raw = open_raw(spark, location)
+    return (raw.read() if isinstance(raw, RawStore) else raw.puts()).select(LANDING_OBJECTS.names)
 
 
 def as_writes(puts: DataFrame, origin: str) -> DataFrame:
@@ -68,24 +87,71 @@ def last_fetch_per_slot(writes: DataFrame) -> DataFrame:
     return _winners(writes, slot_identity(), "fetched", "last_modified", "put_id")
 
 
-class RawStore:
-    """The current raw documents at one location."""
+Rule = Callable[[DataFrame], DataFrame]
+
+_STORED_VERSION = [*VERSION, "origin", "is_new", "dt"]
+
+
+def _dates_to_rewrite(stored: DataFrame, winners: DataFrame) -> list[str]:
+    """The dates with many replaced documents, or with one that no later put of its key hides."""
+    order = "struct(last_modified, put_id)"
+    same = " AND ".join(f"stored.{name} <=> winner.{name}" for name in _STORED_VERSION)
+    compared = stored.withColumn("order", F.expr(order)).alias("stored").join(
+        winners.withColumn("winning_order", F.expr(order)).alias("winner"),
+        F.expr("stored.object_key = winner.object_key"),
+        "left",
+    )
+    per_date = compared.groupBy("stored.dt").agg(
+        F.expr(f"avg(int(NOT ({same}))) AS replaced"),
+        F.expr(f"every(({same}) OR (winning_order > order) IS TRUE) AS hidden"),
+    )
+    due = per_date.where((F.col("replaced") >= MAX_REPLACED_SHARE) | ~F.col("hidden"))
+    return [row.dt for row in due.collect()]
+
+
+class RawStore(RawSource):
+    """The raw documents at one location."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, _SCHEMA, ["dt"], ["object_key"])
 
     def read(self) -> DataFrame:
-        """The puts, with their ``origin`` and whether the key ``is_new``: only ever fetched."""
-        return self.table.read().drop("dt")
-
-    def upsert(
-        self, writes: DataFrame, rule: Callable[[DataFrame], DataFrame] = last_write_per_key
-    ) -> None:
-        """Merge ``as_writes`` rows into the dates they touch. Doing it again changes nothing."""
-        if self.table.exists():
-            self.table.merge(f"upsert-{uuid4().hex}", writes, rule)
-        else:
+        """Each key's document, with its ``origin`` and whether it ``is_new``: only ever fetched."""
+        return current_objects(self.table.read()).drop("dt")
+
+    def dates(self) -> list[str]:
+        self.table.recover()
+        days = filter(None, map(day_of, self.table.partitions()))
+        widths = [(month, day) for month in (1, 2) for day in (1, 2)]
+        return sorted({f"{d.year:04}-{d.month:0{m}}-{d.day:0{n}}" for d in days for m, n in widths})
+
+    def puts(self) -> DataFrame:
+        return self.table.read().select(LANDING_OBJECTS.names)
+
+    def puts_on(self, dates: Collection[str]) -> DataFrame:
+        days = sorted({str(day_of(spelling)) for spelling in dates})
+        rows = self.table.read(only=days).where(F.col("dt").isin(days))
+        return in_date_folders(rows, dates).select(LANDING_OBJECTS.names)
+
+    def upsert(self, writes: DataFrame, rule: Rule = last_write_per_key) -> None:
+        """Merge ``as_writes`` rows into the dates they touch. Doing it again changes nothing.
+
+        The winners are chosen from keys alone; stored bodies are read only to rewrite a date.
+        """
+        if not self.table.exists():
             self.table.replace_partitions(rule(writes))
+            return
+        self.table.recover()
+        with materialized(rule(writes), "writes") as arrivals:
+            dates = [row.dt for row in arrivals.select("dt").distinct().collect()]
+            stored = self.table.read(only=dates)
+            contenders = stored.unionByName(arrivals).withColumn("body", F.lit(""))
+            winners = materialize(rule(contenders).select(_STORED_VERSION), "winners")
+            if rewritten := _dates_to_rewrite(stored, winners):
+                merged = stored.unionByName(arrivals).where(F.col("dt").isin(rewritten))
+                self.table.commit(f"upsert-{uuid4().hex}", rule(merged))
+            fresh = winners.subtract(self.table.read(only=dates).select(_STORED_VERSION))
+            self.table.append(look_up(arrivals.drop("is_new"), fresh, [*VERSION, "origin", "dt"]))
 
 
 def land(puts: DataFrame, location: str, as_files: bool = False) -> None:
@@ -96,6 +162,6 @@ def land(puts: DataFrame, location: str, as_files: bool = False) -> None:
     writes = as_writes(puts, FETCHED)
     spark = puts.sparkSession
     if holds_files(spark, location) or (as_files and not filesystem.any_child(spark, location)):
-        write_raw_folder(last_write_per_key(writes), location)
+        RawFolder(spark, location).write(last_write_per_key(writes))
     else:
         RawStore(spark, location).upsert(writes)

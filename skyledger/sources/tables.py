@@ -19,6 +19,10 @@ from skyledger.sources.journal import Journal
 BY_DATE = ("source_date",)
 BY_SLOT = tuple(SLOT)
 
+FILES_PER_BATCH = 100_000
+# By default a stream never reads a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "100000000d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -53,11 +57,13 @@ class Table:
         """
         rows = self._stored(only)
         for step in self.journal.open_steps():
-            staged = self._staged(self.journal.facts(step)["folder"])
+            facts = self.journal.facts(step)
+            staged = self._staged(facts["folder"])
             if only is not None:
                 staged = staged.where(F.col(self.partition_by[0]).isin(list(only)))
-            partition = F.struct(*self.partition_by)
-            replaced = staged.select(partition.alias("replaced")).distinct()
+            partition, written = F.struct(*self.partition_by), staged.select(*self.partition_by)
+            emptied = self.spark.createDataFrame(facts.get("emptied", []), written.schema)
+            replaced = written.union(emptied).select(partition.alias("replaced")).distinct()
             others = rows.join(replaced, partition == F.col("replaced"), "left_anti")
             rows = others.unionByName(staged)
         return rows.selectExpr(*self.schema.names)
@@ -78,22 +84,28 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
-    def commit(self, step: str, rows: DataFrame) -> None:
+    def commit(self, step: str, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
         """Replace partitions by rows computed from them. Call ``recover`` before reading those.
 
         Swapping partitions is not atomic, so the rows are first stored beside them. From then on
-        the step can always be completed, however little of the old partitions is left.
+        the step can always be completed, however little of the old partitions is left. Partitions
+        of the stored rows ``instead_of`` that get no new row are moved to ``_retired/STEP``.
         """
         with filesystem.work_folder(self.spark, f"{self.path}/_staged", "step") as folder:
             rows.selectExpr(*self.schema.names).write.parquet(f"{folder}/rows")
             name = folder.rpartition("/")[2]
-            self.journal.begin(step, folder=name)
-            self._publish(step, name)
+            emptied = []
+            if instead_of is not None:
+                filled = self._staged(name).select(*self.partition_by).distinct()
+                before = instead_of.select(*self.partition_by).distinct()
+                emptied = before.subtract(filled).collect()
+            self.journal.begin(step, folder=name, emptied=emptied)
+            self._publish(step)
 
     def recover(self) -> None:
         """Complete a commit that stopped midway, if there is one."""
         for step in self.journal.open_steps():
-            self._publish(step, self.journal.facts(step)["folder"])
+            self._publish(step)
 
     def merge(
         self,
@@ -134,8 +146,14 @@ class Table:
     def _staged(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{folder}/rows")
 
-    def _publish(self, step: str, folder: str) -> None:
-        self.replace_partitions(self._staged(folder))
+    def _publish(self, step: str) -> None:
+        facts = self.journal.facts(step)
+        self.replace_partitions(self._staged(facts["folder"]))
+        for values in facts.get("emptied", []):
+            folder = filesystem.partition_folder(self.spark, dict(zip(self.partition_by, values)))
+            stale, retired = f"{self.path}/{folder}", f"{self.path}/_retired/{step}/{folder}"
+            if filesystem.exists(self.spark, stale):
+                filesystem.move(self.spark, stale, retired)
         self.journal.finish(step)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -143,6 +161,13 @@ class Table:
         return _clustered_writer(declared, self.partition_by, self.sort_by)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """The rows of the files that are added to a Parquet folder, however old the files are."""
+    limits = {"maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": _ANY_FILE_AGE}
+    reader = spark.readStream.schema(schema).options(**limits, **options)
+    return reader.parquet(path).selectExpr(*schema.names)
+
+
 def restore_empty_date(rows: DataFrame) -> DataFrame:
     """Folder names do not tell empty text from null, and ``source_date`` is never null."""
     return rows.withColumn("source_date", F.coalesce("source_date", F.lit("")))

@@ -10,11 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.session import configured
 from skyledger.sources.journal import Journal
 from skyledger.sources.tables import Table
 
 DEFAULT_BUCKETS = 8
 
+# Streams that never drop a late row remember every id, which is more than a heap holds. These
+# apply unless the session has settings of its own.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_available(
     stream: DataFrame,
@@ -24,7 +34,11 @@ def run_available(
 ) -> None:
     """Hand all input that is there now to ``handle_batch`` and stop; a failure is raised."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with configured(spark, settings):
+        query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def _thin_copies(identity: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,9 +49,8 @@ def _thin_copies(identity: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def once_each(stream: DataFrame, identity: str, time: str, lateness: str | None) -> DataFrame:
     """Drop repeated deliveries, also across batches.
 
-    Without ``lateness`` no row is ever too late and the ids are kept for good, which is why
-    ``session.DEFAULTS`` keeps state on disk. With one, such as ``"2 days"``, later rows are dropped
-    and the state stays bounded.
+    Without ``lateness`` no row is ever too late and the ids are kept for good, on disk. With one,
+    such as ``"2 days"``, later rows are dropped and the state stays bounded.
     """
     # A stream's deduplication has no map-side step, and would send all copies to a single task.
     stream = stream.mapInArrow(partial(_thin_copies, identity), stream.schema)

@@ -5,19 +5,26 @@ Rows may come twice and in any order. By default none is too late; see ``once_ea
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from skyledger.functions.text import city_id
 from skyledger.functions.times import date_folder, utc_date
 from skyledger.operators.ranking import latest
 from skyledger.plans.ingestion.responses import is_answered, is_good
 from skyledger.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, struct_of
+from skyledger.sources.tables import Table
 from skyledger.streaming.base import UpsertJob, once_each
 
 INCIDENT_GAP_MINUTES = 90
 INVOCATION_LIMIT_SECONDS = 120
 
+_REQUEST = ["request_id", "config_id", "invoked_at"]
+_LOGGED_CALL = struct_of(
+    response_id=BIGINT, request_id=BIGINT, received_at=TIMESTAMP, answered=BooleanType(), day=STRING
+)
+
 
 def _day(instant: str) -> Column:
     return date_folder(utc_date(instant)).alias("day")
@@ -131,11 +138,21 @@ class Outages(UpsertJob):
         return incidents.unionByName(emptied, allowMissingColumns=True)
 
 
+def _with_next(days: list[str], step: int) -> list[str]:
+    """The days, and the day ``step`` away from each."""
+    return [*days, *(str(date.fromisoformat(day) + timedelta(days=step)) for day in days)]
+
+
+def _days_of(rows: DataFrame) -> list[str]:
+    return [row.day for row in rows.select("day").distinct().collect()]
+
+
 class RequestCompletion(UpsertJob):
-    """What each invocation achieved within its time limit, from a join of the two streams.
+    """What each invocation achieved within its time limit, from the two streams.
 
-    An outer join would hold back a request without responses until a watermark passes. Here every
-    request enters the table at once, and the inner join's matches are added to it as they come.
+    Requests enter the table at once, and responses a log beside it; both are stored by day. A batch
+    counts anew for the requests that it bears on, and the time limit confines that to two days of
+    either table. So the stream holds no state, and nothing is ever too late.
     """
 
     schema = struct_of(
@@ -147,42 +164,44 @@ class RequestCompletion(UpsertJob):
         last_received_at=TIMESTAMP,
         day=STRING,
     )
-    # The responses of one request are spread over this many keys of the join's state. A running
-    # job's checkpoint depends on the number.
-    salts = 16
 
-    def run(self, requests: DataFrame, responses: DataFrame, lateness: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.calls = Table(spark, f"{location}/calls", _LOGGED_CALL, ["day"], ["request_id"])
+
+    def run(self, requests: DataFrame, responses: DataFrame) -> None:
         """Take in what is available on both streams; a response may come before its request."""
-        request = ["request_id", "config_id", "invoked_at"]
-        invocations = once_each(requests.select(request), "request_id", "invoked_at", lateness)
-        calls = responses.select(
-            "response_id",
-            "received_at",
-            F.col("request_id").alias("caller"),
-            F.pmod(F.hash("response_id"), F.lit(self.salts)).alias("call_salt"),
-            is_answered().cast("bigint").alias("answered"),
-        )
-        belongs = F.expr(
-            "request_id = caller AND salt = call_salt AND received_at >= invoked_at"
-            f" AND received_at <= invoked_at + INTERVAL {INVOCATION_LIMIT_SECONDS} SECONDS"
-        )
-        matches = (
-            invocations.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS salt")
-            .join(once_each(calls, "response_id", "received_at", lateness), belongs)
-            .selectExpr(*request, "1L AS calls", "answered", "received_at AS last_received_at")
-        )
-        self.consume(matches.union(requests.selectExpr(*request, "0L", "0L", "timestamp(NULL)")))
+        invocations = requests.select(*_REQUEST, _day("invoked_at"))
+        answers = responses.withColumns({"answered": is_answered(), "day": _day("received_at")})
+        calls = answers.select(_LOGGED_CALL.names)
+        self.consume(invocations.unionByName(calls, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """One row per request, those without responses too."""
         return self.table.read().drop("day")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return self.combine(batch.withColumn("day", _day("invoked_at")))
+        self.table.recover()
+        days, arrived = _days_of(batch), batch.where("response_id IS NOT NULL")
+        # A replayed batch is logged again, which is no different from a repeated delivery.
+        self.calls.append(arrived)
+        known = self.table.read(only=_with_next(days, -1))
+        answered = known.join(arrived.select("request_id").distinct(), "request_id", "left_semi")
+        requests = batch.where("response_id IS NULL").select(*_REQUEST, "day")
+        concerned = requests.union(answered.select(*_REQUEST, "day")).distinct()
+
+        logged = self.calls.read(only=_with_next(_with_next(days, -1), 1)).drop("day").distinct()
+        belongs = F.expr(
+            "request_id = caller AND received_at >= invoked_at"
+            f" AND received_at <= invoked_at + INTERVAL {INVOCATION_LIMIT_SECONDS} SECONDS"
+        )
+        matched = concerned.join(logged.withColumnRenamed("request_id", "caller"), belongs)
+        counted = matched.groupBy(*_REQUEST, "day").agg(
+            F.count("*").alias("calls"),
+            F.count_if("answered").alias("answered"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        return counted.union(requests.selectExpr("*", "0L", "0L", "timestamp(NULL)"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("request_id", "config_id", "invoked_at", "day").agg(
-            F.sum("calls").alias("calls"),
-            F.sum("answered").alias("answered"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
+        return latest(rows, _REQUEST, "calls")

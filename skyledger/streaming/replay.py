@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.slicing import time_cuts
 from skyledger.sources import filesystem
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.tables import stream_parquet
 
 DEFAULT_BATCHES = 3
 
@@ -26,8 +27,9 @@ class Playback:
             self._held, partitionBy="batch"
         )
         self.batches = filesystem.child_names(self._spark, self._held)
-        reader = self._spark.readStream.schema(rows.schema)
-        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
+        self.stream = stream_parquet(
+            self._spark, self._inbox, rows.schema, recursiveFileLookup=True
+        )
 
     def deliver(self, batch: str) -> None:
         """Let one of ``batches`` arrive."""

@@ -12,7 +12,7 @@ from skyledger.schemas import BIGINT, STRING, struct_of
 from skyledger.sources import scratch
 from skyledger.sources.datasets import load
 from skyledger.sources.journal import Journal
-from skyledger.sources.raw_folder import read_raw_folder, write_raw_folder
+from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.raw_store import holds_files, land, read_puts
 from skyledger.sources.tables import BY_DATE, BY_SLOT, Table, processed_table, write_table
 from tests.builders import at, data_files, drop_file, key, observation, put, stopped_at, table
@@ -137,19 +137,47 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
 
 
 def test_files_come_back_under_their_keys(spark, folder):
-    root = f"{folder}/a root+%41"
-    cities = ["val_d'or", "x+y%20z", "são brás", "a%b", "st._a", "q?#[1]*"]
-    kept = [put(key(city), f"{{\n{city}\n}}") for city in cities]
-    unfit = [put(key("_hidden")), put(key("a:b")), put("../outside.json")]
-    assert write_raw_folder(table(spark, "landing_objects", kept + unfit), root) == len(kept)
-    expected = sorted((row["object_key"], row["body"]) for row in kept)
-    assert values(read_raw_folder(spark, root), "object_key", "body") == expected
+    raw = RawFolder(spark, f"{folder}/a root+%41")
+    cities = ["val_d'or", "x+y%20z", "são brás", "a%b", "st._a", "q?#[1]*", "_hidden", "a:b", ".y"]
+    plain = [put(key(city), f"{{\n{city}\n}}") for city in cities] + [put(key(date="a:b"), "")]
+    refused = [key("a/b"), key("a\0\n"), key("é" * 200), key(date="../.."), "../outside.json"]
+    puts = plain + [put(object_key, "two\nlines") for object_key in refused]
+    assert raw.write(table(spark, "landing_objects", puts)) == len(puts)
+    expected = sorted((row["object_key"], row["body"]) for row in puts)
+    assert values(raw.puts(), "object_key", "body") == expected
+    assert all(Path(raw.root, row["object_key"]).read_text() == row["body"] for row in plain)
+    assert [path.name for path in Path(folder).glob("*/*")] == ["historical"]
     assert not Path(folder, "outside.json").exists()
 
 
 def test_a_folder_without_documents_reads_as_empty(spark, folder):
-    assert write_raw_folder(table(spark, "landing_objects", []), folder) == 0
-    assert read_raw_folder(spark, folder).isEmpty()
+    assert RawFolder(spark, folder).write(table(spark, "landing_objects", [])) == 0
+    assert RawFolder(spark, folder).puts().isEmpty()
+
+
+class TestLandingInATable:
+    @staticmethod
+    def land(spark, folder: str, puts: list[dict]) -> set[str]:
+        land(table(spark, "landing_objects", puts), f"{folder}/raw")
+        return data_files(f"{folder}/raw")
+
+    def test_earlier_files_stay_until_many_of_their_documents_are_replaced(self, spark, folder):
+        hour_10 = self.land(spark, folder, [put(key(city), "old") for city in "abcdefgh"])
+        later = [put(key("a", hour=hour), "new", last_modified=at(hours=1)) for hour in (10, 11)]
+        both = self.land(spark, folder, later)
+        assert hour_10 < both == self.land(spark, folder, later)
+        assert values(read_puts(spark, f"{folder}/raw"), "body") == ["new"] * 2 + ["old"] * 7
+
+        again = [put(key(city), "new", last_modified=at(hours=2)) for city in "bc"]
+        assert not both & self.land(spark, folder, again)
+        assert values(spark.read.parquet(f"{folder}/raw"), "body") == ["new"] * 4 + ["old"] * 5
+
+    def test_readers_see_a_rewrite_that_was_stopped_as_finished(self, spark, folder):
+        self.land(spark, folder, [put(body="old")])
+        later = [put(key(city), "new", last_modified=at(hours=1)) for city in ("alby", "other")]
+        with stopped_at(Table, "replace_partitions"):
+            self.land(spark, folder, later)
+        assert values(read_puts(spark, f"{folder}/raw"), "body") == ["new", "new"]
 
 
 @pytest.mark.parametrize("as_files", [False, True])

@@ -3,11 +3,15 @@
 The broken documents are made up for the tests.
 """
 
+import os
+from pathlib import Path
+
 import pytest
 
 from skyledger.plans.transform.store import ProcessedStore
 from skyledger.sources.datasets import stream_table
 from skyledger.sources.journal import Journal
+from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.tables import Table
 from skyledger.streaming.base import once_each
 from skyledger.streaming.monitoring import FetchHealth, Outages, RequestCompletion
@@ -27,6 +31,8 @@ from tests.builders import (
 )
 from tests.compare import values
 
+LONG_AGO = at().timestamp()
+
 
 @pytest.fixture
 def arrive(spark, folder):
@@ -122,13 +128,49 @@ def test_a_late_failure_joins_two_incidents_across_midnight(spark, folder, arriv
     assert [name.partition("/")[0] for name in untouched] == ["day=2024-04-24"]
 
 
-@pytest.mark.parametrize("lateness", [None, "1 day"])
-def test_a_response_may_come_before_its_request(spark, folder, arrive, lateness):
+@pytest.mark.parametrize("stop", [(Journal, "begin"), (Journal, "finish")])
+def test_a_response_may_come_before_its_request(spark, folder, arrive, stop):
     job = RequestCompletion(spark, folder)
     answers = [response(received_at=at(seconds=seconds)) for seconds in (-1, 0, 120, 121)]
-    with stopped_at(Journal, "finish"):
-        job.run(arrive("ingest_requests", request(2)), arrive("api_responses", *answers), lateness)
+    with stopped_at(*stop):
+        job.run(arrive("ingest_requests", request(2)), arrive("api_responses", *answers))
     requests = arrive("ingest_requests", request(1), request(1), request(2))
-    job.run(requests, arrive("api_responses", *answers), lateness)
+    job.run(requests, arrive("api_responses", *answers))
     outcomes = values(job.read(), "request_id", "calls", "last_received_at")
     assert outcomes == [(1, 2, at(seconds=120)), (2, 0, None)]
+
+
+def test_requests_meet_responses_across_midnight_without_stream_state(spark, folder, arrive):
+    job = RequestCompletion(spark, folder)
+    first, second = (request(n, invoked_at=at(days=5 * n, seconds=-1)) for n in (1, 2))
+    answers = [response(request_id=n, received_at=at(days=5 * n, seconds=1)) for n in (1, 2)]
+    job.run(arrive("ingest_requests", first), arrive("api_responses", answers[1]))
+    job.run(arrive("ingest_requests", second), arrive("api_responses", answers[0]))
+    assert values(job.read(), "request_id", "calls") == [(1, 1), (2, 1)]
+    assert not Path(job.checkpoint, "state").exists()
+
+
+def test_a_file_of_any_age_is_read_and_state_is_kept_on_disk(spark, folder, arrive):
+    job = FetchHealth(spark, folder)
+    job.run(arrive("api_responses", response()))
+    known = set(Path(folder, "inbox").rglob("*.parquet"))
+    restored = arrive("api_responses", response())
+    for file in set(Path(folder, "inbox").rglob("*.parquet")) - known:
+        os.utime(file, (LONG_AGO, LONG_AGO))
+    job.run(restored)
+    assert set(values(job.read(), "calls")) == {2}
+    assert "RocksDB" in Path(job.checkpoint, "offsets", "0").read_text()
+
+
+def test_a_raw_folder_streams_files_of_any_name_and_age(spark, folder):
+    job, raw = StreamingTransform(ProcessedStore(spark, folder)), RawFolder(spark, folder)
+    for city in ("_x", "iata:dxb"):
+        drop_document(folder, key(city), document())
+    drop_document(folder, key("mended"), "")
+    job.run(raw.stream(f"{folder}/manifest"))
+    for city in ("mended", "restored"):
+        drop_document(folder, key(city), document())
+    os.utime(Path(folder, key("restored")), (LONG_AGO, LONG_AGO))
+    job.run(raw.stream(f"{folder}/manifest"))
+    assert values(job.store.observations(), "city_id") == ["_x", "iata:dxb", "mended", "restored"]
+    assert values(job.store.quarantine.read(), "city_id", "body") == [("mended", "")]

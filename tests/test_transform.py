@@ -10,13 +10,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from skyledger.plans.reports import recent
-from skyledger.plans.transform import queries
+from skyledger.plans.transform import discovery, queries
 from skyledger.plans.transform.corrections import apply_corrections
 from skyledger.plans.transform.flattening import screen_objects
 from skyledger.plans.transform.job import Transform, run_transform
 from skyledger.plans.transform.refresh import Refresh
 from skyledger.plans.transform.store import ProcessedStore
+from skyledger.sources import filesystem
 from skyledger.sources.journal import Journal
+from skyledger.sources.raw_folder import RawFolder
+from skyledger.sources.raw_store import land
 from skyledger.sources.tables import BY_DATE, BY_SLOT, Table
 from tests.builders import (
     at,
@@ -97,17 +100,58 @@ def test_a_missing_listing_is_not_taken_for_an_empty_one(spark, folder):
 
 @pytest.mark.parametrize("layout", [BY_DATE, BY_SLOT])
 def test_a_folder_of_files_is_processed_once(spark, folder, layout):
-    cities = sorted(["007", "val_d'or", "são brás", "x+y", "a%b"])
+    cities = sorted(["007", "val_d'or", "são brás", "x+y", "a%b", "iata:dxb", "_x", ".y"])
     for city in cities:
         drop_document(f"{folder}/raw", key(city), document().replace(", ", ",\n"))
     drop_document(f"{folder}/raw", key("cut"), BROKEN)
     drop_document(f"{folder}/raw", key("empty"), "")
-    assert counts(run_transform(spark, f"{folder}/raw", folder, layout=layout)) == (5, 1)
+    assert counts(run_transform(spark, f"{folder}/raw", folder, layout=layout)) == (8, 2)
     assert counts(run_transform(spark, f"{folder}/raw", folder, layout=layout)) == (0, 0)
     rows = ProcessedStore(spark, folder).observations()
     assert values(rows, "city_id", "temperature_c") == [(city, 20.0) for city in cities]
 
 
+def test_any_city_goes_from_file_landing_to_a_row(spark, folder):
+    cities = sorted(["iata:dxb", "_x", ".y", "long" * 100])
+    puts = table(spark, "landing_objects", [put(key(city)) for city in cities])
+    land(puts, f"{folder}/raw", as_files=True)
+    assert counts(run_transform(spark, f"{folder}/raw", folder)) == (4, 0)
+    assert values(ProcessedStore(spark, folder).observations(), "city_id") == cities
+
+
+def test_discovery_leaves_older_date_folders_unopened(spark, folder, store, monkeypatch, caplog):
+    for day in ("2024-05-01", "2024-05-02", "2024-5-2", "2024-05-03", "2024-05-04", "never"):
+        drop_document(folder, key(date=day), document())
+    drop_document(folder, "historical/dt=2024-05-04/notes.json", "")
+    done = "processed/source_date=2024-05-03/city_id=alby/hour=10/part-0.parquet"
+    opened, puts_on = [], RawFolder.puts_on
+    monkeypatch.setattr(RawFolder, "puts_on", lambda raw, on: opened.extend(on) or puts_on(raw, on))
+    listing = table(spark, "processed_files", [{"object_key": done}])
+    pending = discovery.pending_files(RawFolder(spark, folder), listing, max_days=2)
+
+    ranks = [("2024-05-02", 2), ("2024-05-04", 1), ("2024-5-2", 2)]
+    assert values(pending, "source_date", "date_rank") == ranks
+    assert opened == ["2024-05-04", "2024-05-03", "2024-05-02", "2024-5-2"]
+    assert "dt=never" in caplog.text and "notes.json" in caplog.text
+    assert counts(Transform(pending, store).run()) == (3, 0)
+
+
+def test_a_catch_up_reads_each_pending_document_once(spark, folder, store, monkeypatch):
+    store.table.append(table(spark, "observations", [observation()]))
+    pending = [key("new"), key(date="2024-05-02"), key(date="2024-05-03")]
+    for object_key in [key(), *pending]:
+        drop_document(folder, object_key, document())
+    read, with_bodies = [], RawFolder.with_bodies
+
+    def recorded(raw, chosen, dates):
+        read.extend(values(chosen, "object_key"))
+        return with_bodies(raw, chosen, dates)
+
+    monkeypatch.setattr(RawFolder, "with_bodies", recorded)
+    assert len(Transform(RawFolder(spark, folder), store, max_days=2).catch_up()) == 2
+    assert sorted(read) == pending
+
+
 @pytest.mark.parametrize("stop", [(Table, "append", 2), (Journal, "finish", 1)])
 def test_a_resumed_catch_up_gives_the_same_figures(store, stop):
     puts = [put(key(date=f"2024-05-0{day}")) for day in (1, 2, 3)]
@@ -134,6 +178,22 @@ def test_a_rebuild_replaces_its_partitions_and_no_others(spark, store):
     assert rows == [("2024-05-01", 2.0), ("2024-05-02", 1.0)]
 
 
+@pytest.mark.parametrize("layout", [BY_DATE, BY_SLOT])
+@pytest.mark.parametrize("stop", [(Table, "replace_partitions"), (filesystem, "partition_folder")])
+def test_a_rebuild_keeps_expired_slots_and_drops_unreadable_ones(spark, folder, layout, stop):
+    store = ProcessedStore(spark, folder, layout)
+    old = [*map(observation, ["alby", "expired", "val_d'or", None]), observation("cut", 34)]
+    store.table.append(table(spark, "observations", old))
+    broken = [put(key("val_d'or"), BROKEN), put(key("cut", "2024-05-02"), BROKEN)]
+    transform = transform_of(store, [put(body=document(2.0)), *broken])
+    expected = [(None, 20.0), ("alby", 2.0), ("expired", 20.0)]
+    with stopped_at(*stop):
+        transform.rebuild()
+    assert values(store.observations(), "city_id", "temperature_c") == expected
+    transform.rebuild()
+    assert values(spark.read.parquet(store.table.path), "city_id", "temperature_c") == expected
+
+
 @pytest.mark.parametrize("layout", [BY_DATE, BY_SLOT])
 def test_corrections_survive_a_stop_and_apply_once(spark, folder, layout):
     stored = ProcessedStore(spark, folder, layout).table
