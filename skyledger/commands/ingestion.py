@@ -3,21 +3,34 @@
 import json
 import math
 import os
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.commands.common import deliver, read_observations
 from skyledger.functions.times import instant, now_micros
 from skyledger.plans.ingestion import job
-from skyledger.plans.ingestion.backfill import backfill_collectors, backfill_requests, plan_backfill
-from skyledger.plans.ingestion.calls import plan_calls, plan_invocations
+from skyledger.plans.ingestion.backfill import plan_backfill, write_backfill
 from skyledger.plans.ingestion.events import Schedule
-from skyledger.plans.ingestion.settings import ENVIRONMENT, configs_from_environment, require_valid
+from skyledger.plans.ingestion.fetching import failed_calls, run_fetch
+from skyledger.plans.ingestion.settings import (
+    ENVIRONMENT,
+    configs_from_environment,
+    require_valid,
+    with_account,
+)
 from skyledger.sources.datasets import read_table
-from skyledger.sources.provider import DEFAULT_THREADS
-from skyledger.sources.raw_store import read_puts
-from skyledger.sources.scratch import materialize, scratch_folder
+from skyledger.sources.provider import DEFAULT_THREADS, call_provider
+from skyledger.sources.raw_store import open_raw
+from skyledger.sources.scratch import scratch_folder
+
+
+def _read_configs(spark: SparkSession, configs: str, own_account: bool) -> DataFrame:
+    stored = read_table(spark, configs, "collector_configs")
+    if not own_account:
+        return stored
+    return with_account(stored, configs_from_environment(spark, os.environ))
 
 
 def collect(
@@ -27,6 +40,7 @@ def collect(
     zone: str = Schedule.zone,
     lag_hours: int = Schedule.lag_hours,
     as_files: bool = False,
+    responses: str | None = None,
 ) -> None:
     """Fetch and land one event for the collector that the environment variables describe."""
     configs = configs_from_environment(spark, os.environ)
@@ -38,13 +52,14 @@ def collect(
         instant(now).alias("invoked_at"),
         F.lit(event).alias("payload"),
     )
-    calls = plan_calls(plan_invocations(request, configs, schedule))
-    responses = job.fetch(calls, f"{scratch_folder(spark, 'collect')}/responses")
+    log = responses or f"{scratch_folder(spark, 'collect')}/responses"
+    answers = run_fetch(configs, request, call_provider, log, schedule)
     raw = os.environ[ENVIRONMENT["raw_bucket"]]
     outcome = job.run_ingestion(
-        configs, request, responses, raw, schedule, strict=True, as_files=as_files
+        configs, request, answers, raw, schedule, strict=True, as_files=as_files
     )
-    print(json.dumps(outcome.first().asDict()))
+    failures = failed_calls(answers).drop("request_id").sort("q", "dt", "hour").collect()
+    print(json.dumps(outcome.first().asDict() | {"failures": [f.asDict() for f in failures]}))
 
 
 def fetch(
@@ -53,16 +68,19 @@ def fetch(
     configs: str,
     requests: str,
     responses: str,
+    output: str | None = None,
+    own_account: bool = False,
     threads: int = DEFAULT_THREADS,
     calls_per_second: float = math.inf,
 ) -> None:
-    """Call the provider for a table of requests, adding to the log of responses."""
-    invocations = plan_invocations(
+    """Call the provider for a table of requests, log the responses and list the failed calls."""
+    answers = run_fetch(
+        _read_configs(spark, configs, own_account),
         read_table(spark, requests, "ingest_requests"),
-        read_table(spark, configs, "collector_configs"),
+        partial(call_provider, threads=threads, calls_per_second=calls_per_second),
+        responses,
     )
-    calls = plan_calls(invocations)
-    job.fetch(calls, responses, threads=threads, calls_per_second=calls_per_second)
+    deliver(failed_calls(answers), output)
 
 
 def ingest(
@@ -73,12 +91,13 @@ def ingest(
     responses: str,
     raw: str,
     output: str | None = None,
+    own_account: bool = False,
     strict: bool = False,
     as_files: bool = False,
 ) -> None:
     """Land the logged responses to a table of requests, and report each request's outcome."""
     outcomes = job.run_ingestion(
-        read_table(spark, configs, "collector_configs"),
+        _read_configs(spark, configs, own_account),
         read_table(spark, requests, "ingest_requests"),
         read_table(spark, responses, "api_responses"),
         raw,
@@ -88,6 +107,12 @@ def ingest(
     deliver(outcomes, output)
 
 
+def find_holes(spark: SparkSession, *, raw: str, processed: str, output: str) -> None:
+    """Write 'configs' and 'requests' for the missing hours, to fetch with --own-account."""
+    holes = plan_backfill(read_observations(spark, processed), open_raw(spark, raw).puts())
+    write_backfill(holes, output)
+
+
 def backfill(
     spark: SparkSession,
     *,
@@ -99,11 +124,11 @@ def backfill(
     calls_per_second: float = math.inf,
 ) -> None:
     """Fetch and land the hours missing from each city's history, with the environment's API key."""
-    holes = plan_backfill(read_observations(spark, processed), read_puts(spark, raw))
-    requests = materialize(backfill_requests(holes), "backfill")
+    holes = plan_backfill(read_observations(spark, processed), open_raw(spark, raw).puts())
+    collectors, requests = write_backfill(holes, scratch_folder(spark, "backfill"))
     account = configs_from_environment(spark, {**os.environ, ENVIRONMENT["raw_bucket"]: raw})
-    configs = backfill_collectors(requests, account)
+    configs = with_account(collectors, account)
     require_valid(configs)
-    calls = plan_calls(plan_invocations(requests, configs))
-    logged = job.fetch(calls, responses, threads=threads, calls_per_second=calls_per_second)
-    deliver(job.run_ingestion(configs, requests, logged, raw), output)
+    provider = partial(call_provider, threads=threads, calls_per_second=calls_per_second)
+    answers = run_fetch(configs, requests, provider, responses)
+    deliver(job.run_ingestion(configs, requests, answers, raw), output)

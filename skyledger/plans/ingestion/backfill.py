@@ -7,8 +7,9 @@ from skyledger.functions.times import HOUR, date_of, hour_of, instant, now_micro
 from skyledger.operators.documents import slot_puts
 from skyledger.operators.hours import city_days, hour_gaps, hour_sets
 from skyledger.plans.ingestion.events import is_scheduled
-from skyledger.plans.ingestion.settings import DEFAULT_MAX_JOBS
+from skyledger.plans.ingestion.settings import ACCOUNT, DEFAULT_MAX_JOBS
 from skyledger.schemas import COLLECTOR_CONFIGS, SLOT
+from skyledger.sources.tables import write_table
 
 
 def missed_runs(requests: DataFrame) -> DataFrame:
@@ -74,14 +75,20 @@ def backfill_requests(plan: DataFrame) -> DataFrame:
     )
 
 
-def backfill_collectors(plan: DataFrame, account: DataFrame) -> DataFrame:
+def backfill_collectors(plan: DataFrame) -> DataFrame:
     """Settings for ``backfill_requests``: one collector per city, so no other city is fetched.
 
-    ``account`` holds the one collector whose key, provider and raw store they all use.
+    They have no key, provider or raw store, so that they can be stored; see ``with_account``.
     """
-    shared = {name: account.select(name).scalar() for name in ("api_key", "base_url", "raw_bucket")}
     collectors = plan.groupBy(F.xxhash64("city_id").alias("config_id")).agg(
         F.translate(F.min("city_id"), "_", " ").alias("cities"),
         F.max("job_count").cast("string").alias("max_backfill_events"),
     )
-    return collectors.withColumns(shared).select(COLLECTOR_CONFIGS.names)
+    unset = dict.fromkeys(ACCOUNT, F.lit(None).cast("string"))
+    return collectors.withColumns(unset).select(COLLECTOR_CONFIGS.names)
+
+
+def write_backfill(plan: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the plan as the tables ``configs`` and ``requests`` that fetching and landing take."""
+    requests = write_table(backfill_requests(plan), folder, "requests")
+    return write_table(backfill_collectors(requests), folder, "configs"), requests

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.ingestion import backfill, calls, events, job, responses, settings
+from skyledger.plans.ingestion import backfill, calls, events, fetching, job, responses, settings
 from skyledger.sources.datasets import load
 from skyledger.sources.raw_store import FETCHED, STORED, RawStore, as_writes
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.tables import write_table
 
 
 def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +31,24 @@ def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.plan_calls(invocations).drop("key")
 
 
+def live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the fetch job against the recorded responses and tell what came of every planned call."""
+    outcomes = fetching.run_fetch(
+        load(spark, data_dir, "collector_configs"),
+        load(spark, data_dir, "ingest_requests"),
+        fetching.recorded_provider(load(spark, data_dir, "api_responses")),
+        f"{scratch_folder(spark, 'fetch')}/responses",
+    )
+    return outcomes.drop("error", "response_id")
+
+
+def fetch_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each collector why its cities failed, and whether they have recovered since."""
+    return responses.failure_reasons(
+        load(spark, data_dir, "api_responses"), load(spark, data_dir, "ingest_requests")
+    )
+
+
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingestion job on the recorded responses and report each invocation's outcome."""
     outcomes = job.run_ingestion(
@@ -80,5 +97,5 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = backfill.plan_backfill(
         load(spark, data_dir, "observations"), load(spark, data_dir, "landing_objects")
     )
-    folder = scratch_folder(spark, "backfill")
-    return write_table(backfill.backfill_requests(plan), folder, "requests").select(plan.columns)
+    _, requests = backfill.write_backfill(plan, scratch_folder(spark, "backfill"))
+    return requests.select(plan.columns)

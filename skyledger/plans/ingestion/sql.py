@@ -168,3 +168,38 @@ FROM (SELECT *,
       FROM missing)
 GROUP BY city_id, batch
 """
+
+_REASON = f"""CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status >= 400 THEN 'http_error'
+                   WHEN NOT {IS_GOOD} THEN 'bad_json' END"""
+
+FETCHED_CALLS = f"""
+WITH heard AS (
+    SELECT * REPLACE (if(elapsed_ms <= 30000, http_status, NULL) AS http_status,
+                      if(elapsed_ms <= 30000 AND http_status IS NOT NULL, body, NULL) AS body)
+    FROM api_responses
+), answers AS (
+    SELECT *, coalesce({_REASON}, 'ok') AS outcome FROM heard
+    {first_by("request_id, q, dt, hour", "outcome = 'ok' DESC, received_at DESC, response_id DESC")}
+)
+SELECT planned.*, coalesce(outcome, 'no_answer') AS outcome, received_at, elapsed_ms, http_status,
+       body
+FROM ({REQUEST_GRID}) AS planned LEFT JOIN answers USING (request_id, q, dt, hour)
+"""
+
+FAILURE_REASONS = f"""
+WITH calls AS (
+    SELECT *, {CITY_OF_CALL} AS city_id, {_REASON} AS reason
+    FROM {RESPONSES}
+    LEFT JOIN (SELECT DISTINCT request_id, config_id FROM ingest_requests) USING (request_id)
+), failed AS (
+    SELECT config_id, city_id, reason, http_status, count(*) AS failures,
+           min(received_at) AS first_failed_at, max(received_at) AS last_failed_at,
+           last(if(reason = 'http_error', body, NULL) ORDER BY received_at, response_id) AS message
+    FROM calls WHERE reason IS NOT NULL GROUP BY ALL
+)
+SELECT *, EXISTS (
+    FROM calls WHERE calls.reason IS NULL AND calls.received_at > failed.last_failed_at
+     AND calls.city_id = failed.city_id AND calls.config_id IS NOT DISTINCT FROM failed.config_id
+) AS recovered
+FROM failed
+"""

@@ -7,9 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from http.client import HTTPException
 from typing import Any
-from urllib import request
-from urllib.error import HTTPError
-from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,9 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.times import now_micros
 from skyledger.schemas import API_RESPONSES, CALL, STRING, struct_of
+from skyledger.sources.http import HttpTransport
 
 TIMEOUT_SECONDS = 30.0
 DEFAULT_THREADS = 8
+# Unless told otherwise, a task makes about so many calls, and there are at most so many tasks.
+CALLS_PER_TASK = 1_000
+MAX_TASKS = 256
 
 # A response as it is logged: ``error`` names the exception of a call that got no answer.
 LOGGED_RESPONSE = struct_of(*API_RESPONSES, error=STRING)
@@ -28,25 +29,8 @@ LOGGED_RESPONSE = struct_of(*API_RESPONSES, error=STRING)
 # Makes one planned call within a timeout and returns the HTTP status and the body.
 Transport = Callable[[Mapping[str, Any], float], tuple[int, str]]
 
-
-def http_get(call: Mapping[str, Any], timeout: float) -> tuple[int, str]:
-    """Ask the provider for one city-hour. An error status is an answer like any other."""
-    if urlsplit(call["url"]).scheme not in ("http", "https"):
-        raise ValueError("the provider's address must be an http or https URL")
-    query = urlencode({name: call[name] for name in ("q", "dt", "hour", "aqi", "key")})
-    deadline = time.monotonic() + timeout
-    try:
-        answer = request.urlopen(f"{call['url']}?{query}", timeout=timeout)
-    except HTTPError as refusal:
-        answer = refusal
-    with answer:
-        body = bytearray()
-        # The socket's timeout starts anew with every packet, so a trickle would never reach it.
-        while chunk := answer.read1():
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no whole answer within {timeout} seconds")
-            body += chunk
-        return answer.status, body.decode(errors="replace")
+# Turns distinct planned calls into one ``LOGGED_RESPONSE`` each.
+Provider = Callable[[DataFrame], DataFrame]
 
 
 def _attempt(
@@ -56,6 +40,8 @@ def _attempt(
     started = time.monotonic()
     try:
         status, body = transport(call, timeout)
+        # An error page may quote the request.
+        body = body.replace(call["key"], "<key>") if status >= 400 else body
         outcome = {"http_status": status, "body": body}
     except (OSError, HTTPException, ValueError) as failure:
         # Only the type is kept: messages can quote the URL, and with it the key.
@@ -68,7 +54,7 @@ def _attempt(
 
 def call_provider(
     calls: DataFrame,
-    transport: Transport = http_get,
+    transport: Transport = HttpTransport(),
     timeout: float = TIMEOUT_SECONDS,
     tasks: int | None = None,
     threads: int = DEFAULT_THREADS,
@@ -81,7 +67,7 @@ def call_provider(
     """
     if calls_per_second <= 0:
         raise ValueError(f"calls_per_second must be above 0, not {calls_per_second}")
-    tasks = tasks or calls.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or min(calls.count() // CALLS_PER_TASK + 1, MAX_TASKS)
     schema = to_arrow_schema(LOGGED_RESPONSE)
     attempt = partial(_attempt, transport, timeout, tasks * threads / calls_per_second)
 

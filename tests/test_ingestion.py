@@ -1,20 +1,19 @@
 """Fetching and landing. The provider, its answers and the API keys are made up for the tests."""
 
 import io
+import socket
 import time
-from itertools import count
+from functools import partial
 from types import SimpleNamespace
-from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
-from urllib.response import addinfourl
 
 import pytest
 
-from skyledger.plans.ingestion import backfill, job, settings
+from skyledger.plans.ingestion import backfill, fetching, job, settings
 from skyledger.plans.ingestion.calls import plan_calls, plan_invocations
 from skyledger.plans.ingestion.events import Schedule, list_jobs, parse_events
 from skyledger.plans.ingestion.responses import as_puts
-from skyledger.sources import provider
+from skyledger.sources import http, provider
 from skyledger.sources.raw_store import FETCHED, STORED, RawStore, as_writes, read_puts
 from skyledger.sources.tables import Table
 from tests.builders import at, config, key, observation, put, request, response, stopped_at, table
@@ -27,6 +26,10 @@ def planned_calls(spark, cities: str, **options):
     return plan_calls(plan_invocations(requests, configs), **options)
 
 
+def answering(transport):
+    return partial(provider.call_provider, transport=transport)
+
+
 def test_all_faults_of_the_environment_are_named_together(spark):
     environ = {"CITIES": " , ", "RAW_DATA_BUCKET": "raw", "MAX_BACKFILL_EVENTS": "many"}
     with pytest.raises(settings.InvalidSettings, match="api_key, cities, max_backfill_events"):
@@ -52,6 +55,23 @@ def test_a_scheduled_event_asks_for_the_hour_on_the_clock(spark, schedule, expec
     assert values(jobs, "source_date", "hour") == expected
 
 
+def test_the_last_of_a_repeated_member_of_an_event_wins(spark):
+    payloads = [
+        '{"date": "2024-05-01", "hour": 1, "x": 1, "x": 2}',
+        '{"jobs": [{"date": "2024-05-01", "hour": 99, "hour": 2}]}',
+        '{"x": 1, "x": 2}',
+        '{"date": "2024-05-01", "hour": 4, "hour": null}',
+    ]
+    rows = [request(n, payload) for n, payload in enumerate(payloads)]
+    jobs = list_jobs(parse_events(table(spark, "ingest_requests", rows)))
+    assert values(jobs, "request_id", "shape", "hour", "status") == [
+        (0, "single", 1, "ok"),
+        (1, "list", 2, "ok"),
+        (2, "invalid", None, "invalid_event"),
+        (3, "single", None, "invalid_hour"),
+    ]
+
+
 def test_air_quality_can_be_left_out(spark):
     assert values(planned_calls(spark, "Alby", air_quality=False), "aqi") == ["no"]
 
@@ -114,7 +134,8 @@ def test_a_backfill_asks_for_exactly_the_missing_hours(spark):
     processed = table(spark, "observations", [observation("new_town", h) for h in (0, 60)])
     landed = table(spark, "landing_objects", [put(key("new_town", "2024-5-1", "7"))])
     plan = backfill.plan_backfill(processed, landed)
-    collectors = backfill.backfill_collectors(plan, table(spark, "collector_configs", [config()]))
+    account = table(spark, "collector_configs", [config()])
+    collectors = settings.with_account(backfill.backfill_collectors(plan), account)
     calls = plan_calls(plan_invocations(backfill.backfill_requests(plan), collectors))
     missing = (at(hours=h) for h in range(1, 60) if h != 7)
     assert values(calls, "object_key") == [key("new_town", f"{m:%F}", f"{m:%H}") for m in missing]
@@ -125,10 +146,10 @@ class TestFetch:
         def flaky(call, timeout):
             if call["q"] == "Slow":
                 raise TimeoutError(f"{call['key']} after {timeout} seconds")
-            return {"Alby": (200, "{}"), "Busy": (503, "busy"), "Cut": (200, "{")}[call["q"]]
+            return {"Alby": (200, "{}"), "Busy": (503, call["key"]), "Cut": (200, "{")}[call["q"]]
 
         calls = planned_calls(spark, "Alby,Busy,Cut,Slow,Alby")
-        log = job.fetch(calls, f"{folder}/log", transport=flaky)
+        log = fetching.fetch(calls, f"{folder}/log", answering(flaky))
         assert values(log, "q", "http_status", "error") == [
             ("Alby", 200, None),
             ("Busy", 503, None),
@@ -136,17 +157,33 @@ class TestFetch:
             ("Slow", None, "TimeoutError"),
         ]
         assert "made-up-key" not in str(records(log))
-        log = job.fetch(calls, f"{folder}/log", transport=lambda _, timeout: (200, f"{timeout}"))
+        log = fetching.fetch(calls, f"{folder}/log", answering(lambda _, limit: (200, f"{limit}")))
         assert values(log.where("body = '30.0'"), "q") == ["Busy", "Cut", "Slow"]
 
     def test_a_stop_keeps_the_finished_waves(self, spark, folder):
         cities = [f"c{n:02d}" for n in range(12)]
         calls = planned_calls(spark, ",".join(cities))
-        options = {"calls_per_wave": 6, "tasks": 1, "transport": lambda *_: (200, "{}")}
+        options = {"first_wave": 6, "provider": answering(lambda *_: (200, "{}"))}
         with stopped_at(Table, "append", call=2):
-            job.fetch(calls, f"{folder}/log", **options)
+            fetching.fetch(calls, f"{folder}/log", **options)
         assert 0 < spark.read.parquet(f"{folder}/log").count() < len(cities)
-        assert values(job.fetch(calls, f"{folder}/log", **options), "q") == cities
+        assert values(fetching.fetch(calls, f"{folder}/log", **options), "q") == cities
+
+    def test_a_recording_that_took_too_long_is_a_timeout(self, spark, folder):
+        late = {"elapsed_ms": 30_001, "received_at": at(seconds=1)}
+        recorded = [response(elapsed_ms=30_000), response(**late), response("Slow", **late)]
+        answers = fetching.run_fetch(
+            table(spark, "collector_configs", [config(cities="Alby,Slow,Mute,Alby")]),
+            table(spark, "ingest_requests", [request()]),
+            fetching.recorded_provider(table(spark, "api_responses", recorded)),
+            f"{folder}/log",
+        )
+        assert values(answers, "city_position", "outcome", "http_status", "elapsed_ms") == [
+            (0, "ok", 200, 30_000),
+            (1, "timeout", None, 30_001),
+            (2, "no_answer", None, None),
+            (3, "ok", 200, 30_000),
+        ]
 
     def test_the_rate_limit_holds_over_all_threads(self, spark):
         calls = planned_calls(spark, ",".join("abcdefgh"))
@@ -157,37 +194,71 @@ class TestFetch:
         assert starts[-1] - starts[0] >= 0.29
 
 
-class TestHttpGet:
+class FakeSocket(io.RawIOBase):
+    """Hands out packets, each so many seconds after the one before, on a clock of its own."""
+
+    def __init__(self, packets: list[tuple[float, bytes]]):
+        self.packets, self.now, self.timeout, self.sent = packets, 0.0, None, b""
+
+    def settimeout(self, seconds: float) -> None:
+        self.timeout = seconds
+
+    def sendall(self, data: bytes) -> None:
+        self.sent += data
+
+    def readinto(self, buffer) -> int:
+        wait, data = self.packets.pop(0) if self.packets else (0, b"")
+        self.now += min(wait, self.timeout)
+        if wait > self.timeout:
+            raise TimeoutError
+        buffer[: len(data)] = data
+        return len(data)
+
+    def makefile(self, *_):
+        return self
+
+    def setsockopt(self, *_) -> None:
+        pass
+
+
+class TestHttpTransport:
     CALL = {"q": "São & Co", "dt": "2024-05-01", "hour": "7", "aqi": "yes", "key": "made-up-key"}
+    OK = b"HTTP/1.0 200 OK\r\n"
 
-    def get(self, url="https://provider.example/history.json"):
-        return provider.http_get({**self.CALL, "url": url}, 30)
+    @pytest.fixture
+    def line(self, monkeypatch) -> FakeSocket:
+        line = FakeSocket([])
+        monkeypatch.setattr(socket, "create_connection", lambda *_: line)
+        monkeypatch.setattr(http, "time", SimpleNamespace(monotonic=lambda: line.now))
+        return line
 
-    def test_parameters_are_escaped_and_the_timeout_is_set(self, monkeypatch):
-        def urlopen(url, timeout):
-            assert (dict(parse_qsl(urlsplit(url).query)), timeout) == (self.CALL, 30)
-            return addinfourl(io.BytesIO("é".encode()), {}, url, 200)
+    def get(self, url="http://provider.example/history.json"):
+        return http.HttpTransport()({**self.CALL, "url": url}, 30)
 
-        monkeypatch.setattr(provider.request, "urlopen", urlopen)
+    def test_parameters_are_escaped(self, line):
+        line.packets += [(1, self.OK + b"\r\n"), (28, "é".encode())]
         assert self.get() == (200, "é")
+        assert dict(parse_qsl(urlsplit(line.sent.split()[1].decode()).query)) == self.CALL
 
-    def test_an_error_status_is_an_answer(self, monkeypatch):
-        def urlopen(url, timeout):
-            raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
-
-        monkeypatch.setattr(provider.request, "urlopen", urlopen)
+    def test_an_error_status_is_an_answer(self, line):
+        line.packets.append((0, b"HTTP/1.0 429 Too Many Requests\r\n\r\nslow down"))
         assert self.get() == (429, "slow down")
 
-    def test_an_answer_that_trickles_in_times_out(self, monkeypatch):
-        class Trickle(io.BytesIO):
-            def read1(self):
-                return self.read(1)
-
-        answer = addinfourl(Trickle(b'{"slow": true}'), {}, "", 200)
-        monkeypatch.setattr(provider.request, "urlopen", lambda url, timeout: answer)
-        monkeypatch.setattr(provider, "time", SimpleNamespace(monotonic=count(step=10).__next__))
+    @pytest.mark.parametrize(
+        "packets",
+        [
+            [(29, OK + b"\r\n{"), (29, b"}")],
+            [(0, OK + b"\r\n"), *[(7, b" ")] * 9],
+            [(0, OK), *[(7, b"Slow: header\r\n")] * 9],
+            [(20, b"HTTP/1.0 302 Found\r\nLocation: /b\r\nContent-Length: 0\r\n\r\n"), (20, OK)],
+        ],
+        ids=["stall", "trickle", "headers", "redirect"],
+    )
+    def test_a_slow_call_ends_at_its_deadline(self, line, packets):
+        line.packets += packets
         with pytest.raises(TimeoutError):
             self.get()
+        assert line.now == 30
 
     def test_a_setting_cannot_point_at_a_local_file(self):
         with pytest.raises(ValueError, match="http"):
