@@ -6,6 +6,7 @@ COMMANDS = (
     ingestion.collect,
     ingestion.fetch,
     ingestion.ingest,
+    ingestion.find_holes,
     ingestion.backfill,
     transform.transform,
     transform.catch_up,
@@ -14,6 +15,7 @@ COMMANDS = (
     transform.refresh,
     upkeep.register,
     upkeep.summarize,
+    upkeep.widen,
     upkeep.screen,
     upkeep.screen_raw,
     upkeep.compact,
@@ -28,6 +30,8 @@ COMMANDS = (
     streams.stream_outages,
     streams.stream_completion,
     reading.report,
+    reading.collector_reports,
     reading.sql,
+    reading.city_sql,
     reading.query,
 )

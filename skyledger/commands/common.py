@@ -19,6 +19,7 @@ OPTIONS = {
     "as_files": "land one JSON file per document instead of a table",
     "buckets": "of a new table; a batch rewrites only the buckets of its cities",
     "calls_per_second": "limit for the whole cluster",
+    "cities": "city names, separated by commas",
     "configs": "Parquet table of collector settings",
     "data": "folder with a NAME.parquet per table, or with the stores 'raw' and 'processed'",
     "days": "length of the period, in days",
@@ -32,6 +33,7 @@ OPTIONS = {
     "max_days": "dates with pending documents that one run takes",
     "name": "the query",
     "output": "folder to write to",
+    "own_account": "collectors without a key use the account in the environment variables",
     "processed": "folder that holds the processed table and its quarantine",
     "raw": "raw store: a table, or a folder of JSON files",
     "requests": "Parquet table of invocations",

@@ -9,13 +9,17 @@ from skyledger.commands.common import deliver, read_observations
 from skyledger.commands.upkeep import register
 from skyledger.plans.audits import queries as audits
 from skyledger.plans.ingestion import queries as ingestion
+from skyledger.plans.ingestion.settings import ENVIRONMENT, city_entries, configs_from_environment
 from skyledger.plans.models import queries as models
 from skyledger.plans.places import queries as places
 from skyledger.plans.reports import queries as reports
+from skyledger.plans.reports.collectors import publish_collector_reports
 from skyledger.plans.reports.daily import REPORT_DAYS
 from skyledger.plans.reports.recent import publish_reports
 from skyledger.plans.transform import queries as transform
 from skyledger.plans.warehouse import queries as warehouse
+from skyledger.plans.warehouse.partitions import answer_sql
+from skyledger.sources.datasets import read_table
 from skyledger.streaming import queries as streaming
 
 _AREAS = (ingestion, transform, warehouse, reports, audits, places, models, streaming)
@@ -43,6 +47,33 @@ def report(
     publish_reports(read_observations(spark, processed, history), output, days)
 
 
+def collector_reports(
+    spark: SparkSession, *, processed: str, configs: str, output: str, days: int = REPORT_DAYS
+) -> None:
+    """Publish the reports for each collector, over the cities that it names."""
+    collectors = read_table(spark, configs, "collector_configs")
+    publish_collector_reports(read_observations(spark, processed), collectors, output, days)
+
+
+def city_sql(
+    spark: SparkSession,
+    *,
+    processed: str,
+    statement: str,
+    cities: str | None = None,
+    configs: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Run a statement through the partition domain, for cities named directly or by collectors."""
+    collectors = configs_from_environment(spark, {ENVIRONMENT["cities"]: cities or ""})
+    if configs is not None:
+        collectors = collectors.union(read_table(spark, configs, "collector_configs"))
+    named = city_entries(collectors)
+    # Cities from the command line are few, and as literals they prune folders and row groups.
+    wanted = [row.city_id for row in named.collect()] if configs is None else named
+    deliver(answer_sql(statement, read_observations(spark, processed), wanted), output)
+
+
 def sql(
     spark: SparkSession,
     *,
@@ -51,7 +82,7 @@ def sql(
     table: str | None = None,
     output: str | None = None,
 ) -> None:
-    """Run a statement over the processed table, first registering it if given a name for that."""
+    """Run a statement over the whole processed table, first registering it if given a name."""
     read_observations(spark, processed).createOrReplaceTempView("processed")
     if table is not None:
         register(spark, processed=processed, table=table)

@@ -1,5 +1,7 @@
 """Commands that keep the two stores in order."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 from skyledger.commands.common import LAYOUTS, Layout, read_observations
@@ -9,7 +11,8 @@ from skyledger.plans.transform.store import ProcessedStore
 from skyledger.plans.warehouse import compaction, lifecycle, migration
 from skyledger.plans.warehouse.partitions import register_table
 from skyledger.plans.warehouse.summary import DailySummary
-from skyledger.sources.raw_store import STORED, RawStore, as_writes, read_puts
+from skyledger.plans.warehouse.widening import WideTable
+from skyledger.sources.raw_store import STORED, RawStore, as_writes, open_raw, read_puts
 
 
 def register(spark: SparkSession, *, processed: str, table: str, analyze: bool = False) -> None:
@@ -19,9 +22,18 @@ def register(spark: SparkSession, *, processed: str, table: str, analyze: bool =
         registered.analyze()
 
 
-def summarize(spark: SparkSession, *, processed: str, summary: str) -> None:
-    """Merge the rows processed since the last time into the daily summary."""
-    DailySummary(spark, summary).catch_up(read_observations(spark, processed))
+def summarize(
+    spark: SparkSession, *, processed: str, summary: str, history: str | None = None
+) -> None:
+    """Bring the daily summary up to date with the rows added, replaced or removed since."""
+    DailySummary(spark, summary).catch_up(read_observations(spark, processed, history))
+
+
+def widen(spark: SparkSession, *, raw: str, processed: str, output: str) -> None:
+    """Copy the processed table, adding air quality, sky, daylight and snow from the raw store."""
+    wide = WideTable(spark, output)
+    wide.copy(read_observations(spark, processed))
+    print(json.dumps({"backfilled": wide.backfill(open_raw(spark, raw).puts())}))
 
 
 def screen(spark: SparkSession, *, processed: str, output: str) -> None:

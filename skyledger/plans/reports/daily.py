@@ -16,6 +16,7 @@ TOTALLED = [
     "observation_time",
     "processing_time",
     "temperature_c",
+    "humidity",
     "precipitation_mm",
     "visibility_km",
 ]
@@ -27,6 +28,8 @@ _TOTALS = {
     "temp_count": ("count(temperature_c)", "sum"),
     "min_temp": ("min(temperature_c)", "min"),
     "max_temp": ("max(temperature_c)", "max"),
+    "humidity_sum": ("sum(humidity)", "sum"),
+    "humidity_count": ("count(humidity)", "sum"),
     "daytime_count": ("count_if(daytime)", "sum"),
     "daily_temp_sum": ("sum(temperature_c) FILTER (WHERE daytime)", "sum"),
     "daily_temp_count": ("count(temperature_c) FILTER (WHERE daytime)", "sum"),
@@ -41,14 +44,19 @@ _TOTALS = {
 
 
 def daily_totals(observations: DataFrame) -> DataFrame:
-    """One row per city name and date. Totals that a report does not select are not computed.
+    """The totals of each city name and date."""
+    return totals_by(observations, *CITY_DATE)
+
+
+def totals_by(observations: DataFrame, *keys: str) -> DataFrame:
+    """One row of totals per group. Those that a report does not select are not computed.
 
     The ``daily_temp`` totals cover daytime only, which goes by the document's own wall time.
     """
     return (
         observations.withColumn("wall_hour", F.hour(wall_time("observation_time")))
         .withColumn("daytime", F.col("wall_hour").between(*DAYTIME_HOURS))
-        .groupBy(CITY_DATE)
+        .groupBy(*keys)
         .agg(*(F.expr(f"{total} AS {name}") for name, (total, _) in _TOTALS.items()))
     )
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.reports import history, recent, series
+from skyledger.plans.reports import collectors, history, recent, series
 from skyledger.sources.datasets import load
+from skyledger.sources.scratch import scratch_folder
 
 
 def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,12 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of three or more days that are unusually warm for their city."""
     return series.spells_of_warmth(load(spark, data_dir, "observations"))
+
+
+def collector_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three standing reports for each collector, over the cities that it names."""
+    return collectors.publish_collector_reports(
+        load(spark, data_dir, "observations"),
+        load(spark, data_dir, "collector_configs"),
+        scratch_folder(spark, "reports"),
+    )

@@ -1,6 +1,8 @@
 """Reports on each city's latest dates. Repeated rows and implausible values all count."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import look_up
@@ -11,7 +13,7 @@ from skyledger.sources.tables import write_table
 
 def recent_rows(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
     """The rows of each city name's latest dates, unchanged, with ``day_num`` 1 for the latest."""
-    return _rows_on(observations, latest_dates(observations.select(CITY_DATE).distinct(), days))
+    return rows_on(observations, latest_dates(observations.select(CITY_DATE).distinct(), days))
 
 
 def temperature_report(observations: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
@@ -33,7 +35,7 @@ def publish_reports(observations: DataFrame, folder: str, days: int = REPORT_DAY
     """Write the three standing reports and a daily overview into ``folder``, in two scans."""
     with materialized(latest_dates(daily_totals(observations), days), "totals") as totals:
         write_table(_temperatures(totals), folder, "temperature_trends")
-        write_table(_by_hour(_rows_on(observations, totals)), folder, "peak_hour")
+        write_table(_by_hour(rows_on(observations, totals)), folder, "peak_hour")
         write_table(_precipitation(totals), folder, "precip_visibility")
         write_table(_overview(totals), folder, "daily_overview")
 
@@ -73,8 +75,17 @@ def daytime_temperatures(totals: DataFrame) -> DataFrame:
     )
 
 
-def _rows_on(observations: DataFrame, dates: DataFrame) -> DataFrame:
-    return look_up(observations, dates.select(*CITY_DATE, "day_num"), CITY_DATE)
+def rows_on(
+    observations: DataFrame, dates: DataFrame, keys: Sequence[str] = CITY_DATE
+) -> DataFrame:
+    """The rows that agree in ``keys`` with one of the ranked ``dates``, with its ``day_num``.
+
+    The dates that any city needs reach the scan as literals, so the others are not read.
+    """
+    needed = Observation()
+    ranked = dates.observe(needed, F.collect_set("source_date").alias("dates"))
+    rows = look_up(observations, ranked.select(*keys, "day_num"), keys)
+    return rows.where(F.col("source_date").isin(needed.get["dates"]))
 
 
 def _temperatures(totals: DataFrame) -> DataFrame:

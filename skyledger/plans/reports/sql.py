@@ -1,6 +1,15 @@
 """The reports in DuckDB SQL, for the tests."""
 
-from skyledger.plans.sql import DAY_NUM, IS_DAYTIME, RECENT_ROWS, first_by, readings, real_date
+from skyledger.plans.sql import (
+    CITY_ENTRIES,
+    DAY_NUM,
+    IN_DOMAIN,
+    IS_DAYTIME,
+    RECENT_ROWS,
+    first_by,
+    readings,
+    real_date,
+)
 
 TEMPERATURE_TRENDS = f"""
 SELECT source_date, city_name, avg(temperature_c) AS avg_daily_temp,
@@ -147,3 +156,25 @@ FROM (SELECT *, on_date - row_number() OVER (PARTITION BY city_id ORDER BY on_da
       FROM highs JOIN thresholds USING (city_id) WHERE high >= threshold)
 GROUP BY city_id, spell, threshold HAVING count(*) >= 3
 """
+
+COLLECTOR_REPORTS = f"""
+WITH seen AS (
+    SELECT * FROM observations
+    JOIN (SELECT DISTINCT config_id, city_id FROM {CITY_ENTRIES}) USING (city_id)
+    WHERE {IN_DOMAIN}
+    QUALIFY dense_rank() OVER (PARTITION BY config_id, city_name ORDER BY source_date DESC) <= 7
+)
+SELECT config_id, 'temperature_trends' AS report, city_name, source_date, NULL::INT AS hour,
+       avg(temperature_c) AS avg_daily_temp, min(temperature_c) AS min_daily_temp,
+       max(temperature_c) AS max_daily_temp
+FROM seen WHERE {IS_DAYTIME} GROUP BY config_id, city_name, source_date
+UNION ALL BY NAME
+SELECT config_id, 'peak_hour' AS report, city_name, hour, avg(temperature_c) AS avg_temp,
+       avg(humidity) AS avg_humidity, count(*) AS readings_count
+FROM seen GROUP BY config_id, city_name, hour
+UNION ALL BY NAME
+SELECT config_id, 'precip_visibility' AS report, city_name, source_date,
+       sum(precipitation_mm) AS total_daily_precipitation,
+       avg(visibility_km) AS avg_daily_visibility
+FROM seen GROUP BY config_id, city_name, source_date
+"""

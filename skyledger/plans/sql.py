@@ -128,3 +128,7 @@ SLOT_TIME = f"if(hour BETWEEN 0 AND 23, {real_date('source_date')} + to_hours(ho
 DAY_NUM = "dense_rank() OVER (PARTITION BY city_name ORDER BY source_date DESC)"
 
 RECENT_ROWS = f"(SELECT *, ({DAY_NUM})::INT AS day_num FROM observations QUALIFY day_num <= 7)"
+
+IN_DOMAIN = f"""hour BETWEEN 0 AND 23
+  AND strftime({real_date("source_date")}, '%Y-%m-%d') = source_date
+  AND {real_date("source_date")} BETWEEN DATE '2024-01-01' AND current_date"""

@@ -57,6 +57,14 @@ def within_domain(
     raise ValueError("a read through the partition domain must name at least one city")
 
 
+def answer_sql(
+    statement: str, observations: DataFrame, cities: DataFrame | Collection[str]
+) -> DataFrame:
+    """Run a statement in which ``processed`` is the table ``within_domain`` of these cities."""
+    within_domain(observations, cities).createOrReplaceTempView("processed")
+    return observations.sparkSession.sql(statement)
+
+
 def slot_census(observations: DataFrame) -> DataFrame:
     """The number of rows and the mean temperature of each slot."""
     return observations.groupBy(SLOT).agg(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans.ingestion.settings import city_entries
 from skyledger.plans.warehouse import compaction, lifecycle, migration, partitions, statistics
 from skyledger.plans.warehouse.summary import DailySummary
+from skyledger.plans.warehouse.widening import WideTable
 from skyledger.sources.datasets import load
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import processed_table
@@ -81,3 +82,11 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = load(spark, data_dir, "observations")
     sketches = statistics.write_coverage_sketches(observations, scratch_folder(spark, "coverage"))
     return statistics.coverage_so_far(sketches)
+
+
+def added_fields_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen a copy of the table by air quality, sky, daylight and snow from the raw documents."""
+    wide = WideTable(spark, f"{scratch_folder(spark, 'widening')}/processed")
+    wide.copy(load(spark, data_dir, "observations"))
+    wide.backfill(load(spark, data_dir, "landing_objects"))
+    return wide.read()

@@ -2,16 +2,24 @@
 
 from pyspark.sql.types import NumericType, StringType
 
-from skyledger.plans.sql import CITY_ENTRIES, DOCUMENT_NAMES, SLOT, first_by, real_date
+from skyledger.plans.sql import (
+    BODY,
+    CITY_ENTRIES,
+    CURRENT_DOCUMENTS,
+    DOCUMENT_NAMES,
+    IN_DOMAIN,
+    IS_OBJECT,
+    SLOT,
+    first_by,
+    json_value,
+)
 from skyledger.plans.transform.sql import LANDING_INVENTORY
 from skyledger.schemas import OBSERVATIONS
 
 PARTITION_DOMAIN = f"""
 SELECT {SLOT}, count(*) AS row_count, avg(temperature_c) AS avg_temp
 FROM observations
-WHERE city_id IN (SELECT city_id FROM {CITY_ENTRIES}) AND hour BETWEEN 0 AND 23
-  AND strftime({real_date("source_date")}, '%Y-%m-%d') = source_date
-  AND {real_date("source_date")} BETWEEN DATE '2024-01-01' AND current_date
+WHERE city_id IN (SELECT city_id FROM {CITY_ENTRIES}) AND {IN_DOMAIN}
 GROUP BY ALL
 """
 
@@ -105,3 +113,22 @@ FROM (SELECT DISTINCT processing_date FROM slotted) up_to
 JOIN slotted ON slotted.processing_date <= up_to.processing_date
 GROUP BY up_to.processing_date
 """
+
+
+def _entry_value(field: str, kind: str) -> str:
+    return json_value(BODY, f"$.forecast.forecastday[0].hour[0].{field}", kind)
+
+
+WIDENED_TABLE = f"""
+SELECT * REPLACE (backfilled IS TRUE AS backfilled)
+FROM observations LEFT JOIN (
+    SELECT {SLOT}, {_entry_value("time_epoch", "BIGINT")} AS timestamp_epoch,
+           {_entry_value("air_quality.pm2_5", "DOUBLE")} AS pm2_5,
+           {_entry_value("air_quality.o3", "DOUBLE")} AS o3,
+           {_entry_value("condition.text", "VARCHAR")} AS condition_text,
+           {_entry_value("condition.code", "INT")} AS condition_code,
+           {_entry_value("is_day", "INT")} AS is_day,
+           {_entry_value("snow_cm", "DOUBLE")} AS snow_cm, true AS backfilled
+    FROM {CURRENT_DOCUMENTS} WHERE {IS_OBJECT}
+) USING ({SLOT}, timestamp_epoch)
+"""

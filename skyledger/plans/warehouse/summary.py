@@ -1,9 +1,9 @@
 """A stored summary per city and date that follows the table load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import calendar_date, date_folder, instant
+from skyledger.functions.times import calendar_date, date_folder, instant, now_micros
 from skyledger.operators.slicing import time_cuts
 from skyledger.plans.reports.daily import daily_totals, mean, merge_totals
 from skyledger.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct_of
@@ -26,6 +26,14 @@ _SCHEMA = struct_of(
 _THROUGH = "through_"
 
 
+def _week() -> Column:
+    return date_folder(F.trunc(calendar_date("source_date"), "week"))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return daily_totals(rows).withColumn("week", _week()).select(_SCHEMA.names)
+
+
 class DailySummary:
     """Mergeable daily totals, by week, so that late rows rewrite only the weeks they fall in."""
 
@@ -34,26 +42,36 @@ class DailySummary:
 
     def merge(self, load_id: str, rows: DataFrame) -> None:
         """Add one load of observations. A load whose id was merged before counts once."""
-        week = date_folder(F.trunc(calendar_date("source_date"), "week"))
-        totals = daily_totals(rows).withColumn("week", week).select(_SCHEMA.names)
-        self.table.merge(load_id, totals, merge_totals)
+        self.table.merge(load_id, _totals(rows), merge_totals)
 
     def catch_up(self, observations: DataFrame, loads: int = 1) -> None:
         """Merge the rows processed since the last catch-up, oldest first, in so many loads.
 
         A load's id is its greatest ``processing_time``, which is also where a restart goes on. So
-        run this between transform runs, not during one, and start anew after rows were replaced.
+        run this between transform runs, not during one. Dates of which merged rows have since been
+        corrected, rebuilt or compacted away are totalled anew.
         """
         self.table.recover()
         done = [step for step in self.table.journal.done_steps() if step.startswith(_THROUGH)]
         processed = F.col("processing_time")
         if done:
-            reached = max(int(step.removeprefix(_THROUGH)) for step in done)
-            observations = observations.where(processed > instant(reached))
+            reached = instant(max(int(step.removeprefix(_THROUGH)) for step in done))
+            self._forget_removed(observations.where(processed <= reached))
+            observations = observations.where(processed > reached)
         for cut in time_cuts(observations, "processing_time", loads):
             self.merge(f"{_THROUGH}{cut}", observations.where(processed <= instant(cut)))
             observations = observations.where(processed > instant(cut))
 
+    def _forget_removed(self, merged: DataFrame) -> None:
+        """Redo the dates that have fewer ``merged`` rows left; counting reads only one column."""
+        counted = self.table.read().groupBy("source_date", "week").sum("readings_count")
+        left = merged.groupBy("source_date").count().select("source_date", _week(), "count")
+        if stale := counted.subtract(left).collect():
+            redone = F.col("source_date").isin([row.source_date for row in stale])
+            stored = self.table.read(only={row.week for row in stale})
+            rows = stored.where(~redone).unionByName(_totals(merged.where(redone)))
+            self.table.commit(f"recount-{now_micros()}", rows, instead_of=stored)
+
     def read(self) -> DataFrame:
         """The summary, equal to one computed over all merged rows at once."""
         return self.table.read().select(

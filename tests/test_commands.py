@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 
 from skyledger.cli import main
-from skyledger.plans.ingestion import job
+from skyledger.commands import ingestion
 from skyledger.sources.provider import call_provider
 from skyledger.sources.raw_store import read_puts
+from skyledger.sources.tables import processed_table
 from tests.builders import (
     config,
     document,
@@ -19,6 +20,7 @@ from tests.builders import (
     put,
     request,
     response,
+    table,
 )
 from tests.compare import values
 
@@ -29,9 +31,9 @@ def run(spark, capsys, monkeypatch):
     body = document()
 
     def transport(call, _timeout):
-        return (400, "unknown") if call["q"] == "Nowhere" else (200, body)
+        return (400, f"unknown to {call['key']}") if call["q"] == "Nowhere" else (200, body)
 
-    monkeypatch.setattr(job, "call_provider", partial(call_provider, transport=transport, tasks=1))
+    monkeypatch.setattr(ingestion, "call_provider", partial(call_provider, transport=transport))
     monkeypatch.setenv("WEATHER_API_KEY", "made-up-key")
 
     def command(name: str, /, **options) -> str:
@@ -49,6 +51,8 @@ def test_one_collector_with_a_folder_of_files(spark, folder, run, monkeypatch):
     monkeypatch.setenv("CITIES", "Alby, New Town, Nowhere")
     outcome = json.loads(run("collect", event='{"date": "2024-05-01", "hour": 10}', as_files=True))
     assert (outcome["status_code"], outcome["attempted"], outcome["succeeded"]) == (200, 3, 2)
+    told = [(each["q"], each["http_status"], each["message"]) for each in outcome["failures"]]
+    assert told == [("Nowhere", 400, "unknown to <key>")]
 
     loaded = run("transform", raw=f"{folder}/raw", processed=folder, layout="slot")
     assert json.loads(loaded)["written"] == 2
@@ -84,6 +88,35 @@ def test_a_fleet_with_tables_and_a_backfill(spark, folder, run):
     assert values(spark.read.parquet(f"{folder}/processed"), "hour") == [10, 11, 12, 13]
 
 
+def test_a_written_backfill_plan_can_be_fetched_and_landed(spark, folder, run, monkeypatch):
+    stores = {"raw": f"{folder}/raw", "processed": folder}
+    monkeypatch.setenv("RAW_DATA_BUCKET", stores["raw"])
+    for hour in ("10", "12"):
+        drop_document(stores["raw"], key("new_town", hour=hour), document())
+    run("transform", **stores)
+    run("find-holes", **stores, output=folder)
+    tables = {name: f"{folder}/{name}" for name in ("configs", "requests", "responses")}
+    assert values(spark.read.parquet(tables["configs"]), "api_key") == [None]
+    run("fetch", **tables, own_account=True)
+    run("ingest", **tables, raw=stores["raw"], own_account=True, strict=True)
+    assert json.loads(run("transform", **stores))["written"] == 1
+
+
+def test_sql_and_reports_through_the_partition_domain(spark, folder, run, capsys):
+    outside = [observation(source_date="2024-5-1"), observation(hour=24), observation("other")]
+    rows = [observation(), observation("new_town"), *outside]
+    processed_table(spark, f"{folder}/processed").append(table(spark, "observations", rows))
+    drop_file(f"{folder}/configs", "collector_configs", [config(cities="New Town")])
+    count = {"processed": folder, "statement": "SELECT count(*) || ' rows' FROM processed"}
+    assert "1 rows" in run("city-sql", **count, cities=" ALBY ,")
+    assert "2 rows" in run("city-sql", **count, cities="Alby", configs=f"{folder}/configs")
+    assert main(["city-sql", "--processed", folder, "--statement", "SELECT 1"]) == 1
+    assert "at least one city" in capsys.readouterr().err
+    run("collector-reports", processed=folder, configs=f"{folder}/configs", output=folder)
+    published = spark.read.parquet(f"{folder}/collector_reports")
+    assert values(published, "city_name") == ["New_Town"] * 3
+
+
 def test_upkeep_of_a_table_that_was_taken_over(spark, folder, run):
     drop_file(f"{folder}/legacy", "observations", [observation(), observation()])
     drop_document(f"{folder}/files", key(), document(5.0))
@@ -91,9 +124,13 @@ def test_upkeep_of_a_table_that_was_taken_over(spark, folder, run):
     run("migrate", legacy=f"{folder}/legacy", processed=folder)
     run("compact", processed=folder, output=stores["processed"])
     run("pack", raw=f"{folder}/files", output=stores["raw"])
+    run("register", processed=stores["processed"], table="compacted")
+    spark.sql("DROP TABLE compacted")
+    run("summarize", processed=stores["processed"], summary=f"{folder}/summary")
     assert json.loads(run("correct", **stores))["written"] == 1
     run("summarize", processed=stores["processed"], summary=f"{folder}/summary")
     assert values(spark.read.parquet(f"{folder}/summary"), "readings_count", "max_temp") == [(1, 5)]
+    assert json.loads(run("widen", **stores, output=f"{folder}/wide")) == {"backfilled": 1}
     assert "no_slot" in run("screen", processed=stores["processed"], output=folder)
     run("screen-raw", raw=stores["raw"], output=folder)
     for kept in ("rows/verdict=passed", "objects/verdict=accepted"):
@@ -151,7 +188,7 @@ def test_a_named_query(small_dir, run):
 @pytest.mark.parametrize(
     ("words", "message"),
     [
-        ("query --name nothing --data {0}", "choose from approx_busiest_cities"),
+        ("query --name nothing --data {0}", "choose from added_fields_backfill, approx_busiest"),
         ("report --processed {0} --output {0}", "there is no processed table"),
         ("transform --raw {0} --processed {0} --max-days 0", "max_days must be at least 1"),
     ],

@@ -92,6 +92,10 @@ UNORDERED = {
     streaming.stream_fetch_health: streaming_sql.FETCH_HEALTH,
     streaming.stream_outage_sessions: streaming_sql.OUTAGE_SESSIONS,
     streaming.stream_request_completion: streaming_sql.REQUEST_COMPLETION,
+    ingestion.live_fetch: ingestion_sql.FETCHED_CALLS,
+    ingestion.fetch_failure_reasons: ingestion_sql.FAILURE_REASONS,
+    reports.collector_sql_reports: reports_sql.COLLECTOR_REPORTS,
+    warehouse.added_fields_backfill: warehouse_sql.WIDENED_TABLE,
 }
 
 

@@ -10,16 +10,23 @@ from skyledger.operators.documents import current_documents
 from skyledger.operators.joins import look_up
 from skyledger.plans.audits import queries as audits
 from skyledger.plans.audits.reconciliation import reconcile
+from skyledger.plans.audits.suspects import departures_from_area
 from skyledger.plans.ingestion import queries as ingestion
+from skyledger.plans.places import directory
 from skyledger.plans.places import queries as places
 from skyledger.plans.reports import queries as reports
-from skyledger.plans.transform import discovery
+from skyledger.plans.reports.recent import hourly_report
+from skyledger.plans.transform import discovery, job
 from skyledger.plans.transform import queries as transform
 from skyledger.plans.warehouse.partitions import within_domain
+from skyledger.session import configured
 from skyledger.sources.datasets import load
-from skyledger.sources.raw_folder import read_raw_folder
+from skyledger.sources.raw_folder import RawFolder
+from skyledger.sources.raw_source import LoosePuts
+from skyledger.sources.raw_store import land
 from skyledger.sources.tables import BY_SLOT, processed_table
 from tests.builders import data_files, document, drop_document, key, observation, put, table
+from tests.compare import values
 
 
 @pytest.fixture
@@ -91,8 +98,51 @@ def test_discovery_reads_keys_only(spark, small_dir, plan):
 
 def test_discovery_opens_no_raw_file(spark, folder, plan):
     drop_document(folder, key(), document())
-    keys = current_documents(read_raw_folder(spark, folder)).drop("body")
-    assert "content" not in columns_read(plan(keys))
+    puts = current_documents(RawFolder(spark, folder).puts_on(["2024-05-01"]))
+    assert "EvalPython" in plan(puts) and "EvalPython" not in plan(puts.drop("body"))
+
+
+def test_only_pending_bodies_of_the_chosen_dates_are_read(spark, folder, plan, monkeypatch):
+    puts = [put(), put(key("new")), put(key(date="2024-04-01"))]
+    land(table(spark, "landing_objects", puts), f"{folder}/raw")
+    drop_document(f"{folder}/raw", "dt=2020-01-01/part-0.parquet", "fails the job if it is read")
+    history, plans, parsed = table(spark, "observations", [observation()]), [], job.parsed
+
+    def recorded(documents):
+        plans.append(plan(documents, "simple"))
+        return parsed(documents)
+
+    monkeypatch.setattr(job, "parsed", recorded)
+    assert job.run_transform(spark, f"{folder}/raw", folder, 1, history=history).written == 1
+    assert re.search(r"PartitionFilters: \[.*dt#\d+ = 2024-05-01", plans[0])
+    assert "Exchange hashpartitioning" not in plans[0]
+
+
+def test_the_hourly_report_reads_only_dates_that_some_city_needs(spark, folder, plan):
+    rows = [observation(hours=24 * day) for day in range(5)] + [observation("retired", -24 * 30)]
+    stored = processed_table(spark, folder)
+    stored.append(table(spark, "observations", rows))
+    report = hourly_report(stored.read(), days=2)
+    (filters,) = re.findall(r"PartitionFilters: .*", plan(report))
+    assert sorted(re.findall(r"2024-(\d+-\d+)", filters)) == ["04-01", "05-04", "05-05"]
+    assert values(report, "city_name", "readings_count") == [("Alby", 2), ("Retired", 1)]
+
+
+def test_a_place_with_a_third_of_all_ids_is_split(spark, plan, tiny_tasks):
+    def city(n: int) -> dict:
+        place = {"latitude": n % 80.0, "longitude": n / 80} if n % 3 else {}
+        return observation(f"c{n}", temperature_c=n % 50.0, latitude=-5.0, longitude=5.0) | place
+
+    cities = table(spark, "observations", [city(n) for n in range(9_000)]).repartition(4)
+    # A partition is split between the tasks that wrote it, so there must be several.
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    with configured(spark, many_tasks):
+        links = directory._links(cities, ["latitude", "longitude"])
+        for joined in (links, directory.alias_groups(cities), departures_from_area(cities)):
+            assert joined.collect() and "skew=true" in plan(joined)
 
 
 def test_discovery_skips_the_partitions_of_other_dates(spark, folder):
@@ -104,7 +154,7 @@ def test_discovery_skips_the_partitions_of_other_dates(spark, folder):
 
 
 def test_the_dates_of_a_run_reach_the_raw_scan(spark, small_dir, plan):
-    puts = discovery.puts_of_dates(load(spark, small_dir, "landing_objects"), ["2024-05-01"])
+    puts = LoosePuts(load(spark, small_dir, "landing_objects")).puts_on(["2024-05-01"])
     assert "StringStartsWith(object_key,historical/dt=2024-05-01/)" in plan(puts)
 
 

@@ -10,6 +10,7 @@ import pytest
 from skyledger.plans.warehouse import compaction, lifecycle, migration, partitions, queries
 from skyledger.plans.warehouse.statistics import profile_columns
 from skyledger.plans.warehouse.summary import DailySummary
+from skyledger.plans.warehouse.widening import WideTable
 from skyledger.sources.catalog import TableMismatch
 from skyledger.sources.raw_store import read_puts
 from skyledger.sources.tables import BY_DATE, BY_SLOT, Table, processed_table
@@ -167,3 +168,27 @@ def test_the_summary_goes_on_after_a_stop_and_takes_late_rows(spark, folder):
 def test_an_empty_table_still_reports_every_column(spark):
     profile = profile_columns(table(spark, "observations", []))
     assert values(profile, "row_count", "distinct_count", "max_length") == [(0, 0, None)] * 22
+
+
+def test_widening_fills_what_it_can_and_a_second_run_changes_nothing(spark, folder):
+    rows = [observation(), observation("moved", timestamp_epoch=1), observation("expired", 34)]
+    body = document(air_quality={"pm2_5": 3, "o3": "high"}, condition={"text": "Fog", "code": 1.5})
+    puts = [put(key(city), body) for city in ("alby", "moved", "pending")]
+    wide, files = WideTable(spark, folder), []
+    for raw, filled in ((puts, 1), (puts, 0), ([], 0)):
+        wide.copy(table(spark, "observations", rows))
+        assert wide.backfill(table(spark, "landing_objects", raw)) == filled
+        files.append(data_files(folder))
+    assert files[0] == files[1] == files[2]
+    assert values(wide.read(), "city_id", "backfilled", "pm2_5", "o3", "condition_text") == [
+        ("alby", True, 3.0, None, "Fog"),
+        ("expired", False, None, None, None),
+        ("moved", False, None, None, None),
+    ]
+
+
+def test_widening_never_overwrites_another_table(spark, folder):
+    stored = processed_table(spark, folder)
+    stored.append(table(spark, "observations", [observation()]))
+    with pytest.raises(ValueError, match="holds another table"):
+        WideTable(spark, folder).copy(stored.read())
