@@ -1,6 +1,7 @@
 """Joins of a large table with a smaller side that also grows with the data."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def look_up(
     """
     side, small = _measured(side, limit_bytes)
     candidates = rows if small else _sieve(rows, side, keys)
-    renamed = {key: f"side_{key}" for key in keys}
+    renamed = {key: f"{key}_{uuid4().hex[:8]}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     partners = side.withColumnsRenamed(renamed).hint("broadcast" if small else "merge")
     return candidates.join(partners, same_keys).drop(*renamed.values())
@@ -59,12 +60,12 @@ def without(
 
 def _sieve(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys are in ``side``, and the few others whose keys hash to the same bit."""
-    hashed = f"xxhash64({', '.join(keys)})"
-    number, bit = f"pmod(shiftright({hashed}, 6), {_SIEVE_WORDS})", f"int({hashed} & 63)"
-    words = side.groupBy(F.expr(f"{number} AS word_number")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {bit})) AS word")
-    )
-    passes = F.expr(f"{number} = word_number AND getbit(word, {bit}) = 1")
+    hashed = F.xxhash64(*keys)
+    number = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = hashed.bitwiseAND(63).cast("int")
+    bits = side.select(number.alias("word_number"), bit.alias("bit"))
+    words = bits.groupBy("word_number").agg(F.expr("bit_or(shiftleft(1L, bit)) AS word_bits"))
+    passes = (number == words["word_number"]) & (F.getbit(words["word_bits"], bit) == 1)
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 

@@ -1,7 +1,6 @@
 """The processed folder as an external table, so that SQL users can query it by name."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ class ExternalTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
             f"OPTIONS (compression 'snappy') PARTITIONED BY ({', '.join(self.layout)}) "
             "LOCATION :location",
-            args={"location": unquote(filesystem.qualified_uri(self.spark, self.location))},
+            args={"location": filesystem.qualified_path(self.spark, self.location)},
         )
 
     def discover(self) -> None:

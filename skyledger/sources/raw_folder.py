@@ -60,7 +60,9 @@ def _content(system: FileSystem, path: str) -> bytes:
         return file.read()
 
 
-def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(
+    uri: str, folders: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, root = filesystem.task_filesystem(uri)
 
     def key_of(path: str) -> str:
@@ -68,7 +70,7 @@ def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             return json.loads(_content(system, path).partition(b"\n")[0])
         return path[len(root) + 1 :]
 
-    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+    for folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
         inside = FileSelector(f"{root}/{RAW_FOLDER}/{folder}", allow_not_found=True, recursive=True)
         files = [entry for entry in system.get_file_info(inside) if entry.is_file]
         columns = [
@@ -166,8 +168,8 @@ class RawFolder(RawSource):
         return sorted(entry.base_name for entry in entries if entry.type == FileType.Directory)
 
     def _listing(self, folders: list[str]) -> DataFrame:
-        names = self.spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
-        return names.mapInArrow(partial(_list, self._uri), PROCESSED_FILES)
+        one_per_task = self.spark.range(len(folders), numPartitions=max(len(folders), 1))
+        return one_per_task.mapInArrow(partial(_list, self._uri, folders), PROCESSED_FILES)
 
     def _as_puts(self, files: DataFrame) -> DataFrame:
         numbered = files.withColumn("put_id", F.xxhash64("object_key", "size_bytes"))
