@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import look_up
+from skyledger.operators.joins import look_up, splittable
 from skyledger.sources.scratch import materialize, materialized
 
 # Sketch entries beyond those that may be missing; one stock phrase then makes no candidate.
@@ -48,12 +48,17 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _sketches(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each item's smallest hashes, and how many of them a document containing it ``must_hit``."""
+    """Each item's smallest hashes, and how many of them a document containing it ``must_hit``.
+
+    Wording that items share, such as a prompt, comes last. It would pair each of those items with
+    every document that has it, and any choice of shingles keeps the search exact.
+    """
+    holders = splittable(items.groupBy("hash").agg(F.count("*").alias("holders")))
     largest_in_partition = "shiftleft(1L, length(bin(size))) - 1"
     length = F.least(_may_lack(largest_in_partition, threshold) + SURE_HITS, "size")
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("hash"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("holders", "hash"))
     must_hit = length - _may_lack("size", threshold)
-    sketched = items.withColumn("rank", rank).where(F.col("rank") <= length)
+    sketched = items.join(holders, "hash").withColumn("rank", rank).where(F.col("rank") <= length)
     return sketched.select("hash", "item", must_hit.alias("must_hit"))
 
 

@@ -2,10 +2,11 @@
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
-from skyledger.llm import queries, sql
+from skyledger.llm import decontamination, queries, sql
 from skyledger.llm.decontamination import contained_items, contamination_report
 from tests.compare import assert_same, records, run_sql
 from tests.llm.corpus import BENCHMARK, edited, frame, prose
@@ -54,6 +55,14 @@ def test_ties_repeated_rows_and_null_ids(spark):
     ]
 
 
+def test_a_prompt_that_all_items_share_is_in_no_sketch(spark):
+    prompt = prose(-1, 30)
+    benchmark = frame(spark, [(n, f"{prompt} {prose(n, 30)}") for n in range(20)], BENCHMARK)
+    items = decontamination._item_shingles(benchmark, 5)
+    per_hash = decontamination._sketches(items, Fraction(3, 4)).groupBy("hash").count()
+    assert records(per_hash.select("count").distinct()) == [(1,)]
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "text")]), ([(1, "text")], [])])
 def test_empty_tables(spark, docs, items):
     assert contained_items(frame(spark, docs), frame(spark, items, BENCHMARK)).count() == 0
