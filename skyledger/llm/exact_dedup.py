@@ -35,11 +35,11 @@ class DigestIndex:
 
         folder = filesystem.qualified_path(spark, filesystem.make_folder(spark, f"{location}/rows"))
         self.table = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
-        quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT)
             USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
-            LOCATION '{quoted}'"""
+            LOCATION :folder""",
+            args={"folder": folder},
         )
 
     def entries(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sharding by balanced label propagation (after Ugander and Backstrom, WSDM 2013).
 
-Linked documents start evenly spread. In each round a join tells every one of them which shard
+Linked documents start evenly spread. In each sweep a join tells every one of them which shard
 holds most of its neighbours, and the moves with the highest gain are granted as far as the shards'
 capacities allow. Documents without links then fill the shards up to one level, the large ones
 first. Only built-in functions touch the rows, and only totals per pair of shards are collected.
@@ -21,7 +21,7 @@ from skyledger.sources.scratch import materialize
 GAIN_BANDS = 8
 MAX_LOTS = 2**19
 MAX_SHARDS = 256
-# Propagation ends after two rounds in a row that move less than this share of the linked bytes.
+# Propagation ends after two sweeps in a row that move less than this share of the linked bytes.
 QUIET_SHARE = 0.005
 
 _LINKED, _LARGE, _SMALL = range(3)
@@ -33,7 +33,7 @@ class Sharding:
 
     shards: int = 16
     tolerance: float = 0.01
-    max_rounds: int = 12
+    max_sweeps: int = 12
     seed: int = 0
 
     def __post_init__(self):
@@ -90,7 +90,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, plan: Sharding, number: int) ->
         )
     )
     # Neighbours that move at once may just trade places. So at first a node stays if it precedes
-    # all of its neighbours, which gathers a star in one round, and later a coin decides.
+    # all of its neighbours, which gathers a star in one sweep, and later a coin decides.
     its_turn = F.col("follows") if number == 0 else draw < 0
     draws = MAX_LOTS // (GAIN_BANDS * plan.shards**2)
     band = F.least(F.floor(F.log2("gain")), F.lit(GAIN_BANDS - 1))
@@ -130,8 +130,8 @@ def _propagate(
     placed: DataFrame, edges: DataFrame, capacity: float, plan: Sharding
 ) -> tuple[DataFrame, list[int]]:
     """The linked nodes in their final shards, and the loads that they make."""
-    loads, quiet_rounds = _loads(placed, plan.shards), 0
-    for number in range(plan.max_rounds):
+    loads, quiet_sweeps = _loads(placed, plan.shards), 0
+    for number in range(plan.max_sweeps):
         wishes = materialize(_wishes(placed, edges, plan, number), "shard-wishes")
         by_lot = wishes.where("target IS NOT NULL").groupBy("shard", "target", "priority")
         lots = by_lot.agg(F.sum("size").alias("size")).collect()
@@ -141,8 +141,8 @@ def _propagate(
         moved = F.when(F.col("priority") >= F.get(quotas, "target"), F.col("target"))
         placed = wishes.withColumn("shard", F.coalesce(moved, "shard")).select(*placed.columns)
         quiet = sum(lot.size for lot in granted) <= QUIET_SHARE * sum(loads)
-        quiet_rounds = quiet_rounds + 1 if quiet else 0
-        if not lots or quiet_rounds == 2:
+        quiet_sweeps = quiet_sweeps + 1 if quiet else 0
+        if not lots or quiet_sweeps == 2:
             break
     return placed, loads
 
