@@ -18,7 +18,7 @@ from skyledger.llm.mixing import mix_sources
 from skyledger.llm.queries import SOURCE_WEIGHTS, corpus_table
 from skyledger.llm.sharding import assign_shards, links_between_equals, stored_size
 from skyledger.llm.text import longest_line
-from skyledger.operators.joins import without
+from skyledger.operators.joins import look_up, without
 from skyledger.operators.ranking import earliest
 from skyledger.session import build_session
 from skyledger.sources.scratch import materialize
@@ -46,14 +46,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("key"), row.alias("row"))
 
 
+def _once_each(keyed: DataFrame) -> DataFrame:
+    return earliest(keyed, ["key"], "key.content")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least ``doc_id`` of each group of exact and near copies.
 
     Of repeated rows one stays. Rows without words or without an id are in no group and stay.
     """
-    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    originals = _keyed(without(docs, copies, ["doc_id"]))
-    return earliest(originals, ["key"], "key.content").select("row.*")
+    ids = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    exceptions = materialize(ids.where("doc_id != component_id OR count > 1"), "duplicates")
+    repeated = exceptions.where("doc_id <=> component_id").select("doc_id")
+    singled_out = _once_each(_keyed(look_up(docs, repeated, ["doc_id"]))).select("row.*")
+    return without(docs, exceptions, ["doc_id"]).union(singled_out)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +79,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     keyed = _keyed(docs)
     mix = mix_sources(keyed.select("key", "row.source", "row.text"), SOURCE_WEIGHTS, key="key")
     wanted = mix.documents.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    chosen = earliest(keyed, ["key"], "key.content").join(wanted, "key")
+    chosen = _once_each(keyed).join(wanted, "key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
