@@ -14,8 +14,9 @@ from pyspark.sql.types import BooleanType
 
 from skyledger.functions.keys import RAW_FOLDER, key_date, slot_identity
 from skyledger.functions.times import date_folder
-from skyledger.operators.documents import current_objects
+from skyledger.operators.documents import PUT_ORDER, current_objects
 from skyledger.operators.joins import look_up
+from skyledger.operators.ranking import latest
 from skyledger.schemas import LANDING_OBJECTS, STRING, struct_of
 from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import RawFolder
@@ -49,9 +50,15 @@ def open_raw(spark: SparkSession, location: str) -> RawSource:
 
 
 def read_puts(spark: SparkSession, location: str) -> DataFrame:
-    """The puts at a raw location. A store that the jobs keep gives one per key."""
+    """The puts at a raw location, without those that landing has replaced and not yet removed.
+
+    A table that landing did not write, whose rows have no ``origin``, shows all its versions.
+    """
     raw = open_raw(spark, location)
-    return (raw.read() if isinstance(raw, RawStore) else raw.puts()).select(LANDING_OBJECTS.names)
+    if not isinstance(raw, RawStore):
+        return raw.puts().select(LANDING_OBJECTS.names)
+    rows = raw.table.read().withColumn("version", F.expr("if(origin IS NULL, put_id, NULL)"))
+    return latest(rows, ["object_key", "version"], *PUT_ORDER).select(LANDING_OBJECTS.names)
 
 
 def as_writes(puts: DataFrame, origin: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.builders import (
     at,
     data_files,
     document,
+    drop_document,
     drop_file,
     key,
     observation,
