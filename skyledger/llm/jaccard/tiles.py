@@ -63,13 +63,25 @@ def _spanning(links: pa.Table) -> pa.Table:
     return pa.table({"src": ids[ids != roots], "dst": roots[ids != roots]})
 
 
+def _with_clan(members: DataFrame, sets_per_block: int) -> DataFrame:
+    """Add the ``clan``: its ``head``, whether it is ``settled``, and its number of ``blocks``.
+
+    The unsettled sets of a large group have many homes, and every clan draws a visit from the whole
+    group. So they gather at their home's own home, which leaves few clans with full blocks.
+    """
+    above = members.selectExpr("id AS home", "home AS above")
+    head = F.when(F.col("settled"), F.col("home")).otherwise(F.coalesce("above", "home"))
+    gathered = materialize(members.join(above, "home", "left").withColumn("head", head), "gathered")
+    weight = F.greatest(F.col("size") / SHINGLES_PER_BLOCK, F.lit(1 / sets_per_block))
+    sized = gathered.groupBy("head", "settled").agg(F.ceil(F.sum(weight)).alias("blocks"))
+    joined = gathered.join(materialize(sized, "clans"), ["head", "settled"])
+    return joined.withColumn("clan", F.struct("head", "settled", "blocks"))
+
+
 def _visits(members: DataFrame, sets_per_block: int) -> DataFrame:
     """``id``, its ``block``, and the tile (``low``, ``high``) for every block that it must meet."""
-    weight = F.greatest(F.col("size") / SHINGLES_PER_BLOCK, F.lit(1 / sets_per_block))
-    sized = members.groupBy("home", "settled").agg(F.ceil(F.sum(weight)).alias("blocks"))
-    in_cells = members.join(materialize(sized, "clans"), ["home", "settled"]).selectExpr(
-        "id", "struct(home, settled, blocks) AS clan", "explode(leaders) AS leader"
-    )
+    in_clans = _with_clan(members, sets_per_block)
+    in_cells = in_clans.selectExpr("id", "clan", "explode(leaders) AS leader")
     present = materialize(in_cells.selectExpr("leader", "clan AS other").distinct(), "cell-clans")
     met = in_cells.join(present, "leader").where("NOT (clan = other AND clan.settled)")
     blocks = met.select("id", "clan", "other").distinct().selectExpr(
@@ -91,8 +103,8 @@ def verified_links(
 ) -> DataFrame:
     """``src``, ``dst`` and ``similarity`` of the linked documents that share a cell.
 
-    ``members`` has ``id``, ``size``, ``leaders`` and the clan: ``home`` and ``settled``. The sets
-    of a settled clan are known to be connected and are not compared with each other. With
+    ``members`` has ``id``, ``size``, ``leaders``, the first of these as ``home``, and whether it
+    is ``settled`` there. Sets settled at one home are connected and are not compared. With
     ``spanning`` a tile returns only edges enough to connect what it links, without similarity.
     """
 
