@@ -17,11 +17,10 @@ FIRST_DATE = "2024-01-01"
 def register_table(
     spark: SparkSession, name: str, location: str, layout: Sequence[str] = BY_DATE
 ) -> ExternalTable:
-    """The load job: declare the table, discover new partitions, verify it. Safe to repeat."""
+    """The load job: declare the table, discover new partitions, verify those. Safe to repeat."""
     table = ExternalTable(spark, name, location, layout)
     table.declare()
-    table.discover()
-    table.verify()
+    table.verify(table.discover())
     return table
 
 

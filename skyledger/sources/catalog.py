@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import percent_decoded
@@ -14,6 +14,10 @@ from skyledger.sources.tables import BY_DATE, processed_table, restore_empty_dat
 _PROBLEMS_SHOWN = 10
 
 
+def _date_folder() -> Column:
+    return F.substring_index("partition", "/", 1)
+
+
 class TableMismatch(RuntimeError):
     """The catalog's description of a table disagrees with the table's folder."""
 
@@ -42,13 +46,27 @@ class ExternalTable:
             args={"location": filesystem.qualified_path(self.spark, self.location)},
         )
 
-    def discover(self) -> None:
-        """Register the partitions written straight to the folder; forget those that are gone."""
-        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+    def discover(self) -> list[str]:
+        """Register the partitions written straight to the folder; forget those that are gone.
 
-    def verify(self) -> None:
-        """Raise ``TableMismatch`` unless columns and partitions are those of the folder."""
-        problems = self._column_problems() + self._partition_problems()
+        Returns the date folders in which there were new ones.
+        """
+        known = self._registered()
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        added = self._registered().subtract(known).select(_date_folder()).distinct()
+        return sorted(folder for (folder,) in added.collect())
+
+    def verify(self, folders: Sequence[str] | None = None) -> None:
+        """Raise ``TableMismatch`` unless columns and partitions are those of the folder.
+
+        That lists every file and reads its footer, unless it is limited to some date ``folders``.
+        """
+        registered = self._registered()
+        if folders is None:
+            folders = filesystem.child_names(self.spark, self.location)
+        else:
+            registered = registered.where(_date_folder().isin(list(folders)))
+        problems = self._column_problems(folders) + self._partition_problems(folders, registered)
         if problems:
             raise TableMismatch(f"{self.name} differs from its folder: {'; '.join(problems)}")
 
@@ -60,14 +78,18 @@ class ExternalTable:
         """The rows of the registered partitions."""
         return restore_empty_date(self.spark.table(self.name)).selectExpr(*OBSERVATIONS.names)
 
-    def _column_problems(self) -> list[str]:
+    def _registered(self) -> DataFrame:
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}")
+
+    def _column_problems(self, folders: Sequence[str]) -> list[str]:
         fixed = {field.name: field.dataType.simpleString() for field in OBSERVATIONS}
         found = {"catalog": dict(self.spark.table(self.name).dtypes)}
-        if filesystem.any_child(self.spark, self.location):
+        if folders:
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            files = reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
             in_folder_names = {name: fixed[name] for name in self.layout}
             # Files may have further columns, such as the ``copies`` that compaction counts.
-            declared = (each for each in reader.parquet(self.location).dtypes if each[0] in fixed)
+            declared = (each for each in files.dtypes if each[0] in fixed)
             found["files"] = in_folder_names | dict(declared)
         return [
             f"{name} is {types.get(name, 'missing')} in the {place}"
@@ -76,13 +98,14 @@ class ExternalTable:
             if types.get(name) != fixed.get(name)
         ]
 
-    def _partition_problems(self) -> list[str]:
-        folder = F.regexp_extract("object_key", r"(?s)\A(.*)/", 1)
-        stored = list_files(self.spark, self.location).select(folder, F.lit("folder"))
-        registered = self.spark.sql(f"SHOW PARTITIONS {self.name}").select("*", F.lit("catalog"))
+    def _partition_problems(self, folders: Sequence[str], registered: DataFrame) -> list[str]:
+        places = registered.select("*", F.lit("catalog"))
+        if folders:
+            folder = F.regexp_extract("object_key", r"(?s)\A(.*)/", 1)
+            files = list_files(self.spark, self.location, *folders)
+            places = places.union(files.select(folder, F.lit("folder")))
         one_sided = (
-            stored.union(registered)
-            .toDF("partition", "place")
+            places.toDF("partition", "place")
             .groupBy(percent_decoded("partition"))
             .agg(F.collect_set("place").alias("places"))
             .where("size(places) = 1")

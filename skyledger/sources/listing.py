@@ -12,11 +12,12 @@ from skyledger.sources import filesystem
 _MAX_TASKS = 64
 
 
-def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Key below ``root``, size and time of the visible files under ``root/folder``, unopened."""
+def list_files(spark: SparkSession, root: str, *folders: str) -> DataFrame:
+    """Key below ``root``, size and time of the visible files in all or some of its folders."""
     depth = urlsplit(filesystem.qualified_uri(spark, root)).path.count("/")
     up_to_root = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
-    files = spark.read.load(f"{root}/{folder}", "binaryFile", recursiveFileLookup=True)
+    paths = [f"{root}/{folder}" for folder in folders or [""]]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     below_root = F.regexp_replace("_metadata.file_path", up_to_root, "")
     return files.select(
         percent_decoded(below_root).alias("object_key"),
