@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_with
 
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 PARTNERS_PER_SALT = 32
@@ -26,10 +26,9 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 
 def _measured(side: DataFrame, limit_bytes: int) -> tuple[DataFrame, bool]:
     """The side, computed once, and whether it is small enough to broadcast."""
-    size = Observation()
     row_bytes = F.octet_length(F.to_json(F.struct(*side.columns)))
-    side = materialize(side.observe(size, F.sum(row_bytes).alias("bytes")), "join-side")
-    return side, (size.get["bytes"] or 0) <= limit_bytes
+    side, size = materialize_with(side, "join-side", bytes=F.sum(row_bytes))
+    return side, (size["bytes"] or 0) <= limit_bytes
 
 
 def look_up(

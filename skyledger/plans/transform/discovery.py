@@ -16,7 +16,7 @@ from skyledger.operators.hours import CITY_DAY, hour_sets
 from skyledger.schemas import SLOT
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.raw_source import RawSource, day_of
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_with
 
 DEFAULT_MAX_DAYS = 7
 
@@ -140,6 +140,13 @@ def backlog_by_date(
     )
 
 
+def require_days(max_days: int) -> int:
+    """Refuse a run that may take no date at all."""
+    if max_days < 1:
+        raise ValueError(f"max_days must be at least 1, not {max_days}")
+    return max_days
+
+
 def newest_first(spellings: Iterable[str], max_days: int) -> list[list[str]]:
     """Group date spellings into runs of ``max_days`` calendar dates, the newest run first."""
     by_day: dict[date, list[str]] = {}
@@ -152,21 +159,31 @@ def newest_first(spellings: Iterable[str], max_days: int) -> list[list[str]]:
     ]
 
 
-def newest_with_work(
-    raw: RawSource, max_days: int, with_work: Callable[[list[str]], list[str]]
-) -> list[str]:
-    """The spellings of the newest ``max_days`` calendar dates that ``with_work`` picks out.
+def stored_with_dates(slots: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Landed slots, computed once, and their ``date_spellings``."""
+    stored, found = materialize_with(slots, "pending", dates=F.collect_set("source_date"))
+    return stored, list(found["dates"])
+
+
+def newest_pending(
+    raw: RawSource, max_days: int, pending_on: Callable[[list[str]], DataFrame]
+) -> tuple[DataFrame, list[str]]:
+    """What is ``pending_on`` the newest ``max_days`` calendar dates with work, and those dates.
 
     Dates are searched newest first, as many at a time as are still wanted, so none is searched
     that is older than the last one taken. Where searching is cheap, the second step takes the rest.
     """
-    days, found, step = newest_first(raw.dates(), 1), [], max_days
+    days, step = newest_first(raw.dates(), 1) or [[]], max_days
+    searches, with_work = [], []
     while days and step > 0:
-        found += with_work([spelling for day in days[:step] for spelling in day])
-        days, step = days[step:], max_days - len(newest_first(found, 1))
+        slots, dates = stored_with_dates(pending_on([each for day in days[:step] for each in day]))
+        searches.append(slots)
+        with_work += dates
+        days, step = days[step:], max_days - len(newest_first(with_work, 1))
         if step > 0 and raw.cheap_to_search:
             step = len(days)
-    return next(iter(newest_first(found, max_days)), [])
+    chosen = next(iter(newest_first(with_work, max_days)), [])
+    return on_dates(reduce(DataFrame.union, searches), chosen), chosen
 
 
 def pending_files(
@@ -177,16 +194,14 @@ def pending_files(
     They are puts, as ``Transform`` takes them, with their slot, ``size_bytes`` and ``date_rank``,
     1 for the newest date. The folders of older dates are not opened.
     """
-    done, searches = materialize(listed_slots(listing).select(SLOT), "listed-slots"), []
+    require_days(max_days)
+    done = materialize(listed_slots(listing).select(SLOT), "listed-slots")
 
-    def with_work(dates: list[str]) -> list[str]:
+    def pending_on(dates: list[str]) -> DataFrame:
         files = slot_puts(folder.puts_on(dates).drop("body"))
-        pending = files.join(on_dates(done, dates), SLOT, "left_anti")
-        searches.append(materialize(pending, "pending"))
-        return date_spellings(searches[-1])
+        return files.join(on_dates(done, dates), SLOT, "left_anti")
 
-    dates = newest_with_work(folder, max_days, with_work) or with_work([])
+    files, dates = newest_pending(folder, max_days, pending_on)
     days = F.lit([str(day_of(day[0])) for day in newest_first(dates, 1)]).cast("array<date>")
     rank = F.array_position(days, calendar_date("source_date")).cast("int")
-    ranked = reduce(DataFrame.union, searches).withColumn("date_rank", rank)
-    return folder.with_bodies(ranked, dates)
+    return folder.with_bodies(files.withColumn("date_rank", rank), dates)

@@ -5,7 +5,6 @@ would append each slot a second time.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +32,10 @@ class Transform:
     def __init__(
         self, raw: RawSource | DataFrame, store: ProcessedStore, max_days: int = DEFAULT_MAX_DAYS
     ):
-        if max_days < 1:
-            raise ValueError(f"max_days must be at least 1, not {max_days}")
         is_table = isinstance(raw, DataFrame)
         self.raw = LoosePuts(raw.select(LANDING_OBJECTS.names)) if is_table else raw
         self.store = store
-        self.max_days = max_days
+        self.max_days = discovery.require_days(max_days)
         self.runs = Journal(store.spark, f"{store.location}/runs")
 
     def run(self) -> LoadReport:
@@ -47,12 +44,12 @@ class Transform:
 
     def next_dates(self) -> list[str]:
         """The dates that the next run takes."""
-        return self._discover()[0]
+        return self._discover()[1]
 
     def load_dates(self, dates: Sequence[str]) -> LoadReport:
         """Load what is pending on these dates, reading only their part of either store."""
         self.store.table.recover()
-        return self._load(dates, [self._pending(dates)], now_micros())
+        return self._load(self._pending(dates), dates, now_micros())
 
     def catch_up(self) -> list[LoadReport]:
         """Do daily runs until nothing is pending, first finishing one that was stopped.
@@ -61,8 +58,9 @@ class Transform:
         time are recorded before it writes, so a resumed run is the same run.
         """
         self.store.table.recover()
-        backlog = materialize(self._pending(self.raw.dates()).sort("source_date"), "backlog")
-        remaining, reports = set(discovery.date_spellings(backlog)), []
+        by_date = self._pending(self.raw.dates()).sortWithinPartitions("source_date")
+        backlog, pending_dates = discovery.stored_with_dates(by_date)
+        remaining, reports = set(pending_dates), []
         for step in self.runs.open_steps():
             remaining -= set(self.runs.facts(step)["dates"])
             reports.append(self._complete(step, backlog))
@@ -115,27 +113,19 @@ class Transform:
         untried = self.store.without_quarantined(current)
         return discovery.not_in_table(untried, self.store.observations_on(dates))
 
-    def _discover(self) -> tuple[list[str], list[DataFrame]]:
-        """The dates of the next run, and what the searches for them found pending."""
+    def _discover(self) -> tuple[DataFrame, list[str]]:
         self.store.table.recover()
-        searches = []
+        return discovery.newest_pending(self.raw, self.max_days, self._pending)
 
-        def with_work(dates: list[str]) -> list[str]:
-            searches.append(materialize(self._pending(dates), "pending"))
-            return discovery.date_spellings(searches[-1])
-
-        return discovery.newest_with_work(self.raw, self.max_days, with_work), searches
-
-    def _load(self, dates: Sequence[str], pending: list[DataFrame], run_time: int) -> LoadReport:
+    def _load(self, pending: DataFrame, dates: Sequence[str], run_time: int) -> LoadReport:
         if not dates:
             return LoadReport(run_time)
-        chosen = discovery.on_dates(reduce(DataFrame.union, pending), dates)
-        with parsed(self.raw.with_bodies(chosen, dates)) as documents:
+        with parsed(self.raw.with_bodies(discovery.on_dates(pending, dates), dates)) as documents:
             return self.store.load(documents, run_time)
 
     def _complete(self, step: str, backlog: DataFrame) -> LoadReport:
         run = self.runs.facts(step)
-        report = self._load(run["dates"], [backlog], run["run_time"])
+        report = self._load(backlog, run["dates"], run["run_time"])
         self.runs.finish(step)
         return report
 

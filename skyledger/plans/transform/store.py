@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant
@@ -34,28 +34,27 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Parsed:
-    """Flattened documents, and how many of them each date has that are ``readable`` or not."""
+    """Flattened documents, their ``source_date`` values, and how many are readable or not."""
 
     rows: DataFrame
-    tally: list[Row]
-
-    @property
-    def dates(self) -> set[str]:
-        """The ``source_date`` values of the documents."""
-        return {row.source_date for row in self.tally}
-
-    def count(self, readable: bool) -> int:
-        """The number of readable, or of unreadable, documents."""
-        return sum(row.documents for row in self.tally if row.readable == readable)
+    dates: list[str]
+    readable: int
+    unreadable: int
 
 
 @contextmanager
 def parsed(documents: DataFrame) -> Iterator[Parsed]:
     """Parse slot puts once for all uses within a block. Only the unreadable keep their text."""
     flat = flatten(documents).withColumn("body", F.expr("if(readable, NULL, body)"))
-    with materialized(flat, "documents") as rows:
-        tally = rows.groupBy("source_date", "readable").agg(F.count("*").alias("documents"))
-        yield Parsed(rows, tally.collect())
+    tally = Observation()
+    tallied = flat.observe(
+        tally,
+        F.collect_set("source_date").alias("dates"),
+        F.count_if("readable").alias("readable"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
+    )
+    with materialized(tallied, "documents") as rows:
+        yield Parsed(rows, **tally.get)
 
 
 class ProcessedStore:
@@ -107,7 +106,7 @@ class ProcessedStore:
         being done. So a run that stops midway leaves just the rest pending.
         """
         stamped = documents.rows.withColumn("processing_time", instant(run_time))
-        written, failed = documents.count(readable=True), documents.count(readable=False)
+        written, failed = documents.readable, documents.unreadable
         if written:
             self.table.append(stamped.where("readable"))
         if failed:

@@ -17,7 +17,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,7 +25,7 @@ from skyledger.functions.keys import RAW_FOLDER, is_slot_key
 from skyledger.schemas import LANDING_OBJECTS, PROCESSED_FILES
 from skyledger.sources import filesystem
 from skyledger.sources.raw_source import RawSource, real_dates
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize_with
 from skyledger.sources.tables import Table, stream_parquet
 
 log = logging.getLogger(__name__)
@@ -105,9 +105,8 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _dealt_out(files: DataFrame) -> DataFrame:
     """The rows, computed once, in as many tasks as opening a file for each calls for."""
-    size = Observation()
-    stored = materialize(files.observe(size, F.count("*").alias("files")), "raw-files")
-    return stored.repartition(max(math.ceil(size.get["files"] / FILES_PER_TASK), 1), "object_key")
+    stored, size = materialize_with(files, "raw-files", files=F.count("*"))
+    return stored.repartition(max(math.ceil(size["files"] / FILES_PER_TASK), 1), "object_key")
 
 
 @dataclass(frozen=True)
@@ -126,12 +125,11 @@ class RawFolder(RawSource):
         return self._as_puts(_dealt_out(self._listing(self._folders())))
 
     def puts_on(self, dates: Collection[str]) -> DataFrame:
-        strays, stray = Observation(), F.when(~is_slot_key(), F.col("object_key"))
         listing = self._listing([f"dt={date}" for date in dates])
-        figures = F.count(stray).alias("files"), F.min(stray).alias("first")
-        files = materialize(listing.observe(strays, *figures), "raw-listing")
-        if strays.get["files"]:
-            log.warning("skipping %(files)d files that name no slot, such as %(first)s", strays.get)
+        stray = F.when(~is_slot_key(), F.col("object_key"))
+        files, strays = materialize_with(listing, "listing", n=F.count(stray), first=F.min(stray))
+        if strays["n"]:
+            log.warning("skipping %(n)d files that name no slot, such as %(first)s", strays)
         return self._as_puts(files)
 
     def with_bodies(self, chosen: DataFrame, dates: Collection[str]) -> DataFrame:

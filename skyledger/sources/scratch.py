@@ -3,8 +3,9 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from skyledger.session import configured
 from skyledger.sources import filesystem
@@ -52,6 +53,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_with(
+    rows: DataFrame, label: str, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with some aggregates of the rows that are taken while they are written."""
+    observed = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observed, *named), label), observed.get
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that long-running jobs pile nothing up."""

@@ -30,8 +30,8 @@ class StreamingTransform:
         store.table.recover()
         with parsed(slot_puts(puts)) as batch:
             rows = batch.rows.withColumn("processing_time", instant(now_micros()))
-            if batch.count(readable=True):
+            if batch.readable:
                 first = earliest(rows.where("readable"), SLOT, *PUT_ORDER)
                 store.table.append(not_in_table(first, store.observations_on(batch.dates)))
-            if batch.count(readable=False):
+            if batch.unreadable:
                 store.set_aside(store.without_quarantined(rows.where("NOT readable")))
