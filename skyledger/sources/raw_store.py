@@ -20,7 +20,14 @@ from skyledger.operators.ranking import latest
 from skyledger.schemas import LANDING_OBJECTS, STRING, struct_of
 from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import RawFolder
-from skyledger.sources.raw_source import VERSION, LoosePuts, RawSource, day_of, in_date_folders
+from skyledger.sources.raw_source import (
+    VERSION,
+    LoosePuts,
+    RawSource,
+    day_of,
+    in_date_folders,
+    real_dates,
+)
 from skyledger.sources.scratch import materialize, materialized
 from skyledger.sources.tables import Table
 
@@ -128,7 +135,8 @@ class RawStore(RawSource):
 
     def dates(self) -> list[str]:
         self.table.recover()
-        days = filter(None, map(day_of, self.table.partitions()))
+        folders = (f"dt={value}" for value in self.table.partitions())
+        days = map(day_of, real_dates(folders, self.table.path))
         widths = [(month, day) for month in (1, 2) for day in (1, 2)]
         return sorted({f"{d.year:04}-{d.month:0{m}}-{d.day:0{n}}" for d in days for m, n in widths})
 
