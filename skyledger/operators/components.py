@@ -6,6 +6,7 @@ its nodes, so even a chain needs only logarithmically many passes. Tasks look be
 neighbours, as far as a bounded chunk of edges reaches, which in practice leaves two or three.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_with
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -55,11 +56,13 @@ def _propose_leaders(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield _chunk_leaders(held)
 
 
-def _leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _leaders(edges: DataFrame, count: int, seed: int, edges_per_chunk: int) -> DataFrame:
     kind = edges.schema["src"].dataType.simpleString()
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
     proposals = (
         edges.sort("src", "dst")
+        # Full chunks contract the most, however many partitions the session shuffles into.
+        .coalesce(math.ceil(count / edges_per_chunk))
         .withColumns(ranks)
         .mapInArrow(
             partial(_propose_leaders, edges_per_chunk), f"node {kind}, leader {kind}, rank bigint"
@@ -78,17 +81,22 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
+    stored, size = materialize_with(edges, "edges", count=F.count("*"))
+    return stored, size["count"]
+
+
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """``node`` and ``component`` for every node that the edges (``src``, ``dst``) link to another.
 
     A component is named after an arbitrary one of its nodes. The edges of a hub are spread over
     tasks like any others.
     """
-    edges = materialize(edges.select("src", "dst").where("src != dst"), "edges")
+    edges, count = _stored(edges.select("src", "dst").where("src != dst"))
     passes = []
-    while not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, len(passes), edges_per_chunk), "leaders"))
-        edges = materialize(_contract(edges, passes[-1]), "edges")
+    while count:
+        passes.append(materialize(_leaders(edges, count, len(passes), edges_per_chunk), "leaders"))
+        edges, count = _stored(_contract(edges, passes[-1]))
 
     # From the smallest pass outwards, so that the largest is joined only once.
     labels = passes.pop() if passes else edges.toDF("node", "component")
