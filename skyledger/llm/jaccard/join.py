@@ -39,7 +39,7 @@ class SimilarPairs(NamedTuple):
 def _candidates(docs: DataFrame, scheme: PartEnum) -> Iterator[tuple[DataFrame, ...]]:
     """Every row's representative, the sets that may have a partner, and their cells."""
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    screened = materialize(screen(docs, scheme), "screened")
+    screened = screen(docs, scheme)
     suspects = screened.where("NOT alone AND doc_id IS NOT NULL").groupBy("digest")
     classes = materialize(
         suspects.agg(F.min("doc_id").alias("first"), F.min("novelty").alias("novelty")), "classes"

@@ -25,10 +25,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm import arrays
 from skyledger.llm.jaccard.signatures import PartEnum
+from skyledger.session import configured
+from skyledger.sources.scratch import materialize
 
 # A chunk has at most CHUNK_BYTES / ROW_BYTES documents of two seats each, which 16 bits number.
 CHUNK_BYTES = 2**23
 TEXT_BYTES_PER_BUCKET = 2**23
+# A batch is held outside the heap, and again, with some ten times its size in arrays, in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # ``held``, ``unshared`` and ``surplus`` count signatures per seat: in its own band, and visiting.
 _SEATS = pa.list_(pa.int64())
@@ -162,4 +166,6 @@ def screen(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     ordered = docs.sortWithinPartitions("doc_id", "text")
     sent = ordered.mapInArrow(partial(_send, scheme, buckets), message)
     answered = sent.groupBy("bucket").applyInArrow(_answer, message)
-    return answered.groupBy("chunk").applyInArrow(_conclude, from_arrow_schema(_VERDICT))
+    verdicts = answered.groupBy("chunk").applyInArrow(_conclude, from_arrow_schema(_VERDICT))
+    with configured(docs.sparkSession, _SMALL_BATCHES):
+        return materialize(verdicts, "screened")
