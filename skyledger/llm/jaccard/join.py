@@ -87,12 +87,10 @@ def near_duplicate_groups(
     """
     with _candidates(docs, scheme) as (members, sets, in_cells):
         clans = materialize(_compared_with_home(in_cells, sets, scheme), "clan-members")
-        edges = (
-            verified_links(clans, sets, scheme, True, sets_per_block)
-            .union(clans.where("settled").select("doc_id", "home_doc_id"))
-            .union(members.select("doc_id", "representative"))
-        )
-        labels = materialize(connected_components(edges), "components")
+        spanning = materialize(verified_links(clans, sets, scheme, True, sets_per_block), "links")
+    stars = clans.where("settled").select("doc_id", "home_doc_id")
+    edges = spanning.union(stars).union(members.select("doc_id", "representative"))
+    labels = materialize(connected_components(edges), "components")
     least = materialize(labels.groupBy("component").agg(F.min("node").alias("least")), "least-ids")
     named = labels.join(least, "component").selectExpr("node AS doc_id", "least")
     return members.drop("representative").join(named, "doc_id", "left").selectExpr(
