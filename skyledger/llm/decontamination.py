@@ -20,6 +20,8 @@ from skyledger.sources.scratch import materialize, materialized
 
 # Sketch entries beyond those that may be missing; one stock phrase then makes no candidate.
 SURE_HITS = 3
+# The session's partitions suit the corpus, and would cut a benchmark into files of a few rows.
+ITEM_BYTES_PER_TASK = 2**20
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -39,6 +41,12 @@ def _may_lack(size: str, threshold: Fraction) -> Column:
     return F.expr(f"({size}) * {spare.numerator} div {spare.denominator}")
 
 
+def _item_tasks(benchmark: DataFrame) -> int:
+    """How many tasks, and so files, the tables that derive from the benchmark alone are worth."""
+    (total,) = benchmark.agg(F.sum(F.octet_length("text"))).first()
+    return 1 + (total or 0) // ITEM_BYTES_PER_TASK
+
+
 def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
     """Every distinct ``shingle`` of every ``item``, with its ``hash`` and the item's ``size``."""
     item = F.struct("item_id", F.xxhash64("text").alias("version")).alias("item")
@@ -47,19 +55,19 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
     return distinct.withColumn("size", F.count("*").over(Window.partitionBy("item")))
 
 
-def _sketches(items: DataFrame, threshold: Fraction) -> DataFrame:
+def _sketches(items: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
     """Each item's smallest hashes, and how many of them a document containing it ``must_hit``.
 
     Wording that items share, such as a prompt, comes last. It would pair each of those items with
     every document that has it, and any choice of shingles keeps the search exact.
     """
-    holders = splittable(items.groupBy("hash").agg(F.count("*").alias("holders")))
+    holders = splittable(items.groupBy("hash").agg(F.count("*").alias("holders")).coalesce(tasks))
     largest_in_partition = "shiftleft(1L, length(bin(size))) - 1"
     length = F.least(_may_lack(largest_in_partition, threshold) + SURE_HITS, "size")
     rank = F.row_number().over(Window.partitionBy("item").orderBy("holders", "hash"))
     must_hit = length - _may_lack("size", threshold)
     sketched = items.join(holders, "hash").withColumn("rank", rank).where(F.col("rank") <= length)
-    return sketched.select("hash", "item", must_hit.alias("must_hit"))
+    return sketched.select("hash", "item", must_hit.alias("must_hit")).coalesce(tasks)
 
 
 def _candidates(docs: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
@@ -94,10 +102,10 @@ def contained_items(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     share, docs = Fraction(threshold).limit_denominator(10_000), docs.select("doc_id", "text")
-    with (
-        materialized(_item_shingles(benchmark, width), "item-shingles") as items,
-        materialized(_candidates(docs, _sketches(items, share), width), "candidates") as candidates,
-    ):
+    tasks = _item_tasks(benchmark)
+    with materialized(_item_shingles(benchmark, width).coalesce(tasks), "item-shingles") as items:
+        sketches = _sketches(items, share, tasks)
+        candidates = materialize(_candidates(docs, sketches, width), "candidates")
         counted = _shared_shingles(docs, items, candidates, width)
         verified = counted.where(F.col("size") - F.col("shared") <= _may_lack("size", share))
         found = verified.selectExpr("doc_id", "item.item_id", "shared / size AS containment")

@@ -59,10 +59,16 @@ def test_a_prompt_that_all_items_share_is_in_no_sketch(spark):
     prompt = prose(-1, 30)
     benchmark = frame(spark, [(n, f"{prompt} {prose(n, 30)}") for n in range(20)], BENCHMARK)
     items = decontamination._item_shingles(benchmark, 5)
-    per_hash = decontamination._sketches(items, Fraction(3, 4)).groupBy("hash").count()
+    per_hash = decontamination._sketches(items, Fraction(3, 4), 2).groupBy("hash").count()
     assert records(per_hash.select("count").distinct()) == [(1,)]
 
 
+def test_the_tasks_for_a_benchmark_follow_its_bytes(spark):
+    for items, tasks in ((0, 1), (10, 1), (5000, 5)):
+        benchmark = spark.range(items).selectExpr("repeat('x', 1000) AS text")
+        assert decontamination._item_tasks(benchmark) == tasks
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "text")]), ([(1, "text")], [])])
 def test_empty_tables(spark, docs, items):
     assert contained_items(frame(spark, docs), frame(spark, items, BENCHMARK)).count() == 0
