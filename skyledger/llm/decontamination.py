@@ -7,7 +7,7 @@ document estimates that containment whatever the document's length.
 Items are partitioned by size, in powers of two. A partition's sketches are a little longer than
 the number of shingles that its largest item may lack and still reach the threshold. So a
 contained item always shows in its sketch, and the search misses nothing. Candidates are then
-verified on the shingles themselves. Only sketch hits and the candidates' shingles are shuffled.
+verified on the shingles themselves. A shingle is shuffled only if some item has its hash.
 """
 
 from fractions import Fraction
@@ -78,13 +78,15 @@ def _candidates(docs: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_shingles(
-    docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int
+    docs: DataFrame, items: DataFrame, hashes: DataFrame, candidates: DataFrame, width: int
 ) -> DataFrame:
+    """How many shingles each candidate pair has ``shared``. ``hashes`` are those of all items."""
     suspects = look_up(docs, candidates.select("doc_id").distinct(), ["doc_id"])
-    places, shingle, _ = _shingles(suspects, width)
+    places, shingle, hashed = _shingles(suspects, width)
     document = F.struct("doc_id").alias("document")
+    quoted = look_up(places.select(document, shingle, hashed), hashes, ["hash"]).drop("hash")
     wanted = candidates.join(items, "item").select("*", document)
-    present = wanted.join(places.select(document, shingle), ["document", "shingle"], "left_semi")
+    present = wanted.join(quoted, ["document", "shingle"], "left_semi")
     return present.groupBy("doc_id", "item", "size").agg(F.count("*").alias("shared"))
 
 
@@ -106,7 +108,8 @@ def contained_items(
     with materialized(_item_shingles(benchmark, width).coalesce(tasks), "item-shingles") as items:
         sketches = _sketches(items, share, tasks)
         candidates = materialize(_candidates(docs, sketches, width), "candidates")
-        counted = _shared_shingles(docs, items, candidates, width)
+        hashes = items.select("hash").distinct().coalesce(tasks)
+        counted = _shared_shingles(docs, items, hashes, candidates, width)
         verified = counted.where(F.col("size") - F.col("shared") <= _may_lack("size", share))
         found = verified.selectExpr("doc_id", "item.item_id", "shared / size AS containment")
         return materialize(found, "contained-items")
