@@ -88,7 +88,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies are gone by now, so documents are linked by a shared longest line: what is left of
     repetition then lies within shards, where per-shard tools see it. A null text is an empty one,
-    and rows that share a ``doc_id``, null included, share a shard.
+    rows that share a ``doc_id`` share a shard, and those without one are spread by their content.
     """
     links = links_between_equals(docs, longest_line("text"))
     return assign_shards(docs, links, stored_size("text"))

@@ -87,11 +87,13 @@ def mix_sources(
 
     The column ``sources`` holds a name or an array of names. Null or an empty array is the source
     null. A null or wordless text has size 0 and is never taken. Repeated rows are documents of
-    their own, and rows that tie on ``key``, null included, follow each other in the seeded order.
-    An empty table gives an empty mix. Reruns agree, however the input is partitioned.
+    their own, and rows that tie on ``key`` follow each other in the seeded order. Rows without a
+    key are drawn by their text instead. An empty table gives an empty mix. Reruns agree, however
+    the input is partitioned.
     """
     measured = docs.select(
         F.col(key).alias("key"),
+        F.when(F.isnull(key), F.xxhash64("text")).alias("variant"),
         _pattern(docs, sources).alias("pattern"),
         word_count("text").alias("size"),
     )
@@ -115,7 +117,7 @@ def mix_sources(
 
     quotas = table(_QUOTAS, ((s, supply[s], float(targets[s]), flow[s].total()) for s in supply))
     passes = table(_PASSES, ((texts[p], *divmod(taken[p], max(sizes[p], 1))) for p in sizes))
-    ordered = with_offset(rows, "pattern", "key", "size", count, seed)
+    ordered = with_offset(rows, "pattern", F.struct("key", "variant"), "size", count, seed)
     documents = ordered.join(F.broadcast(passes), "pattern").select(
         F.col("key").alias(key),
         F.from_json("pattern", "array<string>").alias("sources"),

@@ -1,6 +1,6 @@
 """Running totals in a seeded random order, without ever sorting a group in one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_LOTS = 1024
@@ -8,7 +8,7 @@ ROWS_PER_LOT = 1_000_000
 
 
 def with_offset(
-    rows: DataFrame, group: str, key: str, weight: str, count: int, seed: int
+    rows: DataFrame, group: str, key: Column | str, weight: str, count: int, seed: int
 ) -> DataFrame:
     """Add ``offset``: the ``weight`` of the rows of the same ``group`` that come before this one.
 

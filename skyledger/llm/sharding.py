@@ -148,7 +148,10 @@ def _propagate(
 
 
 def _place(nodes: DataFrame, links: DataFrame, plan: Sharding) -> DataFrame:
-    """``shard`` and first slot, ``offset``, of nodes with a ``size`` and a number of ``rows``."""
+    """``shard`` and first slot, ``offset``, of nodes with a ``size`` and a number of ``rows``.
+
+    Where ``node`` is null, ``variant`` tells them apart.
+    """
     both_ways = "stack(2, src, dst, dst, src) AS (node, neighbor)"
     edges = materialize(links.where("src != dst").selectExpr(both_ways), "shard-edges")
     count, total = nodes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
@@ -156,7 +159,8 @@ def _place(nodes: DataFrame, links: DataFrame, plan: Sharding) -> DataFrame:
     by_size = F.when(F.col("size") > total / max(count, 1), _LARGE).otherwise(_SMALL)
     tier = F.when(F.col("linked"), _LINKED).otherwise(by_size).alias("tier")
     tiered = nodes.join(linked, "node", "left").select(*nodes.columns, tier)
-    laid = materialize(with_offset(tiered, "tier", "node", "size", count, plan.seed), "shard-tiers")
+    key = F.struct("node", "variant")
+    laid = materialize(with_offset(tiered, "tier", key, "size", count, plan.seed), "shard-tiers")
     amounts = dict(laid.groupBy("tier").sum("size").collect())
 
     def pour(tier: int, loads: Sequence[int]) -> DataFrame:
@@ -168,7 +172,7 @@ def _place(nodes: DataFrame, links: DataFrame, plan: Sharding) -> DataFrame:
     large = pour(_LARGE, loads)
     small = pour(_SMALL, [sum(pair) for pair in zip(loads, _loads(large, plan.shards))])
     placed = gathered.union(large).union(small)
-    return with_offset(placed, "shard", "node", "rows", count, plan.seed + 1)
+    return with_offset(placed, "shard", key, "rows", count, plan.seed + 1)
 
 
 def assign_shards(
@@ -180,17 +184,22 @@ def assign_shards(
     ``doc_id``) as possible run between shards. A group too large for one shard is split. Slots
     number a shard's rows from 0 in a seeded random order. Reruns agree, ties included.
 
-    Rows that share a ``doc_id``, null included, take consecutive slots of one shard. A size that
-    is null or below 1 counts as 1. A repeated link weighs more; one with a null or unknown end
-    is ignored. An empty table gives no rows.
+    Rows that share a ``doc_id`` take consecutive slots of one shard. Rows without one have no links
+    and are told apart by their content, so they spread like any others. A size that is null or
+    below 1 counts as 1. A repeated link weighs more; one with a null or unknown end is ignored.
+    An empty table gives no rows.
     """
-    sized = docs.select(F.col("doc_id").alias("node"), F.greatest(size, F.lit(1)).alias("size"))
-    summed = sized.groupBy("node").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    variant = F.when(F.isnull("doc_id"), F.xxhash64(F.struct("*").cast("string")))
+    key = [F.col("doc_id").alias("node"), variant.alias("variant")]
+    sized = docs.select(*key, F.greatest(size, F.lit(1)).alias("size"))
+    summed = sized.groupBy("node", "variant").agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows")
+    )
     places = _place(materialize(summed, "shard-nodes"), links.select("src", "dst"), plan)
 
     # Inside a struct a null id equals itself, and the caller's columns cannot clash with these.
-    rows = docs.select(F.struct("doc_id").alias("key"), F.struct("*").alias("row"))
-    found = rows.join(places.selectExpr("struct(node AS doc_id) AS key", "shard", "offset"), "key")
+    rows = docs.select(F.struct(*key).alias("key"), F.struct("*").alias("row"))
+    found = rows.join(places.selectExpr("struct(node, variant) AS key", "shard", "offset"), "key")
     same_id = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     numbered = found.withColumn("slot", F.col("offset") + F.row_number().over(same_id) - 1)
     others = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]

@@ -113,3 +113,10 @@ def test_the_seed_alone_decides_among_ties_repeats_and_null_ids(spark):
 
 def test_an_empty_table(spark):
     assert [part.count() for part in mix_sources(frame(spark, []), [1])] == [0, 0]
+
+
+def test_rows_without_a_key_are_drawn_one_by_one(spark):
+    rows = [(n if n % 3 else None, f"document {n}", None, "a") for n in range(900)]
+    taken = mix_sources(frame(spark, rows), [1], share=0.5).documents.where("copies = 1")
+    assert taken.count() == 450
+    assert 120 < taken.where("doc_id IS NULL").count() < 180

@@ -65,6 +65,14 @@ def test_a_group_larger_than_a_shard_is_split(spark):
     assert max(Counter(row.shard for row in found if row.doc_id % 3 == 0).values()) > 200
 
 
+def test_a_third_of_the_rows_without_an_id_is_spread(spark):
+    rows = [(n if n % 3 else None, prose(n, 10)) for n in range(1800)]
+    found = sharded(spark, rows, 8).collect()
+    held = loads(found)
+    assert len(found) == 1800 and held[-1] <= 1.011 * sum(held) / 8
+    assert len({row.shard for row in found if row.doc_id is None}) == 8
+
+
 def test_odd_rows_get_slots_and_reruns_agree(spark):
     rows = [(1, None), (2, ""), (3, "x" * 2_000_000), (4, "a"), (4, "a"), (4, "b"), (None, "c")]
     rows += [(None, None), *((n, f"tie {n}") for n in range(10, 40))]
