@@ -4,6 +4,10 @@ Spark totals the words per membership pattern. A min-cost flow routes those tota
 quotas with as little repetition as possible, and a word that is taken counts for one source only.
 Every document of a pattern is then taken once per full pass over it. The last, partial pass takes
 documents in a seeded order until its words are reached, to within half a document.
+
+That order is never sorted out in full. Totals per lot show in which lot a pass ends, and the sizes
+in that one lot at which document: the pattern's *cut*. Each row then compares its own place with
+the cut as it is scanned, so the mixed corpus is written without a shuffle.
 """
 
 import json
@@ -13,14 +17,14 @@ from itertools import cycle
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.llm.flow import Pattern, Source, capped_targets, cheapest_flow
-from skyledger.llm.ordering import with_offset
-from skyledger.llm.text import word_count
-from skyledger.sources.scratch import materialize
+from skyledger.llm.ordering import lot_of
+from skyledger.llm.text import has_words, word_count
+from skyledger.sources.scratch import materialize, materialize_with
 
 # The flow is solved in one process, and its solution, a row per pattern, is broadcast.
 MAX_PATTERNS = 200_000
@@ -38,10 +42,13 @@ class Mix(NamedTuple):
 
     ``quotas`` has each ``source`` with its ``source_size``, its ``target`` and the words ``routed``
     to it. These fall short only where sources compete for the same documents.
+
+    ``corpus`` is the mix itself: every input row, with all its columns, ``copies`` times.
     """
 
     documents: DataFrame
     quotas: DataFrame
+    corpus: DataFrame
 
 
 def _pattern(docs: DataFrame, column: str) -> Column:
@@ -69,6 +76,33 @@ def _by_source(weights: Weights, sources: Sequence[Source]) -> Mapping[Source, f
     return dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle(weights)))
 
 
+def _narrowed(rows: DataFrame, cuts: DataFrame, known: list[str], step: str) -> DataFrame:
+    """Find the ``step`` of the order, within what is ``known`` of a cut, that uses up its ``rest``.
+
+    A row per pattern with words, giving the ``rest`` that is left on reaching this step, and the
+    step's ``total`` words and ``tied`` rows.
+    """
+    steps = rows.join(F.broadcast(cuts), known).groupBy(*known, step, "passes", "rest")
+    totals = steps.agg(F.sum("size").alias("total"), F.count("*").alias("tied"))
+    before = F.sum("total").over(Window.partitionBy("pattern").orderBy(step)) - F.col("total")
+    return totals.withColumn("rest", F.col("rest") - before).where("rest >= 0 AND rest < total")
+
+
+def _with_copies(rows: DataFrame, cuts: DataFrame, any_ties: bool) -> DataFrame:
+    """Add each ``row``'s ``copies``. Only rows that share the very draw of a cut are shuffled."""
+    packed = cuts.select("pattern", F.struct("*").alias("cut"))
+    placed = rows.join(F.broadcast(packed), "pattern", "left")
+    placed = placed.withColumn("middle", F.col("cut.total") / 2)
+    if any_ties:
+        tied = F.expr("draw <=> cut.draw AND cut.tied > 1")
+        in_turn = Window.partitionBy("pattern").orderBy("size", F.expr("xxhash64(string(row))"))
+        end = F.sum("size").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        lined_up = placed.where(tied).withColumn("middle", end - F.col("size") / 2)
+        placed = placed.where(~tied).union(lined_up)
+    once_more = "if(draw = cut.draw, middle <= cut.rest, (lot, draw) < (cut.lot, cut.draw))"
+    return placed.withColumn("copies", F.expr(f"if(worded, int(cut.passes) + int({once_more}), 0)"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -92,13 +126,16 @@ def mix_sources(
     the input is partitioned.
     """
     measured = docs.select(
-        F.col(key).alias("key"),
-        F.when(F.isnull(key), F.xxhash64("text")).alias("variant"),
+        F.struct("*").alias("row"),
+        F.xxhash64(F.lit(seed), key, F.when(F.isnull(key), F.xxhash64("text"))).alias("draw"),
         _pattern(docs, sources).alias("pattern"),
         word_count("text").alias("size"),
+        has_words("text").alias("worded"),
     )
-    rows = materialize(measured, "mix-sizes")
-    texts, sizes, count = _pattern_sizes(rows)
+    slim = measured.withColumns({"row": F.col("row")[key], "worded": F.col("size") > 0})
+    stored = materialize(slim, "mix-sizes")
+    texts, sizes, count = _pattern_sizes(stored)
+    keys, rows = (each.withColumn("lot", lot_of("draw", count)) for each in (stored, measured))
 
     supply = Counter()
     for pattern, size in sizes.items():
@@ -117,11 +154,18 @@ def mix_sources(
 
     quotas = table(_QUOTAS, ((s, supply[s], float(targets[s]), flow[s].total()) for s in supply))
     passes = table(_PASSES, ((texts[p], *divmod(taken[p], max(sizes[p], 1))) for p in sizes))
-    ordered = with_offset(rows, "pattern", F.struct("key", "variant"), "size", count, seed)
-    documents = ordered.join(F.broadcast(passes), "pattern").select(
-        F.col("key").alias(key),
+    last_lots = materialize(_narrowed(keys, passes, ["pattern"], "lot"), "mix-lots")
+    cuts, found = materialize_with(
+        _narrowed(keys, last_lots, ["pattern", "lot"], "draw"),
+        "mix-cuts",
+        ties=F.count_if(F.col("tied") > 1),
+    )
+    keys, rows = (_with_copies(each, cuts, found["ties"] > 0) for each in (keys, rows))
+    documents = keys.select(
+        F.col("row").alias(key),
         F.from_json("pattern", "array<string>").alias("sources"),
         "size",
-        F.expr("if(size = 0, 0, int(passes) + int(2 * offset + size <= 2 * rest)) AS copies"),
+        "copies",
     )
-    return Mix(documents, quotas)
+    corpus = rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    return Mix(documents, quotas, corpus)

@@ -7,6 +7,11 @@ MIN_LOTS = 1024
 ROWS_PER_LOT = 1_000_000
 
 
+def lot_of(draw: Column | str, count: int) -> Column:
+    """The lot of a random ``draw``, of as many lots as ``count`` rows need."""
+    return F.pmod(draw, F.lit(max(MIN_LOTS, count // ROWS_PER_LOT)))
+
+
 def with_offset(
     rows: DataFrame, group: str, key: Column | str, weight: str, count: int, seed: int
 ) -> DataFrame:
@@ -18,7 +23,7 @@ def with_offset(
     ``rows`` is read twice.
     """
     draw = F.xxhash64(F.lit(seed), key)
-    drawn = rows.withColumn("lot", F.pmod(draw, F.lit(max(MIN_LOTS, count // ROWS_PER_LOT))))
+    drawn = rows.withColumn("lot", lot_of(draw, count))
     lots = drawn.groupBy(group, "lot").agg(F.sum(weight).alias("total"))
     before_lot = F.sum("total").over(Window.partitionBy(group).orderBy("lot")) - F.col("total")
     starts = lots.select(group, "lot", before_lot.alias("start"))

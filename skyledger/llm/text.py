@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty one for null."""
@@ -20,7 +22,12 @@ def ascii_lower(text: Column) -> Column:
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.regexp_count(or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(or_empty(text), F.lit(_WORD)).cast("long")
+
+
+def has_words(text: Column | str) -> Column:
+    """Whether ``word_count`` is above 0, which the first word tells."""
+    return or_empty(text).rlike(_WORD)
 
 
 def longest_line(text: Column | str) -> Column:

@@ -112,7 +112,7 @@ def test_the_seed_alone_decides_among_ties_repeats_and_null_ids(spark):
 
 
 def test_an_empty_table(spark):
-    assert [part.count() for part in mix_sources(frame(spark, []), [1])] == [0, 0]
+    assert [part.count() for part in mix_sources(frame(spark, []), [1])] == [0, 0, 0]
 
 
 def test_rows_without_a_key_are_drawn_one_by_one(spark):
@@ -120,3 +120,30 @@ def test_rows_without_a_key_are_drawn_one_by_one(spark):
     taken = mix_sources(frame(spark, rows), [1], share=0.5).documents.where("copies = 1")
     assert taken.count() == 450
     assert 120 < taken.where("doc_id IS NULL").count() < 180
+
+
+@pytest.mark.parametrize("ids", [range(90), [7] * 90, [None] * 90], ids=["own", "shared", "none"])
+def test_the_corpus_has_each_row_as_often_as_decided(spark, ids):
+    rows = [(doc_id, "w " * (n % 5), f"{n % 2}", "ab"[n % 3 % 2]) for n, doc_id in enumerate(ids)]
+    rows += [(-1, None, None, "a"), (-2, " ", None, "blank")]
+    docs = frame(spark, rows)
+    mix, expected = mix_sources(docs, {"a": 1, "b": 1}), Counter()
+    for row in mix.documents.collect():
+        expected[row.doc_id, row.sources[0], row.size] += row.copies
+    mixed = mix.corpus.collect()
+    assert Counter((row.doc_id, row.source, len(row.text.split())) for row in mixed) == expected
+    assert mix.corpus.dtypes == docs.dtypes and set(mixed) < set(docs.collect())
+    for source in "ab":
+        assert abs(sum(len(row.text.split()) for row in mixed if row.source == source) - 90) <= 2
+    again = mix_sources(frame(spark, rows[::-1]).repartition(3), {"a": 1, "b": 1})
+    assert Counter(again.corpus.collect()) == Counter(mixed)
+
+
+def test_the_corpus_is_mixed_without_a_shuffle(spark, capsys):
+    docs = frame(spark, [(n, "two words", None, "ab"[n % 2]) for n in range(5000)])
+    mixed = mix_sources(docs, [3, 1]).corpus
+    assert records(mixed.groupBy("source").count()) == [("a", 3750), ("b", 1250)]
+    mixed.explain()
+    steps = capsys.readouterr().out
+    assert "BroadcastHashJoin" in steps
+    assert "Exchange hashpartitioning" not in steps and "regexp_extract_all" not in steps
