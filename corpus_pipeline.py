@@ -39,15 +39,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(model.predict("text")["score"] >= MIN_LANGUAGE_SCORE)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Each ``row`` as a struct, beside a ``key`` that only its repeats share."""
+def _once_each(docs: DataFrame) -> DataFrame:
     row = F.struct("*")
     key = F.struct("doc_id", F.xxhash64(F.to_json(row)).alias("content"))
-    return docs.select(key.alias("key"), row.alias("row"))
-
-
-def _once_each(keyed: DataFrame) -> DataFrame:
-    return earliest(keyed, ["key"], "key.content")
+    keyed = docs.select(key.alias("key"), row.alias("row"))
+    return earliest(keyed, ["key"], "key.content").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     ids = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
     exceptions = materialize(ids.where("doc_id != component_id OR count > 1"), "duplicates")
     repeated = exceptions.where("doc_id <=> component_id").select("doc_id")
-    singled_out = _once_each(_keyed(look_up(docs, repeated, ["doc_id"]))).select("row.*")
+    singled_out = _once_each(look_up(docs, repeated, ["doc_id"]))
     return without(docs, exceptions, ["doc_id"]).union(singled_out)
 
 
@@ -76,11 +72,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null is a source like any other, rows without words go, and repeated rows each count.
     """
-    keyed = _keyed(docs)
-    mix = mix_sources(keyed.select("key", "row.source", "row.text"), SOURCE_WEIGHTS, key="key")
-    wanted = mix.documents.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    chosen = _once_each(keyed).join(wanted, "key")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return mix_sources(docs, SOURCE_WEIGHTS).corpus
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
