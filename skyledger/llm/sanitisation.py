@@ -6,13 +6,24 @@ name or number beside it hardly occurs without it. So document counts estimate,
 
     PMI(e; t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
+Every entity is judged with every term of its texts. Any rare word meets some entity by chance, so
+where few different texts hold both, the estimate backs off to how closely they meet::
+
+    p(e | t) = (trust * documents with both + (1 - trust) * their closeness) / documents with t
+
+Trust grows with the different texts, up to 1. A document's closeness is 1 for a name or number
+anywhere in it and for any term beside an identifier. For other words it falls with the distance.
+
 In the documents that mention an entity, terms that reach the threshold are generalised or removed.
 Documents without an identifier count in the estimates, but are neither changed nor shuffled.
 """
 
+import math
 import re
 import string
+from bisect import bisect
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,12 +37,17 @@ from skyledger.operators.ranking import earliest
 from skyledger.sources.scratch import materialize
 
 TERM = "term"
+# From so many different texts on, meetings count in full however far apart the two stand.
+TRUSTED_TEXTS = 3
+# A term within so many code points is beside an identifier; twice as far it is half as close.
+BESIDE = 50
 
 # Terms are separated by ASCII and Latin-1 signs and by general punctuation, in Java as in Python.
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2000-\u206F]+"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_ARROW_TERMS = pa.list_(pa.struct({"term": pa.string(), "closeness": pa.float64()}))
 
 Span = tuple[str, int, int]
 
@@ -40,8 +56,35 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_TERM), 0))
 
 
-def _exposed_texts(marked: DataFrame, min_texts: int) -> DataFrame:
-    """``digest``, ``copies``, ``circles`` and ``terms`` of the texts with a recurring entity.
+def _closeness(text: str, found: list[Span]) -> dict[str, float]:
+    """Every term of the text, and how close it comes to one of the ``found`` identifiers."""
+    starts = [*(start for _, start, _ in found), math.inf]
+    ends = [-math.inf, *accumulate((end for _, _, end in found), max)]
+    closest = {}
+    for word in re.finditer(_TERM, text):
+        at, term = bisect(starts, word.start()), word[0].translate(_LOWER)
+        distance = min(word.start() - ends[at], starts[at] - word.end())
+        close = 1.0 if distance <= BESIDE or _generalised(TERM, word[0]) else BESIDE / distance
+        closest[term] = max(close, closest.get(term, 0.0))
+    return closest
+
+
+def _terms_with_closeness() -> Column:
+    @F.arrow_udf("array<struct<term: string, closeness: double>>")
+    def measure(texts: pa.Array, found: pa.Array) -> pa.Array:
+        results = (
+            list(_closeness(text, [(at["kind"], at["start"], at["end"]) for at in spans]).items())
+            for text, spans in zip(texts.to_pylist(), found.to_pylist())
+        )
+        # Text by text, since a whole batch of terms is far larger in Python than in Arrow.
+        packed = [pa.array([terms], _ARROW_TERMS) for terms in results]
+        return pa.chunked_array(packed, _ARROW_TERMS).combine_chunks()
+
+    return measure("text", "found")
+
+
+def _exposed_texts(marked: DataFrame) -> DataFrame:
+    """``digest``, ``copies``, ``circles`` and ``terms`` of the texts with an entity.
 
     Entities that occur in exactly the same texts have the same estimates and form one circle, so
     the copies of a directory do not pair each of its addresses with each of its words.
@@ -49,31 +92,31 @@ def _exposed_texts(marked: DataFrame, min_texts: int) -> DataFrame:
     listed = marked.selectExpr("digest", "explode(array_distinct(found.entity)) AS entity")
     mentions = listed.groupBy("digest", "entity").agg(F.count("*").alias("copies"))
     entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("texts"),
         F.expr("struct(bit_xor(xxhash64(digest)) AS circle, sum(copies) AS with_entity) AS circle"),
     )
-    recurring = materialize(entities.where(F.col("texts") >= min_texts), "entities")
     circles = (
-        mentions.join(recurring, "entity")
+        mentions.join(materialize(entities, "entities"), "entity")
         .groupBy("digest")
         .agg(F.max("copies").alias("copies"), F.collect_set("circle").alias("circles"))
     )
-    rows = look_up(marked.select("digest", "text"), circles, ["digest"])
+    rows = look_up(marked.select("digest", "text", "found"), circles, ["digest"])
     texts = earliest(rows, ["digest"], "copies")
-    return texts.select("digest", "copies", "circles", _terms().alias("terms"))
+    return texts.select("digest", "copies", "circles", _terms_with_closeness().alias("terms"))
 
 
-def _disclosing_terms(
-    docs: DataFrame, marked: DataFrame, threshold: float, min_texts: int
-) -> DataFrame:
+def _disclosing_terms(docs: DataFrame, marked: DataFrame, threshold: float) -> DataFrame:
     """The ``digest`` of each text that has disclosing terms, and those ``terms``."""
-    exposed = materialize(_exposed_texts(marked, min_texts), "exposed-texts")
+    exposed = materialize(_exposed_texts(marked), "exposed-texts")
     per_circle = exposed.select("digest", "copies", "terms", F.inline("circles"))
-    triples = per_circle.withColumn("term", F.explode("terms"))
+    triples = per_circle.select("digest", "copies", "circle", "with_entity", F.inline("terms"))
     counted = triples.groupBy("circle", "with_entity", "term").agg(
-        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+        F.sum("copies").alias("meetings"),
+        F.sum(F.col("copies") * F.col("closeness")).alias("closeness"),
+        F.least(F.count("*") / TRUSTED_TEXTS, F.lit(1.0)).alias("trust"),
     )
-    pairs = materialize(counted.where(F.col("texts") >= min_texts), "co-occurrences")
+    with_both = "meetings - (1 - trust) * (meetings - closeness) AS with_both"
+    smoothed = counted.selectExpr("circle", "with_entity", "term", with_both)
+    pairs = materialize(smoothed, "co-occurrences")
 
     everywhere = docs.select(F.explode(_terms()).alias("term"))
     occurrences = look_up(everywhere, pairs.select("term").distinct(), ["term"])
@@ -133,7 +176,7 @@ def _redacted() -> Column:
     return rewrite("text", "found", "terms")
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.95, min_texts: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.95) -> DataFrame:
     """For each row: ``doc_id``, the sanitised ``text``, and the ``spans`` that were replaced.
 
     A span has a ``kind`` (an identifier's, or ``term``) and its ``start`` and ``end`` in code
@@ -141,15 +184,15 @@ def sanitise(docs: DataFrame, threshold: float = 0.95, min_texts: int = 3) -> Da
     Identifiers become their kind, like ``<EMAIL>``, and overlapping ones go together. A disclosing
     term becomes ``<NUMBER>`` or ``<NAME>`` if it looks like one, and is removed otherwise.
 
-    A term must meet an entity in ``min_texts`` different texts, since any rare word meets its
-    neighbours once. Copies and repeated rows count in the probabilities but not towards that. Texts
-    are searched whole, a null or empty one stays as it is, and an empty table gives no rows.
+    One text is enough for a term to disclose an entity. Copies and repeated rows count in the
+    probabilities but add no trust. Texts are searched whole, a null or empty one stays as it is,
+    and an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
     scanned = docs.withColumn("found", computed_once(identifiers("text")))
     with_identifiers = scanned.where("size(found) > 0").withColumn("digest", digest("text"))
     marked = materialize(with_identifiers, "marked-texts")
-    terms = materialize(_disclosing_terms(docs, marked, threshold, min_texts), "disclosing-terms")
+    terms = materialize(_disclosing_terms(docs, marked, threshold), "disclosing-terms")
     changed = marked.join(terms, "digest", "left").select("doc_id", _redacted().alias("result"))
     untouched = scanned.where("size(found) = 0").select("doc_id", "text", F.array().cast(_SPANS))
     return changed.select("doc_id", "result.*").union(untouched)

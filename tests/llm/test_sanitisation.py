@@ -74,12 +74,29 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     clean = [f"dear reader, the room has mail {prose(n, 5)}" for n in range(50)]
     copied = ["Only Once: o@x.example"] * 5
     found = by_id(sanitise(frame(spark, enumerate(letters + clean + copied))))
-    assert found[0].text == " Dear <NAME>, room <NUMBER> has ; mail <EMAIL> aa"
+    assert found[0].text == " Dear <NAME>, room <NUMBER> has ; mail <EMAIL> "
     assert [letters[0][start:end] for _, start, end in found[0].spans] == (
-        ["😀", "Zorblat", "41b", "quux", "Z@x.example"]
+        ["😀", "Zorblat", "41b", "quux", "Z@x.example", "aa"]
     )
     assert [found[n + 3].text for n in range(50)] == clean
-    assert found[53].text == "Only Once: <EMAIL>"
+    assert found[53].text == "<NAME> <NAME>: <EMAIL>"
+
+
+def test_entities_of_one_or_two_texts_are_judged(spark):
+    filler = "write to us or mail " * 40
+    expected = {
+        "write to Quillon 7731 q@x.example": "write to <NAME> <NUMBER> <EMAIL>",
+        "write to Vexmoor v@x.example": "write to <NAME> <EMAIL>",
+        "mail v@x.example or Vexmoor": "mail <EMAIL> or <NAME>",
+        "Mail drelba d@x.example": "Mail  <EMAIL>",
+        f"Ombrick seldom {filler}o@x.example": f"<NAME> seldom {filler}<EMAIL>",
+        **{f"always {filler * n}a@x.example": f" {filler * n}<EMAIL>" for n in (1, 2, 3)},
+    }
+    texts = [*expected, *["Mail drelba d@x.example"] * 1000, *[filler] * 2000]
+    found = by_id(sanitise(frame(spark, enumerate(texts))))
+    for n, text in enumerate(texts):
+        assert found[n].text == expected.get(text, text)
+    assert found[0].spans == [("term", 9, 16), ("term", 17, 21), ("email", 22, 33)]
 
 
 def test_disclosure_follows_its_formula(spark):
@@ -93,8 +110,7 @@ def test_disclosure_follows_its_formula(spark):
     risky = {
         (entity, term)
         for (entity, term), n in both.items()
-        if n >= 3
-        and math.log(300 * n / having[term] / having[entity], 300 / having[entity]) >= 0.7
+        if math.log(300 * n / having[term] / having[entity], 300 / having[entity]) >= 0.7
     }
     assert 10 < len(risky) < len(both) / 2
     for n, row in by_id(sanitise(frame(spark, enumerate(texts)), threshold=0.7)).items():
@@ -106,12 +122,20 @@ def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [(None, "a@b.c"), (1, None), (2, ""), (3, "1.2.3.4@b.c!"), (3, "1.2.3.4@b.c!")]
     found = sanitise(frame(spark, [*rows, (4, f"{long} +49 30 1234567")]))
+    # No other text has these words, so among six rows those this close disclose the number.
+    beside = {
+        word[0]
+        for word in re.finditer(r"\w+", long)
+        if 1 / 3 + 2 / 3 * 50 / (len(long) + 1 - word.end()) >= 6**-0.05
+    }
+    left = ["" if word in beside else word for word in long.split()]
+    assert beside == set(long.split()[-7:])
     assert records(found.select("doc_id", "text", "spans.kind")) == [
         (None, "<EMAIL>", ["email"]),
         (1, None, []),
         (2, "", []),
         (3, "<EMAIL>!", ["email", "ip"]),
         (3, "<EMAIL>!", ["email", "ip"]),
-        (4, f"{long} <PHONE>", ["phone"]),
+        (4, f"{' '.join(left)} <PHONE>", ["term"] * left.count("") + ["phone"]),
     ]
     assert sanitise(frame(spark, [])).count() == 0
