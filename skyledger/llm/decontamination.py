@@ -10,6 +10,7 @@ contained item always shows in its sketch, and the search misses nothing. Candid
 verified on the shingles themselves. A shingle is shuffled only if some item has its hash.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,13 +27,23 @@ ITEM_BYTES_PER_TASK = 2**20
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def _shingles(rows: DataFrame, width: int) -> tuple[DataFrame, Column, Column]:
-    """A row per place in each ``text``, and expressions for the shingle there and its hash."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    last = F.greatest(F.size("words") - width, F.lit(0))
-    places = F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(0), last)))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _shingles(
+    rows: DataFrame, width: int, narrower: Sequence[int] = ()
+) -> tuple[DataFrame, Column, Column]:
+    """A row per width and place in each ``text``, and expressions for that shingle and its hash."""
+    rows = rows.withColumn("words", _words())
     parts = [F.get("words", F.col("place") + step) for step in range(width)]
-    exploded = rows.withColumn("words", words).withColumn("place", places)
+    span = F.lit(width)
+    if narrower:
+        rows, span = rows.withColumn("span", F.explode(F.lit([*narrower, width]))), F.col("span")
+        parts = [F.when(span > step, part) for step, part in enumerate(parts)]
+    last = F.greatest(F.size("words") - span, F.lit(0))
+    places = F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(0), last)))
+    exploded = rows.withColumn("place", places)
     return exploded, F.concat_ws(" ", *parts).alias("shingle"), F.xxhash64(*parts).alias("hash")
 
 
@@ -47,6 +58,13 @@ def _item_tasks(benchmark: DataFrame) -> int:
     return 1 + (total or 0) // ITEM_BYTES_PER_TASK
 
 
+def _narrower_widths(benchmark: DataFrame, width: int) -> list[int]:
+    """The different word counts of the items that do not fill a shingle."""
+    counts = benchmark.select(F.size(_words()).alias("words"))
+    short = counts.where(F.col("words").between(1, width - 1)).distinct()
+    return sorted(row.words for row in short.collect())
+
+
 def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
     """Every distinct ``shingle`` of every ``item``, with its ``hash`` and the item's ``size``."""
     item = F.struct("item_id", F.xxhash64("text").alias("version")).alias("item")
@@ -70,19 +88,26 @@ def _sketches(items: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
     return sketched.select("hash", "item", must_hit.alias("must_hit")).coalesce(tasks)
 
 
-def _candidates(docs: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    places, _, hashed = _shingles(docs, width)
+def _candidates(
+    docs: DataFrame, sketches: DataFrame, width: int, narrower: Sequence[int]
+) -> DataFrame:
+    places, _, hashed = _shingles(docs, width, narrower)
     hits = look_up(places.select("doc_id", hashed), sketches, ["hash"]).distinct()
     counted = hits.groupBy("doc_id", "item", "must_hit").count()
     return counted.where(F.col("count") >= F.col("must_hit")).select("doc_id", "item")
 
 
 def _shared_shingles(
-    docs: DataFrame, items: DataFrame, hashes: DataFrame, candidates: DataFrame, width: int
+    docs: DataFrame,
+    items: DataFrame,
+    hashes: DataFrame,
+    candidates: DataFrame,
+    width: int,
+    narrower: Sequence[int],
 ) -> DataFrame:
     """How many shingles each candidate pair has ``shared``. ``hashes`` are those of all items."""
     suspects = look_up(docs, candidates.select("doc_id").distinct(), ["doc_id"])
-    places, shingle, hashed = _shingles(suspects, width)
+    places, shingle, hashed = _shingles(suspects, width, narrower)
     document = F.struct("doc_id").alias("document")
     quoted = look_up(places.select(document, shingle, hashed), hashes, ["hash"]).drop("hash")
     wanted = candidates.join(items, "item").select("*", document)
@@ -96,20 +121,20 @@ def contained_items(
     """``doc_id``, ``item_id`` and ``containment`` wherever that reaches the ``threshold``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, whatever
-    their case and punctuation, and texts of any length are searched whole. A text of fewer than
-    ``width`` words is one shingle, so such an item matches only documents of just those words.
+    their case and punctuation, and texts of any length are searched whole. An item of fewer than
+    ``width`` words is one shingle, and matches wherever a document has those words in a row.
     A null, empty or wordless text matches nothing, and an empty table gives no rows. Repeated rows
     count once. Rows that share a ``doc_id``, null included, are searched as one document.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     share, docs = Fraction(threshold).limit_denominator(10_000), docs.select("doc_id", "text")
-    tasks = _item_tasks(benchmark)
+    tasks, narrower = _item_tasks(benchmark), _narrower_widths(benchmark, width)
     with materialized(_item_shingles(benchmark, width).coalesce(tasks), "item-shingles") as items:
         sketches = _sketches(items, share, tasks)
-        candidates = materialize(_candidates(docs, sketches, width), "candidates")
+        candidates = materialize(_candidates(docs, sketches, width, narrower), "candidates")
         hashes = items.select("hash").distinct().coalesce(tasks)
-        counted = _shared_shingles(docs, items, hashes, candidates, width)
+        counted = _shared_shingles(docs, items, hashes, candidates, width, narrower)
         verified = counted.where(F.col("size") - F.col("shared") <= _may_lack("size", share))
         found = verified.selectExpr("doc_id", "item.item_id", "shared / size AS containment")
         return materialize(found, "contained-items")

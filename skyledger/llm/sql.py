@@ -12,14 +12,17 @@ FROM (SELECT doc_id, {_TEXT} AS normalised FROM documents)
 WINDOW equals AS (PARTITION BY normalised)
 """
 
+_WORDS = r"regexp_extract_all(lower(text), '[\pL\pM\pN]+')"
+_ITEM_WIDTHS = f"SELECT DISTINCT least(len({_WORDS}), 5) AS width FROM benchmark"
 
-def _shingles(table: str, key: str) -> str:
-    return rf"""
-    SELECT DISTINCT {key}, unnest([array_to_string(words[place : place + 4], ' ')
-                                   FOR place IN generate_series(1, greatest(len(words) - 4, 1))])
-                           AS shingle
-    FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table})
-    WHERE len(words) > 0"""
+
+def _shingles(table: str, key: str, widths: str = "SELECT 5 AS width") -> str:
+    return f"""
+    SELECT DISTINCT {key},
+           unnest([array_to_string(words[place : place + width - 1], ' ')
+                   FOR place IN generate_series(1, greatest(len(words) - width + 1, 1))]) AS shingle
+    FROM (SELECT {key}, {_WORDS} AS words FROM {table}), ({widths})
+    WHERE len(words) > 0 AND width > 0"""
 
 
 BENCHMARK_CONTAMINATION = f"""
@@ -28,7 +31,7 @@ WITH items AS (
     FROM ({_shingles("benchmark", "item_id")})
 ), contained AS (
     SELECT doc_id, count(*) / size AS containment
-    FROM ({_shingles("documents", "doc_id")}) JOIN items USING (shingle)
+    FROM ({_shingles("documents", "doc_id", _ITEM_WIDTHS)}) JOIN items USING (shingle)
     GROUP BY doc_id, item_id, size
     HAVING 4 * count(*) >= 3 * size
 )

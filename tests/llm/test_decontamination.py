@@ -9,12 +9,16 @@ import pytest
 from skyledger.llm import decontamination, queries, sql
 from skyledger.llm.decontamination import contained_items, contamination_report
 from tests.compare import assert_same, records, run_sql
-from tests.llm.corpus import BENCHMARK, edited, frame, prose
+from tests.llm.corpus import BENCHMARK, arrow_table, data_folder, edited, frame, prose
 
 
-def shingles(text: str | None) -> set:
+def shingles(text: str | None, width: int = 5) -> set:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def phrases(text: str | None) -> set:
+    return set().union(*(shingles(text, width) for width in range(1, 6)))
 
 
 @pytest.mark.parametrize("threshold", [0.75, 0.5, 1.0])
@@ -32,7 +36,7 @@ def test_exactly_the_contained_items_are_found(spark, threshold):
     wanted = [(n, shingles(item)) for n, item in enumerate(items) if shingles(item)]
     expected = [
         (doc_id, item_id, len(item & held) / len(item))
-        for doc_id, held in enumerate(map(shingles, texts))
+        for doc_id, held in enumerate(map(phrases, texts))
         for item_id, item in wanted
         if len(item & held) >= threshold * len(item)
     ]
@@ -41,6 +45,20 @@ def test_exactly_the_contained_items_are_found(spark, threshold):
     assert 12 < len(expected) < 120
 
 
+def test_short_items_are_found_inside_longer_documents(spark, tmp_path):
+    items = ["a", "b c", "d e f", "g h i j", "k l m n o", "", None]
+    texts = ["A x x x x x b, c", "x x x d e f x x", "x x g h i j", "x a", "a k l m n o a"]
+    texts += ["c b x d e x f g h i", "d e", None]
+    data = data_folder(
+        tmp_path,
+        documents=arrow_table(enumerate(texts)),
+        benchmark=arrow_table(enumerate(items), BENCHMARK),
+    )
+    report = queries.benchmark_contamination(spark, data)
+    assert records(report.select("doc_id", "n_items")) == list(enumerate([2, 1, 1, 1, 2, 0, 0, 0]))
+    assert_same(report, run_sql(sql.BENCHMARK_CONTAMINATION, data))
+
+
 def test_ties_repeated_rows_and_null_ids(spark):
     item = prose(1, 24)
     three_quarters, just_under = (" ".join(item.split()[:words]) for words in (19, 18))
