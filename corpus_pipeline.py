@@ -16,8 +16,7 @@ from skyledger.llm.jaccard.join import near_duplicate_groups
 from skyledger.llm.language import train_language_model
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.queries import SOURCE_WEIGHTS, corpus_table
-from skyledger.llm.sharding import assign_shards, links_between_equals, stored_size
-from skyledger.llm.text import longest_line
+from skyledger.llm.sharding import assign_shards, links_by_shared_lines, stored_size
 from skyledger.operators.joins import look_up, without
 from skyledger.operators.ranking import earliest
 from skyledger.session import build_session
@@ -78,11 +77,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every row's ``shard``, one of 16 of near equal bytes, and its ``slot`` there.
 
-    Copies are gone by now, so documents are linked by a shared longest line: what is left of
-    repetition then lies within shards, where per-shard tools see it. A null text is an empty one,
+    Copies are gone by now, so documents are linked by every line that they share. As far as balance
+    allows, linked documents go to one shard, where per-shard tools see the repetition; a line whose
+    holders are too many or drawn elsewhere still spans shards. A null text is an empty one,
     rows that share a ``doc_id`` share a shard, and those without one are spread by their content.
     """
-    links = links_between_equals(docs, longest_line("text"))
+    links = links_by_shared_lines(docs)
     return assign_shards(docs, links, stored_size("text"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.ordering import with_offset
-from skyledger.llm.text import digest, or_empty
+from skyledger.llm.text import digest, has_words, or_empty
 from skyledger.sources.scratch import materialize
 
 # Moves are granted in lots: per pair of shards, by band of gain and then by a random draw.
@@ -57,6 +57,20 @@ def links_between_equals(docs: DataFrame, value: Column | str) -> DataFrame:
     return rows.join(hubs, "digest").selectExpr("doc_id AS src", "dst")
 
 
+def links_by_shared_lines(docs: DataFrame) -> DataFrame:
+    """A link (``src``, ``dst``) per line of ``text`` that a document shares, to its first holder.
+
+    Every line but a blank one counts, once per row. So a line gets a star, and documents are
+    linked the more often the more lines they share. Rows without a ``doc_id`` have no links.
+    """
+    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    keyed = lines.where(has_words("line")).select("doc_id", digest("line").alias("digest"))
+    rows = materialize(keyed, "line-keys")
+    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.max("doc_id").alias("last"))
+    hubs = materialize(groups.where("dst < last").drop("last"), "line-hubs")
+    return rows.join(hubs, "digest").where("doc_id != dst").selectExpr("doc_id AS src", "dst")
+
+
 def _poured(loads: Sequence[int], amount: int) -> Column:
     """The shard of each row when ``amount`` bytes, laid out by ``offset``, level the ``loads``."""
     lowest = accumulate(sorted(loads))

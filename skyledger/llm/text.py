@@ -30,13 +30,6 @@ def has_words(text: Column | str) -> Column:
     return or_empty(text).rlike(_WORD)
 
 
-def longest_line(text: Column | str) -> Column:
-    """The line with the most bytes; of equally long ones the last in sort order."""
-    lines = F.split(or_empty(text), "\n")
-    sized = F.transform(lines, lambda line: F.struct(F.octet_length(line), line.alias("line")))
-    return F.array_max(sized)["line"]
-
-
 def digest(text: Column | str) -> Column:
     """The 32 bytes of the SHA-256 of the text in UTF-8; null counts as empty."""
     return F.unhex(F.sha2(or_empty(text), 256))

@@ -62,6 +62,13 @@ def test_sharding_keeps_every_row_and_gathers_shared_passages(spark, data):
     assert len({row.shard for row in rows if (row.doc_id or 0) >= 200}) == 1
 
 
+def test_sharding_gathers_a_shared_line_that_is_nowhere_the_longest(spark, data):
+    quoting = [(200 + n, f"{prose(200 + n, 40)}\n\n{prose(-2, 8)}", "en", "s0") for n in range(6)]
+    rows = pipeline.shard(spark, frame(spark, CLEAN + quoting), data).collect()
+    assert Counter(row[:4] for row in rows) == Counter(CLEAN + quoting)
+    assert len({row.shard for row in rows if row.doc_id >= 200}) == 1
+
+
 def test_the_stages_work_in_sequence(spark, data):
     result = pipeline.run(spark, data)
     assert result.columns == ["doc_id", "text", "lang", "source", "shard", "slot"]
