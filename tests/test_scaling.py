@@ -19,12 +19,13 @@ from skyledger.plans.reports.recent import hourly_report
 from skyledger.plans.transform import discovery, job
 from skyledger.plans.transform import queries as transform
 from skyledger.plans.warehouse.partitions import within_domain
+from skyledger.plans.warehouse.widening import WideTable
 from skyledger.session import configured
 from skyledger.sources.datasets import load
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.raw_source import LoosePuts
 from skyledger.sources.raw_store import land
-from skyledger.sources.tables import BY_SLOT, processed_table
+from skyledger.sources.tables import BY_SLOT, Table, processed_table
 from tests.builders import data_files, document, drop_document, key, observation, put, table
 from tests.compare import values
 
@@ -39,6 +40,16 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles(plan):
+    def rows_of_each(rows: DataFrame) -> list[float]:
+        rows.collect()
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan(rows))
+        return [float(count) for count in counts]
+
+    return rows_of_each
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Sizes at which a few thousand rows count as a hot partition."""
@@ -91,6 +102,23 @@ def test_reconciliation_splits_a_hot_slot(spark, plan, tiny_tasks, hot_slot):
     assert "skew=true" in plan(compared)
 
 
+def test_a_backfill_shuffles_only_rows_that_may_have_a_document(
+    spark, folder, tiny_tasks, shuffles, monkeypatch
+):
+    rows = [observation(f"c{n}") for n in range(2_000)] + [observation("c0"), observation(None)]
+    wide, shuffled, commit = WideTable(spark, folder), [], Table.commit
+    wide.copy(table(spark, "observations", rows))
+
+    def recorded(self, step, new_rows, **options):
+        shuffled.append((max(shuffles(new_rows)), options))
+        commit(self, step, new_rows, **options)
+
+    monkeypatch.setattr(Table, "commit", recorded)
+    assert wide.backfill(table(spark, "landing_objects", [put(key("c0")), put(key("c1"))])) == 3
+    assert shuffled == [(3, {"rebalance": False})]
+    assert Counter(values(wide.read(), "backfilled")) == {True: 3, False: 1_999}
+
+
 def test_discovery_reads_keys_only(spark, small_dir, plan):
     read = columns_read(plan(transform.pending_by_date(spark, small_dir)))
     assert read == {"object_key", "source_date", "city_id", "hour"}
