@@ -52,12 +52,13 @@ def runs(
     Returns ``city_id``, ``state``, ``start_epoch``, ``end_epoch``, ``readings`` and the
     ``figures`` of the runs that pass ``keep``. Runs are found within blocks of time. Only a
     block's first and last run can go on beyond it, so only those two meet in the city's task.
+    A series from ``readings_by_block`` stays in its tasks, whose size does not grow with the table.
     """
     keep = F.lit(True) if keep is None else keep
     merges = {name: merge for name, (_, merge) in figures.items()}
     singles = series.select(
         "city_id",
-        block_of().alias("block"),
+        "block" if "block" in series.columns else block_of().alias("block"),
         state.alias("state"),
         F.col("timestamp_epoch").alias("start_epoch"),
         F.col("timestamp_epoch").alias("end_epoch"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY
 from skyledger.operators.ranking import latest
+from skyledger.operators.sizing import collapse_crowds, tasks_for
 
 READING = ["city_id", "timestamp_epoch"]
+BLOCK = ["city_id", "block"]
 BLOCK_SECONDS = 64 * DAY
 
 
@@ -18,11 +20,38 @@ def readings(observations: DataFrame, *columns: str, optional: Sequence[str] = (
     The row processed last wins, then the one with the greatest values.
     """
     values = [*columns, *optional]
-    present = " AND ".join(f"{name} IS NOT NULL" for name in [*READING, *columns])
-    kept = latest(observations.where(present), READING, "processing_time", *values)
+    kept = latest(_having(observations, columns), READING, "processing_time", *values)
     return kept.select(*READING, *values)
 
 
+def readings_by_block(
+    observations: DataFrame, *columns: str, optional: Sequence[str] = ()
+) -> DataFrame:
+    """The ``readings`` with their ``block``, dealt out as by ``latest_by_block``."""
+    values = [*columns, *optional]
+    rows = _having(observations, columns).select(*READING, "processing_time", *values)
+    kept = latest_by_block(rows, "timestamp_epoch", "processing_time", *values)
+    return kept.drop("processing_time")
+
+
+def latest_by_block(rows: DataFrame, instant: str, *order: str) -> DataFrame:
+    """The ``latest`` row of each city and ``instant``, with its ``block``.
+
+    One shuffle brings each block into one task, and there are as many tasks as the rows call for.
+    Windows and groups over ``BLOCK`` then need no shuffle of their own.
+    """
+
+    def last_of_each(part: DataFrame) -> DataFrame:
+        return latest(part, [*BLOCK, instant], *order)
+
+    thinned, total = collapse_crowds(rows.withColumn("block", block_of()), BLOCK, last_of_each)
+    return last_of_each(thinned.repartition(tasks_for(rows.sparkSession, total), *BLOCK))
+
+
+def _having(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return observations.where(" AND ".join(f"{name} IS NOT NULL" for name in [*READING, *columns]))
+
+
 def block_of(epoch: Column | str = "timestamp_epoch") -> Column:
     """The number of the block of time that an instant falls in."""
     return F.floor((F.col(epoch) if isinstance(epoch, str) else epoch) / BLOCK_SECONDS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import DAY, HOUR
 from skyledger.operators.joins import splittable
 from skyledger.operators.runs import runs
-from skyledger.operators.series import READING, readings
+from skyledger.operators.series import READING, readings, readings_by_block
 
 # Keeps a score that is exactly at the limit from passing it by floating-point error.
 _NOISE = 1e-9
@@ -16,9 +16,8 @@ def frozen_stretches(observations: DataFrame, min_readings: int = 6) -> DataFram
     """Runs of hourly readings that all have exactly the same temperature."""
     # Readings at the same second of the hour and at most an hour apart are exactly an hour apart.
     state = F.struct("temperature_c", F.pmod("timestamp_epoch", F.lit(HOUR)).alias("second"))
-    stretches = runs(
-        readings(observations, "temperature_c"), state, HOUR, keep=F.col("readings") >= min_readings
-    )
+    series = readings_by_block(observations, "temperature_c")
+    stretches = runs(series, state, HOUR, keep=F.col("readings") >= min_readings)
     return stretches.select("*", "state.temperature_c").drop("state")
 
 

@@ -11,7 +11,7 @@ from skyledger.operators.joins import splittable
 from skyledger.operators.neighbors import nearest_neighbors
 from skyledger.operators.ranking import latest
 from skyledger.operators.runs import runs
-from skyledger.operators.series import block_of, readings
+from skyledger.operators.series import block_of, readings_by_block
 from skyledger.schemas import LOCATION_FIELDS
 from skyledger.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def city_versions(observations: DataFrame) -> DataFrame:
     Versions are numbered within blocks of time and then offset, so that an id whose attributes
     flap with every reading is no heavier on one task than any other.
     """
-    series = readings(observations, "city_name", optional=ATTRIBUTES[1:])
+    series = readings_by_block(observations, "city_name", optional=ATTRIBUTES[1:])
     versions = materialize(
         runs(series, F.struct(*ATTRIBUTES)).withColumn("block", block_of("start_epoch")), "versions"
     )

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.evaluation import computed_once
 from skyledger.functions.times import DAY, HOUR, calendar_date
 from skyledger.operators.runs import runs
-from skyledger.operators.series import in_block, look_back, readings, value_before
+from skyledger.operators.series import (
+    in_block,
+    look_back,
+    readings,
+    readings_by_block,
+    value_before,
+)
 
 
 def trailing_day(observations: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def spells_of_rain(observations: DataFrame) -> DataFrame:
     """Unbroken runs of wet readings. A dry reading or a missing hour ends one."""
     amount = F.col("precipitation_mm")
     spells = runs(
-        readings(observations, "precipitation_mm"),
+        readings_by_block(observations, "precipitation_mm"),
         state=amount > 0,
         max_step=HOUR,
         keep=F.col("state"),
