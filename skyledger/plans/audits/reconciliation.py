@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.documents import current_documents, flatten
+from skyledger.operators.joins import sieve
 from skyledger.plans.transform.discovery import on_dates_of
 from skyledger.schemas import DOCUMENT_COLUMNS, SLOT
 from skyledger.sources.scratch import materialize
@@ -14,13 +15,15 @@ def reconcile(puts: DataFrame, observations: DataFrame) -> DataFrame:
 
     The join is an inner one, and slots without rows are added afterwards: adaptive execution can
     then split a slot that was appended very often, which on an outer join's right side it cannot.
+    Rows whose documents have expired are sieved out before that join's shuffle.
     """
     values = F.struct(*DOCUMENT_COLUMNS)
     slot = [*SLOT, "put_id", "readable"]
     expected = flatten(current_documents(puts)).select(*slot, values.alias("expected"))
     expected = materialize(expected, "expected-rows")
     matches = F.col("readable") & values.eqNullSafe(F.col("expected"))
-    compared = on_dates_of(observations, expected).join(expected, SLOT)
+    candidates = sieve(on_dates_of(observations, expected), expected, SLOT)
+    compared = candidates.join(expected.hint("merge"), SLOT)
     status = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("table_rows") == 0, "pending")

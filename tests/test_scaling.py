@@ -102,6 +102,13 @@ def test_reconciliation_splits_a_hot_slot(spark, plan, tiny_tasks, hot_slot):
     assert "skew=true" in plan(compared)
 
 
+def test_reconciliation_shuffles_only_rows_of_landed_slots(spark, tiny_tasks, shuffles):
+    rows = table(spark, "observations", [observation(f"c{n // 2}") for n in range(2_000)])
+    compared = reconcile(table(spark, "landing_objects", [put(key("c7"))]), rows)
+    assert max(shuffles(compared)) == 2
+    assert values(compared, "city_id", "table_rows") == [("c7", 2)]
+
+
 def test_a_backfill_shuffles_only_rows_that_may_have_a_document(
     spark, folder, tiny_tasks, shuffles, monkeypatch
 ):
