@@ -9,9 +9,12 @@ An estimate is the sum of three parts, learned for each city, measure and block
   autoregressive process does, which makes short holes accurate.
 
 Spark finds the neighbours, packs each block's readings into one row and routes it to the cities
-that need it. A model sees one block of one city and its neighbours, so its size is fixed.
+that need it. A model sees one block of one city and its neighbours, so its size is fixed. A block
+travels once for each city that borrows it, so it travels compressed, without loss.
 """
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,15 +25,14 @@ from pyspark.sql.types import BooleanType
 from skyledger.functions.limits import LIMITS, UNIT_TOLERANCE, clamped, fahrenheit, plausible
 from skyledger.functions.times import DAY, HOUR, calendar_date
 from skyledger.operators.joins import fan_out
-from skyledger.operators.ranking import latest
-from skyledger.operators.series import BLOCK_SECONDS, READING, block_of
+from skyledger.operators.series import BLOCK, BLOCK_SECONDS, READING, block_of, latest_by_block
+from skyledger.operators.sizing import tasks_for
 from skyledger.plans.places.directory import neighboring_cities
 from skyledger.schemas import BIGINT, DOUBLE, STRING, struct_of
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_with
 
 IMPUTED = list(LIMITS)
 
-_BLOCK = ["city_id", "block"]
 _BLOCK_HOURS = BLOCK_SECONDS // HOUR
 # Until shared hours say otherwise, a neighbour at this distance is taken to explain half.
 _HALF_CLOSENESS_M = 200_000.0
@@ -57,13 +59,17 @@ def impute_series(observations: DataFrame, neighbors: int = 5) -> DataFrame:
     A reading whose instant is not within a day of its ``source_date`` is returned as ``misdated``.
     It does not count as first or last, so a stray instant adds no hours.
     """
-    packed = materialize(_packed_blocks(observations), "blocks")
-    own = packed.withColumn("closeness", F.lit(None).cast("double"))
+    packed, size = materialize_with(
+        _packed_blocks(observations), "blocks", readings=F.sum(F.size("readings"))
+    )
+    tasks = tasks_for(packed.sparkSession, size["readings"] or 0)
     borrowed = _borrowed_blocks(packed, neighboring_cities(observations, neighbors))
+    sources = packed.drop("readings").unionByName(borrowed, allowMissingColumns=True)
     filled = (
         _blocks_to_fill(packed)
-        .groupBy(_BLOCK)
-        .cogroup(own.unionByName(borrowed).groupBy(_BLOCK))
+        .repartition(tasks, *BLOCK)
+        .groupBy(BLOCK)
+        .cogroup(sources.repartition(tasks, *BLOCK).groupBy(BLOCK))
         .applyInArrow(_fill_block, _FILLED)
     )
     names = [F.when(F.getbit("estimated", F.lit(i)) == 1, name) for i, name in enumerate(IMPUTED)]
@@ -78,19 +84,55 @@ def impute_series(observations: DataFrame, neighbors: int = 5) -> DataFrame:
 
 
 def _packed_blocks(observations: DataFrame) -> DataFrame:
-    """One row per city and block, whose ``readings`` hold the last processed row of each hour."""
+    """One row per city and block, whose ``readings`` hold the last processed row of each hour.
+
+    ``measures`` and ``details`` are the same readings as compressed grids of hours.
+    """
     days_off = F.floor(F.col("timestamp_epoch") / DAY) - F.unix_date(calendar_date("source_date"))
     derived = {"hour_number": _hour_number(), "on_date": days_off.between(-1, 1).eqNullSafe(True)}
     measures = {m: plausible(m) for m in IMPUTED}
     timed = observations.dropna(subset=READING).withColumns(derived | measures)
     values = ["timestamp_epoch", *IMPUTED, "temperature_f"]
     return (
-        latest(timed, ["city_id", "hour_number"], "on_date", "processing_time", *values)
-        .groupBy("city_id", block_of().alias("block"))
+        latest_by_block(timed, "hour_number", "on_date", "processing_time", *values)
+        .groupBy(BLOCK)
         .agg(F.collect_list(F.struct(*values, "on_date")).alias("readings"))
+        .withColumn("grids", F.arrow_udf(_grids, "measures binary, details binary")("readings"))
+        .select(*BLOCK, "readings", "grids.*")
     )
 
 
+def _grids(blocks: pa.Array) -> pa.Array:
+    """Per block, each hour's measures, and its second within the hour, Fahrenheit and dating."""
+    measures, details = [], []
+    for block in blocks:
+        seconds, grid = _unpack(block.values, _BLOCK_HOURS)
+        told = [np.asarray(block.values.field(name)) for name in ("temperature_f", "on_date")]
+        further = np.full((_BLOCK_HOURS, 3), np.nan)
+        further[seconds // HOUR % _BLOCK_HOURS] = np.column_stack([seconds % HOUR, *told])
+        measures.append(_compressed(grid))
+        details.append(_compressed(further))
+    columns = [pa.array(column, pa.binary()) for column in (measures, details)]
+    return pa.StructArray.from_arrays(columns, ["measures", "details"])
+
+
+def _compressed(grid: np.ndarray) -> bytes:
+    """A block's grid as its distinct values, and the steps among those from hour to hour."""
+    distinct, places = np.unique(grid.T.ravel().view(np.int64), return_inverse=True)
+    steps = np.diff(places, prepend=0).astype("<u2")
+    by_byte = steps.view(np.uint8).reshape(-1, 2).T
+    return zlib.compress(bytes([grid.shape[1]]) + by_byte.tobytes() + distinct.tobytes(), level=1)
+
+
+def _expanded(compressed: bytes) -> np.ndarray:
+    """The very grid that was ``_compressed``."""
+    content = zlib.decompress(compressed)
+    cells = content[0] * _BLOCK_HOURS
+    steps = np.frombuffer(content, np.uint8, 2 * cells, 1).reshape(2, -1).T.ravel().view("<u2")
+    distinct = np.frombuffer(content[1 + 2 * cells :], np.float64)
+    return distinct[steps.cumsum(dtype=np.uint16)].reshape(-1, _BLOCK_HOURS).T.copy()
+
+
 def _hour_number() -> Column:
     return F.floor(F.col("timestamp_epoch") / HOUR)
 
@@ -99,7 +141,7 @@ def _borrowed_blocks(packed: DataFrame, neighbors: DataFrame) -> DataFrame:
     """For each city, the blocks of its neighbours and their ``closeness`` from 0 to 1."""
     closeness = 1 / (1 + F.pow(F.col("distance_m") / _HALF_CLOSENESS_M, 2))
     borrowers = neighbors.select("neighbor_id", "city_id", closeness.alias("closeness"))
-    lent = packed.withColumnRenamed("city_id", "neighbor_id")
+    lent = packed.selectExpr("city_id AS neighbor_id", "block", "measures")
     return fan_out(lent, materialize(borrowers, "neighbors"), "neighbor_id").drop("neighbor_id")
 
 
@@ -133,11 +175,13 @@ def _fill_block(target: pa.Table, sources: pa.Table) -> pa.Table:
     if not len(target):
         return to_arrow_schema(_FILLED).empty_table()
     (city,) = target.drop_columns("usual_day").to_pylist()
-    is_own = sources["closeness"].is_null()
-    readings = sources["readings"].filter(is_own).combine_chunks().flatten()
-    borrowed = zip(sources["closeness"].to_pylist(), sources["readings"])
-    neighbors = [(near, _unpack(rows.values, _BLOCK_HOURS)[1]) for near, rows in borrowed if near]
-    seconds, own = _unpack(readings, _BLOCK_HOURS)
+    own, details = (np.full((_BLOCK_HOURS, width), np.nan) for width in (len(IMPUTED), 3))
+    neighbors = []
+    for source in sources.to_pylist():
+        if source["closeness"]:
+            neighbors.append((source["closeness"], _expanded(source["measures"])))
+        elif source["details"]:
+            own, details = _expanded(source["measures"]), _expanded(source["details"])
     estimate = _estimate(own, _unpack(target["usual_day"][0].values, 24)[1], neighbors)
     estimated = np.isnan(own) & ~np.isnan(estimate)
     filled = np.where(estimated, estimate, own)
@@ -145,21 +189,18 @@ def _fill_block(target: pa.Table, sources: pa.Table) -> pa.Table:
     hour_numbers = city["block"] * _BLOCK_HOURS + np.arange(_BLOCK_HOURS)
     first, last = (HOUR, 0) if city["first"] is None else (city["first"], city["last"])
     wanted = (hour_numbers >= first // HOUR) & (hour_numbers <= last // HOUR)
-    epochs = hour_numbers * HOUR + last % HOUR
-    misdated, observed_f = np.zeros(_BLOCK_HOURS, bool), np.full(_BLOCK_HOURS, np.nan)
-    read = seconds // HOUR % _BLOCK_HOURS
-    wanted[read], epochs[read] = True, seconds
-    misdated[read] = ~np.asarray(readings.field("on_date"))
-    observed_f[read] = np.asarray(readings.field("temperature_f"))
+    second, observed_f, on_date = details.T
+    read = ~np.isnan(second)
+    epochs = hour_numbers * HOUR + np.where(read, second, last % HOUR).astype(np.int64)
     columns = {
         "city_id": pa.repeat(city["city_id"], _BLOCK_HOURS),
         "timestamp_epoch": epochs,
         "estimated": estimated @ (1 << np.arange(len(IMPUTED))),
-        "misdated": misdated,
+        "misdated": on_date == 0,
         "observed_f": pa.array(observed_f, from_pandas=True),
         **{name: pa.array(filled[:, i], from_pandas=True) for i, name in enumerate(IMPUTED)},
     }
-    return pa.table(columns).filter(wanted)
+    return pa.table(columns).filter(wanted | read)
 
 
 def _estimate(

@@ -213,3 +213,16 @@ def test_every_reading_gets_a_fault_verdict(spark, awkward_dir):
     scores = queries.learned_fault_scores(spark, awkward_dir)
     timed = load(spark, awkward_dir, "observations").select(READING).dropna().distinct()
     assert_same(scores.where("likely_fault IS NOT NULL").select(READING), timed)
+
+
+def test_a_lent_block_is_small_and_loses_nothing(spark):
+    rng = np.random.default_rng(5)
+    grid = np.full((imputation._BLOCK_HOURS, len(LIMITS)), np.nan)
+    grid[:, 0] = rng.normal(15, 3, len(grid)).round(1)
+    grid[:3, 0] = math.pi, -0.0, 5e-324
+    rows = [observation(timestamp_epoch=n * HOUR, temperature_c=c) for n, c in enumerate(grid.T[0])]
+    packed = imputation._packed_blocks(table(spark, "observations", rows))
+    neighbors = spark.sql("SELECT 'near' AS city_id, 'alby' AS neighbor_id, 1L AS distance_m")
+    lent = imputation._borrowed_blocks(packed, neighbors).toArrow()
+    assert lent.nbytes < 4 * len(rows)
+    assert imputation._expanded(lent["measures"][0].as_py()).tobytes() == grid.tobytes()
