@@ -3,13 +3,15 @@
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skyledger.schemas import BIGINT, STRING, struct_of
-from skyledger.sources import scratch
+from skyledger.sources import raw_folder, scratch
 from skyledger.sources.datasets import load
 from skyledger.sources.journal import Journal
 from skyledger.sources.raw_folder import RawFolder
@@ -189,3 +191,27 @@ def test_landing_replaces_a_key_and_keeps_the_form_of_the_store(spark, folder, a
     assert holds_files(spark, f"{folder}/raw") == as_files
     stored = read_puts(spark, f"{folder}/raw").select("object_key", "body")
     assert records(stored) == [(key("a"), "4"), (key("b"), "2")]
+
+
+def test_a_large_date_folder_is_listed_a_batch_at_a_time(tmp_path, monkeypatch):
+    names = [key(f"c{n}") for n in range(23)] + [key(".são+%20:"), key("deeper/down")]
+    (tmp_path / names[-1]).parent.mkdir(parents=True)
+    for name in names:
+        (tmp_path / name).write_bytes(name.encode())
+
+    class NeverWhole(LocalFileSystem):
+        def get_file_info(self, selector):
+            raise AssertionError("the whole folder was listed at once")
+
+    def listed(system, root: str) -> pa.Table:
+        monkeypatch.setattr(raw_folder.filesystem, "task_filesystem", lambda uri: (system, root))
+        numbers = [pa.record_batch({"id": [0, 1]})]
+        batches = list(raw_folder._list("", ["dt=2024-05-01", "dt=gone"], numbers))
+        assert [len(batch) for batch in batches] == [10, 10, 5]
+        return pa.Table.from_batches(batches).sort_by("object_key")
+
+    monkeypatch.setattr(raw_folder, "FILES_PER_TASK", 10)
+    mounted = listed(NeverWhole(), str(tmp_path))
+    assert mounted["object_key"].to_pylist() == sorted(names)
+    other_store = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+    assert listed(other_store, tmp_path.name) == mounted
