@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import folders_of, is_data_file
+from skyledger.operators import sizing
 from skyledger.operators.documents import current_documents, flatten
 from skyledger.schemas import DOCUMENT_COLUMNS, OBSERVATIONS, SLOT
 from skyledger.sources.listing import list_files
+from skyledger.sources.scratch import materialize_with
 from skyledger.sources.tables import BY_DATE, write_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -54,18 +56,42 @@ def parquet_savings(puts: DataFrame, folder: str) -> DataFrame:
 
 
 def one_row_per_slot(observations: DataFrame) -> DataFrame:
-    """Each slot's last processed row, the greatest on a tie, with how many ``copies`` it had."""
+    """Each slot's last processed row, the greatest on a tie, with how many ``copies`` it had.
+
+    Rows are shuffled once and then lie together by date, ready to be written. Only those of a
+    crowded city and date are reduced beforehand, so that a hot slot does not fill a task.
+    """
+    singles = observations.select(*OBSERVATIONS.names, F.lit(1).cast("long").alias("copies"))
+    thinned, _ = sizing.collapse_crowds(singles, ["source_date", "city_id"], _collapsed)
+    return _collapsed(_dealt_by_date(thinned), "part")
+
+
+def _collapsed(rows: DataFrame, *dealt_by: str) -> DataFrame:
+    """Each slot's winning row. Naming the columns that rows were ``dealt_by`` saves a shuffle."""
     return (
-        observations.groupBy(SLOT)
+        rows.groupBy(*SLOT, *dealt_by)
         .agg(
             F.max(F.struct("processing_time", *DOCUMENT_COLUMNS)).alias("kept"),
-            F.count("*").alias("copies"),
+            F.sum("copies").alias("copies"),
         )
         .select("*", "kept.*")
         .select(*OBSERVATIONS.names, "copies")
     )
 
 
+def _dealt_by_date(rows: DataFrame) -> DataFrame:
+    """The rows in tasks of bounded size. Only a date too large for one has a second ``part``."""
+    per_date = rows.groupBy(F.col("source_date").alias("date")).count()
+    per_date, size = materialize_with(per_date, "date-sizes", total=F.sum("count"))
+    part = F.pmod(F.xxhash64(*SLOT), F.ceil(F.col("count") / sizing.ROWS_PER_TASK))
+    tasks = sizing.tasks_for(rows.sparkSession, size["total"] or 0)
+    return (
+        rows.join(F.broadcast(per_date), F.col("source_date").eqNullSafe(F.col("date")))
+        .select(*rows.columns, part.alias("part"))
+        .repartitionByRange(tasks, "source_date", "part")
+    )
+
+
 def compact(observations: DataFrame, folder: str) -> DataFrame:
     """Write a new ``processed`` table, and the rows without a slot to ``set_aside``.
 
@@ -74,4 +100,4 @@ def compact(observations: DataFrame, folder: str) -> DataFrame:
     has_slot = F.col("city_id").isNotNull() & F.col("hour").isNotNull()
     write_table(observations.where(~has_slot).hint("rebalance"), folder, "set_aside")
     kept = one_row_per_slot(observations.where(has_slot))
-    return write_table(kept, folder, "processed", BY_DATE, SLOT)
+    return write_table(kept, folder, "processed", BY_DATE, SLOT, rebalance=False)

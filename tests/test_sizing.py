@@ -1,6 +1,7 @@
 """Tasks that stay small however large the table, and however hot one of its keys."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from skyledger.operators import sizing
 from skyledger.operators.series import readings, readings_by_block
 from skyledger.plans.audits.suspects import frozen_stretches
 from skyledger.plans.reports.series import spells_of_rain
-from tests.builders import observation, table
+from skyledger.plans.warehouse import compaction
+from skyledger.sources import tables
+from tests.builders import data_files, observation, table
 from tests.compare import assert_same, values
 
 
@@ -43,3 +46,33 @@ def test_a_crowded_block_keeps_the_same_readings(spark):
     observations = table(spark, "observations", [*rows, *[observation("calm")] * 2])
     by_block = readings_by_block(observations, "temperature_c").drop("block")
     assert_same(by_block, readings(observations, "temperature_c"))
+
+
+def test_compaction_shuffles_its_rows_once(spark, folder, capsys, monkeypatch):
+    days = spark.sparkContext.defaultParallelism + 9
+    writer, rebalanced = tables._clustered_writer, []
+
+    def recorded(rows, partition_by, sort_by, rebalance=True):
+        if partition_by:
+            rows.explain()
+            rebalanced.append(rebalance)
+        return writer(rows, partition_by, sort_by, rebalance)
+
+    monkeypatch.setattr(tables, "_clustered_writer", recorded)
+    rows = [observation(f"c{n % 3}", 24 * (n // 6)) for n in range(6 * days)]
+    compacted = compaction.compact(table(spark, "observations", rows), folder)
+    shuffles = re.findall(r"Exchange (\w+)partitioning\(.*, (\d+)\), ", capsys.readouterr().out)
+    assert (shuffles, rebalanced) == ([("range", str(days))], [False])
+    assert values(compacted, "copies") == [2] * 3 * days
+    assert len(data_files(f"{folder}/processed")) == days
+
+
+def test_compaction_splits_a_large_date_but_not_one_with_a_hot_slot(spark, folder):
+    large = [observation(f"c{n // 2}") for n in range(18)]
+    hot = [observation("hot", 24, temperature_c=float(n)) for n in range(50)]
+    rows = table(spark, "observations", [*large, *hot, observation("calm", 24)])
+    compacted = compaction.compact(rows, folder)
+    assert values(compacted, "copies") == [1, *[2] * 9, 50]
+    assert values(compacted.where("city_id = 'hot'"), "temperature_c") == [49.0]
+    files = Counter(name.partition("/")[0] for name in data_files(f"{folder}/processed"))
+    assert files == {"source_date=2024-05-01": 3, "source_date=2024-05-02": 1}
